@@ -1,0 +1,52 @@
+"""Connected components, for chains of any length."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from accordant.operators.joins import balanced_join, fits_broadcast
+from accordant.session import checkpoint
+
+
+def link_by_token(tokens: DataFrame, node: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect all nodes with the same ``token``: a star per token, not all its pairs."""
+    hubs = tokens.groupBy("token").agg(F.min(node).alias("b"), F.max(node).alias("last")).where("b != last")
+    return balanced_join(tokens, checkpoint(hubs.drop("last")), ["token"], "left").selectExpr(f"{node} AS a", "b")
+
+
+def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``: one node, the same for all that are connected through ``edges``.
+
+    The graph is contracted. In each step every node moves to the member of its neighbourhood with the least
+    hash, and the edges follow. Fresh hashes shrink the graph by a constant factor whatever its shape, so the
+    number of steps is logarithmic and they get cheaper as they go (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The moves are then followed from the last step back to the first.
+    """
+    steps = []
+    small = False
+    edges = _proper(edges)
+    while not edges.isEmpty():
+        ends = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        nearer = f"least(struct(xxhash64(a, {len(steps)}), a AS node), struct(xxhash64(b, {len(steps)}), b AS node))"
+        moves = checkpoint(ends.groupBy(F.col("a").alias("origin")).agg(F.expr(f"min({nearer}).node AS target")))
+        small = small or fits_broadcast(moves)
+        edges = _proper(_moved(_moved(edges, "a", moves, small), "b", moves, small))
+        steps.append((moves, small))
+
+    located = nodes.withColumn("component", F.col(node))
+    if not steps:
+        return located
+    final, small = steps.pop()
+    for moves, moves_are_small in reversed(steps):
+        followed = _moved(moves, "target", final, small)
+        final, small = followed if moves_are_small else checkpoint(followed), moves_are_small
+    return _moved(located, "component", final, small)
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _moved(frame: DataFrame, column: str, moves: DataFrame, small: bool) -> DataFrame:
+    renamed = moves.selectExpr(f"origin AS {column}", "target AS _moved")
+    joined = balanced_join(frame, renamed, [column], "left", small)
+    return joined.withColumn(column, F.expr(f"coalesce(_moved, {column})")).drop("_moved")

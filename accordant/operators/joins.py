@@ -1,0 +1,116 @@
+"""Joins that stay balanced when a single key holds a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+
+from accordant.functions.columns import quoted
+from accordant.session import checkpoint
+
+BROADCAST_SETTING = "spark.accordant.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Key frequencies cannot be counted ahead in a stream, so there every key is split this many ways.
+STREAM_WAYS = 32
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of frames that each have at most one row per key, in a single shuffle.
+
+    Without keys it puts one-row frames next to each other.
+    """
+    rows = stack(frames)
+    values = [F.expr(f"any_value({name}, true) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
+
+
+def with_totals(rows: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of its group to every row. Unlike a window, this never sends a group to one task."""
+    totals = rows.groupBy(*groups).agg(*aggregates)
+    if groups:
+        return balanced_join(rows, checkpoint(totals), groups, "left")
+    values = totals.first()
+    return rows.withColumns({total.name: F.lit(values[total.name]).cast(total.dataType) for total in totals.schema})
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` and tell whether it is within the session's limit for broadcasts."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
+    return frame.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").first()[0] <= limit
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *[_bytes_of(f"{value}.{quoted(part.name)}", part.dataType) for part in kind]])
+    if isinstance(kind, ArrayType):
+        return f"16 + coalesce(aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)}), 0)"
+    return "8"
+
+
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
+) -> DataFrame:
+    """An inner or left equi-join in which no task has to take a hot key alone.
+
+    ``right`` is broadcast if it measures small enough; ``small`` passes on an earlier measurement.
+    Otherwise the rows of each hot key are dealt out over as many tasks as their share calls for, and
+    their partners are copied to those tasks. Both sides are read more than once, so pass them stored
+    if they are costly to compute.
+    """
+    keys = list(keys)
+    if fits_broadcast(right) if small is None else small:
+        return left.join(F.broadcast(right), keys, how)
+
+    # Splitting the right side of a left join would report a left row as unmatched once per part.
+    left_ways = _ways_per_key(left, keys)
+    left_parts = _dealt_out(left, left_ways, keys, "_left_part")
+    right_parts = _copied_to_parts(right, left_ways, keys, "_left_part")
+    parts = ["_left_part"]
+    if how == "inner":
+        right_ways = _ways_per_key(right, keys)
+        left_parts = _copied_to_parts(left_parts, right_ways, keys, "_right_part")
+        right_parts = _dealt_out(right_parts, right_ways, keys, "_right_part")
+        parts.append("_right_part")
+    return left_parts.join(right_parts.hint("merge"), keys + parts, how).drop(*parts)
+
+
+def _ways_per_key(frame: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that would fill more than half a shuffle partition, each with the parts it needs.
+
+    There are fewer than two such keys per partition, however large the frame is.
+    """
+    if frame.isStreaming:
+        return None
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_part = max(1.0, frame.count() / (2 * partitions))
+    ways = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).cast("int").alias("_ways"))
+    return checkpoint(ways.where("_ways > 1"))
+
+
+def _with_ways(frame: DataFrame, ways: DataFrame | None, keys: list[str]) -> tuple[DataFrame, Column]:
+    if ways is None:
+        return frame, F.lit(STREAM_WAYS)
+    return frame.join(F.broadcast(ways), keys, "left"), F.coalesce("_ways", F.lit(1))
+
+
+def _dealt_out(frame: DataFrame, ways: DataFrame | None, keys: list[str], part: str) -> DataFrame:
+    """Give each row one part by a hash of its values, so that a repeated task deals the same way."""
+    values = [quoted(field.name) for field in frame.schema if isinstance(field.dataType, AtomicType)]
+    frame, count = _with_ways(frame, ways, keys)
+    return frame.withColumn(part, F.pmod(F.hash(*values), count)).drop("_ways")
+
+
+def _copied_to_parts(frame: DataFrame, ways: DataFrame | None, keys: list[str], part: str) -> DataFrame:
+    frame, count = _with_ways(frame, ways, keys)
+    return frame.withColumn(part, F.explode(F.sequence(F.lit(0), count - 1))).drop("_ways")

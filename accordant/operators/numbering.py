@@ -1,0 +1,44 @@
+"""Numbering rows in order without sorting a whole group in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from accordant.session import checkpoint
+
+
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, size: str | None = None
+) -> DataFrame:
+    """Add the column ``name``, which counts each group's rows from 1, and optionally the group's ``size``.
+
+    The rows are cut into ranges of equal size, so a large group spans several. Each range is numbered
+    on its own and shifted by the rows that its group has in earlier ranges. Only groups that cross a
+    range's edge need a shift, which bounds the broadcast to two rows per range. The ranges come from
+    sampling and are therefore stored before they are used twice.
+    """
+    ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    piece = F.struct("_range", *groups).alias("_piece")
+
+    # Without groups this window sees one row per range.
+    group = Window.partitionBy(*groups or [F.col("_range") * 0])
+    shifts = (
+        ranged.groupBy("_range", *groups)
+        .agg(F.count("*").alias("_rows"))
+        .select(
+            piece,
+            "_rows",
+            (F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")).alias("_before"),
+            F.sum("_rows").over(group).alias("_total"),
+        )
+        .where("_total > _rows")
+        .drop("_rows")
+    )
+
+    within_piece = Window.partitionBy("_range", *groups)
+    added = {name: F.row_number().over(within_piece.orderBy(*order)) + F.coalesce("_before", F.lit(0))}
+    if size:
+        added[size] = F.coalesce("_total", F.count("*").over(within_piece))
+    shifted = ranged.select("*", piece).join(F.broadcast(shifts), "_piece", "left")
+    return shifted.withColumns(added).drop("_piece", "_range", "_before", "_total")
