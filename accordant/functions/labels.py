@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Most labels need nothing but lower case, and finding that out is much cheaper than replacing.
+_PLAIN_WORDS = r"\A\p{Alnum}++(?: \p{Alnum}++)*+\z"
 # (?U) makes \s cover all Unicode white space, such as the no-break space.
 _PUNCTUATION = r"(?U)[^\p{L}\p{N}\s]+"
 _WHITE_SPACE = r"(?U)\s+"
@@ -10,5 +12,6 @@ _WHITE_SPACE = r"(?U)\s+"
 
 def label_key(label: Column) -> Column:
     """The label in lower case, without punctuation and with single blanks: ``' U.S.A. '`` gives ``usa``."""
-    words = F.regexp_replace(F.lower(label), _PUNCTUATION, "")
-    return F.trim(F.regexp_replace(words, _WHITE_SPACE, " "))
+    lowered = F.lower(label)
+    tidied = F.trim(F.regexp_replace(F.regexp_replace(lowered, _PUNCTUATION, ""), _WHITE_SPACE, " "))
+    return F.when(label.rlike(_PLAIN_WORDS), lowered).otherwise(tidied)

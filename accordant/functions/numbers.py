@@ -41,6 +41,12 @@ def full_number(text: Column) -> Column:
     return F.when(is_number, F.translate(text, ",", "").try_cast("double"))
 
 
+def normal_spelling(number: Column) -> Column:
+    """A plain number in the one spelling that all texts of its value share, which is again a plain number."""
+    without_negative_zero = number.try_cast("double") + 0.0
+    return F.replace(without_negative_zero.cast("string"), F.lit("Infinity"), F.lit("1E999"))
+
+
 def within(number: Column, bounds: Bounds) -> Column:
     """Whether the number lies in ``bounds``; null for null."""
     low = float("-inf") if bounds.low is None else bounds.low

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accordant.functions.columns import sql_list, text_array
+from accordant.functions.columns import text_array
 from accordant.schema import ROLE_HEADERS
 
+# The kinds of match, which sort from better to worse.
 EXACT = "exact"
 LOOSE = "loose"
 
@@ -22,16 +23,24 @@ def find_role(header: Sequence[str], field: str, strict: bool = False) -> str |
     trials = [(name, column) for name in ROLE_HEADERS[field] for column in header]
     matches = [column for name, column in trials if name == column.strip().lower()]
     if not strict:
-        matches += [column for name, column in trials if _spaced(name) in _spaced(column.lower())]
+        matches += [column for name, column in trials if name.replace("_", " ") in column.lower().replace("_", " ")]
     return matches[0] if matches else None
 
 
-def _spaced(name: str) -> str:
-    return name.replace("_", " ")
+def match_roles(header: Column) -> Column:
+    """Per field of ``ROLES``, a struct with the ``match_kind`` and ``column_index``; null without a match."""
 
+    def best_column(names: Column) -> Column:
+        def match(column: Column, index: Column) -> Column:
+            inside = F.transform(names, lambda name: F.contains(_spaced(F.lower(column)), _spaced(name)))
+            return F.coalesce(
+                _match(EXACT, F.array_position(names, _comparable(column)), index),
+                _match(LOOSE, F.array_position(inside, True), index),
+            )
 
-def _comparable(name: Column) -> Column:
-    return F.regexp_replace(F.lower(name), r"(?U)\A\s++|(?<!\s)\s++\z", "")
+        return F.array_min(F.transform(header, match))
+
+    return F.transform(F.array(*map(text_array, ROLE_HEADERS.values())), best_column)
 
 
 def exact_role(name: Column) -> Column:
@@ -42,33 +51,14 @@ def exact_role(name: Column) -> Column:
     )
 
 
-def comparable_header(header: Column) -> Column:
-    """The header as :func:`match_roles` compares it: per column, its exact and its loose form."""
-    return F.transform(
-        header,
-        lambda name: F.struct(_comparable(name).alias(EXACT), F.translate(F.lower(name), "_", " ").alias(LOOSE)),
-    )
-
+def _match(kind: str, name_rank: Column, index: Column) -> Column:
+    parts = F.lit(kind).alias("match_kind"), name_rank.alias("name_rank"), index.alias("column_index")
+    return F.when(name_rank > 0, F.struct(*parts))
 
-def match_roles(comparable: Column) -> Column:
-    """Per field of ``ROLES``, a struct of ``match_kind`` and ``column_index``; null without a match."""
 
-    def first_match(names: Column, kind: str, position_of) -> Column:
-        position = F.get(F.array_remove(F.transform(names, position_of), F.lit(0).cast("bigint")), 0)
-        found = F.struct(F.lit(kind).alias("match_kind"), (position - 1).cast("int").alias("column_index"))
-        return F.when(position.isNotNull(), found)
+def _spaced(name: Column) -> Column:
+    return F.replace(name, F.lit("_"), F.lit(" "))
 
-    def equal_position(name: Column) -> Column:
-        return F.array_position(comparable[EXACT], name)
 
-    def containing_position(name: Column) -> Column:
-        spaced = F.replace(name, F.lit("_"), F.lit(" "))
-        return F.array_position(F.transform(comparable[LOOSE], lambda column: column.contains(spaced)), True)
-
-    names_by_field = F.expr(f"array({', '.join(f'array({sql_list(names)})' for names in ROLE_HEADERS.values())})")
-    return F.transform(
-        names_by_field,
-        lambda names: F.coalesce(
-            first_match(names, EXACT, equal_position), first_match(names, LOOSE, containing_position)
-        ),
-    )
+def _comparable(name: Column) -> Column:
+    return F.regexp_replace(F.lower(name), r"(?U)\A\s++|(?<!\s)\s++\z", "")

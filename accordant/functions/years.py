@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS
 
-# The years accepted when the whole text is a year or a date, and when it is a formatted number.
-CALENDAR_YEARS = (1678, 2261)
-NUMBER_YEARS = (1900, 2100)
+_EMBEDDED_YEAR = r"(?<!\d)(?:19|20)\d\d(?!\d)"
 
-_EMBEDDED_YEAR = r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])"
-
-# Layouts of a whole date, each with its rearrangement into yyyy-MM-dd.
-_FULL_DATES = {
-    r"([0-9]{4})": "$1-01-01",
-    r"([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})": "$1-$3-$4",
-    r"([0-9]{2})/([0-9]{2})/([0-9]{4})": "$3-$2-$1",
-}
-_SHORT_DATE = r"([0-9]{2})\.([0-9]{2})\.([0-9]{2})"
+# A text that is nothing but yyyy, yyyy-MM-dd, yyyyMMdd or dd/MM/yyyy may name any year from 1678 to 2261.
+_CALENDAR_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+_FULL_DATE = rf"\A(?:{_CALENDAR_YEAR}(?:(-?)(\d\d)\2(\d\d))?|(\d\d)/(\d\d)/{_CALENDAR_YEAR})\z"
+# dd.MM.yy
+_SHORT_DATE = r"\A(\d\d)\.(\d\d)\.(\d\d)\z"
+# A year from 1900 to 2100 that was formatted as a number, once its commas are gone.
+_NUMBER_YEAR = r"\A(?:19\d\d|20\d\d|2100)(?:\.0)?\z"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -29,33 +25,20 @@ def extract_year(text: Column, last_short_year: int = DEFAULTS.last_short_year)
     nearly every cell, and it never contradicts the stricter readings that follow.
     """
     trimmed = F.trim(text)
+    digits = F.replace(trimmed, F.lit(","))
+    short_year = _year_of_date(trimmed, _SHORT_DATE, "20$3-$2-$1")
     return F.coalesce(
         F.regexp_substr(text, F.lit(_EMBEDDED_YEAR)).cast("int"),
-        _year_of_full_date(trimmed),
-        _year_of_short_date(trimmed, last_short_year),
-        _year_of_number(trimmed),
+        F.when(trimmed.rlike(_FULL_DATE), _year_of_date(trimmed, _FULL_DATE, "$1$7-$3$6-$4$5"))
+        .when(trimmed.rlike(_SHORT_DATE), last_short_year - F.pmod(last_short_year - short_year, F.lit(100)))
+        .when(digits.rlike(_NUMBER_YEAR), F.substring(digits, 1, 4).cast("int")),
     )
 
 
-def _rearranged(text: Column, layout: str, replacement: str) -> Column:
-    whole = rf"\A{layout}\z"
-    return F.when(text.rlike(whole), F.regexp_replace(text, whole, replacement))
-
-
-def _year_of_full_date(text: Column) -> Column:
-    iso_date = F.coalesce(*[_rearranged(text, layout, iso) for layout, iso in _FULL_DATES.items()])
-    year = F.year(iso_date.try_cast("date"))
-    return F.when(year.between(*CALENDAR_YEARS), year)
-
-
-def _year_of_short_date(text: Column, last_year: int) -> Column:
-    year = F.year(_rearranged(text, _SHORT_DATE, "20$3-$2-$1").try_cast("date"))
-    return last_year - F.pmod(last_year - year, F.lit(100))
-
-
-def _year_of_number(text: Column) -> Column:
-    year = _rearranged(F.translate(text, ",", ""), r"([0-9]{4})(?:\.0)?", "$1").cast("int")
-    return F.when(year.between(*NUMBER_YEARS), year)
+def _year_of_date(text: Column, layout: str, iso_order: str) -> Column:
+    """The year of a text in ``layout``, if it is a real date. Month and day may both be absent."""
+    iso_date = F.rtrim(F.regexp_replace(text, layout, iso_order), F.lit("-"))
+    return F.year(iso_date.try_cast("date"))
 
 
 def utc_date(instant: Column) -> Column:

@@ -17,11 +17,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accordant.dataflow.joins import Dimension, balanced_join, expanding_join
+from accordant.dataflow.storage import checkpoint
 from accordant.operators.aliases import name_keys
-from accordant.operators.joins import balanced_join
 from accordant.operators.similarity import near_matches
 from accordant.schema import KEY
-from accordant.session import checkpoint, concurrently
+from accordant.session import concurrently
 
 _CORE_DISTANCE = 2
 _FEWEST_EXAMPLES = 3
@@ -41,14 +42,15 @@ def alias_examples(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entities' names, and their aliases that differ from the name, each with that ``name_key``."""
     keys = checkpoint(name_keys(entities).where("label_key != ''").distinct())
     names = keys.where("own_name").drop("own_name")
-    paired = balanced_join(keys.where("NOT own_name"), names.selectExpr("entity_id", "label_key AS name_key"), ["entity_id"])
+    by_entity = names.selectExpr("entity_id", "label_key AS name_key")
+    paired = balanced_join(keys.where("NOT own_name"), by_entity, ["entity_id"])
     return names, checkpoint(paired.where("label_key != name_key").drop("own_name"))
 
 
 @dataclass(frozen=True)
 class LabelMatcher:
     letters: dict[str, str]
-    fillers: DataFrame
+    fillers: Dimension
     intercept: float = _PRIOR_INTERCEPT
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
@@ -62,7 +64,8 @@ class LabelMatcher:
         matches, others = candidates.selectExpr("count_if(is_match)", "count_if(NOT is_match)").first()
         if min(matches, others) < _FEWEST_EXAMPLES:
             return self
-        examples = candidates.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(is_match) AS label"))
+        vector = array_to_vector(F.col("features")).alias("features")
+        examples = candidates.select(vector, F.expr("double(is_match) AS label"))
         fitted = LogisticRegression(regParam=0.05, maxIter=10).fit(examples)
         return replace(self, intercept=fitted.intercept, weights=tuple(map(float, fitted.coefficients)))
 
@@ -74,16 +77,17 @@ class LabelMatcher:
         probes, targets = concurrently(
             labels.sparkSession,
             lambda: checkpoint(self._with_cores(labels.select("label_key").distinct())),
-            lambda: checkpoint(self._by_core(known)),
+            lambda: Dimension(self._by_core(known), ["target"]),
         )
-        near = near_matches(probes.selectExpr("core AS probe").distinct(), targets.select("target"), _CORE_DISTANCE)
-        described = checkpoint(near.join(targets, "target").withColumnRenamed("probe", "core"))
+        cores = probes.selectExpr("core AS probe").distinct()
+        near = checkpoint(near_matches(cores, targets.rows.select("target"), _CORE_DISTANCE))
+        pairs = expanding_join(probes, targets.join(near).withColumnRenamed("probe", "core"), ["core"])
         features = f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS features"
-        return balanced_join(probes, described, ["core"]).selectExpr("label_key", "entity_id", KEY, "matched_key", features)
+        return pairs.selectExpr("label_key", "entity_id", KEY, "matched_key", features)
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """The likeliest candidate of each label, with its ``confidence`` from 0 to 1."""
-        odds = sum((F.col("features")[place] * weight for place, weight in enumerate(self.weights)), F.lit(self.intercept))
+        odds = self.intercept + sum(F.get("features", place) * weight for place, weight in enumerate(self.weights))
         scored = candidates.withColumn("confidence", 1 / (1 + F.exp(-odds)))
         best = F.expr(f"min(struct(-confidence AS doubt, entity_id, {KEY}, matched_key, confidence)) AS best")
         return scored.groupBy("label_key").agg(best).select("label_key", "best.*").drop("doubt")
@@ -92,7 +96,7 @@ class LabelMatcher:
         """Add each key's ``spelling`` in plain letters, and its ``core``: that without fillers and blanks."""
         words = keys.withColumn("spelling", _respelled("label_key", self.letters))
         words = words.selectExpr("*", "posexplode(split(spelling, ' ')) AS (place, word)")
-        marked = balanced_join(words, self.fillers.selectExpr("word", "true AS is_filler"), ["word"], "left")
+        marked = self.fillers.join(words, "left")
         telling = "array_join(sort_array(collect_list(if(is_filler, NULL, struct(place, word)))).word, '')"
         core = F.expr(f"coalesce(nullif({telling}, ''), replace(spelling, ' ')) AS core")
         return marked.groupBy(*keys.columns, "spelling").agg(core)
@@ -100,7 +104,8 @@ class LabelMatcher:
     def _by_core(self, known: DataFrame) -> DataFrame:
         first = f"min(struct(entity_id, {KEY}, label_key AS matched_key, spelling AS known_spelling)) AS first"
         cores = self._with_cores(known.select("label_key", "entity_id", KEY)).groupBy(F.col("core").alias("target"))
-        return cores.agg(F.expr(first), F.expr("count(DISTINCT entity_id) AS entities")).select("target", "entities", "first.*")
+        described = cores.agg(F.expr(first), F.expr("count(DISTINCT entity_id) AS entities"))
+        return described.select("target", "entities", "first.*")
 
 
 def _respelled(column: str, letters: dict[str, str]) -> Column:
@@ -117,11 +122,13 @@ def _learn_letters(aliases: DataFrame) -> dict[str, str]:
     )
     pairs = aligned.selectExpr("greatest(one, other) AS letter", "least(one, other) AS plain")
     counts = pairs.where("octet_length(letter) > 1 AND octet_length(plain) = 1").groupBy("letter", "plain").count()
-    usual = counts.groupBy("letter").agg(F.expr("max_by(plain, count) AS plain"), F.expr("max(count) / sum(count) AS share"))
+    usual = counts.groupBy("letter").agg(
+        F.expr("max_by(plain, count) AS plain"), F.expr("max(count) / sum(count) AS share")
+    )
     return dict(usual.where("share > 0.5").select("letter", "plain").collect())
 
 
-def _learn_fillers(aliases: DataFrame, letters: dict[str, str]) -> DataFrame:
+def _learn_fillers(aliases: DataFrame, letters: dict[str, str]) -> Dimension:
     """The words that several entities have in only one of two labels which otherwise share a word."""
     spelled = aliases.select(
         "entity_id",
@@ -132,7 +139,7 @@ def _learn_fillers(aliases: DataFrame, letters: dict[str, str]) -> DataFrame:
         "entity_id", "explode(array_except(array_union(alias, name), array_intersect(alias, name))) AS word"
     )
     usage = unshared.groupBy("word").agg(F.expr("count(DISTINCT entity_id) AS entities"))
-    return checkpoint(usage.where(f"entities >= {_FEWEST_EXAMPLES}").select("word"))
+    return Dimension(usage.where(f"entities >= {_FEWEST_EXAMPLES}").selectExpr("word", "true AS is_filler"), ["word"])
 
 
 def propose_matches(labels: DataFrame, entities: DataFrame) -> tuple[DataFrame, dict]:
@@ -148,7 +155,7 @@ def propose_matches(labels: DataFrame, entities: DataFrame) -> tuple[DataFrame,
     candidates = checkpoint(matcher.candidates(labels.select("label_key").union(aliases.select("label_key")), names))
 
     truth = aliases.select("label_key", F.col("entity_id").alias("meant"), held_out.alias("held_out"))
-    examples = balanced_join(truth.where("NOT held_out"), candidates, ["label_key"])
+    examples = expanding_join(truth.where("NOT held_out"), candidates, ["label_key"])
     matcher = matcher.calibrated(checkpoint(examples.selectExpr("features", "entity_id = meant AS is_match")))
     matches = checkpoint(matcher.best(candidates))
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS
-from accordant.operators.joins import balanced_join
-from accordant.session import checkpoint
+from accordant.dataflow.joins import Dimension
 
 TARGET = "life_expectancy"
 HAS_INPUTS = "gdp > 0 AND population > 0 AND year IS NOT NULL"
@@ -27,7 +26,7 @@ _BOUNDS = DEFAULTS.ranges.of(TARGET)
 class LifeExpectancyModel:
     median: float
     mean: float
-    effects: tuple[DataFrame, ...] = ()
+    effects: tuple[Dimension, ...] = ()
 
     @classmethod
     def fit(cls, training: DataFrame) -> "LifeExpectancyModel":
@@ -40,7 +39,7 @@ class LifeExpectancyModel:
             steps = residuals.groupBy("_step").agg(
                 F.expr("percentile_approx(residual, 0.5, 1000) AS _effect"), F.expr("count(*) AS examples")
             )
-            effect = checkpoint(steps.where(f"examples >= {_FEWEST_EXAMPLES}").drop("examples"))
+            effect = Dimension(steps.where(f"examples >= {_FEWEST_EXAMPLES}").drop("examples"), ["_step"])
             model = replace(model, effects=(*model.effects, effect))
         return model
 
@@ -48,7 +47,7 @@ class LifeExpectancyModel:
         """Add ``predicted``. A step with too few examples adds nothing to the overall median."""
         rows = rows.withColumn("predicted", F.lit(self.median))
         for term, effect in zip(_TERMS, self.effects):
-            stepped = balanced_join(rows.withColumn("_step", F.expr(term)), effect, ["_step"], "left")
+            stepped = effect.join(rows.withColumn("_step", F.expr(term)), "left")
             rows = stepped.withColumn("predicted", F.expr("predicted + coalesce(_effect, 0)")).drop("_step", "_effect")
         return rows.withColumn("predicted", F.expr(f"least(greatest(predicted, {_BOUNDS.low}), {_BOUNDS.high})"))
 

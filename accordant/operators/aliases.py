@@ -4,17 +4,23 @@ An entity list has the columns ``entity_id``, ``canonical_name``, ``iso_alpha2``
 ``aliases``. Where several entities offer the same key, the lowest ``entity_id`` wins it.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accordant.dataflow.joins import Dimension, balanced_join
 from accordant.functions.labels import label_key
-from accordant.operators.joins import balanced_join, fits_broadcast
 from accordant.schema import CODES, KEY
-from accordant.session import checkpoint
 
 _NAMES = "concat(array(canonical_name), coalesce(aliases, array()))"
 
 
+def _with_key(rows: DataFrame, label: str) -> DataFrame:
+    return rows.withColumn("label_key", label_key(F.col(label)))
+
+
 def _offers(entities: DataFrame, spellings: str) -> DataFrame:
     described = entities.selectExpr(
         "entity_id",
@@ -22,7 +28,7 @@ def _offers(entities: DataFrame, spellings: str) -> DataFrame:
         *[f"upper(nullif({code}, '')) AS {code}" for code in CODES],
         f"posexplode({spellings}) AS (position, spelling)",
     )
-    return described.where("spelling IS NOT NULL").withColumn("label_key", label_key(F.col("spelling")))
+    return _with_key(described.where("spelling IS NOT NULL"), "spelling")
 
 
 def name_keys(entities: DataFrame) -> DataFrame:
@@ -40,30 +46,39 @@ def lookup_table(entities: DataFrame) -> DataFrame:
 
 def collisions(entities: DataFrame) -> DataFrame:
     """The names and aliases that never take effect because an earlier entity wins their key."""
-    offered = name_keys(entities).groupBy("entity_id", "label_key").agg(F.bool_or("own_name").alias("own_name"))
+    offered = name_keys(entities).groupBy("entity_id", "label_key").agg(F.expr("bool_or(own_name) AS own_name"))
     winners = lookup_table(entities).selectExpr("label_key", "entity_id AS winner_id", f"{KEY} AS winner_name")
     return (
-        balanced_join(offered, checkpoint(winners), ["label_key"], "left")
+        balanced_join(offered, winners, ["label_key"], "left")
         .where("entity_id != winner_id")
         .select("entity_id", "label_key", "winner_id", "winner_name", "own_name")
     )
 
 
+@dataclass(frozen=True)
 class AliasLookup:
     """The lookup table of an entity list, built and measured once for any number of joins."""
 
-    def __init__(self, entities: DataFrame):
-        self.table = checkpoint(lookup_table(entities))
-        self._small = fits_broadcast(self.table)
+    known: Dimension
+    typical: DataFrame | None = None
+
+    @classmethod
+    def of(cls, entities: DataFrame) -> "AliasLookup":
+        return cls(Dimension(lookup_table(entities), ["label_key"]))
+
+    def expecting(self, rows: DataFrame, label: str) -> "AliasLookup":
+        """The lookup for a stream, whose frequent labels cannot be counted ahead and are taken from ``rows``."""
+        return replace(self, typical=_with_key(rows, label))
 
-    def resolve(self, rows: DataFrame, label: str) -> DataFrame:
+    def resolve(self, rows: DataFrame, label: str, apart_by: Sequence[str] = ()) -> DataFrame:
         """Add ``label_key``, ``country_name``, the codes and ``resolved`` for the column ``label``.
 
         An unknown label is named by its upper-cased key, so that its spellings still meet. A null
         label gets the empty name.
         """
-        keyed = rows.withColumn("label_key", label_key(F.col(label)))
-        matched = balanced_join(keyed, self.table, ["label_key"], "left", self._small)
-        return matched.withColumns(
-            {KEY: F.expr(f"coalesce({KEY}, upper(label_key), '')"), "resolved": F.expr("entity_id IS NOT NULL")}
-        ).drop("entity_id")
+        matched = self.known.join(_with_key(rows, label), "left", apart_by, self.typical)
+        return matched.selectExpr(
+            f"* EXCEPT (entity_id, {KEY})",
+            f"coalesce({KEY}, upper(label_key), '') AS {KEY}",
+            "entity_id IS NOT NULL AS resolved",
+        )

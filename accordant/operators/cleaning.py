@@ -19,6 +19,8 @@ CONVERSION_ERROR = "CONVERSION_ERROR"
 RANGE_VIOLATION = "RANGE_VIOLATION"
 REJECTED = (CONVERSION_ERROR, RANGE_VIOLATION)
 
+_REJECTION_COUNTS = {CONVERSION_ERROR: "conversion_errors", RANGE_VIOLATION: "range_violations"}
+
 
 def read_figures(staged: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     """Add the metrics and the year, each with its ``<field>_outcome``; a figure is null unless that is OK."""
@@ -47,10 +49,16 @@ def clean(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS) ->
 
     A missing label gives the empty name; only a source without any label column has null names.
     """
-    resolved = lookup.resolve(read_figures(staged, config), f"{KEY}_text")
+    identity = [column for column in ("source_id", "row_id") if column in staged.columns]
+    resolved = lookup.resolve(read_figures(staged, config), f"{KEY}_text", apart_by=identity)
     return resolved.withColumn(KEY, F.expr(f"if({KEY}_column IS NULL, NULL, {KEY})"))
 
 
+def cell_columns(field: str) -> list[str]:
+    """The columns of a cleaned row that tell where a figure came from and what became of its cell."""
+    return [f"{field}_{part}" for part in ("column", "text", "number", "outcome")]
+
+
 def cells_with(*outcomes: str) -> Column:
     """How many of a cleaned row's metric cells have one of the outcomes."""
     return F.expr(" + ".join(f"CAST({metric}_outcome IN ({sql_list(outcomes)}) AS INT)" for metric in METRICS))
@@ -58,8 +66,12 @@ def cells_with(*outcomes: str) -> Column:
 
 def rejection_counts() -> list[Column]:
     """Aggregates over cleaned rows: ``conversion_errors`` and ``range_violations``."""
-    names = {CONVERSION_ERROR: "conversion_errors", RANGE_VIOLATION: "range_violations"}
-    return [F.coalesce(F.sum(cells_with(outcome)), F.lit(0)).alias(name) for outcome, name in names.items()]
+    return [F.sum(cells_with(outcome)).alias(name) for outcome, name in _REJECTION_COUNTS.items()]
+
+
+def rejection_totals() -> list[Column]:
+    """Aggregates that add up :func:`rejection_counts`."""
+    return [F.expr(f"sum({name}) AS {name}") for name in _REJECTION_COUNTS.values()]
 
 
 def figure_cells(rows: DataFrame, fields: Sequence[str], *kept: str) -> DataFrame:

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accordant.operators.joins import balanced_join
-from accordant.operators.numbering import number_rows
+from accordant.dataflow.frames import spread
+from accordant.dataflow.joins import balanced_join
+from accordant.dataflow.numbering import number_rows
+from accordant.dataflow.storage import checkpoint
 from accordant.schema import ATTRIBUTES, FIGURES
-from accordant.session import checkpoint
 
 _BLOCK = 4096
 
@@ -38,11 +39,9 @@ def joined_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     last = "element_at(strides, -1) - 1"
-    # A block is small before it is expanded, so its task count is fixed instead of left to adaptive planning.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = radices.selectExpr("*", f"explode(sequence(0L, {last}, {_BLOCK})) AS block")
     picks = (
-        radices.selectExpr("*", f"explode(sequence(0L, {last}, {_BLOCK})) AS block")
-        .repartition(tasks, *keys, "block")
+        spread(blocks, *keys, "block")
         .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, {last}))) AS combination")
         .selectExpr(*keys, "block", "combination", "strides", "posexplode(sources) AS (place, source)")
         .selectExpr(

@@ -14,14 +14,14 @@ from accordant.functions.columns import names_where, quoted, sql_text
 from accordant.schema import CANONICAL_COLUMNS
 
 
-def drop_exact_duplicates(cleaned: DataFrame, within: Sequence[str]) -> DataFrame:
+def drop_exact_duplicates(cleaned: DataFrame, within: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """One row per set of rows equal in ``within``, the canonical values and the unmapped cells.
 
     ``row_id`` is the lowest of the set and ``copies`` its size.
     """
     sets = cleaned.groupBy(*within, *CANONICAL_COLUMNS, "extras")
-    kept = sets.agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS copies"))
-    return kept.selectExpr(*within, "row_id", *CANONICAL_COLUMNS, "copies")
+    kept = sets.agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS copies"), *also)
+    return kept.selectExpr(*within, "row_id", f"* EXCEPT ({', '.join(within)}, row_id, extras)")
 
 
 def count_duplicates(rows: DataFrame, keys: Mapping[str, Sequence[str]], groups: Sequence[str] = ()) -> DataFrame:

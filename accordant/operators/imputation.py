@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import MEAN_IMPUTATIONS, Config
-from accordant.operators.joins import with_totals
+from accordant.dataflow.joins import with_totals
 from accordant.schema import METRICS, YEAR
 
 

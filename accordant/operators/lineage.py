@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import Config
+from accordant.dataflow.frames import stack
 from accordant.functions.columns import sql_list
 from accordant.functions.numbers import is_tidy_number
 from accordant.operators.cleaning import CONVERSION_ERROR, OK, RANGE_VIOLATION, REJECTED
-from accordant.operators.joins import stack
 from accordant.schema import FIGURES, KEY, YEAR
 
 SCHEMA_MAPPING = "SCHEMA_MAPPING"

@@ -1,13 +1,13 @@
-"""Bringing tables and uploads of any layout into one staged form, so that they are cleaned by the same code.
+"""Bringing tables of any layout into one staged form, so that all are cleaned by the same code.
 
 A staged row has its ``row_id`` and, for each field of ``ROLES``:
 
 * ``<field>_column``: the raw column that holds the field, or null if the source has none;
 * ``<field>_text`` or ``<field>_number``: the cell, by the type of that column; both null if it is missing.
 
-``extras`` holds the unmapped cells, which keep otherwise equal rows apart. ``column_count``,
-``missing_cells``, ``text_cells``, ``has_label`` and ``raw_label`` describe the raw row for scoring;
-Spark computes them only for jobs that read them.
+``extras`` holds the unmapped cells, which keep otherwise equal rows apart. ``has_label`` tells whether a header
+names a label column, and ``raw_label`` is that column's cell even if another field has taken it.
+Uploads are staged in :mod:`accordant.operators.upload_mapping`.
 """
 
 from collections.abc import Sequence
@@ -16,13 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from accordant.functions.columns import quoted, sql_list, sql_text
-from accordant.functions.missing import is_marker, null_if_marker, null_if_missing
-from accordant.functions.numbers import is_plain_number
-from accordant.functions.roles import comparable_header, find_role, match_roles
-from accordant.operators.joins import stack
+from accordant.dataflow.frames import stack
+from accordant.functions.columns import quoted, sql_text
+from accordant.functions.missing import null_if_missing
+from accordant.functions.roles import find_role
 from accordant.schema import KEY, ROLES
-from accordant.sources import uploads as upload_files
 from accordant.sources.source import Source
 
 # A numeric column can stand in for a missing label column if this share of its cells is distinct.
@@ -38,38 +36,15 @@ def map_columns(source: Source, strict: bool = False) -> dict[str, str]:
     return {field: column for column, field in owners.items()}
 
 
-def _is_numeric(column: StructField) -> bool:
-    return isinstance(column.dataType, (NumericType, BooleanType))
-
-
-def _present(column: StructField) -> Column:
-    return null_if_missing(F.col(quoted(column.name)), column.dataType)
-
-
-def _most_distinct_column(source: Source) -> str | None:
-    columns = source.data_fields
-    rows, *counts = source.rows.agg(F.count("*"), *[F.count_distinct(_present(column)) for column in columns]).first()
-    distinct = {
-        column.name: count
-        for column, count in zip(columns, counts)
-        if not _is_numeric(column) or count * 100 >= rows * KEY_LIKE_PERCENT
-    }
-    return max(distinct, key=distinct.get, default=None)
-
-
 def stage_sources(sources: Sequence[Source], strict: bool = False) -> DataFrame:
     """The staged rows of all sources, with each one's name in ``source`` and its place in ``priority``."""
     return stack(_stage_source(source, priority, strict) for priority, source in enumerate(sources))
 
 
 def _stage_source(source: Source, priority: int, strict: bool) -> DataFrame:
-    cells = {column.name: f"_cell{index}" for index, column in enumerate(source.data_fields)}
+    cells = {column: f"_cell{index}" for index, column in enumerate(source.data_columns)}
     numeric = {column.name for column in source.data_fields if _is_numeric(column)}
-    present = source.rows.select(
-        F.expr(f"CAST({quoted(source.order_column)} AS BIGINT) AS row_id"),
-        *source.carried,
-        *[_present(column).alias(cells[column.name]) for column in source.data_fields],
-    )
+    present = source.rows.select(quoted(source.order_column), *source.carried, *map(_present, source.data_fields))
 
     mapping = map_columns(source, strict)
     staged = []
@@ -79,136 +54,40 @@ def _stage_source(source: Source, priority: int, strict: bool) -> DataFrame:
         cell = cells.get(column, "NULL")
         staged += [
             f"{sql_text(column)} AS {field}_column",
-            f"CAST({'NULL' if is_number else cell} AS STRING) AS {field}_text",
-            f"CAST({cell if is_number else 'NULL'} AS DOUBLE) AS {field}_number",
+            f"string({'NULL' if is_number else cell}) AS {field}_text",
+            f"double({cell if is_number else 'NULL'}) AS {field}_number",
         ]
 
     label = find_role(source.data_columns, KEY, strict)
-    extras = [f"CAST({cell} AS STRING)" for column, cell in cells.items() if column not in mapping.values()]
-    missing = [f"CAST({cell} IS NULL AS INT)" for cell in cells.values()]
-    texts = [F.col(cell) for column, cell in cells.items() if column not in numeric]
-    text_cells = sum((F.when(~is_plain_number(text), 1).otherwise(0) for text in texts), F.lit(0))
-    return present.withColumn("text_cells", text_cells).selectExpr(
+    extras = [f"string({cell})" for column, cell in cells.items() if column not in mapping.values()]
+    return present.toDF("row_id", *source.carried, *cells.values()).selectExpr(
         f"{sql_text(source.name)} AS source",
         f"{priority} AS priority",
-        "row_id",
+        "bigint(row_id) AS row_id",
         *source.carried,
         *staged,
         f"CAST(array({', '.join(extras)}) AS ARRAY<STRING>) AS extras",
-        f"{len(cells)} AS column_count",
-        f"{' + '.join(['0', *missing])} AS missing_cells",
-        "text_cells",
         f"{label is not None} AS has_label",
-        f"CAST({cells.get(label, 'NULL')} AS STRING) AS raw_label",
+        f"string({cells.get(label, 'NULL')}) AS raw_label",
     )
 
 
-def _with_roles(parsed: DataFrame, **others: Column) -> DataFrame:
-    compared = upload_files.once_per_file(parsed, comparable=comparable_header(F.col("header")), body=F.col("kept"))
-    return upload_files.once_per_file(compared, roles=match_roles(F.col("comparable")), **others)
-
-
-def upload_roles(parsed: DataFrame) -> DataFrame:
-    """Per readable upload and field, the column whose header matches the field best."""
-    matches = _with_roles(parsed).selectExpr(
-        "source_id", "header", "posexplode(if(readable, roles, NULL)) AS (place, role)"
-    )
-    return matches.selectExpr(
-        "source_id",
-        f"array({sql_list(ROLES)})[place] AS field",
-        "coalesce(role.match_kind, 'none') AS match_kind",
-        "role.column_index",
-        "get(header, role.column_index) AS column_name",
-    )
-
-
-def _comparable_cell(cell: Column, is_numeric: Column) -> Column:
-    """A text that is equal for equal values: ``5`` and ``5.0`` in a numeric column, as are 0 and -0."""
-    return F.when(is_numeric, (cell.try_cast("double") + 0.0).cast("string")).otherwise(cell)
-
-
-def _with_mapping(parsed: DataFrame) -> DataFrame:
-    """Add ``numeric``, a flag per column, and ``mapped``, the column index of each field of ``ROLES``."""
-    header, body, numeric = F.col("header"), F.col("body"), F.col("numeric")
-
-    def is_numeric(_: Column, index: Column) -> Column:
-        def fits(fields: Column) -> Column:
-            cell = F.get(fields, index)
-            return cell.isNull() | is_plain_number(cell) | is_marker(cell)
-
-        return F.forall(body, fits)
-
-    def key_likeness(flag: Column, index: Column) -> Column:
-        values = F.transform(body, lambda fields: _comparable_cell(null_if_marker(F.get(fields, index)), flag))
-        distinct = F.array_size(F.array_compact(F.array_distinct(values)))
-        return F.struct(distinct.alias("distinct"), (-index).alias("leftness"), flag.alias("numeric"))
-
-    candidates = F.filter(
-        F.transform(numeric, key_likeness),
-        lambda column: ~column["numeric"] | (column["distinct"] * 100.0 >= F.col("row_count") * KEY_LIKE_PERCENT),
-    )
-    label = F.coalesce(F.expr("roles[0].column_index"), -F.array_max(candidates)["leftness"])
-    claims = F.concat(F.array(label), F.expr(f"slice(roles.column_index, 2, {len(ROLES)})"))
-    described = _with_roles(parsed, numeric=F.transform(header, is_numeric))
-    unless_claimed_later = (
-        "transform(claims, (claim, n) -> "
-        f"if(array_position(slice(claims, n + 2, {len(ROLES)}), claim) = 0, claim, NULL))"
-    )
-    return upload_files.once_per_file(described, claims=claims).withColumn("mapped", F.expr(unless_claimed_later))
+def _is_numeric(column: StructField) -> bool:
+    return isinstance(column.dataType, (NumericType, BooleanType))
 
 
-def upload_schemas(parsed: DataFrame) -> DataFrame:
-    """Per column of each readable upload, the field it becomes and whether the label fallback chose it."""
-    columns = _with_mapping(parsed).selectExpr(
-        "source_id",
-        "mapped",
-        "roles[0] IS NULL AS unlabelled",
-        "posexplode(if(readable, header, NULL)) AS (column_index, column_name)",
-    )
-    return columns.selectExpr(
-        "source_id",
-        "column_index",
-        "column_name",
-        f"get(array({sql_list(ROLES)}), CAST(array_position(mapped, column_index) AS INT) - 1) AS field",
-        "unlabelled AND mapped[0] <=> column_index AS by_fallback",
-    )
-
+def _present(column: StructField) -> Column:
+    """The column with null for its missing cells, and with truth values as 1 and 0."""
+    cell = F.expr(quoted(column.name))
+    return cell.cast("int") if isinstance(column.dataType, BooleanType) else null_if_missing(cell, column.dataType)
 
-def stage_uploads(uploads: DataFrame) -> DataFrame:
-    """The staged rows of all readable uploads, with the ``FILE`` columns; ``row_id`` counts a file's records."""
-    mapped = _with_mapping(upload_files.parse(uploads))
-    records = upload_files.kept_records(mapped, "header", "numeric", "mapped", "roles[0].column_index AS label")
-    records = upload_files.spread_large_files(records, uploads)
-    cells = F.col("cells")
-    extras = F.transform(
-        cells,
-        lambda cell, index: F.when(
-            F.array_position("mapped", index) == 0, _comparable_cell(cell, F.get("numeric", index))
-        ),
-    )
-    text_cells = F.array_size(F.filter(cells, lambda cell: ~is_plain_number(cell)))
 
-    staged = []
-    for place, field in enumerate(ROLES):
-        is_number = "false" if field == KEY else f"get(numeric, mapped[{place}])"
-        cell = f"get(cells, mapped[{place}])"
-        staged += [
-            f"get(header, mapped[{place}]) AS {field}_column",
-            f"if({is_number}, NULL, {cell}) AS {field}_text",
-            f"if({is_number}, try_cast({cell} AS DOUBLE), NULL) AS {field}_number",
-        ]
-    return (
-        records.withColumn("cells", upload_files.padded_cells(F.col("fields"), F.col("header")))
-        .withColumns({"extras": extras, "text_cells": text_cells})
-        .selectExpr(
-            *upload_files.FILE,
-            "row_index AS row_id",
-            *staged,
-            "extras",
-            "array_size(header) AS column_count",
-            "array_size(header) - array_size(array_compact(cells)) AS missing_cells",
-            "text_cells",
-            "label IS NOT NULL AS has_label",
-            "get(cells, label) AS raw_label",
-        )
-    )
+def _most_distinct_column(source: Source) -> str | None:
+    columns = source.data_fields
+    rows, *counts = source.rows.agg(F.count("*"), *[F.count_distinct(_present(column)) for column in columns]).first()
+    distinct = {
+        column.name: count
+        for column, count in zip(columns, counts)
+        if not _is_numeric(column) or count * 100 >= rows * KEY_LIKE_PERCENT
+    }
+    return max(distinct, key=distinct.get, default=None)

@@ -14,16 +14,15 @@ the digests of rows that arrive later.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import CONFLICT_POLICIES, KEEP_FIRST_NON_NULL, require_one_of
+from accordant.functions.products import COMBINATIONS, exact_product
 from accordant.schema import ATTRIBUTES, KEY
 
-# Counts of joined rows are products, which outgrow 64 bits on hot keys.
-COMBINATIONS = "DECIMAL(38,0)"
-
 
 def named(rows: DataFrame) -> DataFrame:
     """The cleaned rows that take part in a merge: all but those of sources without a label column."""
@@ -98,35 +97,21 @@ def hide_placeholder_name(dataset: DataFrame) -> DataFrame:
     return dataset.withColumn(KEY, F.expr(f"nullif({KEY}, 'NAN')"))
 
 
-def exact_product(factor: str) -> Column:
-    """The aggregate product of counts; null if it has more than 38 digits.
+def gap_counts() -> list[Column]:
+    """Aggregates for :func:`digest` that :func:`outer_join_size` needs."""
+    return [F.expr(f"count_if({column} IS NULL) AS {column}_gaps") for column in ATTRIBUTES]
 
-    Only factors above one are gathered, and no product that fits has more than 126 of them.
-    """
-    product = (
-        f"aggregate(collect_list(if({factor} > 1, {factor}, NULL)), CAST(1 AS {COMBINATIONS}), "
-        "(product, next) -> try_multiply(product, next))"
-    )
-    return F.expr(f"if(min({factor}) = 0, 0, {product})")
 
+def outer_join_size() -> list[Column]:
+    """Aggregates for :func:`settle` on one run's sources: the ``merged_rows`` of a key and their ``null_cells``."""
+    null_cells = reduce(F.try_add, [exact_product(f"{column}_gaps") for column in ATTRIBUTES])
+    return [exact_product("row_count").alias("merged_rows"), null_cells.alias("null_cells")]
 
-def merged_sizes(distinct_rows: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
-    """What the outer join would hold per key: ``source_count``, ``merged_rows`` and their ``null_cells``.
 
-    ``also`` aggregates the ``row_count`` that the key has under each ``priority``.
-    """
-    nulls = [F.expr(f"count_if({column} IS NULL) AS {column}") for column in ATTRIBUTES]
-    sizes = distinct_rows.groupBy(*keys, "priority").agg(F.expr("count(*) AS row_count"), *nulls)
-    products = sizes.groupBy(*keys).agg(
-        *also,
-        F.expr("CAST(count(*) AS INT) AS source_count"),
-        exact_product("row_count").alias("merged_rows"),
-        F.array(*map(exact_product, ATTRIBUTES)).alias("null_cells"),
-    )
-    total = f"aggregate(null_cells, CAST(0 AS {COMBINATIONS}), (total, next) -> try_add(total, next))"
-    return products.withColumn("null_cells", F.expr(total))
-
-
-def exact_sum(count: str) -> Column:
-    """The aggregate sum of such products; null if it or one of them has more than 38 digits."""
-    return F.expr(f"CASE WHEN count(*) = 0 THEN 0 WHEN count({count}) = count(*) THEN try_sum({count}) END")
+def coverage(distinct_rows: DataFrame, count_names: Sequence[str]) -> DataFrame:
+    """Per name: its rows in each source, by priority, and the ``merged_rows`` that their outer join would have."""
+    counts = [F.expr(f"count_if(priority = {priority}) AS {name}") for priority, name in enumerate(count_names)]
+    factors = [F.expr(f"CAST(greatest({name}, 1) AS {COMBINATIONS})") for name in count_names]
+    source_count = F.expr(" + ".join(f"int({name} > 0)" for name in count_names))
+    names = distinct_rows.groupBy(KEY).agg(*counts)
+    return names.withColumns({"source_count": source_count, "merged_rows": reduce(F.try_multiply, factors)})

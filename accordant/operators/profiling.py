@@ -6,16 +6,17 @@ or ``whole``, all null for a missing cell. One plan then serves any number of co
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accordant.dataflow.frames import for_each
 from accordant.functions.columns import quoted, sql_text
 from accordant.functions.missing import is_marker, null_if_marker, null_if_nan
 from accordant.functions.numbers import is_plain_number, plain_number
 from accordant.functions.ratios import percentage
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.joins import stack
+from accordant.schema import ROLES
 
 # 2^14 registers give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -103,7 +104,7 @@ def profile_cells(cells: DataFrame, column: Sequence[str], infer_numeric: bool =
         by_number = values.groupBy(*column, "missing", "number")
         values = by_number.agg(F.expr("sum(cells) AS cells"), F.expr("count(*) AS spellings"))
         unique_count = "if(bool_and(missing OR number IS NOT NULL), count(*), sum(spellings))"
-    profile = values.groupBy(*column).agg(
+    return values.groupBy(*column).agg(
         F.expr("sum(if(missing, 0, cells)) AS non_null_count"),
         F.expr("sum(if(missing, cells, 0)) AS missing_count"),
         percentage(F.expr("sum(if(missing, cells, 0))"), F.expr("sum(cells)")).alias("missing_percentage"),
@@ -112,7 +113,6 @@ def profile_cells(cells: DataFrame, column: Sequence[str], infer_numeric: bool =
         F.expr("max(number) AS max_value"),
         F.expr("sum(number * cells) / sum(if(number IS NULL, NULL, cells)) AS mean_value"),
     )
-    return profile
 
 
 def estimate_profile(cells: DataFrame, column: Sequence[str]) -> DataFrame:
@@ -131,20 +131,6 @@ def estimate_profile(cells: DataFrame, column: Sequence[str]) -> DataFrame:
     )
 
 
-def for_each(statistics: DataFrame, names: Sequence[str], expected: Sequence[Sequence[str | int]]) -> DataFrame:
-    """The statistics with a row for each ``expected`` combination of ``names``, even those without data.
-
-    Names that the statistics lack are added as columns. Counts of a combination without data are 0.
-    """
-    rows = ", ".join(
-        f"({', '.join(sql_text(value) if isinstance(value, str) else str(value) for value in row)})" for row in expected
-    )
-    wanted = statistics.sparkSession.sql(f"VALUES {rows}").toDF(*names)
-    counts = [column.name for column in statistics.schema if isinstance(column.dataType, T.IntegralType)]
-    keys = [name for name in names if name in statistics.columns]
-    return wanted.join(statistics, keys, "left").fillna(0, counts)
-
-
 def profile_table(table: DataFrame) -> DataFrame:
     """The profile of every column of a typed table, in which no text counts as missing."""
     cells = without_missing(raw_cells(table, table.schema.fields), markers=False)
@@ -167,9 +153,10 @@ def estimate_quantiles(values: DataFrame, groups: Sequence[str], percentiles: Se
 
 def profile_sources(staged: DataFrame, lookup: AliasLookup, source: Sequence[str]) -> DataFrame:
     """The counts by which each raw source is scored. Every distinct label is resolved only once."""
-    labels = staged.groupBy(*source, "column_count", "has_label", "raw_label").agg(
+    labels = staged.withColumns(_cell_counts()).groupBy(*source, "column_count", "has_label", "raw_label")
+    labels = labels.agg(
         F.expr("count(*) AS row_count"),
-        F.expr("sum(missing_cells) AS missing_cells"),
+        F.expr("sum(column_count - filled_cells) AS missing_cells"),
         F.expr("sum(text_cells) AS text_cells"),
     )
     return (
@@ -186,6 +173,18 @@ def profile_sources(staged: DataFrame, lookup: AliasLookup, source: Sequence[str
     )
 
 
+def _cell_counts() -> dict[str, Column]:
+    """How many raw cells a staged row has, how many are filled, and how many are text that is no plain number."""
+    mapped = [f"int({field}_column IS NOT NULL)" for field in ROLES]
+    filled = [f"int({field}_text IS NOT NULL OR {field}_number IS NOT NULL)" for field in ROLES]
+    texts = [F.when(~is_plain_number(F.expr(f"{field}_text")), 1).otherwise(0) for field in ROLES]
+    return {
+        "column_count": F.expr(" + ".join([*mapped, "array_size(extras)"])),
+        "filled_cells": F.expr(" + ".join([*filled, "array_size(array_compact(extras))"])),
+        "text_cells": sum(texts, F.array_size(F.filter("extras", lambda cell: ~is_plain_number(cell)))),
+    }
+
+
 def with_issues(profiles: DataFrame) -> DataFrame:
     """Add ``issues``: a sentence for each kind of defect that a source profile shows."""
     defects = {

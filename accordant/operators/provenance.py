@@ -14,7 +14,7 @@ def trace_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFram
     Each value is merged together with its origin, so the trace follows the very rule that picks the value.
     """
     traced = {
-        field: F.expr(f"if({field} IS NULL, NULL, struct(double({field}) AS value, source, row_id, {field}_text AS raw))")
+        field: F.when(F.isnotnull(field), F.expr(f"(double({field}) AS value, source, row_id, {field}_text AS raw)"))
         for field in FIGURES
     }
     picks = [

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accordant.dataflow.joins import with_totals
 from accordant.functions.ratios import rounded_ratio
-from accordant.operators.joins import with_totals
 from accordant.schema import CANONICAL_COLUMNS
 
 # The points that each kind of defect costs at most.
@@ -35,6 +35,11 @@ def score(counts: DataFrame, **shares: tuple[str, str]) -> DataFrame:
     )
 
 
+def scores_named(moment: str) -> list[str]:
+    """SQL that selects a scored row's ``quality_<moment>`` and, as one struct, its ``deductions_<moment>``."""
+    return [f"score AS quality_{moment}", f"struct({', '.join(POINTS)}) AS deductions_{moment}"]
+
+
 def score_raw(profiles: DataFrame) -> DataFrame:
     """Score source profiles. A label column without a single label counts as wholly unresolved."""
     return score(

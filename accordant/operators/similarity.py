@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accordant.operators.joins import balanced_join, with_totals
-from accordant.session import checkpoint
+from accordant.dataflow.frames import spread
+from accordant.dataflow.joins import expanding_join, with_totals
+from accordant.dataflow.storage import checkpoint
 
 # Deletion variants grow with a power of the length, so longer texts are matched by pieces instead.
 LONG_TEXT = 32
@@ -30,17 +31,12 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
     return candidates.distinct().select("*", distance).where("distance >= 0")
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    """Deal texts out to all tasks before each is expanded into many rows."""
-    return texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *texts.columns)
-
-
 def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
     """Hashes of each text with up to ``deletions`` characters taken out. Near texts share one.
 
     All texts with the same variant are near each other, so no variant is hot however many texts there are.
     """
-    variants = _spread(texts).selectExpr(text, f"{text} AS variant", "1 AS start")
+    variants = spread(texts, text).selectExpr(text, f"{text} AS variant", "1 AS start")
     for _ in range(deletions):
         # The place after the end deletes nothing. Within a run of equal characters one place is enough.
         variants = (
@@ -67,15 +63,15 @@ def _sharing_a_piece(probes: DataFrame, targets: DataFrame, edits: int) -> DataF
     rarity = F.row_number().over(Window.partitionBy("target").orderBy("uses", "piece"))
     rarest = with_totals(pieces, ["piece"], F.expr("count(*) AS uses")).withColumn("rarity", rarity)
     guesses = (
-        _spread(probes)
+        spread(probes, "probe")
         .selectExpr("*", f"explode(sequence(length(probe) - {edits}, length(probe) + {edits})) AS size")
         .selectExpr("*", numbers)
         .selectExpr("*", f"explode(sequence(-{edits}, {edits})) AS shift")
         .selectExpr("probe", piece("probe", "shift"))
         .distinct()
     )
-    index = checkpoint(rarest.where(f"rarity <= {edits + 1}").select("piece", "target"))
-    return balanced_join(guesses, index, ["piece"]).select("probe", "target")
+    index = rarest.where(f"rarity <= {edits + 1}").select("piece", "target")
+    return expanding_join(checkpoint(guesses), index, ["piece"]).select("probe", "target")
 
 
 def wildcard_tokens(texts: DataFrame, text: str) -> DataFrame:
@@ -84,7 +80,7 @@ def wildcard_tokens(texts: DataFrame, text: str) -> DataFrame:
     A token stands for the text with a wildcard in place of one character, or between two. It consists of
     the hashes of what comes before and after the wildcard, so its size does not depend on the text.
     """
-    places = _spread(texts.select(text)).selectExpr(text, f"explode(sequence(0, length({text}))) AS before")
+    places = spread(texts, text).selectExpr(text, f"explode(sequence(0, length({text}))) AS before")
     skips = places.selectExpr("*", f"explode(if(before < length({text}), array(0, 1), array(0))) AS skipped")
     token = f"struct(xxhash64(left({text}, before)), xxhash64(substr({text}, before + skipped + 1))) AS token"
     return skips.selectExpr(text, token)

@@ -13,11 +13,11 @@ from pyspark.sql.types import NumericType
 
 from accordant.config import DEFAULTS, Config
 from accordant.functions.columns import sql_list, sql_text
-from accordant.functions.missing import null_if_marker, null_if_nan
+from accordant.functions.missing import null_if_nan
 from accordant.functions.numbers import plain_number, within
 from accordant.functions.ratios import percentage
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY
-from accordant.sources import uploads as upload_files
+from accordant.sources.uploads import ParsedUploads, cell_at, kept_records
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -62,15 +62,14 @@ def measure(
     )
 
 
-def measure_uploads(uploads: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+def measure_uploads(uploads: ParsedUploads, config: Config = DEFAULTS) -> DataFrame:
     """The measures of each readable upload as it is, taking the leftmost column of each canonical name."""
-    places = f"transform(array({sql_list(CANONICAL_COLUMNS)}), name -> CAST(array_position(header, name) AS INT) - 1)"
-    records = upload_files.kept_records(upload_files.parse(uploads), f"{places} AS places")
-    cells = {
-        column: null_if_marker(F.expr(f"get(fields, places[{place}])")) for place, column in enumerate(CANONICAL_COLUMNS)
-    }
+    places = f"transform(array({sql_list(CANONICAL_COLUMNS)}), name -> int(array_position(header, name)) - 1)"
+    records = kept_records(uploads.blocks().selectExpr("*", f"{places} AS places"), "source_id", "places")
+    fields = F.col("fields")
+    cells = {column: cell_at(fields, F.expr(f"places[{place}]")) for place, column in enumerate(CANONICAL_COLUMNS)}
     values = {f"{figure}_value": plain_number(F.col(figure)) for figure in FIGURES}
-    rows = upload_files.spread_large_files(records, uploads).withColumns(cells).withColumns(values)
+    rows = records.withColumns(cells).withColumns(values)
     numeric = [F.expr(f"count({figure}) = count({figure}_value) AS {figure}_numeric") for figure in FIGURES]
     return _measure(rows, ["source_id", "places"], config, numeric).withColumns(
         {

@@ -1,48 +1,51 @@
 """Help for those who keep the entity list: which labels it misses, what they may mean, and where it is tangled."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accordant.dataflow.components import link_by_token, with_components
+from accordant.dataflow.frames import compute_once
+from accordant.dataflow.joins import balanced_join, with_totals
+from accordant.dataflow.numbering import running_total
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.labels import label_key
 from accordant.functions.ratios import exceeds_percent
 from accordant.operators.aliases import name_keys
-from accordant.operators.components import link_by_token, with_components
-from accordant.operators.joins import balanced_join, with_totals
+from accordant.operators.mapping import stage_sources
 from accordant.operators.similarity import near_matches, wildcard_tokens
 from accordant.schema import KEY
-from accordant.session import checkpoint
+from accordant.sources.source import Source
 
 # Shorter keys are a few edits away from too much to mean anything.
 SHORTEST_COMPARED_KEY = 5
 SUGGESTION_DISTANCE = 2
 
 
-def unresolved_labels(staged: DataFrame, lookup_table: DataFrame) -> DataFrame:
+def unresolved_labels(sources: Sequence[Source], lookup_table: DataFrame) -> DataFrame:
     """Per key that no entity offers: its ``row_count``, ``spellings``, ``source_count`` and ``top_spelling``.
 
     Rows are counted by raw label first, so each spelling is normalized once and no key is hot in the join.
     """
-    labels = staged.groupBy(F.col(f"{KEY}_text").alias("spelling"))
-    spellings = labels.agg(F.expr("count(*) AS row_count"), F.expr("collect_set(priority) AS sources"))
-    keys = spellings.groupBy(label_key(F.col("spelling")).alias("label_key")).agg(
+    places = range(len(sources))
+    labels = stage_sources(sources).groupBy(F.expr(f"{KEY}_text AS spelling"))
+    uses = [F.expr(f"bool_or(priority = {place}) AS in_source{place}") for place in places]
+    spellings = compute_once(labels.agg(F.expr("count(*) AS row_count"), *uses), label_key=label_key(F.col("spelling")))
+    keys = spellings.groupBy("label_key").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("count(*) AS spellings"),
-        F.expr("array_size(array_distinct(flatten(collect_set(sort_array(sources))))) AS source_count"),
+        F.expr(" + ".join(f"int(bool_or(in_source{place}))" for place in places)).alias("source_count"),
         F.expr("min(struct(-row_count, spelling)).spelling AS top_spelling"),
     )
     return keys.where("label_key != ''").join(lookup_table.select("label_key"), "label_key", "left_anti")
 
 
 def rank_by_frequency(labels: DataFrame) -> DataFrame:
-    """Add ``frequency_rank``, which tied labels share.
-
-    The ranking runs over the distinct counts, of which n rows can have no more than the root of 2n.
-    """
+    """Add ``frequency_rank``, which tied labels share. Only the distinct counts are ranked."""
     labels = checkpoint(labels)
-    tiers = labels.groupBy("row_count").count()
-    from_the_top = Window.partitionBy(F.col("count") * 0).orderBy(F.desc("row_count"))
-    ranks = tiers.select("row_count", (F.sum("count").over(from_the_top) - F.col("count") + 1).alias("frequency_rank"))
-    return balanced_join(labels, checkpoint(ranks), ["row_count"], "left")
+    tiers = running_total(labels.groupBy("row_count").count(), [F.desc("row_count")], F.col("count"), "so_far")
+    return balanced_join(labels, tiers.selectExpr("row_count", "so_far - count + 1 AS frequency_rank"), ["row_count"])
 
 
 def frequent_labels(labels: DataFrame, percent: float = 1) -> DataFrame:
@@ -62,8 +65,9 @@ def suggest_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
     A suggestion is ``ambiguous`` if a key of another entity is just as near.
     """
     known = lookup_table.selectExpr("label_key AS target", "entity_id", KEY)
-    matches = near_matches(_comparable(labels).selectExpr("label_key AS probe"), known.select("target"), SUGGESTION_DISTANCE)
-    nearest = matches.join(known, "target").groupBy("probe")
+    probes = _comparable(labels).selectExpr("label_key AS probe")
+    matches = checkpoint(near_matches(probes, known.select("target"), SUGGESTION_DISTANCE))
+    nearest = balanced_join(matches, known, ["target"]).groupBy("probe")
     nearest = nearest.agg(
         F.expr(f"min(struct(distance, entity_id, target, {KEY})) AS best"),
         F.expr("max(struct(-distance, entity_id)).entity_id AS last_entity_id"),

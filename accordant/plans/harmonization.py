@@ -6,20 +6,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from accordant.config import DEFAULTS, Config
+from accordant.dataflow.frames import for_each
 from accordant.errors import ConfigError
 from accordant.functions.roles import find_role
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import clean
+from accordant.operators.cleaning import clean, rejection_counts
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import impute
 from accordant.operators.mapping import stage_sources
 from accordant.operators.merge import hide_placeholder_name, merge, named
-from accordant.operators.profiling import for_each, profile_sources
+from accordant.operators.profiling import profile_sources
 from accordant.operators.scoring import score_raw
 from accordant.operators.validation import PASS, validate
-from accordant.plans.audit import Audit
 from accordant.schema import CANONICAL_COLUMNS, KEY
-from accordant.session import spool
+from accordant.session import concurrently
 from accordant.sources.source import Source
 
 
@@ -31,8 +31,8 @@ def run_status(validation_status: str) -> str:
 class Harmonization:
     """Any number of sources, highest priority first, cleaned and merged into one row per country.
 
-    Results are lazy DataFrames that each read the sources anew. Call :meth:`store` first to clean them
-    once for several results.
+    Results are lazy DataFrames that each clean the sources anew. Cleaning needs no shuffle and reads only the
+    columns that a result depends on, which is cheaper than storing every cleaned row.
     """
 
     def __init__(self, sources: Sequence[Source], entities: DataFrame, config: Config = DEFAULTS):
@@ -40,19 +40,18 @@ class Harmonization:
             raise ConfigError("A run needs at least one source, and a name of its own for each")
         self.sources = list(sources)
         self.config = config
-        self.lookup = AliasLookup(entities)
-        self.staged = stage_sources(sources, config.strict_roles)
+        self.lookup, self.staged = concurrently(
+            entities.sparkSession, lambda: AliasLookup.of(entities), lambda: stage_sources(sources, config.strict_roles)
+        )
 
     @cached_property
     def rows(self) -> DataFrame:
         """Every source row with its canonical values, after imputation."""
         return impute(clean(self.staged, self.lookup, self.config), self.config)
 
-    def store(self) -> "Harmonization":
-        """Clean the sources now and keep the rows in the shared folder."""
-        self.rows = spool(self.rows)
-        self.staged = self.rows.selectExpr(*self.staged.columns)
-        return self
+    @property
+    def source_names(self) -> list[str]:
+        return [source.name for source in self.sources]
 
     @property
     def input_columns(self) -> list[str]:
@@ -60,8 +59,8 @@ class Harmonization:
         return list(dict.fromkeys(column for source in self.sources for column in source.data_columns))
 
     def distinct_rows(self) -> DataFrame:
-        """The cleaned rows without each source's exact duplicates."""
-        return drop_exact_duplicates(self.rows, ["source", "priority"])
+        """The cleaned rows without each source's exact duplicates, with the rejected cells of all their copies."""
+        return drop_exact_duplicates(self.rows, ["source", "priority"], also=rejection_counts())
 
     def dataset(self) -> DataFrame:
         """The harmonized dataset. Exact duplicates cannot change it, so no shuffle is spent on them."""
@@ -83,8 +82,5 @@ class Harmonization:
     def source_scores(self) -> DataFrame:
         return score_raw(self.source_profiles())
 
-    def audit(self) -> Audit:
-        return Audit(self.rows, self.config)
-
     def _has_label(self, source: Source) -> bool:
         return find_role(source.data_columns, KEY, self.config.strict_roles) is not None

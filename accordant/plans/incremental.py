@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL
+from accordant.dataflow.frames import stack
 from accordant.functions.years import utc_date
 from accordant.operators.merge import combine, digest, hide_placeholder_name, named, settle
 from accordant.schema import KEY
@@ -29,7 +30,7 @@ class IncrementalDataset:
         received_at = "received_at" if "received_at" in rows.columns else "CAST(NULL AS TIMESTAMP)"
         digests = digest(named(rows), _DIGEST_KEYS, also=[F.expr(f"max({received_at}) AS last_received_at")])
         if self.table.exists():
-            both = self.table.read().selectExpr("*", "false AS changed").unionByName(digests.selectExpr("*", "true AS changed"))
+            both = stack([self.table.read(), digests.selectExpr("*", "true AS changed")])
             also = [F.expr("max(last_received_at) AS last_received_at"), F.expr("bool_or(changed) AS changed")]
             digests = combine(both, _DIGEST_KEYS, also=also).where("changed").drop("changed")
         self.table.add(digests, batch)

@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accordant.session import checkpoint, concurrently
-from accordant.sources import uploads as upload_files
+from accordant.dataflow.frames import stack
+from accordant.dataflow.storage import checkpoint
+from accordant.session import concurrently
 from accordant.sources.stored_table import StoredTable
+from accordant.sources.uploads import ParsedUploads, preview, unreadable_files
 
 _UPLOAD = ("source_id", "owner_id", "workspace_id", "file_name", "created_at", "byte_count")
 
 
-def inspect(uploads: DataFrame) -> DataFrame:
-    """Parse the uploads once and keep what the registry needs to know about each, readable or not."""
-    parsed = upload_files.parse(uploads).withColumn("preview", upload_files.preview())
-    return checkpoint(parsed.selectExpr(*_UPLOAD, "readable", "row_count", "malformed_rows", "header", "preview"))
+def inspect_uploads(uploads: DataFrame) -> DataFrame:
+    """What the registry needs to know about each upload, readable or not."""
+    files = ParsedUploads(uploads).files().withColumn("preview", preview())
+    return files.selectExpr(*_UPLOAD, "readable", "row_count", "malformed_rows", "header", "preview")
 
 
 def owner_totals(inspected: DataFrame) -> DataFrame:
     return inspected.groupBy("owner_id").agg(
         F.expr("count_if(readable) AS accepted_files"),
         F.expr("count_if(NOT readable) AS rejected_files"),
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        F.expr("coalesce(sum(malformed_rows), 0) AS malformed_rows"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(if(readable, malformed_rows, 0)) AS malformed_rows"),
         F.expr("sum(byte_count) AS byte_count"),
         F.expr("max(created_at) AS last_upload_at"),
     )
@@ -40,7 +42,7 @@ class SourceRegistry:
         for table in (self.sources, self.rejected):
             if table.exists():
                 uploads = uploads.join(table.read().select("source_id"), "source_id", "left_anti")
-        self.record(inspect(uploads))
+        self.record(checkpoint(inspect_uploads(uploads)))
 
     def record(self, inspected: DataFrame, batch: str | None = None) -> None:
         """Append inspected uploads that are known to be new."""
@@ -48,10 +50,10 @@ class SourceRegistry:
         concurrently(
             self.spark,
             lambda: self.sources.add(accepted, batch),
-            lambda: self.rejected.add(upload_files.unreadable_files(inspected), batch),
+            lambda: self.rejected.add(unreadable_files(inspected), batch),
         )
 
     def outcomes(self) -> DataFrame:
         """Both tables in one, told apart by ``accepted``."""
         accepted = self.sources.read().selectExpr("*", "true AS accepted")
-        return accepted.unionByName(self.rejected.read().selectExpr("*", "false AS accepted"), allowMissingColumns=True)
+        return stack([accepted, self.rejected.read().selectExpr("*", "false AS accepted")])

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accordant.operators.numbering import number_rows
+from accordant.dataflow.numbering import number_rows
 from accordant.sources.stored_table import StoredTable
 
 QUEUED = "queued"
@@ -59,7 +59,8 @@ class JobLedger:
         micros = time.time_ns() // 1000
         if self.log.exists():
             micros = self.log.read().selectExpr(f"greatest({micros}, unix_micros(max(changed_at)) + 1)").first()[0]
-        self.record(requests, changes.selectExpr("*", f"{micros} AS update_id", f"timestamp_micros({micros}) AS changed_at"))
+        updates = changes.selectExpr("*", f"{micros} AS update_id", f"timestamp_micros({micros}) AS changed_at")
+        self.record(requests, updates)
 
 
 def job_history(requests: DataFrame, stored_rows: DataFrame) -> DataFrame:

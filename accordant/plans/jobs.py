@@ -4,24 +4,28 @@ All jobs share one plan, in which ``job_id`` is just another key. An upload is p
 to one digest per country once, however many jobs use it; each job's own options are applied to the digests.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import CONFLICT_POLICIES, DEFAULTS, MEAN_IMPUTATIONS
+from accordant.dataflow.frames import side_by_side
+from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
+from accordant.dataflow.numbering import number_rows
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import sql_list
-from accordant.operators.cleaning import rejection_counts
-from accordant.operators.joins import balanced_join, side_by_side, with_totals
-from accordant.operators.merge import digest, exact_product, exact_sum, hide_placeholder_name, named, settle
-from accordant.operators.numbering import number_rows
-from accordant.operators.scoring import score_harmonized
-from accordant.schema import ATTRIBUTES, FIGURES, KEY, METRICS
-from accordant.session import checkpoint
+from accordant.functions.products import exact_product, exact_sum
+from accordant.operators.cleaning import rejection_counts, rejection_totals
+from accordant.operators.merge import digest, hide_placeholder_name, named, settle
+from accordant.operators.scoring import score_harmonized, scores_named
+from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
+from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY, METRICS, YEAR
+from accordant.session import concurrently
 from accordant.sources.uploads import FILE
 
-RUN = ("job_id", "conflict_policy")
+# What a job fills into the gaps of each of a file's figures; null if it fills in nothing.
+FILLS = {field: f"{field}_fill" for field in FIGURES}
 
 _OPTIONS = "conflict_policy string, year_imputation string, default_year int, missing_imputation string"
 
@@ -36,13 +40,10 @@ class Jobs:
 
     def only(self, job_ids: DataFrame) -> "Jobs":
         """These jobs alone; uploads that none of them asks for are not even parsed."""
-        job_sources = self.job_sources.join(job_ids, "job_id", "left_semi")
-        return replace(
-            self,
-            requests=self.requests.join(job_ids, "job_id", "left_semi"),
-            job_sources=job_sources,
-            uploads=self.uploads.join(job_sources.select("source_id").distinct(), "source_id", "left_semi"),
-        )
+        chosen = Dimension(job_ids, ["job_id"])
+        job_sources = chosen.join(self.job_sources)
+        uploads = balanced_join(self.uploads, job_sources.select("source_id").distinct(), ["source_id"])
+        return replace(self, requests=chosen.join(self.requests), job_sources=job_sources, uploads=uploads)
 
     def options(self) -> DataFrame:
         """Per job: its ``conflict_policy``, the ``default_year`` to fill in, if any, and whether it ``fills_means``.
@@ -67,27 +68,32 @@ class Jobs:
     def resolve(self, readable_files: DataFrame) -> DataFrame:
         """One row per requested source, with the job's options, ``is_found`` and ``job_loadable``.
 
-        ``readable_files`` is a stored frame with the ``FILE`` columns; a found source gets its other columns.
+        ``readable_files`` has the ``FILE`` columns; a found source gets its other columns too.
         A job is loadable if each of its sources is a readable file of the job's owner.
         """
-        requested = balanced_join(self.job_sources.select("job_id", "source_id"), self.options(), ["job_id"])
-        matched = balanced_join(requested, readable_files, ["source_id", "owner_id"], "left")
-        found = matched.withColumn("is_found", F.expr("created_at IS NOT NULL"))
+        options, files = concurrently(
+            self.requests.sparkSession,
+            lambda: Dimension(self.options(), ["job_id"]),
+            lambda: Dimension(readable_files, ["source_id", "owner_id"]),
+        )
+        matched = files.join(options.join(self.job_sources.select("job_id", "source_id")), "left")
+        found = checkpoint(matched.selectExpr("*", "created_at IS NOT NULL AS is_found"))
         return with_totals(found, ["job_id"], F.expr("bool_and(is_found) AS job_loadable"))
 
     def files(self, readable_files: DataFrame) -> DataFrame:
-        """The files of the loadable jobs. Their ``priority`` is only an order: earlier uploads come first."""
-        return in_upload_order(self.resolve(readable_files).where("job_loadable"))
+        """The files of the loadable jobs."""
+        return self.resolve(readable_files).where("job_loadable")
 
 
 def in_upload_order(files: DataFrame) -> DataFrame:
-    return files.withColumn("priority", F.expr("struct(created_at, source_id)"))
+    """Add a ``priority`` that is only an order, which costs nothing: earlier uploads come first."""
+    return files.selectExpr("*", "struct(created_at, source_id) AS priority")
 
 
 def number_priorities(job_files: DataFrame) -> DataFrame:
-    """Make ``priority`` count each job's files from 0, and add their ``source_count``."""
-    numbered = number_rows(job_files, ["job_id"], ["created_at", "source_id"], "priority", size="source_count")
-    return numbered.withColumns({"priority": F.expr("int(priority - 1)"), "source_count": F.expr("int(source_count)")})
+    """Add a ``priority`` that counts each job's files from 0, and their ``source_count``."""
+    numbered = number_rows(job_files, ["job_id"], ["created_at", "source_id"], "number", size="size")
+    return numbered.selectExpr("* EXCEPT (number, size)", "int(number - 1) AS priority", "int(size) AS source_count")
 
 
 def has_known_policy() -> Column:
@@ -96,7 +102,7 @@ def has_known_policy() -> Column:
 
 def input_columns(job_files: DataFrame) -> DataFrame:
     """The distinct names in the ``header`` of each job's files, numbered from 0 as first seen."""
-    columns = job_files.selectExpr("job_id", "priority", "posexplode(array_distinct(header)) AS (place, column_name)")
+    columns = in_upload_order(job_files).selectExpr("*", "posexplode(array_distinct(header)) AS (place, column_name)")
     names = columns.groupBy("job_id", "column_name").agg(
         F.expr("min(struct(priority, place)) AS first"), F.expr("count(*) AS file_count")
     )
@@ -110,73 +116,87 @@ def input_columns(job_files: DataFrame) -> DataFrame:
 
 
 def rows_by_job(file_rows: DataFrame, job_files: DataFrame, *job_columns: str) -> DataFrame:
-    """The rows of each file once for every job that uses it."""
-    uses = checkpoint(job_files.selectExpr("job_id", "source_id", "priority", *job_columns))
-    return balanced_join(file_rows, uses, ["source_id"])
+    """The stored rows of each file once for every job that uses it."""
+    return expanding_join(file_rows, job_files.selectExpr("job_id", "source_id", *job_columns), ["source_id"])
 
 
 class JobHarmonization:
-    """The datasets of all loadable jobs with a known policy, from the cleaned rows of their uploads.
+    """The datasets of all *runnable* jobs, those that are loadable and have a known policy.
+
+    Args:
+        file_rows: the cleaned rows of the jobs' uploads.
+        counts_duplicates: also count exact duplicates, which takes another shuffle. :meth:`summaries` needs it.
 
-    ``also`` are further aggregates for the digests.
+    Attributes:
+        sources: all requested sources, as :meth:`Jobs.resolve` gives them.
+        files: the files of the runnable jobs, with their ``FILLS``.
     """
 
-    def __init__(self, jobs: Jobs, file_rows: DataFrame, also: Sequence[Column] = ()):
-        sums = [f"sum({metric}) AS {metric}_sum" for metric in METRICS]
-        counts = [f"count({metric}) AS {metric}_count" for metric in METRICS]
-        facts = map(F.expr, [*sums, *counts, "bool_or(year_column IS NOT NULL) AS has_year"])
-        self._digests = checkpoint(digest(file_rows, [*FILE, KEY], also=[*facts, *rejection_counts(), *also]))
-        files = self._digests.groupBy(*FILE).agg(
-            F.expr("bool_or(has_year) AS has_year"),
-            *[F.expr(f"try_divide(sum({metric}_sum), sum({metric}_count)) AS {metric}_mean") for metric in METRICS],
+    def __init__(self, jobs: Jobs, file_rows: DataFrame, counts_duplicates: bool = False):
+        facts = ["bool_or(year_column IS NOT NULL) AS has_year"]
+        for metric in METRICS:
+            facts += [f"sum({metric}) AS {metric}_sum", f"count({metric}) AS {metric}_count"]
+        if counts_duplicates:
+            facts.append(f"count(DISTINCT struct({', '.join(ATTRIBUTES)}, extras)) AS distinct_rows")
+        self._digests = checkpoint(digest(file_rows, [*FILE, KEY], also=[*map(F.expr, facts), *rejection_counts()]))
+
+        totals = ["bool_or(has_year) AS has_year", "sum(row_count) AS input_rows"]
+        totals += [f"try_divide(sum({metric}_sum), sum({metric}_count)) AS {metric}_mean" for metric in METRICS]
+        if counts_duplicates:
+            totals.append("sum(row_count - distinct_rows) AS exact_duplicates")
+        self.sources = jobs.resolve(self._digests.groupBy(*FILE).agg(*map(F.expr, totals), *rejection_totals()))
+        runnable = self.sources.where("job_loadable").where(has_known_policy())
+        self.files = runnable.selectExpr(
+            "*",
+            f"if(has_year, default_year, NULL) AS {FILLS[YEAR]}",
+            *[f"if(fills_means, {metric}_mean, NULL) AS {FILLS[metric]}" for metric in METRICS],
         )
-        self.sources = jobs.resolve(checkpoint(files))
-        self.files = checkpoint(
-            in_upload_order(self.sources.where("job_loadable").where(has_known_policy())).selectExpr(
-                *RUN,
-                "source_id",
-                "created_at",
-                "priority",
-                "if(has_year, default_year, NULL) AS year_fill",
-                *[f"if(fills_means, {metric}_mean, NULL) AS {metric}_fill" for metric in METRICS],
-            )
-        )
-        self.digests = balanced_join(self._digests.drop("created_at"), self.files, ["source_id"])
+        self._job_digests = rows_by_job(named(self._digests), self.files, "conflict_policy", *FILLS.values())
 
-    def datasets(self, also: Sequence[Column] = ()) -> DataFrame:
-        """One row per job and country, each job under its own policies.
+    def merged(self) -> DataFrame:
+        """One row per job and name, each job under its own policies.
 
         Imputation leaves no gap in a file's column, so only the value of its first row can ever be picked.
         """
-        filled = {f"{field}_first": F.expr(f"coalesce({field}_first, {field}_fill)") for field in FIGURES}
-        digests = named(self.digests).withColumns(filled)
-        return hide_placeholder_name(settle(digests, [*RUN, KEY], policy=F.col("conflict_policy"), also=also))
-
-
-def summarize_jobs(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
-    """Per runnable job: rows in and out, duplicates removed, rejected cells, remaining gaps and the score."""
-    distinct_rows = F.expr(f"count(DISTINCT struct({', '.join(ATTRIBUTES)}, extras)) AS distinct_rows")
-    harmonization = JobHarmonization(jobs, file_rows, also=[distinct_rows])
-    inputs = harmonization.digests.groupBy("job_id").agg(
-        F.expr("sum(row_count) AS input_rows"),
-        F.expr("sum(row_count - distinct_rows) AS exact_duplicates"),
-        F.expr("sum(conversion_errors) AS conversion_errors"),
-        F.expr("sum(range_violations) AS range_violations"),
-    )
-    datasets = harmonization.datasets(also=[exact_product("distinct_rows").alias("merged_rows")])
-    outputs = datasets.groupBy("job_id").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(" + ".join(f"count_if({column} IS NULL)" for column in ATTRIBUTES)).alias("missing_cells"),
-        exact_sum("merged_rows").alias("merged_rows"),
-    )
-    counts = side_by_side([inputs, outputs], ["job_id"]).fillna(0, ["row_count", "missing_cells"])
-    return score_harmonized(counts).selectExpr(
-        "job_id",
-        "input_rows",
-        "row_count AS output_rows",
-        "try_add(if(row_count = 0, 0, merged_rows), exact_duplicates - row_count) AS duplicates_removed",
-        "conversion_errors",
-        "range_violations",
-        "missing_cells AS missing_after",
-        "score AS quality_after",
-    )
+        filled = {f"{field}_first": F.expr(f"coalesce({field}_first, {fill})") for field, fill in FILLS.items()}
+        digests = in_upload_order(self._job_digests).withColumns(filled)
+        return settle(digests, ["job_id", "conflict_policy", KEY], policy=F.col("conflict_policy"))
+
+    def datasets(self) -> DataFrame:
+        return hide_placeholder_name(self.merged()).selectExpr("job_id", *CANONICAL_COLUMNS)
+
+    def verdicts(self, datasets: DataFrame) -> DataFrame:
+        """The gate's verdict on each job's rows in ``datasets``."""
+        return self._judged(self.files.select("job_id").distinct(), datasets)
+
+    def summaries(self, datasets: DataFrame) -> DataFrame:
+        """:meth:`verdicts` with the rows in and out, duplicates removed, rejected cells, gaps and the score."""
+        inputs = self.files.groupBy("job_id").agg(
+            F.expr("sum(input_rows) AS input_rows"),
+            F.expr("sum(exact_duplicates) AS exact_duplicates"),
+            *rejection_totals(),
+        )
+        factors = self._job_digests.groupBy("job_id", KEY, "distinct_rows").count()
+        names = factors.groupBy("job_id", KEY).agg(exact_product("distinct_rows", times="count").alias("merged_rows"))
+        joined = names.groupBy("job_id").agg(exact_sum("merged_rows").alias("merged_rows"))
+        counts = self._judged(inputs, datasets, joined).selectExpr("*", f"{MISSING_ATTRIBUTES} AS missing_cells")
+        return score_harmonized(counts).selectExpr(
+            "job_id",
+            "input_rows",
+            "row_count AS output_rows",
+            "try_add(if(row_count = 0, 0, merged_rows), exact_duplicates - row_count) AS duplicates_removed",
+            "conversion_errors",
+            "range_violations",
+            "missing_cells AS missing_after",
+            *scores_named("after"),
+            "validation_status",
+            "failed_checks",
+            "checks",
+        )
+
+    @staticmethod
+    def _judged(runnable_jobs: DataFrame, datasets: DataFrame, *others: DataFrame) -> DataFrame:
+        measures = measure(datasets, ["job_id"])
+        jobs = side_by_side([runnable_jobs, measures, *others], ["job_id"])
+        # A job whose files name no country has no rows, and is judged as an empty dataset of the right types.
+        return judge(jobs.fillna(0, measures.columns).fillna(True, measures.columns))

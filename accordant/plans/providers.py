@@ -1,17 +1,20 @@
 """Comparing the providers of a feed: by the quality of their rows, and by how well they agree with the others."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accordant.operators.cleaning import rejection_counts
-from accordant.operators.joins import balanced_join, fits_broadcast, side_by_side, with_totals
+from accordant.dataflow.frames import compute_once, side_by_side
+from accordant.dataflow.joins import balanced_join, with_totals
+from accordant.dataflow.limits import FEW_PROVIDERS
+from accordant.dataflow.storage import checkpoint
+from accordant.functions.columns import text_array
+from accordant.operators.cleaning import rejection_counts, rejection_totals
 from accordant.operators.merge import digest, hide_placeholder_name
 from accordant.operators.profiling import profile_sources
 from accordant.operators.scoring import score_harmonized, score_raw
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
 from accordant.plans.harmonization import Harmonization
 from accordant.schema import ATTRIBUTES, KEY, YEAR
-from accordant.session import checkpoint
 
 TRUST_ITERATIONS = 10
 # Keeps the weight of a provider without any error finite.
@@ -23,12 +26,12 @@ _SUBJECT = [KEY, YEAR]
 def scorecards(feed: Harmonization) -> DataFrame:
     """Harmonize each provider's rows as a source of their own; gives its counts, scores and verdict."""
     before = score_raw(profile_sources(feed.staged, feed.lookup, ["provider"]))
+    before = before.selectExpr("provider", "row_count AS input_rows", "score AS quality_before")
     countries = digest(feed.rows, ["provider", KEY], also=rejection_counts())
     datasets = countries.withColumnsRenamed({f"{column}_earliest": column for column in ATTRIBUTES})
-    rejections = [F.sum(count).alias(count) for count in ("conversion_errors", "range_violations")]
-    after = measure(hide_placeholder_name(datasets), ["provider"], feed.config, also=rejections)
-    counts = side_by_side([before.selectExpr("provider", "row_count AS input_rows", "score AS quality_before"), after], ["provider"])
-    return judge(score_harmonized(counts.withColumn("missing_cells", F.expr(MISSING_ATTRIBUTES))), feed.config).selectExpr(
+    after = measure(hide_placeholder_name(datasets), ["provider"], feed.config, also=rejection_totals())
+    counts = side_by_side([before, after], ["provider"]).selectExpr("*", f"{MISSING_ATTRIBUTES} AS missing_cells")
+    return judge(score_harmonized(counts), feed.config).selectExpr(
         "provider",
         "input_rows",
         "row_count AS output_rows",
@@ -46,23 +49,50 @@ def trust_weights(rows: DataFrame, metric: str, iterations: int = TRUST_ITERATIO
     A provider's claim is its first value of ``metric`` for a known country and a year. The consensus is the
     weighted mean of two or more such claims, and consensus and weights are refined in turn.
     """
-    usable = rows.where(f"resolved AND {YEAR} IS NOT NULL AND {metric} IS NOT NULL")
-    first_claims = usable.groupBy(*_SUBJECT, "provider").agg(F.expr(f"min_by({metric}, row_id) AS claim"))
-    claims = checkpoint(first_claims)
-    weights = checkpoint(claims.select("provider").distinct().selectExpr("provider", "1D AS weight"))
-    # A subject has one claim per provider, so a short list of providers also bounds every subject.
-    few = fits_broadcast(weights)
-
-    def per_subject(frame: DataFrame, **sums: str) -> DataFrame:
-        if few:
-            subject = Window.partitionBy(*_SUBJECT)
-            return frame.withColumns({name: F.sum(F.expr(term)).over(subject) for name, term in sums.items()})
-        return with_totals(checkpoint(frame), _SUBJECT, *[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
-
-    claims = checkpoint(per_subject(claims, rivals="1").where("rivals > 1").drop("rivals"))
-    for _ in range(iterations):
-        weighted = balanced_join(claims, weights.select("provider", "weight"), ["provider"], "left", few)
-        errors = per_subject(weighted, pull="claim * weight", total_weight="weight").groupBy("provider")
-        errors = errors.agg(F.expr("count(*) AS claim_count"), F.expr("avg(abs(claim - pull / total_weight)) AS mean_error"))
-        weights = checkpoint(errors.selectExpr("*", f"1 / ({ERROR_FLOOR}D + mean_error) AS weight"))
-    return weights
+    values = compute_once(rows, claim=F.expr(f"if(resolved AND {YEAR} IS NOT NULL, {metric}, NULL)"))
+    claims = values.where("claim IS NOT NULL").groupBy(*_SUBJECT, "provider")
+    claims = checkpoint(claims.agg(F.expr("min_by(claim, row_id) AS claim")))
+    few = FEW_PROVIDERS.of(rows.sparkSession)
+    providers = [row.provider for row in claims.select("provider").distinct().take(few + 1)]
+    if 0 < len(providers) <= few:
+        return _refine_in_place(claims, providers, iterations)
+    return _refine_by_joins(claims, iterations)
+
+
+def _weigh(claims: DataFrame) -> DataFrame:
+    """The providers' weights, from their claims with the ``consensus`` on each."""
+    errors = claims.groupBy("provider").agg(
+        F.expr("count(*) AS claim_count"), F.expr("avg(abs(claim - consensus)) AS mean_error")
+    )
+    return errors.selectExpr("*", f"1 / ({ERROR_FLOOR}D + mean_error) AS weight")
+
+
+def _refine_in_place(claims: DataFrame, providers: list[str], iterations: int) -> DataFrame:
+    """With few providers, a subject's claims fit in a row and the weights in a literal: no step shuffles a claim."""
+    names = text_array(providers)
+    numbered = claims.withColumn("provider", (F.array_position(names, F.col("provider")) - 1).cast("int"))
+    subjects = numbered.groupBy(*_SUBJECT).agg(F.expr("collect_list(struct(provider, claim)) AS claims"))
+    subjects = checkpoint(subjects.where("array_size(claims) > 1").select("claims"))
+
+    def refined(weights: dict[int, float]) -> DataFrame:
+        weight = f"array({', '.join(f'{weights.get(number, 1)}D' for number in range(len(providers)))})[next.provider]"
+        pull = f"aggregate(claims, 0D, (total, next) -> total + {weight} * next.claim)"
+        total_weight = f"aggregate(claims, 0D, (total, next) -> total + {weight})"
+        agreed = subjects.selectExpr("claims", f"{pull} / {total_weight} AS consensus")
+        return _weigh(agreed.selectExpr("consensus", "inline(claims)"))
+
+    result = refined({})
+    for _ in range(iterations - 1):
+        result = refined({row.provider: row.weight for row in result.collect()})
+    return result.withColumn("provider", F.get(names, "provider"))
+
+
+def _refine_by_joins(claims: DataFrame, iterations: int) -> DataFrame:
+    contested = with_totals(claims, _SUBJECT, F.expr("count(*) AS rivals")).where("rivals > 1")
+    claims = checkpoint(contested.drop("rivals"))
+    consensus = F.expr("sum(claim * weight) / sum(weight) AS consensus")
+    result = _weigh(with_totals(claims.selectExpr("*", "1D AS weight"), _SUBJECT, consensus))
+    for _ in range(iterations - 1):
+        weighted = balanced_join(claims, result.select("provider", "weight"), ["provider"])
+        result = _weigh(with_totals(weighted, _SUBJECT, consensus))
+    return result

@@ -10,26 +10,32 @@ Outputs are written first, then registered, and only then does a job count as fi
 stops halfway leaves a folder that nothing points to, and its jobs are simply run again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from accordant.config import DEFAULTS
+from accordant.config import require_one_of
+from accordant.dataflow.frames import side_by_side
+from accordant.dataflow.joins import Dimension, balanced_join
+from accordant.dataflow.limits import shuffle_partitions
+from accordant.dataflow.storage import checkpoint, new_id, spool
 from accordant.errors import NothingStored
+from accordant.operators import lineage
 from accordant.operators.aliases import AliasLookup
 from accordant.operators.cleaning import clean
+from accordant.operators.conflicts import overruled_values
+from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import fill
-from accordant.operators.joins import balanced_join, side_by_side
-from accordant.operators.mapping import stage_uploads
+from accordant.operators.merge import hide_placeholder_name
 from accordant.operators.profiling import profile_sources
-from accordant.operators.scoring import score_raw
-from accordant.operators.validation import PASS, judge, measure
-from accordant.plans.audit import Audit
+from accordant.operators.scoring import score_raw, scores_named, weigh_scores
+from accordant.operators.upload_mapping import stage_uploads
 from accordant.plans.job_states import FAILED, QUEUED, RUNNING, SUCCEEDED, JobLedger
-from accordant.plans.jobs import RUN, JobHarmonization, Jobs, has_known_policy, number_priorities, rows_by_job
-from accordant.schema import CANONICAL_COLUMNS, FIGURES, KEY
-from accordant.session import checkpoint, concurrently, new_id, spool
+from accordant.plans.jobs import FILLS, JobHarmonization, Jobs, has_known_policy, number_priorities, rows_by_job
+from accordant.schema import CANONICAL_COLUMNS, KEY
+from accordant.session import concurrently
 from accordant.sources.sinks import CANONICAL_DDL, CSV_OPTIONS, write_json_records
 from accordant.sources.stored_table import StoredTable
+from accordant.sources.uploads import FILE, ParsedUploads
 
 # Why a job can fail, in the order in which it is checked.
 ERRORS = {
@@ -41,6 +47,8 @@ ERRORS = {
 
 
 class JobService:
+    """The ledger and the datasets in a folder, and the running of jobs that adds to them."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -69,32 +77,31 @@ class JobService:
         before = states.selectExpr("job_id", f"coalesce(job_status, '{QUEUED}') AS status_before")
         before = checkpoint(before.selectExpr("*", f"status_before IN ('{QUEUED}', '{RUNNING}') AS rerun"))
 
-        unfinished = before.where("rerun").select("job_id")
-        if unfinished.isEmpty():
-            outcomes = self.spark.createDataFrame([], "job_id bigint, job_status string, error_code string, row_count bigint")
-        else:
-            outcomes = self.run(jobs.only(unfinished), entities)
-        return before.join(outcomes, "job_id", "left").selectExpr(
-            *before.columns, "coalesce(job_status, status_before) AS job_status", "error_code", "row_count"
+        unfinished = before.where("rerun")
+        finished = before.where("NOT rerun").selectExpr(
+            "*", "status_before AS job_status", "string(NULL) AS error_code", "bigint(NULL) AS row_count"
         )
+        if unfinished.isEmpty():
+            return finished
+        outcomes = self.run(jobs.only(unfinished.select("job_id")), entities)
+        return finished.union(unfinished.join(outcomes, "job_id").select(finished.columns))
 
     def read_rows(self, job_id: int) -> DataFrame:
         """The dataset of a succeeded job. Only the files of the job's shard are read."""
+        entry = self._registered(job_id)
         reader = self.spark.read.schema(f"job_id bigint, {CANONICAL_DDL}, shard int")
         # No cell equals this null value, so an empty quoted name stays apart from an absent one.
-        rows = reader.csv(f"{self._outputs_of(job_id)}/rows", nullValue="\0", multiLine=True, **CSV_OPTIONS)
-        shard = _shard(F.lit(job_id).cast("bigint"), self._registered(job_id)["shards"])
+        rows = reader.csv(f"{entry.outputs}/rows", nullValue="\0", multiLine=True, **CSV_OPTIONS)
+        shard = _shard(F.lit(job_id).cast("bigint"), entry.shards)
         return rows.where((F.col("shard") == shard) & (F.col("job_id") == job_id)).select(*CANONICAL_COLUMNS)
 
     def read_report(self, job_id: int, name: str) -> DataFrame:
         """The ``quality`` report, ``lineage`` or ``conflicts`` of a succeeded job."""
+        require_one_of("report", name, ("quality", "lineage", "conflicts"))
         reader = self.spark.read.format("json" if name == "quality" else "parquet")
-        return reader.load(f"{self._outputs_of(job_id)}/{name}").where(F.col("job_id") == job_id)
-
-    def _outputs_of(self, job_id: int) -> str:
-        return self._registered(job_id)["outputs"]
+        return reader.load(f"{self._registered(job_id).outputs}/{name}").where(F.col("job_id") == job_id)
 
-    def _registered(self, job_id: int):
+    def _registered(self, job_id: int) -> Row:
         entry = self.datasets.read().where(F.col("job_id") == job_id).first()
         if entry is None:
             raise NothingStored(f"Job {job_id} has no dataset")
@@ -109,26 +116,36 @@ class _Attempt:
     """One go at a set of jobs: their ``outcomes``, and what there is to write for those that succeed."""
 
     def __init__(self, jobs: Jobs, entities: DataFrame):
-        self.spark = entities.sparkSession
-        self.lookup = AliasLookup(entities)
-        staged = stage_uploads(jobs.uploads)
-        self.file_rows = spool(clean(staged, self.lookup))
-        self.staged = self.file_rows.selectExpr(*staged.columns)
-        self.harmonization = JobHarmonization(jobs, self.file_rows)
-        self.rows = checkpoint(self.harmonization.datasets())
-        self.outcomes = checkpoint(_outcomes(jobs.options(), self.harmonization.sources, self.rows))
+        self._spark = entities.sparkSession
+        self._lookup, staged = concurrently(
+            self._spark, lambda: AliasLookup.of(entities), lambda: stage_uploads(ParsedUploads(jobs.uploads))
+        )
+        self._file_rows = spool(clean(staged, self._lookup))
+        self._staged = self._file_rows.selectExpr(*staged.columns)
+        harmonization = JobHarmonization(jobs, self._file_rows, counts_duplicates=True)
+        merged = checkpoint(harmonization.merged())
+        summaries = checkpoint(harmonization.summaries(hide_placeholder_name(merged)))
+        self.outcomes = checkpoint(_outcomes(jobs.options(), harmonization.sources, summaries))
+
+        succeeded = Dimension(self.outcomes.where("error_code IS NULL").select("job_id"), ["job_id"])
+        self._requests = succeeded.join(jobs.requests)
+        self._files = succeeded.join(harmonization.files)
+        self._merged = succeeded.join(merged)
+        self._summaries = succeeded.join(summaries)
 
     def write(self, folder: str) -> DataFrame:
         """Write the outputs of the succeeded jobs and return their entries for the registry."""
-        succeeded = self.outcomes.where("error_code IS NULL").select("job_id", "owner_id")
-        rows = balanced_join(self.rows, succeeded, ["job_id"])
-        shards = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        _, summary = concurrently(
-            self.spark, lambda: self._write_rows(rows, folder, shards), lambda: self._write_audit(rows, succeeded, folder)
+        shards = shuffle_partitions(self._spark)
+        quality, *_ = concurrently(
+            self._spark,
+            lambda: self._write_quality(folder),
+            lambda: self._write_logs(folder),
+            lambda: self._write_rows(folder, shards),
         )
-        return summary.join(succeeded, "job_id").select(
+        return quality.select(
             "job_id",
             "owner_id",
+            "workspace_id",
             F.col("output_rows").alias("row_count"),
             "quality_before",
             "quality_after",
@@ -138,62 +155,59 @@ class _Attempt:
             F.current_timestamp().alias("saved_at"),
         )
 
-    def _write_rows(self, rows: DataFrame, folder: str, shards: int) -> None:
-        order = ["shard", "job_id", F.asc_nulls_last(KEY)]
-        sharded = rows.select(_shard(F.col("job_id"), shards).alias("shard"), "job_id", *CANONICAL_COLUMNS)
-        sharded.orderBy(*order).write.partitionBy("shard").csv(f"{folder}/rows", **CSV_OPTIONS)
-
-    def _write_audit(self, rows: DataFrame, succeeded: DataFrame, folder: str) -> DataFrame:
-        job_files = checkpoint(number_priorities(balanced_join(self.harmonization.files, succeeded, ["job_id"])))
-        fills = {field: f"{field}_fill" for field in FIGURES}
-        job_rows = rows_by_job(self.file_rows, job_files, "conflict_policy", "source_id AS source", *fills.values())
-        job_rows = fill(job_rows, {field: F.col(name) for field, name in fills.items()})
-        audit = Audit(job_rows, DEFAULTS, RUN, policy=F.col("conflict_policy"))
-        file_scores = score_raw(profile_sources(self.staged, self.lookup, ["source_id"]))
-        summary = audit.summary(rows, rows_by_job(file_scores, job_files, "conflict_policy"))
-
-        def write_quality() -> DataFrame:
-            stored = checkpoint(summary)
-            write_json_records(stored, f"{folder}/quality")
-            return stored
-
-        stored_summary, *_ = concurrently(
-            self.spark,
-            write_quality,
-            lambda: audit.lineage().drop("conflict_policy").write.parquet(f"{folder}/lineage"),
-            lambda: audit.conflicts.drop("conflict_policy").write.parquet(f"{folder}/conflicts"),
-        )
-        return stored_summary
+    def _write_rows(self, folder: str, shards: int) -> None:
+        shard = _shard(F.col("job_id"), shards).alias("shard")
+        rows = hide_placeholder_name(self._merged).select(shard, "job_id", *CANONICAL_COLUMNS)
+        ordered = rows.orderBy("shard", "job_id", F.asc_nulls_last(KEY))
+        ordered.write.partitionBy("shard").csv(f"{folder}/rows", **CSV_OPTIONS)
+
+    def _write_quality(self, folder: str) -> DataFrame:
+        file_scores = score_raw(profile_sources(self._staged, self._lookup, ["source_id"]))
+        job_files = balanced_join(self._files.select("job_id", *FILE), file_scores, ["source_id"])
+        before = weigh_scores(number_priorities(job_files), ["job_id"]).selectExpr("job_id", *scores_named("before"))
+        owners = self._requests.select("job_id", "owner_id", "workspace_id")
+        quality = checkpoint(side_by_side([owners, before, self._summaries], ["job_id"]))
+        write_json_records(quality, f"{folder}/quality")
+        return quality
 
+    def _write_logs(self, folder: str) -> None:
+        origin = ["job_id", "source_id"]
+        job_rows = rows_by_job(self._file_rows, self._files, *FILLS.values())
+        job_rows = fill(job_rows, {field: F.col(name) for field, name in FILLS.items()})
+        distinct_rows = checkpoint(drop_exact_duplicates(job_rows, origin))
 
-def _outcomes(options: DataFrame, sources: DataFrame, datasets: DataFrame) -> DataFrame:
+        def write_conflicts() -> None:
+            conflicts = overruled_values(distinct_rows, self._merged, ["job_id", KEY], ["source_id", "row_id"])
+            conflicts.write.parquet(f"{folder}/conflicts")
+
+        def write_lineage() -> None:
+            lineage.cleaning_events(job_rows, distinct_rows, origin).write.parquet(f"{folder}/lineage")
+
+        concurrently(self._spark, write_conflicts, write_lineage)
+
+
+def _outcomes(options: DataFrame, sources: DataFrame, summaries: DataFrame) -> DataFrame:
     missing = sources.groupBy("job_id").agg(
         F.expr("count_if(NOT is_found) AS missing_sources"),
         F.expr("min(if(is_found, NULL, source_id)) AS first_missing_source"),
     )
-    measures = measure(datasets, ["job_id"])
-    # A job whose files name no country has no rows, and is judged as an empty dataset of the right types.
-    jobs = side_by_side([options, missing, measures], ["job_id"]).fillna(0, measures.columns).fillna(True, measures.columns)
+    verdicts = summaries.selectExpr("job_id", "output_rows AS row_count", "failed_checks")
 
     def error(code: str, detail: str) -> Column:
         return F.expr(f"struct('{code}' AS code, concat_ws(': ', '{ERRORS[code]}', {detail}) AS message)")
 
-    not_run = (
+    first_error = (
         F.when(F.expr("missing_sources IS NULL"), error("NO_SOURCES", "NULL"))
         .when(F.expr("missing_sources > 0"), error("SOURCE_NOT_FOUND", "string(first_missing_source)"))
         .when(~has_known_policy(), error("UNKNOWN_POLICY", "conflict_policy"))
+        .when(F.expr("array_size(failed_checks) > 0"), error("VALIDATION_FAILED", "array_join(failed_checks, ', ')"))
     )
-    invalid = F.when(F.col("validation_status") != PASS, error("VALIDATION_FAILED", "array_join(failed_checks, ', ')"))
-    return (
-        judge(jobs)
-        .withColumns({"was_run": not_run.isNull(), "error": F.coalesce(not_run, invalid)})
-        .selectExpr(
-            "job_id",
-            "owner_id",
-            f"if(error IS NULL, '{SUCCEEDED}', '{FAILED}') AS job_status",
-            "error.code AS error_code",
-            "error.message AS error_message",
-            "if(was_run, row_count, NULL) AS row_count",
-            "if(was_run, failed_checks, NULL) AS failed_checks",
-        )
+    jobs = side_by_side([options, missing, verdicts], ["job_id"]).withColumn("error", first_error)
+    return jobs.selectExpr(
+        "job_id",
+        f"if(error IS NULL, '{SUCCEEDED}', '{FAILED}') AS job_status",
+        "error.code AS error_code",
+        "error.message AS error_message",
+        "row_count",
+        "failed_checks",
     )

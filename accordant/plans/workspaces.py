@@ -6,12 +6,12 @@ A link is unique in ``workspace_id`` and ``source_id``, and has ``is_included``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accordant.operators.joins import balanced_join
+from accordant.dataflow.joins import balanced_join, expanding_join
+from accordant.dataflow.numbering import number_rows
+from accordant.dataflow.storage import checkpoint
 from accordant.operators.merge import digest, hide_placeholder_name, named, settle
-from accordant.operators.numbering import number_rows
 from accordant.plans.jobs import in_upload_order
 from accordant.schema import KEY
-from accordant.session import checkpoint
 from accordant.sources.uploads import FILE
 
 LINK = ["workspace_id", "source_id"]
@@ -22,8 +22,8 @@ DELETED_SOURCE = "deleted source"
 def harmonize_included(workspaces: DataFrame, links: DataFrame, file_rows: DataFrame) -> DataFrame:
     """One row per workspace and country, from the cleaned rows of the owner's uploads that it includes."""
     owners = workspaces.select("workspace_id", "owner_id")
-    included = checkpoint(balanced_join(links.where("is_included").select(LINK), owners, ["workspace_id"]))
-    digests = balanced_join(checkpoint(digest(named(file_rows), [*FILE, KEY])), included, ["source_id", "owner_id"])
+    included = balanced_join(links.where("is_included").select(LINK), owners, ["workspace_id"])
+    digests = expanding_join(checkpoint(digest(named(file_rows), [*FILE, KEY])), included, ["source_id", "owner_id"])
     datasets = settle(in_upload_order(digests), ["workspace_id", KEY], also=[F.expr("count(*) AS file_count")])
     return hide_placeholder_name(datasets)
 
@@ -33,7 +33,8 @@ def list_links(workspaces: DataFrame, links: DataFrame, uploads: DataFrame) -> D
     described = workspaces.select("workspace_id", "owner_id", "workspace_name")
     numbered = number_rows(links, ["workspace_id"], ["sort_order", "source_id"], "link_number")
     names = uploads.selectExpr("source_id", "owner_id", "file_name", "created_at AS uploaded_at")
-    linked = balanced_join(balanced_join(numbered, described, ["workspace_id"]), names, ["source_id", "owner_id"], "left")
+    owned = balanced_join(numbered, described, ["workspace_id"])
+    linked = balanced_join(owned, names, ["source_id", "owner_id"], "left")
     linked = linked.withColumn("source_name", F.coalesce("file_name", F.lit(DELETED_SOURCE)))
     unlinked = described.join(links.select("workspace_id").distinct(), "workspace_id", "left_anti")
     return linked.unionByName(unlinked.selectExpr("*", "0L AS link_number"), allowMissingColumns=True)
@@ -43,7 +44,8 @@ def missing_links(workspaces: DataFrame, links: DataFrame, uploads: DataFrame) -
     """New links for the uploads that lack one to their workspace, placed by the order of uploading."""
     placed = uploads.where("workspace_id IS NOT NULL").select(*LINK, "created_at")
     numbered = number_rows(placed, ["workspace_id"], ["created_at", "source_id"], "number")
-    unlinked = balanced_join(numbered, workspaces.select("workspace_id"), ["workspace_id"]).join(links, LINK, "left_anti")
+    housed = balanced_join(numbered, workspaces.select("workspace_id"), ["workspace_id"])
+    unlinked = housed.join(links, LINK, "left_anti")
     return unlinked.selectExpr(*LINK, "true AS is_included", "int(number - 1) AS sort_order")
 
 
@@ -51,10 +53,11 @@ def check_toggles(toggles: DataFrame, workspaces: DataFrame, uploads: DataFrame)
     """The distinct toggles, with the ``reason`` why one is not allowed; null for a valid one."""
     owners = workspaces.selectExpr("workspace_id", "owner_id AS workspace_owner")
     known = uploads.selectExpr("source_id", "true AS is_known")
-    checked = balanced_join(balanced_join(toggles.distinct(), owners, ["workspace_id"], "left"), known, ["source_id"], "left")
-    return checked.selectExpr(
+    owned = balanced_join(toggles.distinct(), owners, ["workspace_id"], "left")
+    return balanced_join(owned, known, ["source_id"], "left").selectExpr(
         *toggles.columns,
-        "CASE WHEN workspace_owner IS NULL THEN 'UNKNOWN_WORKSPACE' WHEN workspace_owner != owner_id THEN 'NOT_THE_OWNER' "
+        "CASE WHEN workspace_owner IS NULL THEN 'UNKNOWN_WORKSPACE' "
+        "WHEN workspace_owner != owner_id THEN 'NOT_THE_OWNER' "
         "WHEN is_known IS NULL THEN 'UNKNOWN_SOURCE' END AS reason",
     )
 

@@ -1,16 +1,15 @@
 """Cleaning the source tables step by step, and the lineage of doing so."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from accordant.config import Config
+from accordant.dataflow.storage import new_folder, write_table
 from accordant.operators import lineage
 from accordant.operators.cleaning import REJECTED, cells_with, figure_cells, lossy_readings, read_figures, row_problems
 from accordant.operators.imputation import impute
 from accordant.queries import inputs
 from accordant.queries.inputs import SOURCE_TABLE
 from accordant.schema import CANONICAL_COLUMNS, CODES, KEY, METRICS, ROLES, YEAR
-from accordant.session import new_folder
 from accordant.sources.tables import BULLETINS, HEALTH
 
 DEFAULT_YEAR = 2023
@@ -30,7 +29,8 @@ def extract_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_years(spark: SparkSession, folder: str) -> DataFrame:
     """The year in every date or free-text cell; null where the text names none."""
-    return read_figures(inputs.staged_sources(spark, folder, HEALTH, BULLETINS)).selectExpr(SOURCE_TABLE, "row_id", YEAR)
+    rows = read_figures(inputs.staged_sources(spark, folder, HEALTH, BULLETINS))
+    return rows.selectExpr(SOURCE_TABLE, "row_id", YEAR)
 
 
 def lossy_number_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,9 @@ def impute_column_mean(spark: SparkSession, folder: str, output: str | None = No
     return cells.selectExpr("source_table", "row_id", "field", "value", "imputed")
 
 
-def impute_default_year(spark: SparkSession, folder: str, output: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+def impute_default_year(
+    spark: SparkSession, folder: str, output: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Every row's year, with gaps filled by a constant and logged as lineage."""
     config = Config(year_imputation="default", default_year=year)
     staged = inputs.staged_sources(spark, folder, HEALTH, BULLETINS)
@@ -84,23 +86,22 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
         "if(array_size(reasons) = 0, 'accepted', 'quarantine') AS destination",
     )
     # One write fills both tables, so that no row can end up in both or in neither.
-    sorted_rows.write.partitionBy("destination").parquet(output)
-    quarantine = spark.read.schema(sorted_rows.schema).parquet(output).where("destination = 'quarantine'")
+    quarantine = write_table(sorted_rows, output, "destination").where("destination = 'quarantine'")
     return quarantine.selectExpr("source_table", "row_id", KEY, "reasons", "rejected_cells")
 
 
 def transformation_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One event per renamed, changed, rejected or dropped value, written as a table by source and kind."""
     output = output or new_folder(spark, "lineage")
-    run = inputs.harmonization(spark, folder).store()
-    events = lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"]).withColumnRenamed("source", "source_table")
-    events.write.partitionBy("source_table", "kind").parquet(output)
-    return spark.read.schema(events.schema).parquet(output).selectExpr(*events.columns)
+    run = inputs.harmonization(spark, folder)
+    events = lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"])
+    events = events.withColumnRenamed("source", "source_table")
+    return write_table(events, output, "source_table", "kind").selectExpr(*events.columns)
 
 
 def lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The lineage in brief: events per source, field and kind, also as a share of the source's rows."""
-    run = inputs.harmonization(spark, folder).store()
+    run = inputs.harmonization(spark, folder)
     counts = lineage.count_events(lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"]), ["source"])
     return counts.join(run.rows.groupBy("source").count(), "source").selectExpr(
         SOURCE_TABLE, "field", "kind", "event_count", "first_row_id", "event_count / count AS row_share"

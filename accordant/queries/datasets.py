@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.plans import datasets
 from accordant.plans.reports import report_checks
 from accordant.queries import inputs
 from accordant.schema import CANONICAL_COLUMNS, KEY, METRICS
-from accordant.session import checkpoint, new_folder
 from accordant.sources.sinks import write_json_records, write_sorted_csv
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.tables import read_table
@@ -24,7 +24,7 @@ def audit_latest_output(
 def gate_stored_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict and score of every saved dataset, to find those that no longer pass."""
     verdicts = datasets.gate_datasets(inputs.stored_rows(spark, folder))
-    return verdicts.selectExpr("dataset_id", "row_count", "failed_checks", "checks_passed", "validation_status", "score")
+    return verdicts.select("dataset_id", "row_count", "failed_checks", "checks_passed", "validation_status", "score")
 
 
 def chart_latest_output(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -51,7 +51,8 @@ def publish_workspace_tables(spark: SparkSession, folder: str, output: str | Non
     """Publish each workspace's newest dataset with unique names; the others are listed in ``refused``."""
     output = output or new_folder(spark, "publishing")
     published = StoredTable(spark, f"{output}/published")
-    refused = datasets.publish_newest(inputs.stored_rows(spark, folder), read_table(spark, folder, "job_requests"), published)
+    requests = read_table(spark, folder, "job_requests")
+    refused = datasets.publish_newest(inputs.stored_rows(spark, folder), requests, published)
     StoredTable(spark, f"{output}/refused").replace(refused)
     return published.read()
 

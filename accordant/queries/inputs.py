@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from accordant.config import DEFAULTS, Config
 from accordant.operators.aliases import AliasLookup, lookup_table
 from accordant.operators.cleaning import clean
-from accordant.operators.mapping import stage_sources, stage_uploads
+from accordant.operators.mapping import stage_sources
 from accordant.operators.profiling import profile_sources
-from accordant.operators.scoring import score_raw
+from accordant.operators.upload_mapping import stage_uploads
 from accordant.plans import curation
 from accordant.plans.harmonization import Harmonization
 from accordant.plans.jobs import Jobs
+from accordant.session import concurrently
 from accordant.sources.tables import read_sources, read_spread, read_table
-from accordant.sources.uploads import FILE
+from accordant.sources.uploads import FILE, ParsedUploads
 
 SOURCE_TABLE = "source AS source_table"
 
@@ -30,25 +31,35 @@ def harmonization(spark: SparkSession, folder: str, *names: str, config: Config
 
 
 def unresolved_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return curation.unresolved_labels(staged_sources(spark, folder), lookup_table(entities(spark, folder)))
+    return curation.unresolved_labels(read_sources(spark, folder), lookup_table(entities(spark, folder)))
 
 
 def uploads(spark: SparkSession, folder: str) -> DataFrame:
     return read_spread(spark, folder, "uploads")
 
 
+def parsed_uploads(spark: SparkSession, folder: str) -> ParsedUploads:
+    return ParsedUploads(uploads(spark, folder))
+
+
 def cleaned_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return clean(stage_uploads(uploads(spark, folder)), AliasLookup(entities(spark, folder)))
+    return clean(*_staged_uploads_and_lookup(spark, folder))
 
 
-def upload_scores(spark: SparkSession, folder: str) -> DataFrame:
-    staged = stage_uploads(uploads(spark, folder))
-    return score_raw(profile_sources(staged, AliasLookup(entities(spark, folder)), FILE))
+def upload_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profile_sources(*_staged_uploads_and_lookup(spark, folder), FILE)
 
 
 def jobs(spark: SparkSession, folder: str) -> Jobs:
-    return Jobs(read_table(spark, folder, "job_requests"), read_table(spark, folder, "job_sources"), uploads(spark, folder))
+    requests, job_sources = read_table(spark, folder, "job_requests"), read_table(spark, folder, "job_sources")
+    return Jobs(requests, job_sources, uploads(spark, folder))
 
 
 def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_rows").withColumnRenamed("data_year", "year")
+
+
+def _staged_uploads_and_lookup(spark: SparkSession, folder: str) -> list:
+    return concurrently(
+        spark, lambda: stage_uploads(parsed_uploads(spark, folder)), lambda: AliasLookup.of(entities(spark, folder))
+    )

@@ -2,35 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.frames import stack
+from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.operators.combinations import joined_rows
-from accordant.operators.conflicts import MergeConflicts
+from accordant.operators.conflicts import conflicting_pairs
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.merge import named
-from accordant.operators.scoring import RAW_POINTS, weigh_scores
+from accordant.operators.scoring import RAW_POINTS, score_raw, weigh_scores
 from accordant.plans import job_states
-from accordant.plans.jobs import JobHarmonization, input_columns, number_priorities, rows_by_job, summarize_jobs
+from accordant.plans.jobs import JobHarmonization, input_columns, number_priorities, rows_by_job
 from accordant.plans.service import JobService
 from accordant.queries import inputs
 from accordant.schema import CANONICAL_COLUMNS, KEY
-from accordant.session import checkpoint, new_folder
 from accordant.sources.tables import read_table
-from accordant.sources.uploads import FILE, parse
+from accordant.sources.uploads import FILE
 
 
 def _readable_files(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return checkpoint(parse(inputs.uploads(spark, folder)).where("readable").selectExpr(*FILE, *columns))
+    return inputs.parsed_uploads(spark, folder).files().where("readable").selectExpr(*FILE, *columns)
 
 
 def _distinct_rows_by_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = checkpoint(drop_exact_duplicates(inputs.cleaned_uploads(spark, folder), FILE))
-    job_files = inputs.jobs(spark, folder).files(checkpoint(rows.selectExpr(*FILE).distinct()))
-    return rows_by_job(named(rows), number_priorities(job_files), "source_id AS source", "source_count")
+    job_files = inputs.jobs(spark, folder).files(rows.selectExpr(*FILE).distinct())
+    return rows_by_job(named(rows), number_priorities(job_files), "source_id AS source", "priority", "source_count")
 
 
 def resolve_job_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each requested source is a readable file of the job's owner, and its priority if so."""
     sources = inputs.jobs(spark, folder).resolve(_readable_files(spark, folder, "file_name"))
-    ranked = number_priorities(sources.where("is_found")).unionByName(sources.where("NOT is_found"), allowMissingColumns=True)
+    ranked = stack([number_priorities(sources.where("is_found")), sources.where("NOT is_found")])
     return ranked.selectExpr("job_id", "source_id", "is_found", "priority", "file_name", "job_loadable")
 
 
@@ -41,19 +42,19 @@ def job_input_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonize_job_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonized dataset of every job, each under its own conflict and imputation policies."""
-    harmonization = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
-    return harmonization.datasets().selectExpr("job_id", *CANONICAL_COLUMNS)
+    return JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder)).datasets()
 
 
 def job_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """For each job's owner: rows in and out, duplicates, rejected cells, remaining gaps and the score."""
-    return summarize_jobs(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
+    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder), counts_duplicates=True)
+    return run.summaries(run.datasets()).drop("deductions_after", "validation_status", "failed_checks", "checks")
 
 
 def weighted_job_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's quality before harmonizing: the scores of its files, weighted by their rows."""
-    job_files = inputs.jobs(spark, folder).files(checkpoint(inputs.upload_scores(spark, folder)))
-    scores = weigh_scores(checkpoint(number_priorities(job_files)), ["job_id"])
+    job_files = inputs.jobs(spark, folder).files(score_raw(inputs.upload_profiles(spark, folder)))
+    scores = weigh_scores(number_priorities(job_files), ["job_id"])
     return scores.selectExpr("job_id", "input_rows", *RAW_POINTS, "score AS quality_before")
 
 
@@ -66,15 +67,16 @@ def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_conflict_log(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of values on which the files of each job disagree, and which of the two won."""
-    pairs = MergeConflicts(_distinct_rows_by_job(spark, folder), ["job_id", KEY]).value_pairs()
-    return pairs.selectExpr("job_id", "joining_source AS source_id", KEY, "field", "kept_value", "rejected_value", "conflicts")
+    return conflicting_pairs(_distinct_rows_by_job(spark, folder), ["job_id", KEY]).selectExpr(
+        "job_id", "joining_source AS source_id", KEY, "field", "kept_value", "rejected_value", "conflicts"
+    )
 
 
 def run_service_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run every requested job, and store and register the datasets that pass the gate."""
     service = JobService(spark, output or new_folder(spark, "service"))
     outcomes = service.run(inputs.jobs(spark, folder), inputs.entities(spark, folder))
-    return outcomes.selectExpr("job_id", "job_status", "error_code", "row_count", "failed_checks")
+    return outcomes.drop("error_message")
 
 
 def resume_unfinished_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.storage import checkpoint
 from accordant.operators import aliases
 from accordant.plans import curation
 from accordant.queries import inputs
-from accordant.session import checkpoint
+from accordant.sources.tables import read_sources
 
 
 def build_alias_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def frequent_unresolved_labels(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """For each misspelt label, the known entity that is at most two edits away."""
     lookup = checkpoint(build_alias_lookup(spark, folder))
-    return curation.suggest_aliases(curation.unresolved_labels(inputs.staged_sources(spark, folder), lookup), lookup)
+    return curation.suggest_aliases(curation.unresolved_labels(read_sources(spark, folder), lookup), lookup)
 
 
 def cluster_unresolved_labels(spark: SparkSession, folder: str) -> DataFrame:

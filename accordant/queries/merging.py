@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL, KEEP_FIRST_ROW
+from accordant.dataflow.frames import for_each
+from accordant.dataflow.storage import new_folder, write_table
 from accordant.functions.missing import null_if_nan
 from accordant.operators import lineage, provenance
 from accordant.operators.conflicts import SOURCE_PRIORITY, MergeConflicts, rival_values
 from accordant.operators.duplicates import count_duplicates, nulls_last, resolve_duplicates
-from accordant.operators.merge import merged_sizes
-from accordant.operators.profiling import for_each
+from accordant.operators.merge import coverage
 from accordant.queries import inputs
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY, YEAR
-from accordant.session import new_folder
 from accordant.sources.tables import BULLETINS, SOURCE_TABLES, read_spread
 
 DUPLICATE_KEYS = {"label": ["raw_label"], KEY: [KEY], f"{KEY}+{YEAR}": [KEY, YEAR]}
@@ -43,9 +43,7 @@ def dedup_composite_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def _logged(conflicts: DataFrame, policy: str, output: str) -> DataFrame:
     """Write conflicts with the policy that settled them, and read the log back."""
-    log = conflicts.withColumn("policy", F.lit(policy))
-    log.write.parquet(f"{output}/conflicts")
-    return conflicts.sparkSession.read.schema(log.schema).parquet(f"{output}/conflicts")
+    return write_table(conflicts.withColumn("policy", F.lit(policy)), f"{output}/conflicts")
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -60,21 +58,20 @@ def duplicate_conflicts(spark: SparkSession, folder: str, output: str | None = N
 
 def merge_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources cover each country, and how many rows their many-to-many join would have."""
-    names = ("economy_count", "health_count", "bulletin_count")
-    counts = [F.expr(f"sum(if(priority = {priority}, row_count, 0)) AS {name}") for priority, name in enumerate(names)]
-    sizes = merged_sizes(inputs.harmonization(spark, folder).distinct_rows(), [KEY], also=counts)
-    return sizes.selectExpr(KEY, *names, "source_count", "merged_rows", "merged_rows - 1 AS rows_removed")
+    rows = inputs.harmonization(spark, folder).distinct_rows()
+    sizes = coverage(rows, ["economy_count", "health_count", "bulletin_count"])
+    return sizes.selectExpr("*", "merged_rows - 1 AS rows_removed")
 
 
 def merge_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Where a later source disagrees with the earlier ones, whose value is kept."""
-    conflicts = MergeConflicts(inputs.harmonization(spark, folder).distinct_rows()).between_sources()
+    conflicts = MergeConflicts(inputs.harmonization(spark, folder).distinct_rows(), SOURCE_TABLES).between_sources()
     return _logged(conflicts, SOURCE_PRIORITY, output or new_folder(spark, "merge_conflicts")).drop("policy")
 
 
 def collapse_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The disagreements that outlast the merge and are settled when each country becomes one row."""
-    conflicts = MergeConflicts(inputs.harmonization(spark, folder).distinct_rows()).after_merge()
+    conflicts = MergeConflicts(inputs.harmonization(spark, folder).rows, SOURCE_TABLES).after_merge()
     return _logged(conflicts, KEEP_FIRST_NON_NULL, output or new_folder(spark, "collapse_conflicts")).drop("policy")
 
 

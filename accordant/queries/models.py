@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.learning import column_roles, label_matching
 from accordant.learning.life_expectancy import HAS_INPUTS, TARGET, LifeExpectancyModel
 from accordant.operators import lineage
-from accordant.operators.cleaning import read_figures
+from accordant.operators.cleaning import cell_columns, read_figures
 from accordant.operators.imputation import fill
 from accordant.plans.reports import report_evaluation
 from accordant.queries import inputs
 from accordant.schema import FIGURES
-from accordant.session import checkpoint, new_folder
 from accordant.sources.tables import BULLETINS
-from accordant.sources.uploads import load_cells
 
 
 def learned_life_expectancy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Life expectancy estimated from GDP, population and year. Every fifth year is held out for testing."""
     output = output or new_folder(spark, "life_expectancy")
-    cell = [f"{TARGET}_{part}" for part in ("column", "text", "number", "outcome")]
     subset = f"CASE WHEN {TARGET} IS NULL THEN 'impute' WHEN year % 5 = 0 THEN 'test' ELSE 'train' END AS subset"
     figures = read_figures(inputs.staged_sources(spark, folder, BULLETINS))
-    rows = checkpoint(figures.selectExpr("source", "row_id", *FIGURES, *cell, subset)).where(HAS_INPUTS)
+    rows = checkpoint(figures.selectExpr("source", "row_id", *FIGURES, *cell_columns(TARGET), subset)).where(HAS_INPUTS)
 
     model = LifeExpectancyModel.fit(rows.where("subset = 'train'"))
     predicted = model.predict(rows)
@@ -36,7 +34,7 @@ def learned_life_expectancy(spark: SparkSession, folder: str, output: str | None
 def learned_column_roles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The role of every uploaded column, told from its cells. Every fifth upload is held out for testing."""
     subset = "CASE WHEN header_role IS NULL THEN 'unlabelled' WHEN source_id % 5 = 0 THEN 'test' ELSE 'train' END"
-    described = column_roles.describe_columns(load_cells(inputs.uploads(spark, folder)))
+    described = column_roles.describe_columns(inputs.parsed_uploads(spark, folder).cells())
     columns = checkpoint(described.withColumn("subset", F.expr(subset)))
     predicted = column_roles.predict_roles(columns, columns.where("subset = 'train'"))
     record = column_roles.evaluate(predicted.where("subset = 'test'"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accordant.dataflow.frames import for_each, stack
+from accordant.dataflow.storage import new_folder
 from accordant.operators import profiling, scoring
-from accordant.operators.cleaning import figure_cells, read_figures, rejection_counts
-from accordant.operators.joins import stack
+from accordant.operators.cleaning import figure_cells, read_figures, rejection_counts, rejection_totals
 from accordant.operators.merge import digest, settle
 from accordant.plans.reports import report_checks
 from accordant.queries import inputs
 from accordant.queries.inputs import SOURCE_TABLE
 from accordant.schema import ATTRIBUTES, KEY, METRICS
-from accordant.session import new_folder
 from accordant.sources.source import Source
 from accordant.sources.tables import read_sources, read_spread
 
@@ -29,7 +29,7 @@ def _raw_cells(sources: list[Source]) -> DataFrame:
 
 def _for_each_column(statistics: DataFrame, sources: list[Source]) -> DataFrame:
     columns = [(source.name, column) for source in sources for column in source.data_columns]
-    return profiling.for_each(statistics, _COLUMN, columns)
+    return for_each(statistics, _COLUMN, columns)
 
 
 def count_missing_markers(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,8 @@ def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap profile for very large sources: exact missing counts, estimated distinct counts."""
     sources = read_sources(spark, folder)
-    return _for_each_column(profiling.estimate_profile(profiling.without_missing(_raw_cells(sources)), _COLUMN), sources)
+    profile = profiling.estimate_profile(profiling.without_missing(_raw_cells(sources)), _COLUMN)
+    return _for_each_column(profile, sources)
 
 
 def profile_typed_table(spark: SparkSession, folder: str, table: str = "lineitem") -> DataFrame:
@@ -84,7 +85,7 @@ def score_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_harmonized(spark: SparkSession, folder: str) -> DataFrame:
     """The score of the harmonized dataset, charged for its gaps and for the cells rejected on the way."""
-    rejections = [F.sum(count).alias(count) for count in ("conversion_errors", "range_violations")]
+    rejections = rejection_totals()
     digests = digest(inputs.harmonization(spark, folder).rows, [KEY, "priority"], also=rejection_counts())
     gaps = F.expr(" + ".join(f"count_if({column} IS NULL)" for column in ATTRIBUTES)).alias("missing_cells")
     counts = settle(digests, [KEY], also=rejections).agg(F.expr("count(*) AS row_count"), gaps, *rejections).fillna(0)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.storage import new_folder
 from accordant.queries import inputs
-from accordant.session import new_folder
 from accordant.sources.tables import BULLETINS, read_spread, read_table
 from accordant.streaming import bulletins, service
 from accordant.streaming.job import replay

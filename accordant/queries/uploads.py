@@ -3,53 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accordant.operators import mapping, profiling, validation
+from accordant.dataflow.storage import checkpoint, new_folder
+from accordant.operators import profiling, upload_mapping, validation
 from accordant.operators.duplicates import drop_exact_duplicates
-from accordant.operators.scoring import RAW_POINTS
+from accordant.operators.scoring import RAW_POINTS, score_raw
 from accordant.plans.intake import SourceRegistry
 from accordant.queries import inputs
-from accordant.session import checkpoint, new_folder
-from accordant.sources import uploads as upload_files
 from accordant.sources.tables import read_table
+from accordant.sources.uploads import preview, sniff, unreadable_files
 
 _COLUMN = ["source_id", "column_index", "column_name"]
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return upload_files.parse(inputs.uploads(spark, folder))
-
-
 def _text_cells(spark: SparkSession, folder: str) -> DataFrame:
-    cells = upload_files.load_cells(inputs.uploads(spark, folder))
+    cells = inputs.parsed_uploads(spark, folder).cells()
     return cells.selectExpr(*_COLUMN, "cell AS text", "double(NULL) AS number", "bigint(NULL) AS whole")
 
 
 def sniff_file_formats(spark: SparkSession, folder: str) -> DataFrame:
     """The size, text encoding and delimiter of every upload."""
-    formats = upload_files.sniff(read_table(spark, folder, "uploads"))
+    formats = sniff(read_table(spark, folder, "uploads"))
     return formats.selectExpr("source_id", "byte_count", "encoding", "has_bom", "delimiter")
 
 
 def load_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All uploads as one table of cells. Unreadable files give none, and are listed in ``unreadable``."""
     output = output or new_folder(spark, "load_uploads")
-    uploads = inputs.uploads(spark, folder)
-    upload_files.unreadable_files(upload_files.parse(uploads)).write.parquet(f"{output}/unreadable")
-    return upload_files.load_cells(uploads)
+    uploads = inputs.parsed_uploads(spark, folder)
+    unreadable_files(uploads.files()).write.parquet(f"{output}/unreadable")
+    return uploads.cells()
 
 
 def quarantine_malformed_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The records with more or fewer fields than their header; the dropped ones are kept in ``quarantine``."""
     output = output or new_folder(spark, "malformed_rows")
-    ragged = checkpoint(upload_files.ragged_records(_parsed(spark, folder)))
+    ragged = checkpoint(inputs.parsed_uploads(spark, folder).ragged_records())
     ragged.where("outcome = 'dropped'").write.parquet(f"{output}/quarantine")
     return ragged
 
 
 def preview_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 rows of every readable upload."""
-    rows = _parsed(spark, folder).select("source_id", F.posexplode(upload_files.preview()).alias("row_index", "cells"))
-    return rows.withColumn("row_index", F.expr("bigint(row_index)"))
+    rows = inputs.parsed_uploads(spark, folder).files().select("source_id", F.posexplode(preview()))
+    return rows.selectExpr("source_id", "bigint(pos) AS row_index", "col AS cells")
 
 
 def register_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -73,12 +69,12 @@ def profile_upload_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Which column of each upload holds each field, going by the header."""
-    return mapping.upload_roles(_parsed(spark, folder))
+    return upload_mapping.upload_roles(inputs.parsed_uploads(spark, folder))
 
 
 def map_upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical field of each uploaded column; without a label header the label is chosen by its cells."""
-    return mapping.upload_schemas(_parsed(spark, folder))
+    return upload_mapping.upload_schemas(inputs.parsed_uploads(spark, folder))
 
 
 def clean_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +85,11 @@ def clean_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every upload as it was sent, with the points that each kind of defect costs it."""
-    return inputs.upload_scores(spark, folder).selectExpr("source_id", "row_count", *RAW_POINTS, "score")
+    return score_raw(inputs.upload_profiles(spark, folder)).selectExpr("source_id", "row_count", *RAW_POINTS, "score")
 
 
 def audit_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The validation gate on uploads that claim to be harmonized already, without any cleaning."""
-    verdicts = validation.judge(validation.measure_uploads(inputs.uploads(spark, folder)))
-    return validation.list_checks(verdicts, "source_id").selectExpr("source_id", "check_code", "passed", "validation_status")
+    verdicts = validation.judge(validation.measure_uploads(inputs.parsed_uploads(spark, folder)))
+    checks = validation.list_checks(verdicts, "source_id")
+    return checks.selectExpr("source_id", "check_code", "passed", "validation_status")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.plans import workspaces
 from accordant.plans.workspaces import LINK, LINK_COLUMNS
 from accordant.queries import inputs
 from accordant.schema import KEY
-from accordant.session import checkpoint, concurrently, new_folder
+from accordant.session import concurrently
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.tables import read_table
 
@@ -34,9 +35,9 @@ def harmonize_workspaces(spark: SparkSession, folder: str, output: str | None =
 
 def list_workspace_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every workspace with its linked uploads in order; a link whose upload is gone says so."""
-    return workspaces.list_links(*_catalog(spark, folder)).selectExpr(
-        "workspace_id", "link_number", "owner_id", "workspace_name", "source_id", "is_included", "source_name", "uploaded_at"
-    )
+    listed = workspaces.list_links(*_catalog(spark, folder))
+    source = ("source_id", "is_included", "source_name", "uploaded_at")
+    return listed.selectExpr("workspace_id", "link_number", "owner_id", "workspace_name", *source)
 
 
 def link_workspace_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

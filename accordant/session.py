@@ -1,69 +1,37 @@
-"""The Spark session, and the shared storage in which jobs keep their intermediate results."""
+"""The Spark session of the command line, and running several actions on one session at a time."""
 
-import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from accordant.errors import ConfigError
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
+# No result depends on these settings, so the library also works in a session that was made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # HotSpot never compiles a longer method, and an interpreted one is several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column operator takes longer than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_CONCURRENT_ACTIONS = 8
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line. Without ``master``, the one given to spark-submit is used."""
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("accordant").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder within ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise ConfigError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="accordant-"))
-    return context.getCheckpointDir()
-
-
-def new_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{new_id()}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def spool(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide rows of which each reader needs a few columns."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "spool")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
-    inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheriting(action)) for action in actions]
+    with ThreadPoolExecutor(_MOST_CONCURRENT_ACTIONS) as pool:
+        # Each action gets its own copy of the caller's job properties, since Spark writes to them.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

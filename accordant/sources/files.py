@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from accordant.session import new_id
+from accordant.dataflow.storage import new_id
 
 
 def _locate(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from accordant.session import spool
+from accordant.dataflow.storage import spool
 
 POSITION = "_position"
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accordant.dataflow.storage import new_id
 from accordant.errors import NothingStored
-from accordant.session import new_id
 from accordant.sources import files
 
 _VERSION = "_version"

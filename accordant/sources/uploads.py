@@ -1,12 +1,17 @@
 """CSV files held in a table, one per row in ``file_bytes``, each with its own dialect and header.
 
-A file is a single value, so the task that scans it also cuts it into records, in one linear pass and
-without a shuffle. Everything after that works on records and is spread by :func:`spread_large_files`.
+A small file is parsed by the task that scans it, without any shuffle. Of a large one that task only finds the
+record boundaries. The records are then dealt out to all tasks in blocks, and what concerns the file as a whole
+is added up from its blocks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accordant.dataflow.frames import compute_once, spread
+from accordant.dataflow.joins import balanced_join
+from accordant.dataflow.limits import BLOCK_RECORDS, WHOLE_UPLOAD_BYTES
+from accordant.dataflow.storage import checkpoint
 from accordant.functions import csv_text
 from accordant.functions.missing import null_if_marker
 
@@ -14,7 +19,6 @@ from accordant.functions.missing import null_if_marker
 FILE = ("source_id", "owner_id", "created_at")
 
 PREVIEW_ROWS = 20
-LARGE_FILE_BYTES = 1024 * 1024
 
 
 def sniff(uploads: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def sniff(uploads: DataFrame) -> DataFrame:
     content = F.col("file_bytes")
     return uploads.withColumns(
         {
-            "byte_count": F.expr("CAST(length(file_bytes) AS BIGINT)"),
+            "byte_count": F.expr("bigint(length(file_bytes))"),
             "encoding": csv_text.detect_encoding(content),
             "has_bom": csv_text.has_byte_order_mark(content),
             "delimiter": csv_text.detect_delimiter(content),
@@ -30,104 +34,147 @@ def sniff(uploads: DataFrame) -> DataFrame:
     )
 
 
-def once_per_file(parsed: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once.
-
-    The optimizer copies a plain projection into later filters and lambdas, where a file would be parsed
-    again for each of its records. It leaves the output of a generator alone.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return parsed.select("*", F.inline(F.array(values)))
+class ParsedUploads:
+    """Uploads as *blocks* of records. A block has the upload's columns, with these in place of the bytes:
 
+    * of the file: ``header``, the ``row_count`` of its kept records, its ``malformed_rows`` and ``first_rows``;
+    * of the block: its number ``block``, its ``records``, and those ``kept`` for being no wider than the header;
+    * of the blocks before it: the number of their records in ``records_before`` and ``kept_before``.
 
-def parse(uploads: DataFrame) -> DataFrame:
-    """One row per upload, with its other columns and these in place of the bytes.
+    A file that ends inside a quote has no header and no records. A file is *readable* if it keeps a record.
 
-    ``header``: the fields of the first record. ``records``: those of all later ones. ``kept``: the
-    records no wider than the header. ``readable``: the file keeps a record and closes its last quote.
-    ``row_count`` and ``malformed_rows``: how many records a readable file keeps and drops.
+    Attributes:
+        small_files: the files that are one block each.
+        large_blocks: the stored blocks of the other files; ``None`` if there are no such files.
     """
-    delimiter, lines = F.col("delimiter"), F.col("lines")
-    text = csv_text.decode_text(F.col("file_bytes"))
-    cut_short = csv_text.ends_inside_quote(F.try_element_at(lines, F.lit(-1)), delimiter)
-    fields = F.when(~cut_short, F.transform(lines, lambda line: csv_text.split_fields(line, delimiter)))
-    split = once_per_file(sniff(uploads).withColumn("lines", csv_text.split_records(text, delimiter)), fields=fields)
-    return (
-        split.selectExpr(
-            "* EXCEPT (file_bytes, lines, fields)",
-            "get(fields, 0) AS header",
-            "slice(fields, 2, array_size(fields)) AS records",
-            "filter(fields, (record, n) -> n > 0 AND array_size(record) <= array_size(fields[0])) AS kept",
+
+    def __init__(self, uploads: DataFrame):
+        is_large = f"length(file_bytes) > {WHOLE_UPLOAD_BYTES.of(uploads.sparkSession)}"
+        large_uploads = uploads.where(is_large)
+        self.small_files = _as_single_blocks(_cut(uploads.where(f"NOT {is_large}")))
+        self.large_blocks = None if large_uploads.isEmpty() else _in_blocks(_cut(large_uploads))
+
+    def blocks(self) -> DataFrame:
+        return self.small_files if self.large_blocks is None else self.small_files.unionByName(self.large_blocks)
+
+    def files(self) -> DataFrame:
+        """One row per upload, which tells whether it is ``readable``."""
+        return self.blocks().where("block = 0").selectExpr("* EXCEPT (records, kept)", "row_count > 0 AS readable")
+
+    def cells(self) -> DataFrame:
+        """Every cell of every readable upload; null where a field is absent or a missing marker."""
+        return cells(self.blocks())
+
+    def ragged_records(self) -> DataFrame:
+        """The records of readable files that are wider (``dropped``) or narrower (``padded``) than the header."""
+        records = self.blocks().selectExpr(
+            "source_id",
+            "records_before",
+            "array_size(header) AS header_fields",
+            "posexplode(if(row_count > 0, records, NULL)) AS (position, cells)",
         )
-        .selectExpr("*", "coalesce(array_size(kept) > 0, false) AS readable")
-        .selectExpr(
-            "*",
-            "CAST(if(readable, array_size(kept), NULL) AS BIGINT) AS row_count",
-            "CAST(if(readable, array_size(records) - array_size(kept), NULL) AS BIGINT) AS malformed_rows",
+        return records.where("array_size(cells) != header_fields").selectExpr(
+            "source_id",
+            "records_before + position + 1 AS record_number",
+            "header_fields",
+            "array_size(cells) AS record_fields",
+            "if(array_size(cells) > header_fields, 'dropped', 'padded') AS outcome",
+            "cells",
         )
-    )
 
 
-def kept_records(parsed: DataFrame, *columns: str) -> DataFrame:
-    """One row per kept record, with ``row_index`` from 0, its own ``fields`` and the file's ``columns``."""
-    records = parsed.selectExpr(*FILE, *columns, "posexplode(coalesce(kept, array())) AS (row_index, fields)")
-    return records.withColumn("row_index", F.expr("CAST(row_index AS BIGINT)"))
+def kept_records(blocks: DataFrame, *columns: str) -> DataFrame:
+    """One row per kept record, with ``row_index`` from 0, its own ``fields`` and its block's ``columns``."""
+    records = blocks.selectExpr(*columns, "kept_before", "posexplode(kept) AS (position, fields)")
+    return records.selectExpr("* EXCEPT (kept_before, position)", "kept_before + position AS row_index")
 
 
-def spread_large_files(records: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Deal the records out over all tasks if one of the uploads is large enough to hold up its task."""
-    if uploads.where(F.length("file_bytes") > LARGE_FILE_BYTES).count() == 0:
-        return records
-    return records.repartition("source_id", "row_index")
-
-
-def padded_cells(fields: Column, header: Column) -> Column:
-    """A record's cells, one per header column: null where a field is absent or a missing marker."""
-    return F.transform(header, lambda _, index: null_if_marker(F.get(fields, index)))
+def cells(blocks: DataFrame, *columns: str) -> DataFrame:
+    """One row per kept record and header column, with its block's ``columns``."""
+    grid = kept_records(blocks, "source_id", "header", *columns).selectExpr(
+        "* EXCEPT (header)", "posexplode(header) AS (column_index, column_name)"
+    )
+    return grid.withColumn("cell", cell_at(F.col("fields"), F.col("column_index"))).drop("fields")
 
 
-def cells(records: DataFrame) -> DataFrame:
-    """One row per cell of records that carry their file's ``header``."""
-    columns = records.selectExpr("source_id", "row_index", "fields", "posexplode(header) AS (column_index, column_name)")
-    return columns.withColumn("cell", null_if_marker(F.expr("get(fields, column_index)"))).drop("fields")
+def cell_at(fields: Column, index: Column) -> Column:
+    """A record's cell in the column ``index``; null for a missing marker or if there is no such field."""
+    return null_if_marker(F.get(fields, index))
 
 
-def load_cells(uploads: DataFrame) -> DataFrame:
-    """Every cell of every readable upload."""
-    return cells(spread_large_files(kept_records(parse(uploads), "header"), uploads))
+def preview() -> Column:
+    """A file's first rows with one cell per header column, and an empty text for every missing one."""
+    return F.transform(
+        "first_rows",
+        lambda fields: F.transform("header", lambda _, index: F.coalesce(cell_at(fields, index), F.lit(""))),
+    )
 
 
-def ragged_records(parsed: DataFrame) -> DataFrame:
-    """The records of readable files that are wider (``dropped``) or narrower (``padded``) than the header."""
-    records = parsed.selectExpr(
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """The uploads that give no rows, each with the reason."""
+    return files.where("NOT readable").selectExpr(
         "source_id",
-        "array_size(header) AS header_fields",
-        "posexplode(if(readable, records, NULL)) AS (position, cells)",
+        "owner_id",
+        "file_name",
+        "'INVALID_CSV' AS error_code",
+        "if(header IS NULL, 'The file is empty or ends inside a quote', 'The file has no usable record') AS reason",
     )
-    return records.where("array_size(cells) != header_fields").selectExpr(
-        "source_id",
-        "position + 1L AS record_number",
-        "header_fields",
-        "array_size(cells) AS record_fields",
-        "if(array_size(cells) > header_fields, 'dropped', 'padded') AS outcome",
-        "cells",
+
+
+def _cut(uploads: DataFrame) -> DataFrame:
+    """Replace the bytes with the ``header`` and the raw ``lines`` of the data records."""
+    delimiter = F.col("delimiter")
+    lines = csv_text.split_records(csv_text.decode_text(F.col("file_bytes")), delimiter)
+    is_closed = ~csv_text.ends_inside_quote(F.expr("try_element_at(lines, -1)"), delimiter)
+    header = F.when(is_closed, csv_text.split_fields(F.expr("get(lines, 0)"), delimiter))
+    return compute_once(sniff(uploads).withColumn("lines", lines), header=header).selectExpr(
+        "* EXCEPT (file_bytes, lines)", "if(header IS NULL, array(), slice(lines, 2, array_size(lines))) AS lines"
     )
 
 
-def preview(row_limit: int = PREVIEW_ROWS) -> Column:
-    """The first kept records of a parsed file, with an empty text for every missing cell."""
-    return F.transform(
-        F.slice("kept", 1, row_limit),
-        lambda fields: F.transform(padded_cells(fields, F.col("header")), lambda cell: F.coalesce(cell, F.lit(""))),
+def _with_records(blocks: DataFrame) -> DataFrame:
+    records = F.transform("lines", lambda line: csv_text.split_fields(line, F.col("delimiter")))
+    kept = F.expr("filter(records, record -> array_size(record) <= array_size(header))")
+    return compute_once(blocks.withColumn("records", records).drop("lines"), kept=kept)
+
+
+def _as_single_blocks(files: DataFrame) -> DataFrame:
+    return _with_records(files).selectExpr(
+        "*",
+        "0 AS block",
+        "0L AS records_before",
+        "0L AS kept_before",
+        "bigint(array_size(kept)) AS row_count",
+        "bigint(array_size(records) - array_size(kept)) AS malformed_rows",
+        f"slice(kept, 1, {PREVIEW_ROWS}) AS first_rows",
     )
 
 
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The uploads that give no rows, each with the reason."""
-    return parsed.where("NOT readable").selectExpr(
+def _in_blocks(files: DataFrame) -> DataFrame:
+    size = BLOCK_RECORDS.of(files.sparkSession)
+    slices = f"transform(sequence(1, greatest(array_size(lines), 1), {size}), start -> slice(lines, start, {size}))"
+    raw_blocks = files.selectExpr("* EXCEPT (lines)", f"posexplode({slices}) AS (block, lines)")
+    blocks = checkpoint(_with_records(spread(raw_blocks, "source_id", "block")))
+
+    # These windows see one short row per block, and a file has at most the 2 GB that one value can hold.
+    so_far = Window.partitionBy("source_id").orderBy("block")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records, kept = F.col("records"), F.col("kept")
+    counts = blocks.selectExpr(
         "source_id",
-        "owner_id",
-        "file_name",
-        "'INVALID_CSV' AS error_code",
-        "if(header IS NULL, 'The file is empty or ends inside a quote', 'The file has no usable data record') AS reason",
+        "block",
+        "array_size(records) AS records",
+        "array_size(kept) AS kept",
+        f"slice(kept, 1, {PREVIEW_ROWS}) AS head",
+    ).withColumn("kept_before", F.sum(kept).over(so_far) - kept)
+    shown = F.expr(f"if(kept_before < {PREVIEW_ROWS}, slice(head, 1, int({PREVIEW_ROWS} - kept_before)), NULL)")
+    totals = counts.select(
+        "source_id",
+        "block",
+        "kept_before",
+        (F.sum(records).over(so_far) - records).alias("records_before"),
+        F.sum(kept).over(whole_file).alias("row_count"),
+        F.sum(records - kept).over(whole_file).alias("malformed_rows"),
+        F.flatten(F.collect_list(shown).over(whole_file)).alias("first_rows"),
     )
+    return balanced_join(blocks, totals, ["source_id", "block"])

@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from accordant.config import DEFAULTS, Config
+from accordant.dataflow.frames import compute_once
 from accordant.functions.columns import sql_list
 from accordant.functions.ratios import exceeds_percent
 from accordant.functions.years import utc_date
 from accordant.operators import lineage
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import MISSING, REJECTED, cells_with, clean, figure_cells, rejection_counts
-from accordant.operators.mapping import stage_sources
+from accordant.operators.cleaning import (
+    MISSING,
+    REJECTED,
+    cell_columns,
+    cells_with,
+    clean,
+    figure_cells,
+    rejection_counts,
+)
+from accordant.operators.mapping import map_columns, stage_sources
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY, METRICS, YEAR
-from accordant.session import checkpoint, concurrently
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.tables import BULLETINS, as_source
-from accordant.streaming.job import StreamingJob, UpsertingJob
+from accordant.streaming.job import StreamingJob, UpsertingJob, cached
 
 LATE_AFTER_HOURS = 24
 
@@ -24,65 +32,65 @@ LATE_AFTER_HOURS = 24
 class BulletinJob(StreamingJob):
     """A job that resolves labels against an entity list that stays fixed while it runs."""
 
-    def __init__(self, entities: DataFrame, folder: str, config: Config = DEFAULTS):
-        super().__init__(entities.sparkSession, folder)
-        self.lookup = AliasLookup(entities)
+    feed_table = BULLETINS
+
+    def __init__(self, entities: DataFrame, folder: str, inbox: str | None = None, config: Config = DEFAULTS):
+        super().__init__(entities.sparkSession, folder, inbox)
+        self.lookup = AliasLookup.of(entities)
         self.config = config
 
     def cleaned(self, feed: DataFrame) -> DataFrame:
-        return clean(stage_sources([as_source(BULLETINS, feed)]), self.lookup, self.config)
+        source = as_source(BULLETINS, feed)
+        lookup = self.lookup
+        if not lookup.known.is_small:
+            lookup = lookup.expecting(self.arrived(), map_columns(source)[KEY])
+        return clean(stage_sources([source]), lookup, self.config)
 
 
 class CleanBulletins(BulletinJob):
     """Appends every bulletin, cleaned, to ``rows``, and its rejected cells to ``lineage``."""
 
-    def __init__(self, entities: DataFrame, folder: str, config: Config = DEFAULTS):
-        super().__init__(entities, folder, config)
-        self.rows = StoredTable(self.spark, f"{folder}/rows")
-        self.lineage = StoredTable(self.spark, f"{folder}/lineage")
+    @property
+    def rows(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/rows")
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.cleaned(feed).withColumn("rejected_cells", cells_with(*REJECTED)).writeStream.foreachBatch(self._append)
+    @property
+    def lineage(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/lineage")
 
-    def _append(self, cleaned: DataFrame, batch: int) -> None:
-        cleaned = checkpoint(cleaned.drop("extras", "text_cells"))
-        rows = cleaned.selectExpr("row_id", "provider", "received_at", *CANONICAL_COLUMNS, "resolved", "rejected_cells")
-        events = lineage.cell_events(cleaned.where("rejected_cells > 0"), ["source"], METRICS)
-        concurrently(
-            cleaned.sparkSession,
-            lambda: self.rows.add(rows, str(batch)),
-            lambda: self.lineage.add(events.where(f"kind IN ({sql_list(REJECTED)})"), str(batch)),
-        )
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        cleaned = self.cleaned(feed).withColumn("rejected_cells", cells_with(*REJECTED))
+        return cleaned.writeStream.foreachBatch(self._append)
 
     def read(self) -> DataFrame:
         return self.rows.read()
 
+    def _append(self, cleaned: DataFrame, batch: int) -> None:
+        columns = ["row_id", "provider", "received_at", *CANONICAL_COLUMNS, "resolved", "rejected_cells"]
+        raw_cells = ", ".join(column for metric in METRICS for column in cell_columns(metric))
+        rejections = f"if(rejected_cells > 0, struct(source, {raw_cells}), NULL) AS rejections"
+        with cached(cleaned.selectExpr(*columns, rejections)) as rows:
+            self.rows.add(rows.selectExpr(*columns), str(batch))
+            flawed = rows.where("rejected_cells > 0").selectExpr(*columns, "rejections.*")
+            events = lineage.cell_events(flawed, ["source"], METRICS).where(f"kind IN ({sql_list(REJECTED)})")
+            self.lineage.add(events, str(batch))
+
 
-class DistinctBulletins(BulletinJob):
+class DistinctBulletins(BulletinJob, UpsertingJob):
     """Passes each distinct cleaned bulletin on once, however far apart its copies arrive.
 
-    A streaming ``dropDuplicates`` would send all copies of a row to one task and keep the whole table a second
-    time as state. Here each batch is pre-aggregated, and the table itself is the memory of what has been seen.
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them where
+    they lie, and a row is new if the first batch that had it is also the last.
     """
 
-    def __init__(self, entities: DataFrame, folder: str, config: Config = DEFAULTS):
-        super().__init__(entities, folder, config)
-        self.table = StoredTable(self.spark, f"{folder}/table")
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        rows = self.cleaned(feed).selectExpr("row_id", *CANONICAL_COLUMNS, "extras[0] AS footnote")
-        return rows.writeStream.foreachBatch(self._append_unseen)
-
-    def _append_unseen(self, rows: DataFrame, batch: int) -> None:
-        values = [column for column in rows.columns if column != "row_id"]
-        fresh = rows.groupBy(*values).agg(F.expr("min(row_id) AS row_id")).alias("fresh")
-        if self.table.exists():
-            same = F.expr(" AND ".join(f"fresh.{column} <=> seen.{column}" for column in values))
-            fresh = fresh.join(self.table.read().alias("seen"), same, "left_anti")
-        self.table.add(fresh.selectExpr(*rows.columns), str(batch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        values = [*CANONICAL_COLUMNS, "footnote"]
+        # In a stream, the current time is that of the batch, and stays the same when the batch is repeated.
+        rows = self.cleaned(feed).selectExpr("*", "extras[0] AS footnote", "current_timestamp() AS batch_time")
+        sets = rows.groupBy(*values).agg(
+            F.expr("min(row_id) AS row_id"), F.expr("min(batch_time) = max(batch_time) AS is_new")
+        )
+        return sets.where("is_new").selectExpr("row_id", *values)
 
 
 class HarmonizedCountries(BulletinJob, UpsertingJob):
@@ -125,9 +133,10 @@ class ConflictAlerts(BulletinJob, UpsertingJob):
     keys = (KEY, YEAR, "field")
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        dated = self.cleaned(feed).where(f"resolved AND {YEAR} IS NOT NULL")
-        reports = figure_cells(dated, METRICS, KEY, YEAR, "row_id", "provider").where("value IS NOT NULL")
-        figures = reports.groupBy(*self.keys).agg(
+        rows = compute_once(self.cleaned(feed), has_subject=F.expr(f"resolved AND {YEAR} IS NOT NULL"))
+        reports = figure_cells(rows.where("has_subject"), METRICS, KEY, YEAR, "row_id", "provider")
+        figures = reports.where("value IS NOT NULL").groupBy(*self.keys)
+        figures = figures.agg(
             F.expr("count(*) AS report_count"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),

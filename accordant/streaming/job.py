@@ -1,23 +1,34 @@
 """What all streaming jobs share, and how a stored table is replayed through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from accordant.session import new_folder
+from accordant.dataflow.storage import new_id
 from accordant.sources import files
 from accordant.sources.stored_table import StoredTable
+from accordant.sources.tables import SCHEMAS
 
 DELIVERIES = 3
 
 
 class StreamingJob(ABC):
-    def __init__(self, spark: SparkSession, folder: str):
+    """A job on the Parquet files that arrive in ``inbox``, by default a folder beside its checkpoint and tables.
+
+    Attributes:
+        feed_table: the table whose declared schema the arriving files have.
+    """
+
+    feed_table: str
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.inbox = inbox or f"{folder}/inbox"
 
     @abstractmethod
     def writer(self, feed: DataFrame) -> DataStreamWriter:
@@ -27,8 +38,13 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished batch."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def arrived(self) -> DataFrame:
+        """The rows that are in the inbox now."""
+        return self.spark.read.schema(SCHEMAS[self.feed_table]).parquet(self.inbox, recursiveFileLookup=True)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at the interval ``every``, or else until all that has arrived is done."""
+        feed = self.spark.readStream.schema(SCHEMAS[self.feed_table]).parquet(self.inbox, recursiveFileLookup=True)
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -38,13 +54,16 @@ class UpsertingJob(StreamingJob):
 
     Rows are pre-aggregated before they reach the state, so a hot key is no burden. There is no watermark,
     because no row is too late to count; the state has one entry per row of the table.
+
+    Attributes:
+        keys: the table's key; without one, the changed rows are appended.
     """
 
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/table", self.keys)
+    @property
+    def table(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/table", self.keys)
 
     @abstractmethod
     def aggregate(self, feed: DataFrame) -> DataFrame:
@@ -52,33 +71,49 @@ class UpsertingJob(StreamingJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(feed).writeStream.outputMode("update")
-        return changes.foreachBatch(lambda rows, batch: self.table.add(rows, str(batch)))
+        return changes.foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _upsert(self, changes: DataFrame, batch: int) -> None:
+        if str(batch) in self.table.batches():
+            # The table has this batch from before a stop, but the state only advances if the rows are computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.table.add(changes, str(batch))
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that is computed once for several sinks. What an executor loses is read from the inbox again."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
 
 def replay(table: DataFrame, arrival: str, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a stored table to a job as it once arrived, and return the job's result.
+    """Feed a stored table to a job as it once arrived, for a backfill, and return the job's result.
 
     The span of the timestamp ``arrival`` is cut into equal periods. Each period's rows are delivered as files,
     and the job is started anew from its checkpoint for each delivery, as a scheduler would.
     """
     spark = table.sparkSession
-    folder = new_folder(spark, "replay")
+    name = new_id()
+    waiting = f"{job.folder}/waiting-{name}"
     moment = F.unix_seconds(arrival)
     first, last = table.agg(F.min(moment), F.max(moment)).first()
-    period = F.lit(0) if first is None else F.floor((moment - first) * deliveries / (last - first + 1))
-    table.withColumn("period", period).write.partitionBy("period").parquet(f"{folder}/waiting")
-
-    inbox = f"{folder}/inbox"
-    files.make_folder(spark, inbox)
-    feed = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
     if first is None:
-        table.write.parquet(f"{inbox}/empty")
-        job.start(feed).awaitTermination()
+        table.write.parquet(f"{waiting}/period=0")
+    else:
+        period = F.floor((moment - first) * deliveries / (last - first + 1))
+        table.withColumn("period", period).write.partitionBy("period").parquet(waiting)
+
+    files.make_folder(spark, job.inbox)
     for number in range(deliveries):
-        if files.exists(spark, waiting := f"{folder}/waiting/period={number}"):
-            files.publish(spark, waiting, f"{inbox}/{number}")
-            job.start(feed).awaitTermination()
+        if files.exists(spark, delivery := f"{waiting}/period={number}"):
+            files.publish(spark, delivery, f"{job.inbox}/{name}-{number}")
+            job.start().awaitTermination()
     return job.read()

@@ -4,45 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from accordant.plans import intake
+from accordant.plans.intake import SourceRegistry, inspect_uploads, owner_totals
 from accordant.plans.job_states import QUEUED
 from accordant.session import concurrently
 from accordant.sources.stored_table import StoredTable
-from accordant.streaming.job import StreamingJob, UpsertingJob
+from accordant.streaming.job import StreamingJob, UpsertingJob, cached
 
 
 class UploadIntake(StreamingJob):
     """Registers or rejects files as they are uploaded, and keeps running totals per owner."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.registry = intake.SourceRegistry(spark, folder)
+    feed_table = "uploads"
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
+        super().__init__(spark, folder, inbox)
+        self.registry = SourceRegistry(spark, folder)
         self._totals_by_batch = StoredTable(spark, f"{folder}/totals")
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(self._take_in)
 
-    def _take_in(self, uploads: DataFrame, batch: int) -> None:
-        inspected = intake.inspect(uploads)
-        concurrently(
-            uploads.sparkSession,
-            lambda: self.registry.record(inspected, str(batch)),
-            lambda: self._totals_by_batch.add(intake.owner_totals(inspected), str(batch)),
-        )
-
     def read(self) -> DataFrame:
         totals = self._totals_by_batch.read()
         counts = [F.sum(name).alias(name) for name in totals.columns if name not in ("owner_id", "last_upload_at")]
         return totals.groupBy("owner_id").agg(*counts, F.expr("max(last_upload_at) AS last_upload_at"))
 
+    def _take_in(self, uploads: DataFrame, batch: int) -> None:
+        with cached(inspect_uploads(uploads)) as inspected:
+            concurrently(
+                uploads.sparkSession,
+                lambda: self.registry.record(inspected, str(batch)),
+                lambda: self._totals_by_batch.add(owner_totals(inspected), str(batch)),
+            )
+
 
 class JobStates(UpsertingJob):
     """Keeps each job's latest status, from which every owner's jobs are counted by status."""
 
+    feed_table = "job_updates"
     keys = ("job_id",)
 
-    def __init__(self, requests: DataFrame, folder: str):
-        super().__init__(requests.sparkSession, folder)
+    def __init__(self, requests: DataFrame, folder: str, inbox: str | None = None):
+        super().__init__(requests.sparkSession, folder, inbox)
         self.requests = requests
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
