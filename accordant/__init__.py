@@ -1,3 +1,26 @@
 """Reconcile messy tables from many sources into one audited dataset, on Spark."""
 
-__version__ = "0.1.0"
+from accordant.config import Config
+from accordant.operators.validation import validate
+from accordant.plans.audit import Audit
+from accordant.plans.batch import BatchRun
+from accordant.plans.harmonization import Harmonization
+from accordant.session import build_session
+from accordant.sources.csv_files import load_csv
+from accordant.sources.entities import iso_countries, load_entities
+from accordant.sources.source import Source
+
+__version__ = "0.2.0"
+
+__all__ = [
+    "Audit",
+    "BatchRun",
+    "Config",
+    "Harmonization",
+    "Source",
+    "build_session",
+    "iso_countries",
+    "load_csv",
+    "load_entities",
+    "validate",
+]

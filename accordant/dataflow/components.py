@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.joins import Dimension, balanced_join
-from accordant.dataflow.storage import checkpoint_measured
+from accordant.dataflow.storage import spool, store_measured
 
 
 def link_by_token(tokens: DataFrame, node: str) -> DataFrame:
@@ -44,7 +44,7 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def _proper(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without loops and repeats, stored, and their number."""
     distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measured = checkpoint_measured(distinct, F.expr("count(*) AS edges"))
+    stored, measured = store_measured(distinct, F.expr("count(*) AS edges"), store=spool)
     return stored, measured["edges"]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from accordant.dataflow.frames import spread
 from accordant.dataflow.limits import BROADCAST_BYTES, shuffle_partitions
-from accordant.dataflow.storage import checkpoint, checkpoint_measured
+from accordant.dataflow.storage import checkpoint, store_measured
 from accordant.functions.columns import quoted
 
 _SAMPLED_ROWS_PER_TASK = 1000
@@ -24,7 +24,7 @@ class Dimension:
 
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
-        self.rows, size = checkpoint_measured(
+        self.rows, size = store_measured(
             frame, F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS byte_count")
         )
         self.keys = list(keys)
@@ -100,7 +100,7 @@ def _count_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def _hot_keys(loads: DataFrame) -> DataFrame:
     """The keys with more than half a task's share of the load, so fewer than two per task, and their ``_ways``."""
-    loads, total = checkpoint_measured(loads, F.expr("coalesce(sum(_load), 0) AS load"))
+    loads, total = store_measured(loads, F.expr("coalesce(sum(_load), 0) AS load"))
     load_per_way = max(1.0, total["load"] / (2 * shuffle_partitions(loads.sparkSession)))
     ways = loads.selectExpr("_key", "_deal_left", f"int(ceil(_load / {load_per_way}D)) AS _ways")
     return checkpoint(ways.where("_ways > 1"))

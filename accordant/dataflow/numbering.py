@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accordant.dataflow.limits import GROUP_ROWS
-from accordant.dataflow.storage import checkpoint, checkpoint_measured
+from accordant.dataflow.storage import checkpoint, store_measured
 
 Order = Sequence[Column | str]
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
     """Add the column ``name``, which counts each group's rows from 1, and optionally the group's ``size``."""
-    rows, measured = checkpoint_measured(rows, F.expr("count(*) AS row_count"))
+    rows, measured = store_measured(rows, F.expr("count(*) AS row_count"))
     limit = GROUP_ROWS.of(rows.sparkSession)
     if measured["row_count"] <= limit or rows.groupBy(*groups).count().where(f"count > {limit}").isEmpty():
         pieces = rows.selectExpr("*", "0L AS _before", "bigint(NULL) AS _total")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,12 +38,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`checkpoint`, with the values of named aggregates that are taken in the same pass."""
-    observation = Observation()
-    return checkpoint(frame.observe(observation, *measures)), observation.get
-
-
 def write_table(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write a new Parquet table and return its rows as stored."""
     frame.write.parquet(path, partitionBy=list(partitions))
@@ -50,5 +45,17 @@ def write_table(frame: DataFrame, path: str, *partitions: str) -> DataFrame:
 
 
 def spool(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for wide rows of which each reader needs a few columns."""
+    """Like :func:`checkpoint`, but as Parquet: for wide rows of which each reader needs a few columns, and for loops.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply those. In a loop the estimate soon has millions
+    of digits, and planning comes to a halt. A table's estimate is its real size.
+    """
     return write_table(frame, new_folder(frame.sparkSession, "spool"))
+
+
+def store_measured(
+    frame: DataFrame, *measures: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored frame, and the values of named aggregates that are taken in the same pass."""
+    observation = Observation()
+    return store(frame.observe(observation, *measures)), observation.get

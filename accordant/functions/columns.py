@@ -1,4 +1,4 @@
-"""Helpers for naming columns and spelling out constants."""
+"""Helpers for naming columns, spelling out constants and matching patterns."""
 
 from collections.abc import Iterable, Mapping
 
@@ -26,6 +26,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({sql_list(texts)}) AS ARRAY<STRING>)")
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """The leftmost match of ``pattern``, or null. ``regexp_substr`` gives the same, but searches twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(f"({pattern})(?s:.*)"), 1), 0)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as an array in the order given."""
     names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])

@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-from accordant.functions.columns import text_array
-
 # The texts that spreadsheets and exporters write for "no value". Case and blanks matter.
 MISSING_MARKERS = (
     "",
@@ -31,7 +29,7 @@ MISSING_MARKERS = (
 
 
 def is_marker(text: Column) -> Column:
-    return F.array_contains(text_array(MISSING_MARKERS), text)
+    return F.find_in_set(text, F.lit(",".join(MISSING_MARKERS))) > 0
 
 
 def null_if_marker(text: Column) -> Column:

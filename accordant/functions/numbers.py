@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from accordant.config import Bounds
+from accordant.functions.columns import first_match
 
 # The number that cleaning takes from a text. A sign counts only in front of a decimal fraction.
 FIRST_NUMBER = r"[-+]?[0-9]*\.[0-9]+|[0-9]+"
@@ -23,7 +24,7 @@ def _is_only(text: Column, pattern: str) -> Column:
 
 def first_number(text: Column) -> Column:
     """The leftmost number in a text such as ``approx. 71.4 yrs``; null if there is none."""
-    return F.regexp_substr(text, F.lit(FIRST_NUMBER)).cast("double")
+    return first_match(text, FIRST_NUMBER).cast("double")
 
 
 def is_plain_number(text: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS
+from accordant.functions.columns import first_match
 
 _EMBEDDED_YEAR = r"(?<!\d)(?:19|20)\d\d(?!\d)"
 
@@ -28,7 +29,7 @@ def extract_year(text: Column, last_short_year: int = DEFAULTS.last_short_year)
     digits = F.replace(trimmed, F.lit(","))
     short_year = _year_of_date(trimmed, _SHORT_DATE, "20$3-$2-$1")
     return F.coalesce(
-        F.regexp_substr(text, F.lit(_EMBEDDED_YEAR)).cast("int"),
+        first_match(text, _EMBEDDED_YEAR).cast("int"),
         F.when(trimmed.rlike(_FULL_DATE), _year_of_date(trimmed, _FULL_DATE, "$1$7-$3$6-$4$5"))
         .when(trimmed.rlike(_SHORT_DATE), last_short_year - F.pmod(last_short_year - short_year, F.lit(100)))
         .when(digits.rlike(_NUMBER_YEAR), F.substring(digits, 1, 4).cast("int")),

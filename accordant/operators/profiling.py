@@ -6,11 +6,13 @@ or ``whole``, all null for a missing cell. One plan then serves any number of co
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accordant.dataflow.frames import for_each
+from accordant.dataflow.joins import balanced_join
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import quoted, sql_text
 from accordant.functions.missing import is_marker, null_if_marker, null_if_nan
 from accordant.functions.numbers import is_plain_number, plain_number
@@ -18,6 +20,8 @@ from accordant.functions.ratios import percentage
 from accordant.operators.aliases import AliasLookup
 from accordant.schema import ROLES
 
+DEFECT_COUNTS = ("missing_cells", "duplicate_rows", "label_count", "unresolved_labels", "conversion_failures")
+
 # 2^14 registers give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
@@ -151,6 +155,24 @@ def estimate_quantiles(values: DataFrame, groups: Sequence[str], percentiles: Se
     return estimates.selectExpr(*groups, f"{levels}[place] AS percentile", "value_count", "estimate")
 
 
+def magnitude_outliers(values: DataFrame, groups: Sequence[str], powers: int = 2, fewest: int = 3) -> DataFrame:
+    """The positive values that are ``powers`` or more powers of ten off the median of their group.
+
+    Such a value has usually lost its decimal point or is in another unit. Groups with less than ``fewest`` values
+    are not judged. The median is exact: doubles span some 600 powers, so a group's histogram is always small.
+    """
+    usable = values.where("value > 0 AND value < double('inf')")
+    placed = checkpoint(usable.selectExpr("*", "int(floor(log10(value))) AS magnitude"))
+    group = Window.partitionBy(*groups)
+    histogram = placed.groupBy(*groups, "magnitude").count()
+    histogram = histogram.withColumns(
+        {"so_far": F.sum("count").over(group.orderBy("magnitude")), "total": F.sum("count").over(group)}
+    )
+    medians = histogram.where(f"total >= {fewest} AND 2 * (so_far - count) < total AND total <= 2 * so_far")
+    compared = balanced_join(placed, medians.selectExpr(*groups, "magnitude AS usual"), groups)
+    return compared.selectExpr(*values.columns, "magnitude - usual AS powers_off").where(f"abs(powers_off) >= {powers}")
+
+
 def profile_sources(staged: DataFrame, lookup: AliasLookup, source: Sequence[str]) -> DataFrame:
     """The counts by which each raw source is scored. Every distinct label is resolved only once."""
     labels = staged.withColumns(_cell_counts()).groupBy(*source, "column_count", "has_label", "raw_label")

@@ -40,6 +40,16 @@ def scores_named(moment: str) -> list[str]:
     return [f"score AS quality_{moment}", f"struct({', '.join(POINTS)}) AS deductions_{moment}"]
 
 
+def compare_deductions(scores: DataFrame, *kept: str) -> DataFrame:
+    """One row per ``defect`` with its ``points_before`` and ``points_after``, from :func:`scores_named` columns."""
+    defects = ", ".join(
+        f"struct('{defect}' AS defect, deductions_before.{points} AS points_before, "
+        f"deductions_after.{points} AS points_after)"
+        for defect, points in zip(WEIGHTS, POINTS)
+    )
+    return scores.selectExpr(*kept, "quality_before", "quality_after", f"inline(array({defects}))")
+
+
 def score_raw(profiles: DataFrame) -> DataFrame:
     """Score source profiles. A label column without a single label counts as wholly unresolved."""
     return score(

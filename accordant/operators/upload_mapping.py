@@ -58,19 +58,23 @@ def stage_uploads(uploads: ParsedUploads) -> DataFrame:
     layout = ("header", "numeric", "mapped", "unmapped", "roles[0].column_index AS label")
     records = kept_records(_mapped_blocks(uploads), *FILE, *layout)
     fields = F.col("fields")
-    picked = {field: cell_at(fields, F.expr(f"mapped[{place}]")) for place, field in enumerate(ROLES)}
-    picked["raw_label"] = cell_at(fields, F.col("label"))
-    picked["extras"] = F.transform(
-        "unmapped", lambda index: _comparable(cell_at(fields, index), F.get("numeric", index))
-    )
 
+    def typed_cell(index: Column, place: Column) -> Column:
+        cell, is_number = cell_at(fields, index), F.get("numeric", index) & (place != ROLES.index(KEY))
+        text, number = F.when(~is_number, cell), F.when(is_number, cell.try_cast("double"))
+        return F.struct(text.alias("text"), number.alias("number"))
+
+    picked = {
+        "cells": F.transform("mapped", typed_cell),
+        "extras": F.transform("unmapped", lambda index: _comparable(cell_at(fields, index), F.get("numeric", index))),
+        "raw_label": cell_at(fields, F.col("label")),
+    }
     staged = []
     for place, field in enumerate(ROLES):
-        is_number = "false" if field == KEY else f"get(numeric, mapped[{place}])"
         staged += [
             f"get(header, mapped[{place}]) AS {field}_column",
-            f"if({is_number}, NULL, {field}) AS {field}_text",
-            f"if({is_number}, try_cast({field} AS DOUBLE), NULL) AS {field}_number",
+            f"get(cells, {place}).text AS {field}_text",
+            f"get(cells, {place}).number AS {field}_number",
         ]
     return records.withColumns(picked).selectExpr(
         *FILE, "row_index AS row_id", *staged, "extras", "label IS NOT NULL AS has_label", "raw_label"

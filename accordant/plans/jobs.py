@@ -16,9 +16,11 @@ from accordant.dataflow.numbering import number_rows
 from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import sql_list
 from accordant.functions.products import exact_product, exact_sum
+from accordant.operators import lineage
 from accordant.operators.cleaning import rejection_counts, rejection_totals
+from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.merge import digest, hide_placeholder_name, named, settle
-from accordant.operators.scoring import score_harmonized, scores_named
+from accordant.operators.scoring import POINTS, score_harmonized, score_raw, scores_named, weigh_scores
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY, METRICS, YEAR
 from accordant.session import concurrently
@@ -120,6 +122,22 @@ def rows_by_job(file_rows: DataFrame, job_files: DataFrame, *job_columns: str) -
     return expanding_join(file_rows, job_files.selectExpr("job_id", "source_id", *job_columns), ["source_id"])
 
 
+def weigh_files(job_files: DataFrame, file_profiles: DataFrame) -> DataFrame:
+    """Each job's ``quality_before`` and ``deductions_before``, from the profiles of its raw files."""
+    scores = score_raw(file_profiles).select("source_id", "row_count", *POINTS, "score")
+    scored = balanced_join(job_files.select("job_id", *FILE), scores, ["source_id"])
+    return weigh_scores(number_priorities(scored), ["job_id"]).selectExpr("job_id", *scores_named("before"))
+
+
+def count_job_events(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
+    """Per loadable job and ``kind`` of lineage event: how many there are in its files, and in how many files."""
+    distinct_rows = checkpoint(drop_exact_duplicates(file_rows, FILE).select(*FILE, "row_id"))
+    events = lineage.cleaning_events(file_rows, distinct_rows, ["source_id"])
+    counts = checkpoint(events.groupBy("source_id", "kind").count())
+    kinds = rows_by_job(counts, jobs.files(distinct_rows.select(*FILE).distinct())).groupBy("job_id", "kind")
+    return kinds.agg(F.expr("sum(count) AS event_count"), F.expr("count(*) AS file_count"))
+
+
 class JobHarmonization:
     """The datasets of all *runnable* jobs, those that are loadable and have a known policy.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from accordant.dataflow.frames import compute_once, side_by_side
 from accordant.dataflow.joins import balanced_join, with_totals
 from accordant.dataflow.limits import FEW_PROVIDERS
-from accordant.dataflow.storage import checkpoint
+from accordant.dataflow.storage import checkpoint, spool
 from accordant.functions.columns import text_array
 from accordant.operators.cleaning import rejection_counts, rejection_totals
 from accordant.operators.merge import digest, hide_placeholder_name
@@ -54,7 +54,7 @@ def trust_weights(rows: DataFrame, metric: str, iterations: int = TRUST_ITERATIO
     claims = checkpoint(claims.agg(F.expr("min_by(claim, row_id) AS claim")))
     few = FEW_PROVIDERS.of(rows.sparkSession)
     providers = [row.provider for row in claims.select("provider").distinct().take(few + 1)]
-    if 0 < len(providers) <= few:
+    if len(providers) <= few:
         return _refine_in_place(claims, providers, iterations)
     return _refine_by_joins(claims, iterations)
 
@@ -93,6 +93,6 @@ def _refine_by_joins(claims: DataFrame, iterations: int) -> DataFrame:
     consensus = F.expr("sum(claim * weight) / sum(weight) AS consensus")
     result = _weigh(with_totals(claims.selectExpr("*", "1D AS weight"), _SUBJECT, consensus))
     for _ in range(iterations - 1):
-        weighted = balanced_join(claims, result.select("provider", "weight"), ["provider"])
+        weighted = balanced_join(claims, spool(result.select("provider", "weight")), ["provider"])
         result = _weigh(with_totals(weighted, _SUBJECT, consensus))
     return result

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from accordant.config import require_one_of
 from accordant.dataflow.frames import side_by_side
-from accordant.dataflow.joins import Dimension, balanced_join
+from accordant.dataflow.joins import Dimension
 from accordant.dataflow.limits import shuffle_partitions
 from accordant.dataflow.storage import checkpoint, new_id, spool
 from accordant.errors import NothingStored
@@ -27,15 +27,14 @@ from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import fill
 from accordant.operators.merge import hide_placeholder_name
 from accordant.operators.profiling import profile_sources
-from accordant.operators.scoring import score_raw, scores_named, weigh_scores
 from accordant.operators.upload_mapping import stage_uploads
 from accordant.plans.job_states import FAILED, QUEUED, RUNNING, SUCCEEDED, JobLedger
-from accordant.plans.jobs import FILLS, JobHarmonization, Jobs, has_known_policy, number_priorities, rows_by_job
+from accordant.plans.jobs import FILLS, JobHarmonization, Jobs, has_known_policy, rows_by_job, weigh_files
 from accordant.schema import CANONICAL_COLUMNS, KEY
 from accordant.session import concurrently
 from accordant.sources.sinks import CANONICAL_DDL, CSV_OPTIONS, write_json_records
 from accordant.sources.stored_table import StoredTable
-from accordant.sources.uploads import FILE, ParsedUploads
+from accordant.sources.uploads import ParsedUploads
 
 # Why a job can fail, in the order in which it is checked.
 ERRORS = {
@@ -162,9 +161,7 @@ class _Attempt:
         ordered.write.partitionBy("shard").csv(f"{folder}/rows", **CSV_OPTIONS)
 
     def _write_quality(self, folder: str) -> DataFrame:
-        file_scores = score_raw(profile_sources(self._staged, self._lookup, ["source_id"]))
-        job_files = balanced_join(self._files.select("job_id", *FILE), file_scores, ["source_id"])
-        before = weigh_scores(number_priorities(job_files), ["job_id"]).selectExpr("job_id", *scores_named("before"))
+        before = weigh_files(self._files, profile_sources(self._staged, self._lookup, ["source_id"]))
         owners = self._requests.select("job_id", "owner_id", "workspace_id")
         quality = checkpoint(side_by_side([owners, before, self._summaries], ["job_id"]))
         write_json_records(quality, f"{folder}/quality")

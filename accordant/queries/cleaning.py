@@ -59,6 +59,13 @@ def impute_column_mean(spark: SparkSession, folder: str, output: str | None = No
     return cells.selectExpr("source_table", "row_id", "field", "value", "imputed")
 
 
+def impute_constant(spark: SparkSession, folder: str, output: str | None = None, value: float = 0) -> DataFrame:
+    """Every metric cell, with gaps filled by a constant and logged as lineage, for readers that take no nulls."""
+    config = Config(missing_imputation="constant", fill_value=value)
+    cells = _imputed(inputs.staged_sources(spark, folder), config, output or new_folder(spark, "constant"))
+    return cells.selectExpr("source_table", "row_id", "field", "value", "imputed")
+
+
 def impute_default_year(
     spark: SparkSession, folder: str, output: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

@@ -19,7 +19,7 @@ SOURCE_TABLE = "source AS source_table"
 
 
 def entities(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "country_aliases")
+    return read_spread(spark, folder, "country_aliases")
 
 
 def staged_sources(spark: SparkSession, folder: str, *names: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accordant.dataflow.frames import stack
+from accordant.dataflow.frames import side_by_side, stack
 from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.operators.combinations import joined_rows
 from accordant.operators.conflicts import conflicting_pairs
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.merge import named
-from accordant.operators.scoring import RAW_POINTS, score_raw, weigh_scores
+from accordant.operators.scoring import RAW_POINTS, compare_deductions, score_raw, weigh_scores
+from accordant.operators.validation import list_checks
 from accordant.plans import job_states
-from accordant.plans.jobs import JobHarmonization, input_columns, number_priorities, rows_by_job
+from accordant.plans.jobs import (
+    JobHarmonization,
+    count_job_events,
+    input_columns,
+    number_priorities,
+    rows_by_job,
+    weigh_files,
+)
 from accordant.plans.service import JobService
 from accordant.queries import inputs
 from accordant.schema import CANONICAL_COLUMNS, KEY
@@ -58,6 +66,24 @@ def weighted_job_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.selectExpr("job_id", "input_rows", *RAW_POINTS, "score AS quality_before")
 
 
+def job_quality_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The data of each job's quality chart: the points that each defect costs before and after harmonizing."""
+    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder), counts_duplicates=True)
+    before = weigh_files(run.files, inputs.upload_profiles(spark, folder))
+    return compare_deductions(side_by_side([before, run.summaries(run.datasets())], ["job_id"]), "job_id")
+
+
+def validate_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The 19 checks on the dataset of every job, so that an owner sees by how much a limit was missed."""
+    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
+    return list_checks(run.verdicts(run.datasets()), "job_id").drop("rule", "limit")
+
+
+def job_lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cells and rows of each job's files cleaning renames, changes, rejects or drops."""
+    return count_job_events(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
+
+
 def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's full outer join before it is collapsed, showing which rows of its files were combined."""
     combined = joined_rows(_distinct_rows_by_job(spark, folder), ["job_id", KEY])

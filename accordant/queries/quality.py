@@ -62,19 +62,18 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.estimate_quantiles(cells, ["source_table", "field"], PERCENTILES)
 
 
+def magnitude_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric cells that pass the range check but lie powers of ten away from their country's other reports."""
+    rows = inputs.harmonization(spark, folder).rows
+    cells = figure_cells(rows, METRICS, SOURCE_TABLE, "row_id", KEY, "resolved")
+    known = cells.selectExpr("source_table", "row_id", KEY, "field", "if(resolved, value, NULL) AS value")
+    return profiling.magnitude_outliers(known, [KEY, "field"])
+
+
 def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The size and the defects of each raw source, with a list of issues in words."""
-    return profiling.with_issues(inputs.harmonization(spark, folder).source_profiles()).selectExpr(
-        SOURCE_TABLE,
-        "row_count",
-        "column_count",
-        "missing_cells",
-        "duplicate_rows",
-        "label_count",
-        "unresolved_labels",
-        "conversion_failures",
-        "issues",
-    )
+    profiles = profiling.with_issues(inputs.harmonization(spark, folder).source_profiles())
+    return profiles.selectExpr(SOURCE_TABLE, "row_count", "column_count", *profiling.DEFECT_COUNTS, "issues")
 
 
 def score_raw_sources(spark: SparkSession, folder: str) -> DataFrame:

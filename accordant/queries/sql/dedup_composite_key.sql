@@ -1,5 +1,8 @@
 WITH lines AS (
-    SELECT * REPLACE (nullif(l_quantity, 'NaN') AS l_quantity, nullif(l_extendedprice, 'NaN') AS l_extendedprice)
+    SELECT * REPLACE (
+        if(isnan(l_quantity), NULL, l_quantity) AS l_quantity,
+        if(isnan(l_extendedprice), NULL, l_extendedprice) AS l_extendedprice
+    )
     FROM lineitem WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL
 ), ordered AS (
     SELECT *,

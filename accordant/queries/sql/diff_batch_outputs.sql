@@ -5,7 +5,8 @@ WITH batch_rows AS (
     FROM batch_rows GROUP BY dataset_id QUALIFY previous_dataset_id IS NOT NULL
 ), countries AS (
     SELECT dataset_id AS id, country_name, iso_alpha2, iso_alpha3, data_year,
-        nullif(COLUMNS(['gdp', 'population', 'life_expectancy']), 'NaN')
+        if(isnan(gdp), NULL, gdp) AS gdp, if(isnan(population), NULL, population) AS population,
+        if(isnan(life_expectancy), NULL, life_expectancy) AS life_expectancy
     FROM batch_rows WHERE country_name IS NOT NULL
     QUALIFY row_id = min(row_id) OVER (PARTITION BY dataset_id, country_name)
 ), compared AS (

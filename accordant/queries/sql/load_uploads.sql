@@ -1,5 +1,5 @@
 WITH kept AS (
-    SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY record_number) - 1 AS row_index
+    SELECT *, count(*) OVER (PARTITION BY source_id ORDER BY record_number) - 1 AS row_index
     FROM upload_records WHERE is_kept
 )
 SELECT * REPLACE (if(cell IN (SELECT marker FROM missing_markers), NULL, cell) AS cell)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accordant.dataflow.numbering import number_rows
 from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.operators import profiling, upload_mapping, validation
 from accordant.operators.duplicates import drop_exact_duplicates
@@ -10,7 +11,7 @@ from accordant.operators.scoring import RAW_POINTS, score_raw
 from accordant.plans.intake import SourceRegistry
 from accordant.queries import inputs
 from accordant.sources.tables import read_table
-from accordant.sources.uploads import preview, sniff, unreadable_files
+from accordant.sources.uploads import FILE, preview, sniff, unreadable_files
 
 _COLUMN = ["source_id", "column_index", "column_name"]
 
@@ -57,6 +58,16 @@ def register_uploads(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def list_owner_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's readable uploads, newest first, with their size and columns."""
+    files = inputs.parsed_uploads(spark, folder).files().where("readable")
+    sources = files.selectExpr(*FILE, "file_name", "row_count", "header AS column_names")
+    numbered = number_rows(sources, ["owner_id"], [F.desc("created_at"), F.desc("source_id")], "source_number")
+    return numbered.select(
+        "owner_id", "source_number", "source_id", "file_name", "created_at", "row_count", "column_names"
+    )
+
+
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded column is numeric or text."""
     return profiling.infer_types(_text_cells(spark, folder), _COLUMN)
@@ -83,6 +94,12 @@ def clean_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_rows.withColumnRenamed("row_id", "row_index")
 
 
+def profile_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and the defects of every readable upload, with a list of issues in words for its owner."""
+    profiles = profiling.with_issues(inputs.upload_profiles(spark, folder))
+    return profiles.select("source_id", "row_count", "column_count", "has_label", *profiling.DEFECT_COUNTS, "issues")
+
+
 def score_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every upload as it was sent, with the points that each kind of defect costs it."""
     return score_raw(inputs.upload_profiles(spark, folder)).selectExpr("source_id", "row_count", *RAW_POINTS, "score")
