@@ -19,6 +19,7 @@ LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 
 
 def require_one_of(setting: str, value: Any, allowed: tuple[str, ...]) -> None:
+    """Refuse a value that is not among those allowed."""
     if value not in allowed:
         raise ConfigError(f"Unknown {setting} {value!r}; choose one of {', '.join(allowed)}")
 

@@ -28,7 +28,8 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal rows out to all tasks before each becomes many. Adaptive planning would see only how few they are now."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    # Going by the columns' hash keeps Spark from passing off an earlier, coalesced shuffle as this one.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*columns))
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -17,6 +17,8 @@ from accordant.dataflow.storage import checkpoint, store_measured
 from accordant.functions.columns import quoted
 
 _SAMPLED_ROWS_PER_TASK = 1000
+# A hot key is dealt out until it adds no more than a quarter to any task's share.
+_WAYS_PER_TASK = 4
 
 
 class Dimension:
@@ -32,16 +34,25 @@ class Dimension:
         self.is_small: bool = size["byte_count"] <= BROADCAST_BYTES.of(frame.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", apart_by: Sequence[str] = (), typical: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        *,
+        apart_by: Sequence[str] = (),
+        costly: bool = False,
+        typical: DataFrame | None = None,
     ) -> DataFrame:
         """Give each of the ``rows`` the columns of its one partner, in an ``inner`` or a ``left`` join.
 
         Args:
             apart_by: columns in which the rows of one key differ; by default all are used.
+            costly: store the rows if they must be searched for hot keys, rather than compute them twice.
             typical: rows that show which keys are hot, if ``rows`` cannot because they are a stream.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
+        if costly:
+            rows = checkpoint(rows)
         # A key can only hold up its task if it outweighs that task's share of this side, so a sample finds it.
         tasks = shuffle_partitions(self.rows.sparkSession)
         share = min(1.0, _SAMPLED_ROWS_PER_TASK * tasks / max(self.row_count, 1))
@@ -99,22 +110,27 @@ def _count_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def _hot_keys(loads: DataFrame) -> DataFrame:
-    """The keys with more than half a task's share of the load, so fewer than two per task, and their ``_ways``."""
+    """The keys that need several ``_ways``. There are fewer than ``_WAYS_PER_TASK`` of them for each task."""
     loads, total = store_measured(loads, F.expr("coalesce(sum(_load), 0) AS load"))
-    load_per_way = max(1.0, total["load"] / (2 * shuffle_partitions(loads.sparkSession)))
-    ways = loads.selectExpr("_key", "_deal_left", f"int(ceil(_load / {load_per_way}D)) AS _ways")
-    return checkpoint(ways.where("_ways > 1"))
+    tasks = shuffle_partitions(loads.sparkSession)
+    load_per_way = max(1.0, total["load"] / (_WAYS_PER_TASK * tasks))
+    ways = f"int(least(ceil(_load / {load_per_way}D), {tasks})) AS _ways"
+    return loads.selectExpr("_key", "_deal_left", ways).where("_ways > 1")
 
 
 def _salted_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, hot_keys: DataFrame, apart_by: Sequence[str] = ()
 ) -> DataFrame:
-    def salted(rows: DataFrame, is_dealt: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Join with each hot key on the task that it hashes to and on those that follow, so that no two ways meet."""
+    tasks = shuffle_partitions(right.sparkSession)
+
+    def placed(rows: DataFrame, is_dealt: str, columns: Sequence[str] = ()) -> DataFrame:
         ways = F.expr("coalesce(_ways, 1)")
         one_way, every_way = F.array(F.pmod(_row_hash(rows, columns), ways)), F.sequence(F.lit(0), ways - 1)
-        salt = F.explode(F.when(F.expr(is_dealt), one_way).otherwise(every_way))
         marked = _with_key(rows, keys).join(F.broadcast(hot_keys), "_key", "left")
-        return spread(marked.withColumn("_salt", salt).drop(*hot_keys.columns), *keys, "_salt")
+        salted = marked.withColumn("_salt", F.explode(F.when(F.expr(is_dealt), one_way).otherwise(every_way)))
+        task = f"int((pmod(_key, {tasks}) + _salt) % {tasks}) AS _task"
+        return salted.selectExpr(*map(quoted, rows.columns), task).repartitionById(tasks, "_task")
 
-    partners = salted(right, "NOT _deal_left").hint("merge")
-    return salted(left, "_deal_left", apart_by).join(partners, [*keys, "_salt"], how).drop("_salt")
+    partners = placed(right, "NOT _deal_left").hint("merge")
+    return placed(left, "_deal_left", apart_by).join(partners, [*keys, "_task"], how).drop("_task")

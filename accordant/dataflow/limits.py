@@ -18,7 +18,7 @@ class Limit(NamedTuple):
 
 
 # The measured size of a join's side that may be broadcast.
-BROADCAST_BYTES = Limit("spark.accordant.broadcastBytes", 64 * MEBIBYTE)
+BROADCAST_BYTES = Limit("spark.accordant.broadcastBytes", 32 * MEBIBYTE)
 # The rows of one group that a single task may sort or hold.
 GROUP_ROWS = Limit("spark.accordant.groupRows", 100_000)
 # An upload that is parsed entirely by the task that scans it, and the records per block of a larger one.
@@ -26,9 +26,10 @@ WHOLE_UPLOAD_BYTES = Limit("spark.accordant.wholeUploadBytes", MEBIBYTE)
 BLOCK_RECORDS = Limit("spark.accordant.blockRecords", 4096)
 # A CSV file with quoted line breaks that is read by a single task.
 WHOLE_FILE_BYTES = Limit("spark.accordant.wholeFileBytes", 256 * MEBIBYTE)
-# The providers whose weights may be held on the driver while they are refined.
+# The providers whose weights may be collected while they are refined.
 FEW_PROVIDERS = Limit("spark.accordant.fewProviders", 1000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares out a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

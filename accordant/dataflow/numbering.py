@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accordant.dataflow.limits import GROUP_ROWS
+from accordant.dataflow.limits import GROUP_ROWS, shuffle_partitions
 from accordant.dataflow.storage import checkpoint, store_measured
 
 Order = Sequence[Column | str]
@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str,
         pieces = rows.selectExpr("*", "0L AS _before", "bigint(NULL) AS _total")
         piece = Window.partitionBy(*groups)
     else:
-        pieces = _shifted_pieces(_in_ranges(rows, [*groups, *order]), groups)
+        pieces = _one_range_per_task(_shifted_pieces(_in_ranges(rows, [*groups, *order]), groups))
         piece = Window.partitionBy("_range", *groups)
 
     added = {name: F.row_number().over(piece.orderBy(*order)) + F.expr("coalesce(_before, 0)")}
@@ -37,18 +37,22 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str,
 def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
     """Add the column ``name``: the sum of a whole ``amount`` over all rows up to and including each."""
     ranged = _in_ranges(rows, order)
-    # This brings one row per range to the driver.
+    # This collects one row per range.
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     shifts = accumulate((totals.get(place, 0) for place in range(max(totals, default=0))), initial=0)
     before = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, before + F.sum(amount).over(so_far)).drop("_range")
+    return _one_range_per_task(ranged).withColumn(name, before + F.sum(amount).over(so_far)).drop("_range")
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "_range")
+
+
 def _shifted_pieces(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For the groups that cross a range's edge, add their rows ``_before`` each range and in ``_total``."""
     piece = F.struct("_range", *groups).alias("_piece")

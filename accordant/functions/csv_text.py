@@ -30,6 +30,7 @@ def _pattern(template: str, delimiter: Column) -> Column:
 
 
 def detect_encoding(content: Column) -> Column:
+    """UTF-8 if all of the bytes are valid in it, else Latin-1, in which any bytes are."""
     return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(LATIN_1)
 
 
@@ -64,6 +65,7 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
 
 def ends_inside_quote(text: Column, delimiter: Column) -> Column:
+    """Whether a text that starts with a new record leaves a quoted field open."""
     return ~F.regexp_like(text, _pattern(_CLOSED_TEXT, delimiter))
 
 

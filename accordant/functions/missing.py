@@ -29,6 +29,7 @@ MISSING_MARKERS = (
 
 
 def is_marker(text: Column) -> Column:
+    """Whether the text is exactly one of the ``MISSING_MARKERS``."""
     return F.find_in_set(text, F.lit(",".join(MISSING_MARKERS))) > 0
 
 

@@ -28,6 +28,7 @@ def first_number(text: Column) -> Column:
 
 
 def is_plain_number(text: Column) -> Column:
+    """Whether the text is a sign, digits and an exponent and nothing else, apart from blanks around them."""
     return _is_only(text, PLAIN_NUMBER)
 
 

@@ -3,6 +3,9 @@
 A count with more than 38 digits is null rather than wrong.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +15,15 @@ COMBINATIONS = "DECIMAL(38,0)"
 _OVERFLOWING_FACTORS = 127
 
 
-def exact_product(factor: str, times: str = "1") -> Column:
-    """The aggregate product of the counts in ``factor``, each taken ``times`` times.
+def product_of(factors: Iterable[str]) -> Column:
+    """The product of a row's counts, each given as SQL."""
+    return reduce(F.try_multiply, [F.expr(f"CAST({factor} AS {COMBINATIONS})") for factor in factors])
+
+
+def exact_product(factor: str, times: str) -> Column:
+    """The aggregate product of the distinct counts in ``factor``, each taken ``times`` times.
 
-    It gathers one entry per row, so it is for groups of few rows: count equal factors first where there are many.
+    It gathers one entry per count, and n rows have no more distinct counts than the root of 2n.
     """
     repeated = f"array_repeat({factor}, int(least({times}, {_OVERFLOWING_FACTORS})))"
     product = (

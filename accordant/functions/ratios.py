@@ -16,6 +16,7 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
+    """``part`` in percent of ``whole``, half-even to two places."""
     return rounded_ratio(part * 100, whole).cast("double")
 
 

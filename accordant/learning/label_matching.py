@@ -49,6 +49,8 @@ def alias_examples(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class LabelMatcher:
+    """The learned ``letters`` and ``fillers``, and a logistic model over ``_FEATURES``."""
+
     letters: dict[str, str]
     fillers: Dimension
     intercept: float = _PRIOR_INTERCEPT

@@ -24,6 +24,8 @@ _BOUNDS = DEFAULTS.ranges.of(TARGET)
 
 @dataclass(frozen=True)
 class LifeExpectancyModel:
+    """The training rows' ``median``, and for each of the ``_TERMS`` what its steps add to that."""
+
     median: float
     mean: float
     effects: tuple[Dimension, ...] = ()

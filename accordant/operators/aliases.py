@@ -17,7 +17,8 @@ from accordant.schema import CODES, KEY
 _NAMES = "concat(array(canonical_name), coalesce(aliases, array()))"
 
 
-def _with_key(rows: DataFrame, label: str) -> DataFrame:
+def with_label_key(rows: DataFrame, label: str) -> DataFrame:
+    """Add the ``label_key`` of the column ``label``."""
     return rows.withColumn("label_key", label_key(F.col(label)))
 
 
@@ -28,7 +29,7 @@ def _offers(entities: DataFrame, spellings: str) -> DataFrame:
         *[f"upper(nullif({code}, '')) AS {code}" for code in CODES],
         f"posexplode({spellings}) AS (position, spelling)",
     )
-    return _with_key(described.where("spelling IS NOT NULL"), "spelling")
+    return with_label_key(described.where("spelling IS NOT NULL"), "spelling")
 
 
 def name_keys(entities: DataFrame) -> DataFrame:
@@ -68,15 +69,15 @@ class AliasLookup:
 
     def expecting(self, rows: DataFrame, label: str) -> "AliasLookup":
         """The lookup for a stream, whose frequent labels cannot be counted ahead and are taken from ``rows``."""
-        return replace(self, typical=_with_key(rows, label))
+        return replace(self, typical=with_label_key(rows, label))
 
-    def resolve(self, rows: DataFrame, label: str, apart_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``label_key``, ``country_name``, the codes and ``resolved`` for the column ``label``.
+    def resolve(self, rows: DataFrame, *, apart_by: Sequence[str] = (), costly: bool = False) -> DataFrame:
+        """Add ``country_name``, the codes and ``resolved`` to rows with a ``label_key``.
 
         An unknown label is named by its upper-cased key, so that its spellings still meet. A null
-        label gets the empty name.
+        label gets the empty name. The options are those of :meth:`Dimension.join`.
         """
-        matched = self.known.join(_with_key(rows, label), "left", apart_by, self.typical)
+        matched = self.known.join(rows, "left", apart_by=apart_by, costly=costly, typical=self.typical)
         return matched.selectExpr(
             f"* EXCEPT (entity_id, {KEY})",
             f"coalesce({KEY}, upper(label_key), '') AS {KEY}",

@@ -9,7 +9,7 @@ from accordant.config import DEFAULTS, Config
 from accordant.functions.columns import names_where, sql_list
 from accordant.functions.numbers import first_number, full_number, within
 from accordant.functions.years import extract_year
-from accordant.operators.aliases import AliasLookup
+from accordant.operators.aliases import AliasLookup, with_label_key
 from accordant.schema import KEY, METRICS, YEAR
 
 # What became of a cell.
@@ -44,16 +44,18 @@ def read_figures(staged: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     return staged.withColumns(readings).withColumns(figures).drop(*readings)
 
 
-def clean(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS) -> DataFrame:
-    """Add the seven canonical columns to staged rows. The raw cells stay, for lineage.
-
-    A missing label gives the empty name; only a source without any label column has null names.
-    """
+def resolve_labels(staged: DataFrame, lookup: AliasLookup) -> DataFrame:
+    """Add the name and codes. A missing label gives the empty name; a source without a label column gives null."""
     identity = [column for column in ("source_id", "row_id") if column in staged.columns]
-    resolved = lookup.resolve(read_figures(staged, config), f"{KEY}_text", apart_by=identity)
+    resolved = lookup.resolve(with_label_key(staged, f"{KEY}_text"), apart_by=identity)
     return resolved.withColumn(KEY, F.expr(f"if({KEY}_column IS NULL, NULL, {KEY})"))
 
 
+def clean(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS) -> DataFrame:
+    """Add the seven canonical columns to staged rows. The raw cells stay, for lineage."""
+    return resolve_labels(read_figures(staged, config), lookup)
+
+
 def cell_columns(field: str) -> list[str]:
     """The columns of a cleaned row that tell where a figure came from and what became of its cell."""
     return [f"{field}_{part}" for part in ("column", "text", "number", "outcome")]

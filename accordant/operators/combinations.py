@@ -3,6 +3,7 @@
 Nothing else in the library needs these rows. They are enumerated instead of joined source by source: the
 combinations of a key are numbered, and a number's digits, in a mixed radix, pick one row from each source.
 The work is proportional to the output and is dealt out in blocks, however much of it one key causes.
+No list here is longer than the ``row_ids`` that each row of the output has.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.frames import spread
-from accordant.dataflow.joins import balanced_join
+from accordant.dataflow.joins import Dimension
 from accordant.dataflow.numbering import number_rows
-from accordant.dataflow.storage import checkpoint
 from accordant.schema import ATTRIBUTES, FIGURES
 
 _BLOCK = 4096
@@ -26,38 +26,29 @@ def joined_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     non-null value in priority order. ``row_ids`` lists the row used from every source, or -1, and
     ``has_conflict`` tells whether the combined rows disagree on a figure.
     """
-    keys = [*keys, "source_count"]
-    members = checkpoint(number_rows(rows, [*keys, "priority"], ["row_id"], "choice", size="choices"))
-    radices = (
-        members.where("choice = 1")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(priority, choices))) AS sources"))
-        .selectExpr(
-            "*",
-            "aggregate(sources, array(1L), (strides, next) -> "
-            "array_append(strides, element_at(strides, -1) * next.choices)) AS strides",
-        )
-    )
-    last = "element_at(strides, -1) - 1"
-    blocks = radices.selectExpr("*", f"explode(sequence(0L, {last}, {_BLOCK})) AS block")
-    picks = (
-        spread(blocks, *keys, "block")
-        .selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, {last}))) AS combination")
-        .selectExpr(*keys, "block", "combination", "strides", "posexplode(sources) AS (place, source)")
-        .selectExpr(
-            *keys,
-            "block",
-            "combination",
-            "source.priority",
-            "combination DIV strides[place] % source.choices + 1 AS choice",
-        )
-    )
+    numbered = number_rows(rows, [*keys, "priority"], ["row_id"], "choice", size="choices")
     member = [*keys, "priority", "choice"]
-    chosen = balanced_join(picks, members.selectExpr(*member, "row_id", *ATTRIBUTES), member, "left")
-    combined = chosen.groupBy(*keys, "block", "combination").agg(
+    members = Dimension(numbered.select(*member, "choices", "source_count", "row_id", *ATTRIBUTES), member)
+    chosen = members.join(_picks(members.rows.where("choice = 1"), keys), "left", apart_by=["combination"])
+    combined = chosen.groupBy(*keys, "source_count", "combination").agg(
         F.expr("map_from_entries(collect_list(struct(priority, row_id))) AS used"),
         *[F.expr(f"min_by({name}, if({name} IS NULL, NULL, priority)) AS {name}") for name in ATTRIBUTES],
         F.expr(" OR ".join(f"NOT min({name}) <=> max({name})" for name in FIGURES)).alias("has_conflict"),
     )
     row_ids = "transform(sequence(0, source_count - 1), priority -> coalesce(used[priority], -1)) AS row_ids"
-    return combined.selectExpr(*keys[:-1], row_ids, *ATTRIBUTES, "has_conflict")
+    return combined.selectExpr(*keys, row_ids, *ATTRIBUTES, "has_conflict")
+
+
+def _picks(sources: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``combination`` of a key and each of its sources, the ``choice`` among that source's ``choices``."""
+    strides = "aggregate(sources, array(1L), (so_far, next) -> array_append(so_far, array_max(so_far) * next.choices))"
+    radices = sources.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(priority, choices))) AS sources"))
+    radices = radices.selectExpr("*", f"{strides} AS strides").selectExpr("*", "array_max(strides) - 1 AS last")
+    blocks = spread(radices.selectExpr("*", f"explode(sequence(0L, last, {_BLOCK})) AS block"), *keys, "block")
+    return (
+        blocks.selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS combination")
+        .selectExpr(*keys, "combination", "strides", "posexplode(sources) AS (place, source)")
+        .selectExpr(
+            *keys, "combination", "source.priority", "combination DIV strides[place] % source.choices + 1 AS choice"
+        )
+    )

@@ -13,7 +13,7 @@ from accordant.config import Config
 from accordant.dataflow.frames import stack
 from accordant.functions.columns import sql_list
 from accordant.functions.numbers import is_tidy_number
-from accordant.operators.cleaning import CONVERSION_ERROR, OK, RANGE_VIOLATION, REJECTED
+from accordant.operators.cleaning import CONVERSION_ERROR, OK, RANGE_VIOLATION
 from accordant.schema import FIGURES, KEY, YEAR
 
 SCHEMA_MAPPING = "SCHEMA_MAPPING"
@@ -36,21 +36,39 @@ REASONS = {
 
 WHOLE_ROW = "*"
 
+# Until an event is written out, its kind is a number, which keeps the generated code short.
+_CODES = {kind: code for code, kind in enumerate(REASONS)}
+_KIND = f"get(array({sql_list(REASONS)}), code) AS kind"
+_REASON = f"get(array({sql_list(REASONS.values())}), code) AS reason"
 
-def _reason() -> str:
-    return f"CASE kind {' '.join(f'WHEN {kind!r} THEN {reason!r}' for kind, reason in REASONS.items())} END AS reason"
 
+def _cell(field: str) -> str:
+    """SQL for what a row knows of one field's cell."""
+    name, number, outcome = (KEY, "NULL", "NULL") if field == KEY else ("NULL", field, f"{field}_outcome")
+    return (
+        f"struct('{field}' AS field, {field}_column AS source_column, "
+        f"{field}_text AS original_text, {field}_number AS original_number, "
+        f"string({name}) AS name, double({number}) AS number, string({outcome}) AS outcome, "
+        f"{'resolved' if field == KEY else 'false'} AS resolved)"
+    )
 
-def _figure_change(field: str) -> Column:
-    """The kind of event, if any, that reading a figure's cell gave rise to."""
-    outcome = f"{field}_outcome"
-    read_from_text = F.expr(f"{outcome} = '{OK}' AND {field}_text IS NOT NULL")
-    if field == YEAR:
-        # Text without a year is left for the quarantine to report; only a fractional year is an error.
-        unusable = F.expr(f"{outcome} = '{CONVERSION_ERROR}' AND year_number IS NOT NULL")
-        return F.when(read_from_text, DATE_NORMALIZATION).when(unusable, CONVERSION_ERROR)
-    rewritten = read_from_text & ~is_tidy_number(F.col(f"{field}_text"))
-    return F.when(rewritten, NUMERIC_CLEANING).when(F.expr(f"{outcome} IN ({sql_list(REJECTED)})"), F.col(outcome))
+
+def _event_codes() -> Column:
+    """A cell's events of renaming, of reading and of filling it, each null if there was none."""
+    is_read_text = F.expr(f"outcome = '{OK}' AND original_text IS NOT NULL")
+    is_year = F.expr(f"field = '{YEAR}'")
+    # Text without a year is left for the quarantine to report; only a fractional year is an error.
+    is_unusable = F.expr(f"outcome = '{CONVERSION_ERROR}'") & (~is_year | F.isnull("original_text"))
+    reading = (
+        F.when(F.expr("resolved AND original_text != name"), _CODES[COUNTRY_NORMALIZATION])
+        .when(is_read_text & is_year, _CODES[DATE_NORMALIZATION])
+        .when(is_read_text & ~is_tidy_number(F.col("original_text")), _CODES[NUMERIC_CLEANING])
+        .when(is_unusable, _CODES[CONVERSION_ERROR])
+        .when(F.expr(f"outcome = '{RANGE_VIOLATION}'"), _CODES[RANGE_VIOLATION])
+    )
+    renaming = F.when(F.expr("source_column != field"), _CODES[SCHEMA_MAPPING])
+    filling = F.when(F.expr(f"number IS NOT NULL AND outcome != '{OK}'"), _CODES[MISSING_VALUE])
+    return F.array(renaming, reading, filling)
 
 
 def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] = (KEY, *FIGURES)) -> DataFrame:
@@ -59,35 +77,19 @@ def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] =
     An event has ``row_id``, ``field``, ``kind``, the raw cell in ``original_text`` or ``original_number``,
     the result in ``new_name`` or ``new_number``, and a ``reason``.
     """
-    renamed_label = F.expr(f"if(resolved AND {KEY}_text != {KEY}, '{COUNTRY_NORMALIZATION}', NULL)")
-    changes = {f"{field}_change": renamed_label if field == KEY else _figure_change(field) for field in fields}
-
-    def cell(field: str) -> str:
-        name, number = (KEY, "NULL") if field == KEY else ("NULL", field)
-        filled = "false" if field == KEY else f"{field} IS NOT NULL AND {field}_outcome != '{OK}'"
-        return (
-            f"struct('{field}' AS field, {field}_text AS original_text, {field}_number AS original_number, "
-            f"CAST({name} AS STRING) AS name, CAST({number} AS DOUBLE) AS number, "
-            f"{field}_column != '{field}' AS renamed, {field}_change AS change, {filled} AS filled)"
-        )
-
-    cells = rows.withColumns(changes).selectExpr(*origin, "row_id", f"inline(array({', '.join(map(cell, fields))}))")
-    kinds = f"array(if(renamed, '{SCHEMA_MAPPING}', NULL), change, if(filled, '{MISSING_VALUE}', NULL))"
-    gives_number = sql_list([NUMERIC_CLEANING, DATE_NORMALIZATION, MISSING_VALUE])
-    return (
-        cells.selectExpr("*", f"explode({kinds}) AS kind")
-        .where("kind IS NOT NULL")
-        .selectExpr(
-            *origin,
-            "row_id",
-            "field",
-            "kind",
-            "original_text",
-            "original_number",
-            f"if(kind = '{COUNTRY_NORMALIZATION}', name, NULL) AS new_name",
-            f"if(kind IN ({gives_number}), number, NULL) AS new_number",
-            _reason(),
-        )
+    cells = rows.selectExpr(*origin, "row_id", f"inline(array({', '.join(map(_cell, fields))}))")
+    events = cells.withColumn("code", F.explode(_event_codes())).where("code IS NOT NULL")
+    gives_number = tuple(_CODES[kind] for kind in (NUMERIC_CLEANING, DATE_NORMALIZATION, MISSING_VALUE))
+    return events.selectExpr(
+        *origin,
+        "row_id",
+        "field",
+        _KIND,
+        "original_text",
+        "original_number",
+        f"if(code = {_CODES[COUNTRY_NORMALIZATION]}, name, NULL) AS new_name",
+        f"if(code IN {gives_number}, number, NULL) AS new_number",
+        _REASON,
     )
 
 
@@ -99,9 +101,10 @@ def filled_cell_events(rows: DataFrame, origin: Sequence[str], config: Config) -
 def cleaning_events(rows: DataFrame, distinct_rows: DataFrame, origin: Sequence[str]) -> DataFrame:
     """The events of all cells, and one for each row that is not among ``distinct_rows``."""
     identity = [*origin, "row_id"]
-    dropped = rows.selectExpr(*identity).join(distinct_rows.selectExpr(*identity), identity, "left_anti")
-    duplicates = dropped.selectExpr("*", f"'{WHOLE_ROW}' AS field", f"'{DUPLICATE_RESOLUTION}' AS kind")
-    return stack([cell_events(rows, origin), duplicates.selectExpr("*", _reason())])
+    # The kept rows are nearly all rows, however few the optimizer expects.
+    dropped = rows.selectExpr(*identity).join(distinct_rows.selectExpr(*identity).hint("merge"), identity, "left_anti")
+    duplicates = dropped.selectExpr("*", f"'{WHOLE_ROW}' AS field", f"{_CODES[DUPLICATE_RESOLUTION]} AS code")
+    return stack([cell_events(rows, origin), duplicates.selectExpr(*identity, "field", _KIND, _REASON)])
 
 
 def conflict_events(settled: DataFrame, origin: Sequence[str]) -> DataFrame:

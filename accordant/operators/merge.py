@@ -20,8 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import CONFLICT_POLICIES, KEEP_FIRST_NON_NULL, require_one_of
-from accordant.functions.products import COMBINATIONS, exact_product
-from accordant.schema import ATTRIBUTES, KEY
+from accordant.functions.products import product_of
+from accordant.operators.aliases import AliasLookup, with_label_key
+from accordant.schema import ATTRIBUTES, CODES, KEY
+
+# Which rows a digest's values came from. Only :func:`combine` needs to know.
+ORIGINS = ("first_row_id", *[f"{column}_earliest_id" for column in ATTRIBUTES])
 
 
 def named(rows: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def named(rows: DataFrame) -> DataFrame:
 def digest(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ATTRIBUTES, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per key: ``row_count``, ``first_row_id``, and each column's ``_first`` and ``_earliest`` value."""
+    """Per key: its ``row_count``, each column's ``_first`` and ``_earliest`` value, and their ``ORIGINS``."""
     parts = ["count(*) AS row_count", "min(row_id) AS first_row_id"]
     for column in columns:
         filled_row = f"if({column} IS NULL, NULL, row_id)"
@@ -44,12 +48,10 @@ def digest(
     return rows.groupBy(*keys).agg(*map(F.expr, parts), *also)
 
 
-def combine(
-    digests: DataFrame, keys: Sequence[str], columns: Sequence[str] = ATTRIBUTES, also: Sequence[Column] = ()
-) -> DataFrame:
+def combine(digests: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """The digest of all the rows behind several digests of the same key."""
     parts = ["sum(row_count) AS row_count", "min(first_row_id) AS first_row_id"]
-    for column in columns:
+    for column in _beside(keys):
         parts += [
             f"min_by({column}_first, first_row_id) AS {column}_first",
             f"min_by({column}_earliest, {column}_earliest_id) AS {column}_earliest",
@@ -58,6 +60,29 @@ def combine(
     return digests.groupBy(*keys).agg(*map(F.expr, parts), *also)
 
 
+def digest_sources(
+    unresolved: DataFrame, lookup: AliasLookup, per: Sequence[str] = (), counts: Sequence[Column] = ()
+) -> DataFrame:
+    """The digests of one run's sources by name, ``per`` and ``priority``, with further named ``counts``.
+
+    The rows are reduced by label key before any label is resolved. That way no row is ever joined or shuffled,
+    however long the entity list is, and only numbers are aggregated, which Spark does without sorting.
+    """
+    labelled = with_label_key(unresolved.where(f"{KEY}_column IS NOT NULL"), f"{KEY}_text")
+    figures = [column for column in _beside(per) if column not in CODES]
+    by_label = digest(labelled, ["label_key", *per, "priority"], figures, counts)
+    count_names = by_label.columns[len(by_label.columns) - len(counts) :]
+
+    codes = []
+    for code in CODES:
+        filled_row = f"if({code} IS NULL, NULL, first_row_id)"
+        codes += [f"{code} AS {code}_first", f"{code} AS {code}_earliest", f"{filled_row} AS {code}_earliest_id"]
+    resolved = lookup.resolve(by_label, costly=True).selectExpr("*", *codes)
+    # A name now has one row per source and alias at most, and this one shuffle also serves to settle them.
+    by_name = resolved.repartition(KEY, *per)
+    return combine(by_name, [KEY, *per, "priority"], [F.expr(f"sum({name}) AS {name}") for name in count_names])
+
+
 def settled(column: str, policy: str | Column = KEEP_FIRST_NON_NULL, priority: str = "priority") -> Column:
     """The aggregate that picks a column's value from the digests of a key's sources.
 
@@ -71,25 +96,10 @@ def settled(column: str, policy: str | Column = KEEP_FIRST_NON_NULL, priority: s
 
 
 def settle(
-    digests: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str] = ATTRIBUTES,
-    policy: str | Column = KEEP_FIRST_NON_NULL,
-    also: Sequence[Column] = (),
+    digests: DataFrame, keys: Sequence[str], policy: str | Column = KEEP_FIRST_NON_NULL, also: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per key from digests that carry their source's ``priority``, lowest first."""
-    return digests.groupBy(*keys).agg(*[settled(column, policy).alias(column) for column in columns], *also)
-
-
-def merge(
-    rows: DataFrame,
-    keys: Sequence[str] = (KEY,),
-    columns: Sequence[str] = ATTRIBUTES,
-    policy: str = KEEP_FIRST_NON_NULL,
-) -> DataFrame:
-    """One row per key from cleaned rows of any number of sources, with the ``row_count`` behind it."""
-    digests = digest(rows, [*keys, "priority"], columns)
-    return settle(digests, keys, columns, policy, also=[F.expr("sum(row_count) AS row_count")])
+    return digests.groupBy(*keys).agg(*[settled(column, policy).alias(column) for column in _beside(keys)], *also)
 
 
 def hide_placeholder_name(dataset: DataFrame) -> DataFrame:
@@ -102,16 +112,25 @@ def gap_counts() -> list[Column]:
     return [F.expr(f"count_if({column} IS NULL) AS {column}_gaps") for column in ATTRIBUTES]
 
 
-def outer_join_size() -> list[Column]:
+def outer_join_size(source_count: int) -> list[Column]:
     """Aggregates for :func:`settle` on one run's sources: the ``merged_rows`` of a key and their ``null_cells``."""
-    null_cells = reduce(F.try_add, [exact_product(f"{column}_gaps") for column in ATTRIBUTES])
-    return [exact_product("row_count").alias("merged_rows"), null_cells.alias("null_cells")]
+
+    def over_sources(count: str) -> Column:
+        return product_of(f"coalesce(max(if(priority = {place}, {count}, NULL)), 1)" for place in range(source_count))
+
+    null_cells = reduce(F.try_add, [over_sources(f"{column}_gaps") for column in ATTRIBUTES])
+    return [over_sources("row_count").alias("merged_rows"), null_cells.alias("null_cells")]
 
 
 def coverage(distinct_rows: DataFrame, count_names: Sequence[str]) -> DataFrame:
     """Per name: its rows in each source, by priority, and the ``merged_rows`` that their outer join would have."""
     counts = [F.expr(f"count_if(priority = {priority}) AS {name}") for priority, name in enumerate(count_names)]
-    factors = [F.expr(f"CAST(greatest({name}, 1) AS {COMBINATIONS})") for name in count_names]
+    merged_rows = product_of(f"greatest({name}, 1)" for name in count_names)
     source_count = F.expr(" + ".join(f"int({name} > 0)" for name in count_names))
     names = distinct_rows.groupBy(KEY).agg(*counts)
-    return names.withColumns({"source_count": source_count, "merged_rows": reduce(F.try_multiply, factors)})
+    return names.withColumns({"source_count": source_count, "merged_rows": merged_rows})
+
+
+def _beside(keys: Sequence[str]) -> list[str]:
+    """The attributes that are left to merge; the year is not, for one, when it is part of the key."""
+    return [column for column in ATTRIBUTES if column not in keys]

@@ -17,7 +17,7 @@ from accordant.functions.columns import quoted, sql_text
 from accordant.functions.missing import is_marker, null_if_marker, null_if_nan
 from accordant.functions.numbers import is_plain_number, plain_number
 from accordant.functions.ratios import percentage
-from accordant.operators.aliases import AliasLookup
+from accordant.operators.aliases import AliasLookup, with_label_key
 from accordant.schema import ROLES
 
 DEFECT_COUNTS = ("missing_cells", "duplicate_rows", "label_count", "unresolved_labels", "conversion_failures")
@@ -29,6 +29,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def type_name(kind: T.DataType) -> str:
+    """How a profile calls a stored type: ``numeric``, ``timestamp`` or ``text``."""
     if isinstance(kind, (T.NumericType, T.BooleanType)):
         return "numeric"
     return "timestamp" if isinstance(kind, (T.TimestampType, T.TimestampNTZType, T.DateType)) else "text"
@@ -182,7 +183,7 @@ def profile_sources(staged: DataFrame, lookup: AliasLookup, source: Sequence[str
         F.expr("sum(text_cells) AS text_cells"),
     )
     return (
-        lookup.resolve(labels, "raw_label")
+        lookup.resolve(with_label_key(labels, "raw_label"), costly=True)
         .groupBy(*source, "column_count", "has_label")
         .agg(
             F.expr("sum(row_count) AS row_count"),

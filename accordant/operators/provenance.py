@@ -32,7 +32,7 @@ def trace_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFram
     )
 
 
-def order_dependent_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
+def order_dependent_values(digests: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
     """The figures that come out differently when the priority of the sources is reversed."""
     results = [
         F.struct(
@@ -42,5 +42,5 @@ def order_dependent_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -
         )
         for field in FIGURES
     ]
-    both = digest(rows, [KEY, "priority"], FIGURES).groupBy(KEY).agg(F.array(*results).alias("results"))
+    both = digests.groupBy(KEY).agg(F.array(*results).alias("results"))
     return both.selectExpr(KEY, "inline_outer(results)").where("usual_value != reversed_value")

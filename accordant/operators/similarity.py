@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accordant.dataflow.frames import spread
-from accordant.dataflow.joins import expanding_join, with_totals
+from accordant.dataflow.components import link_by_token
+from accordant.dataflow.frames import compute_once, spread
+from accordant.dataflow.joins import balanced_join, expanding_join, with_totals
 from accordant.dataflow.storage import checkpoint
 
 # Deletion variants grow with a power of the length, so longer texts are matched by pieces instead.
-LONG_TEXT = 32
-_PIECES = 8
+LONG_TEXT = 64
+_PIECES = 24
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
@@ -27,8 +28,8 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
     if not long_probes.isEmpty():
         long_targets = targets.where(f"length(target) > {LONG_TEXT - max_distance}")
         candidates = candidates.unionByName(_sharing_a_piece(long_probes, long_targets, max_distance))
-    distance = F.levenshtein("probe", "target", max_distance).alias("distance")
-    return candidates.distinct().select("*", distance).where("distance >= 0")
+    distance = F.levenshtein("probe", "target", max_distance)
+    return compute_once(candidates.distinct(), distance=distance).where("distance >= 0")
 
 
 def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
@@ -50,7 +51,7 @@ def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame
 def _sharing_a_piece(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
     """Candidates among long texts: of any ``edits + 1`` pieces of a target, one is intact in a near probe.
 
-    Each target is represented by its rarest pieces, so that wording which many share pairs nothing.
+    Each target is represented by its rarest pieces, which keeps wording that many share from pairing them.
     """
     numbers = f"explode(sequence(0, {_PIECES - 1})) AS number"
     offset = f"size * number DIV {_PIECES}"
@@ -74,13 +75,28 @@ def _sharing_a_piece(probes: DataFrame, targets: DataFrame, edits: int) -> DataF
     return expanding_join(checkpoint(guesses), index, ["piece"]).select("probe", "target")
 
 
-def wildcard_tokens(texts: DataFrame, text: str) -> DataFrame:
+def one_edit_links(texts: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` through which all stored distinct texts that are one edit apart are connected.
+
+    ``texts`` has the columns ``text`` and ``node``, a number that stands for the text in the edges.
+    """
+    edges = link_by_token(_wildcard_tokens(texts.where(f"length(text) <= {LONG_TEXT + 1}")), "node")
+    long_texts = texts.where(f"length(text) > {LONG_TEXT}")
+    if long_texts.isEmpty():
+        return edges
+    probes = long_texts.selectExpr("text AS probe", "node AS a")
+    targets = long_texts.selectExpr("text AS target", "node AS b")
+    pairs = checkpoint(near_matches(probes.drop("a"), targets.drop("b"), 1))
+    return edges.union(balanced_join(balanced_join(pairs, probes, ["probe"]), targets, ["target"]).select("a", "b"))
+
+
+def _wildcard_tokens(texts: DataFrame) -> DataFrame:
     """Tokens that two texts share exactly if they are one edit apart.
 
     A token stands for the text with a wildcard in place of one character, or between two. It consists of
     the hashes of what comes before and after the wildcard, so its size does not depend on the text.
     """
-    places = spread(texts, text).selectExpr(text, f"explode(sequence(0, length({text}))) AS before")
-    skips = places.selectExpr("*", f"explode(if(before < length({text}), array(0, 1), array(0))) AS skipped")
-    token = f"struct(xxhash64(left({text}, before)), xxhash64(substr({text}, before + skipped + 1))) AS token"
-    return skips.selectExpr(text, token)
+    places = spread(texts, "node").selectExpr("*", "explode(sequence(0, length(text))) AS before")
+    skips = places.selectExpr("*", "explode(if(before < length(text), array(0, 1), array(0))) AS skipped")
+    token = "struct(xxhash64(left(text, before)), xxhash64(substr(text, before + skipped + 1))) AS token"
+    return skips.selectExpr("node", token)

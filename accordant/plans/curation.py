@@ -14,7 +14,7 @@ from accordant.functions.labels import label_key
 from accordant.functions.ratios import exceeds_percent
 from accordant.operators.aliases import name_keys
 from accordant.operators.mapping import stage_sources
-from accordant.operators.similarity import near_matches, wildcard_tokens
+from accordant.operators.similarity import near_matches, one_edit_links
 from accordant.schema import KEY
 from accordant.sources.source import Source
 
@@ -56,7 +56,9 @@ def frequent_labels(labels: DataFrame, percent: float = 1) -> DataFrame:
 
 
 def _comparable(labels: DataFrame) -> DataFrame:
-    return checkpoint(labels.select("label_key", "row_count")).where(f"length(label_key) >= {SHORTEST_COMPARED_KEY}")
+    """The labels that are long enough to be compared, stored and each with a number as its ``node``."""
+    long_enough = labels.where(f"length(label_key) >= {SHORTEST_COMPARED_KEY}")
+    return checkpoint(long_enough.selectExpr("label_key", "row_count", "monotonically_increasing_id() AS node"))
 
 
 def suggest_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
@@ -85,14 +87,14 @@ def suggest_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
 def cluster_labels(labels: DataFrame) -> DataFrame:
     """Group unresolved labels that are linked by single edits, each group under its most frequent key."""
     keys = _comparable(labels)
-    edges = link_by_token(wildcard_tokens(keys, "label_key"), "label_key")
+    edges = one_edit_links(keys.selectExpr("label_key AS text", "node"))
     return with_totals(
-        checkpoint(with_components(keys, "label_key", edges)),
+        checkpoint(with_components(keys, "node", edges)),
         ["component"],
         F.expr("min(struct(-row_count, label_key)).label_key AS cluster_key"),
         F.expr("count(*) AS cluster_size"),
         F.expr("sum(row_count) AS cluster_rows"),
-    ).drop("component")
+    ).drop("component", "node")
 
 
 def group_entities(entities: DataFrame) -> DataFrame:

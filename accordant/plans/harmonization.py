@@ -3,22 +3,23 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS, Config
 from accordant.dataflow.frames import for_each
 from accordant.errors import ConfigError
 from accordant.functions.roles import find_role
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import clean, rejection_counts
+from accordant.operators.cleaning import read_figures, rejection_counts, rejection_totals, resolve_labels
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import impute
 from accordant.operators.mapping import stage_sources
-from accordant.operators.merge import hide_placeholder_name, merge, named
+from accordant.operators.merge import digest_sources, hide_placeholder_name, settle
 from accordant.operators.profiling import profile_sources
-from accordant.operators.scoring import score_raw
+from accordant.operators.scoring import score_harmonized, score_raw
 from accordant.operators.validation import PASS, validate
-from accordant.schema import CANONICAL_COLUMNS, KEY
+from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY
 from accordant.session import concurrently
 from accordant.sources.source import Source
 
@@ -31,8 +32,8 @@ def run_status(validation_status: str) -> str:
 class Harmonization:
     """Any number of sources, highest priority first, cleaned and merged into one row per country.
 
-    Results are lazy DataFrames that each clean the sources anew. Cleaning needs no shuffle and reads only the
-    columns that a result depends on, which is cheaper than storing every cleaned row.
+    Results are lazy DataFrames that each clean the sources anew. Each reads and cleans only the columns
+    that it depends on, which is cheaper than storing every cleaned row.
     """
 
     def __init__(self, sources: Sequence[Source], entities: DataFrame, config: Config = DEFAULTS):
@@ -44,10 +45,15 @@ class Harmonization:
             entities.sparkSession, lambda: AliasLookup.of(entities), lambda: stage_sources(sources, config.strict_roles)
         )
 
+    @cached_property
+    def figures(self) -> DataFrame:
+        """Every source row with its metrics and year, after imputation. Its label is not resolved yet."""
+        return impute(read_figures(self.staged, self.config), self.config)
+
     @cached_property
     def rows(self) -> DataFrame:
-        """Every source row with its canonical values, after imputation."""
-        return impute(clean(self.staged, self.lookup, self.config), self.config)
+        """Every source row with all its canonical values."""
+        return resolve_labels(self.figures, self.lookup)
 
     @property
     def source_names(self) -> list[str]:
@@ -62,12 +68,26 @@ class Harmonization:
         """The cleaned rows without each source's exact duplicates, with the rejected cells of all their copies."""
         return drop_exact_duplicates(self.rows, ["source", "priority"], also=rejection_counts())
 
+    def digests(self, per: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
+        """What the merge needs to know of each source. Exact duplicates cannot change it, so they are left in."""
+        return digest_sources(self.figures, self.lookup, per, counts)
+
+    def merged(self, per: Sequence[str] = ()) -> DataFrame:
+        """One row per name and value of ``per``, with the ``row_count`` and the rejected cells behind it."""
+        totals = [F.expr("sum(row_count) AS row_count"), *rejection_totals()]
+        return settle(self.digests(per, rejection_counts()), [KEY, *per], self.config.conflict_policy, totals)
+
     def dataset(self) -> DataFrame:
-        """The harmonized dataset. Exact duplicates cannot change it, so no shuffle is spent on them."""
-        merged = merge(named(self.rows), policy=self.config.conflict_policy)
-        return hide_placeholder_name(merged.selectExpr(*CANONICAL_COLUMNS))
+        """The harmonized dataset, in the canonical columns."""
+        return hide_placeholder_name(self.merged().selectExpr(*CANONICAL_COLUMNS))
+
+    def score(self) -> DataFrame:
+        """One row with the dataset's score, charged for its gaps and for the cells rejected on the way."""
+        gaps = F.expr(" + ".join(f"count_if({column} IS NULL)" for column in ATTRIBUTES)).alias("missing_cells")
+        return score_harmonized(self.merged().agg(F.expr("count(*) AS row_count"), gaps, *rejection_totals()).fillna(0))
 
     def checks(self) -> DataFrame:
+        """The checks of the validation gate on the dataset."""
         return validate(self.dataset(), config=self.config)
 
     def source_profiles(self) -> DataFrame:
@@ -80,6 +100,7 @@ class Harmonization:
         return for_each(profiles, ["source", "priority", "column_count", "has_label"], expected)
 
     def source_scores(self) -> DataFrame:
+        """:meth:`source_profiles` with each source's score and deductions."""
         return score_raw(self.source_profiles())
 
     def _has_label(self, source: Source) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL
-from accordant.dataflow.frames import stack
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.years import utc_date
 from accordant.operators.merge import combine, digest, hide_placeholder_name, named, settle
 from accordant.schema import KEY
@@ -27,12 +27,14 @@ class IncrementalDataset:
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Upsert cleaned rows, unless a batch of that name has been merged. ``received_at`` is optional."""
-        received_at = "received_at" if "received_at" in rows.columns else "CAST(NULL AS TIMESTAMP)"
+        if batch in self.table.batches():
+            return
+        received_at = "received_at" if "received_at" in rows.columns else "timestamp(NULL)"
         digests = digest(named(rows), _DIGEST_KEYS, also=[F.expr(f"max({received_at}) AS last_received_at")])
         if self.table.exists():
-            both = stack([self.table.read(), digests.selectExpr("*", "true AS changed")])
-            also = [F.expr("max(last_received_at) AS last_received_at"), F.expr("bool_or(changed) AS changed")]
-            digests = combine(both, _DIGEST_KEYS, also=also).where("changed").drop("changed")
+            digests = checkpoint(digests)
+            both = digests.unionByName(self.table.read(only=digests))
+            digests = combine(both, _DIGEST_KEYS, also=[F.expr("max(last_received_at) AS last_received_at")])
         self.table.add(digests, batch)
 
     def read(self, feed: str, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:

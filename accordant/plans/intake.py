@@ -19,6 +19,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def owner_totals(inspected: DataFrame) -> DataFrame:
+    """Per owner: files accepted and rejected, their records and bytes, and the time of the last upload."""
     return inspected.groupBy("owner_id").agg(
         F.expr("count_if(readable) AS accepted_files"),
         F.expr("count_if(NOT readable) AS rejected_files"),

@@ -13,13 +13,13 @@ from accordant.config import CONFLICT_POLICIES, DEFAULTS, MEAN_IMPUTATIONS
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
 from accordant.dataflow.numbering import number_rows
-from accordant.dataflow.storage import checkpoint
+from accordant.dataflow.storage import checkpoint, spool
 from accordant.functions.columns import sql_list
 from accordant.functions.products import exact_product, exact_sum
 from accordant.operators import lineage
 from accordant.operators.cleaning import rejection_counts, rejection_totals
 from accordant.operators.duplicates import drop_exact_duplicates
-from accordant.operators.merge import digest, hide_placeholder_name, named, settle
+from accordant.operators.merge import ORIGINS, digest, hide_placeholder_name, named, settle
 from accordant.operators.scoring import POINTS, score_harmonized, score_raw, scores_named, weigh_scores
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY, METRICS, YEAR
@@ -99,6 +99,7 @@ def number_priorities(job_files: DataFrame) -> DataFrame:
 
 
 def has_known_policy() -> Column:
+    """Whether a job's ``conflict_policy`` is one that the merge supports."""
     return F.expr(f"conflict_policy IN ({sql_list(CONFLICT_POLICIES)})")
 
 
@@ -131,6 +132,7 @@ def weigh_files(job_files: DataFrame, file_profiles: DataFrame) -> DataFrame:
 
 def count_job_events(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
     """Per loadable job and ``kind`` of lineage event: how many there are in its files, and in how many files."""
+    file_rows = spool(file_rows)
     distinct_rows = checkpoint(drop_exact_duplicates(file_rows, FILE).select(*FILE, "row_id"))
     events = lineage.cleaning_events(file_rows, distinct_rows, ["source_id"])
     counts = checkpoint(events.groupBy("source_id", "kind").count())
@@ -156,7 +158,8 @@ class JobHarmonization:
             facts += [f"sum({metric}) AS {metric}_sum", f"count({metric}) AS {metric}_count"]
         if counts_duplicates:
             facts.append(f"count(DISTINCT struct({', '.join(ATTRIBUTES)}, extras)) AS distinct_rows")
-        self._digests = checkpoint(digest(file_rows, [*FILE, KEY], also=[*map(F.expr, facts), *rejection_counts()]))
+        digests = digest(file_rows, [*FILE, KEY], also=[*map(F.expr, facts), *rejection_counts()])
+        self._digests = checkpoint(digests.drop(*ORIGINS))
 
         totals = ["bool_or(has_year) AS has_year", "sum(row_count) AS input_rows"]
         totals += [f"try_divide(sum({metric}_sum), sum({metric}_count)) AS {metric}_mean" for metric in METRICS]

@@ -8,13 +8,13 @@ from accordant.dataflow.joins import balanced_join, with_totals
 from accordant.dataflow.limits import FEW_PROVIDERS
 from accordant.dataflow.storage import checkpoint, spool
 from accordant.functions.columns import text_array
-from accordant.operators.cleaning import rejection_counts, rejection_totals
-from accordant.operators.merge import digest, hide_placeholder_name
+from accordant.operators.cleaning import rejection_totals
+from accordant.operators.merge import hide_placeholder_name
 from accordant.operators.profiling import profile_sources
 from accordant.operators.scoring import score_harmonized, score_raw
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
 from accordant.plans.harmonization import Harmonization
-from accordant.schema import ATTRIBUTES, KEY, YEAR
+from accordant.schema import KEY, YEAR
 
 TRUST_ITERATIONS = 10
 # Keeps the weight of a provider without any error finite.
@@ -27,9 +27,8 @@ def scorecards(feed: Harmonization) -> DataFrame:
     """Harmonize each provider's rows as a source of their own; gives its counts, scores and verdict."""
     before = score_raw(profile_sources(feed.staged, feed.lookup, ["provider"]))
     before = before.selectExpr("provider", "row_count AS input_rows", "score AS quality_before")
-    countries = digest(feed.rows, ["provider", KEY], also=rejection_counts())
-    datasets = countries.withColumnsRenamed({f"{column}_earliest": column for column in ATTRIBUTES})
-    after = measure(hide_placeholder_name(datasets), ["provider"], feed.config, also=rejection_totals())
+    datasets = hide_placeholder_name(feed.merged(per=["provider"]))
+    after = measure(datasets, ["provider"], feed.config, also=rejection_totals())
     counts = side_by_side([before, after], ["provider"]).selectExpr("*", f"{MISSING_ATTRIBUTES} AS missing_cells")
     return judge(score_harmonized(counts), feed.config).selectExpr(
         "provider",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from accordant.dataflow.joins import balanced_join, expanding_join
 from accordant.dataflow.numbering import number_rows
 from accordant.dataflow.storage import checkpoint
-from accordant.operators.merge import digest, hide_placeholder_name, named, settle
+from accordant.operators.merge import ORIGINS, digest, hide_placeholder_name, named, settle
 from accordant.plans.jobs import in_upload_order
 from accordant.schema import KEY
 from accordant.sources.uploads import FILE
@@ -23,7 +23,8 @@ def harmonize_included(workspaces: DataFrame, links: DataFrame, file_rows: DataF
     """One row per workspace and country, from the cleaned rows of the owner's uploads that it includes."""
     owners = workspaces.select("workspace_id", "owner_id")
     included = balanced_join(links.where("is_included").select(LINK), owners, ["workspace_id"])
-    digests = expanding_join(checkpoint(digest(named(file_rows), [*FILE, KEY])), included, ["source_id", "owner_id"])
+    file_digests = checkpoint(digest(named(file_rows), [*FILE, KEY]).drop(*ORIGINS))
+    digests = expanding_join(file_digests, included, ["source_id", "owner_id"])
     datasets = settle(in_upload_order(digests), ["workspace_id", KEY], also=[F.expr("count(*) AS file_count")])
     return hide_placeholder_name(datasets)
 

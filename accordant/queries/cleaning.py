@@ -110,6 +110,6 @@ def lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The lineage in brief: events per source, field and kind, also as a share of the source's rows."""
     run = inputs.harmonization(spark, folder)
     counts = lineage.count_events(lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"]), ["source"])
-    return counts.join(run.rows.groupBy("source").count(), "source").selectExpr(
+    return counts.join(run.staged.groupBy("source").count(), "source").selectExpr(
         SOURCE_TABLE, "field", "kind", "event_count", "first_row_id", "event_count / count AS row_share"
     )

@@ -27,6 +27,7 @@ def staged_sources(spark: SparkSession, folder: str, *names: str) -> DataFrame:
 
 
 def harmonization(spark: SparkSession, folder: str, *names: str, config: Config = DEFAULTS) -> Harmonization:
+    """A run over the named source tables, or over all three."""
     return Harmonization(read_sources(spark, folder, *names), entities(spark, folder), config)
 
 
@@ -43,6 +44,7 @@ def parsed_uploads(spark: SparkSession, folder: str) -> ParsedUploads:
 
 
 def cleaned_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every kept record of every readable upload with its canonical values, duplicates included."""
     return clean(*_staged_uploads_and_lookup(spark, folder))
 
 
@@ -56,6 +58,7 @@ def jobs(spark: SparkSession, folder: str) -> Jobs:
 
 
 def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all saved datasets, under the canonical column names."""
     return read_table(spark, folder, "stored_rows").withColumnRenamed("data_year", "year")
 
 

@@ -82,4 +82,4 @@ def value_provenance(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_source_priorities(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonized values that would change if the sources were ranked the other way."""
-    return provenance.order_dependent_values(inputs.harmonization(spark, folder).rows)
+    return provenance.order_dependent_values(inputs.harmonization(spark, folder).digests())

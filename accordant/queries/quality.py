@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from accordant.dataflow.frames import for_each, stack
 from accordant.dataflow.storage import new_folder
-from accordant.operators import profiling, scoring
-from accordant.operators.cleaning import figure_cells, read_figures, rejection_counts, rejection_totals
-from accordant.operators.merge import digest, settle
+from accordant.operators import profiling
+from accordant.operators.cleaning import figure_cells, read_figures
 from accordant.plans.reports import report_checks
 from accordant.queries import inputs
 from accordant.queries.inputs import SOURCE_TABLE
-from accordant.schema import ATTRIBUTES, KEY, METRICS
+from accordant.schema import KEY, METRICS
 from accordant.sources.source import Source
 from accordant.sources.tables import read_sources, read_spread
 
@@ -84,12 +83,8 @@ def score_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_harmonized(spark: SparkSession, folder: str) -> DataFrame:
     """The score of the harmonized dataset, charged for its gaps and for the cells rejected on the way."""
-    rejections = rejection_totals()
-    digests = digest(inputs.harmonization(spark, folder).rows, [KEY, "priority"], also=rejection_counts())
-    gaps = F.expr(" + ".join(f"count_if({column} IS NULL)" for column in ATTRIBUTES)).alias("missing_cells")
-    counts = settle(digests, [KEY], also=rejections).agg(F.expr("count(*) AS row_count"), gaps, *rejections).fillna(0)
-    points = ("missing_points", "conversion_points", "range_points")
-    return scoring.score_harmonized(counts).selectExpr(*counts.columns, *points, "score")
+    score = inputs.harmonization(spark, folder).score()
+    return score.drop("duplicate_points", "unresolved_points", "schema_points")
 
 
 def validate_harmonized(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

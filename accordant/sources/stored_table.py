@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accordant.dataflow.joins import balanced_join
 from accordant.dataflow.storage import new_id
 from accordant.errors import NothingStored
 from accordant.sources import files
@@ -36,12 +37,15 @@ class StoredTable:
         """The labels of the writes so far, oldest first."""
         return self._manifest()["batches"]
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those with the distinct keys in ``only``, which are picked before versions are compared."""
         manifest = self._manifest()
         if not manifest["folders"]:
             raise NothingStored(f"No table has been written to {self.path}")
         folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
         rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
+        if only is not None:
+            rows = balanced_join(rows, only.select(*self.keys), self.keys).select(rows.columns)
         if not self.keys or len(folders) == 1:
             return rows.drop(_VERSION)
         columns = [name for name in rows.columns if name != _VERSION]
@@ -55,7 +59,11 @@ class StoredTable:
             return
         self._commit(manifest, manifest["folders"], rows, batch)
         if self.keys and len(manifest["folders"]) >= _MOST_FOLDERS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as a single folder. A table with keys does so by itself from time to time."""
+        self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accordant.dataflow.limits import MEBIBYTE
 from accordant.sources import files
 from accordant.sources.source import Source
 
@@ -50,11 +51,13 @@ SCHEMAS = {
 }
 
 # Spark makes no split smaller than this, so a table below it per core leaves cores without work.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-_WORTH_SPREADING = 1024 * 1024
+_SMALLEST_SPLIT = 4 * MEBIBYTE
+_WORTH_SPREADING = MEBIBYTE
+_WORTH_A_TASK = MEBIBYTE // 8
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a data folder, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 
@@ -66,12 +69,18 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     table = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if _WORTH_SPREADING < files.total_bytes(spark, f"{folder}/{name}.parquet") < cores * _SMALLEST_SPLIT:
-        return table.repartition(cores, table.columns[0])
-    return table
+    if len(table.inputFiles()) >= cores:
+        return table
+    size = files.total_bytes(spark, f"{folder}/{name}.parquet")
+    if not _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT:
+        return table
+    # The declared tables begin with an id. In any other table the first column might be a hot key.
+    identity = table.columns[:1] if name in SCHEMAS else []
+    return table.repartition(min(cores, size // _WORTH_A_TASK), *identity)
 
 
 def as_source(name: str, rows: DataFrame) -> Source:
+    """The rows of a source table as a source; a feed's provider and times are only carried along."""
     return Source(name, rows, carried=FEED_COLUMNS if name == BULLETINS else ())
 
 

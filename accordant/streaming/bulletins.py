@@ -11,15 +11,7 @@ from accordant.functions.ratios import exceeds_percent
 from accordant.functions.years import utc_date
 from accordant.operators import lineage
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import (
-    MISSING,
-    REJECTED,
-    cell_columns,
-    cells_with,
-    clean,
-    figure_cells,
-    rejection_counts,
-)
+from accordant.operators.cleaning import MISSING, REJECTED, cell_columns, cells_with, clean, rejection_counts
 from accordant.operators.mapping import map_columns, stage_sources
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY, METRICS, YEAR
 from accordant.sources.stored_table import StoredTable
@@ -134,13 +126,12 @@ class ConflictAlerts(BulletinJob, UpsertingJob):
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
         rows = compute_once(self.cleaned(feed), has_subject=F.expr(f"resolved AND {YEAR} IS NOT NULL"))
-        reports = figure_cells(rows.where("has_subject"), METRICS, KEY, YEAR, "row_id", "provider")
-        figures = reports.where("value IS NOT NULL").groupBy(*self.keys)
-        figures = figures.agg(
-            F.expr("count(*) AS report_count"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("min_by(value, row_id) AS selected_value"),
-            F.expr("min_by(provider, row_id) AS selected_provider"),
+        figures = ", ".join(
+            f"struct('{metric}' AS field, count({metric}) AS report_count, "
+            f"min({metric}) AS min_value, max({metric}) AS max_value, "
+            f"min_by({metric}, if({metric} IS NULL, NULL, row_id)) AS selected_value, "
+            f"min_by(provider, if({metric} IS NULL, NULL, row_id)) AS selected_provider)"
+            for metric in METRICS
         )
-        return figures.where("min_value != max_value")
+        subjects = rows.where("has_subject").groupBy(KEY, YEAR).agg(F.expr(f"array({figures}) AS figures"))
+        return subjects.selectExpr(KEY, YEAR, "inline_outer(figures)").where("min_value != max_value")

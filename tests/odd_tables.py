@@ -123,7 +123,7 @@ def invent(seed: int) -> dict[str, list[tuple]]:
             table(150, ["a", "A", "b", ""], LABELS, YEARS, *[NUMBERS] * 3, FOOTNOTES, [*moments, None], moments)
         ),
         "uploads": [(*upload, contents[upload[0] - 1]) for upload in uploads],
-        "workspaces": table(4, owners, ["Survey", ""], [None], moments),
+        "workspaces": table(4, owners, ["Census", ""], [None], moments),
         "workspace_sources": links(40, workspaces, files, [True, True, False], [0, 0, 1]),
         "source_toggles": toggles + toggles[:5],
         "job_requests": table(40, owners, [*workspaces, None], ["run"], CONFIGS, moments),

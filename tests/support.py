@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -50,6 +51,7 @@ def apply_to(spark: SparkSession, function: Callable[[Column], Column], values:
     return [result for _, result in sorted(frame.select("place", function(F.col("value"))).collect())]
 
 
+@cache
 def stated_result(name: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that the named SQL statement gives for the tables in ``folder``."""
     with duckdb.connect(config={"threads": 2}) as database:

@@ -37,7 +37,7 @@ def test_a_hot_key_is_spread_over_the_tasks(splitting_spark, hot_key):
     partners = splitting_spark.range(900).selectExpr("id AS key", "-id AS value")
     joined = checkpoint(balanced_join(skewed(splitting_spark, hot_key), partners, ["key"], "left"))
     assert joined.count() == 3000
-    assert largest_share(joined) < 0.5
+    assert largest_share(joined) < 0.3
 
 
 def test_a_side_is_broadcast_by_its_bytes_and_not_its_rows(spark):
@@ -51,6 +51,16 @@ def test_expanding_join_equals_a_plain_join(either_spark):
     assert_same_rows(expanding_join(left, right, ["key"]), left.join(right, "key"))
 
 
+def test_the_output_of_a_many_to_many_key_is_spread(either_spark):
+    # The key holds a fiftieth of each side, but makes nearly half of the output.
+    side = either_spark.range(2000, numPartitions=1).selectExpr("id", "if(id < 40, 0, id) AS key")
+    assert largest_share(checkpoint(expanding_join(side, side.toDF("other", "key"), ["key"]))) < 0.4
+
+
+def test_a_large_group_is_numbered_by_all_tasks(splitting_spark):
+    assert largest_share(checkpoint(number_rows(skewed(splitting_spark, 6), ["key"], ["id"], "number"))) < 0.35
+
+
 def test_number_rows_equals_a_window(either_spark):
     rows = skewed(either_spark, "NULL").withColumn("key", F.col("key") % 7)
     group = Window.partitionBy("key")

@@ -10,7 +10,7 @@ from accordant import Audit, Config, Harmonization, Source, iso_countries, load_
 from accordant.cli import main
 from accordant.config import DEFAULTS
 from accordant.dataflow.storage import checkpoint
-from accordant.operators.aliases import lookup_table
+from accordant.operators.aliases import collisions, lookup_table
 from accordant.plans.batch import current_table
 from accordant.schema import CODES, KEY
 from accordant.sources.sinks import CANONICAL_DDL
@@ -164,6 +164,10 @@ def test_the_label_is_found_by_its_cells_if_no_header_names_it(spark, countries)
     assert_same_rows(strict.select("iso_alpha3", "life_expectancy"), [("FRA", None), ("JPN", None)])
 
 
+def test_no_alias_of_the_built_in_countries_hides_a_name(countries):
+    assert collisions(countries).where("own_name").isEmpty()
+
+
 @pytest.mark.parametrize("wrapped", [True, False])
 def test_entities_are_read_from_json_in_their_order(spark, tmp_path, wrapped):
     entries = {"Zeland": {"iso_alpha2": "ze", "aliases": ["The Land"]}, "Aland": {"aliases": ["the land"]}}

@@ -1,15 +1,18 @@
 """Suggestions and clusters of misspelt labels against a comparison of all pairs. The labels are made up."""
 
 from collections import Counter
+from functools import cache
 from random import Random
 
 import pytest
 
+from accordant.operators.similarity import LONG_TEXT
 from accordant.queries import labels
 from tests.odd_tables import write_tables
 from tests.support import assert_same_rows
 
 
+@cache
 def distance(one, other):
     costs = list(range(len(other) + 1))
     for place, letter in enumerate(one, start=1):
@@ -29,7 +32,8 @@ def invent_labels():
             text = text[:place] + random.choice(["a", "ж", "𐐨", ""]) + text[place + random.randint(0, 1) :]
         return text
 
-    stems = ["".join(random.choices("abж𐐨", k=size)) for size in (4, 5, 5, 6, 7, 12, 30, 32, 33, 35, 70)]
+    sizes = (4, 5, 5, 6, 7, 12, LONG_TEXT - 2, LONG_TEXT, LONG_TEXT + 1, LONG_TEXT + 3, 2 * LONG_TEXT)
+    stems = ["".join(random.choices("abж𐐨", k=size)) for size in sizes]
     keys = sorted({misspelt(stem, edits) for stem in stems for edits in (0, 1, 2)})
     used = [misspelt(random.choice(keys), random.randint(0, 3)) for _ in range(160)]
     return {key: place // 2 for place, key in enumerate(keys)}, used + used[::7]

@@ -13,7 +13,7 @@ from accordant.errors import ConfigError
 from accordant.operators.combinations import joined_rows
 from accordant.operators.conflicts import MergeConflicts, conflicting_pairs
 from accordant.operators.duplicates import resolve_duplicates
-from accordant.operators.merge import combine, digest, gap_counts, merge, outer_join_size, settle
+from accordant.operators.merge import combine, digest, gap_counts, outer_join_size, settle
 from accordant.operators.scoring import POINTS, weigh_scores
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY
 from accordant.sources.sinks import CANONICAL_DDL
@@ -75,7 +75,7 @@ def rows(either_spark):
 
 @pytest.mark.parametrize("policy", CONFLICT_POLICIES)
 def test_merge(spark, policy):
-    merged = merge(frame_of(spark, SCHEMA, reversed(ROWS)), policy=policy).select(*CANONICAL_COLUMNS)
+    merged = settle(digest(frame_of(spark, SCHEMA, reversed(ROWS)), [KEY, "priority"]), [KEY], policy)
     assert_same_rows(merged, [(name, *[collapsed(name, column, policy) for column in ATTRIBUTES]) for name in NAMES])
 
 
@@ -87,7 +87,7 @@ def test_digests_of_parts_combine_to_the_digest_of_the_whole(spark):
 
 def test_size_of_the_outer_join(spark):
     digests = digest(frame_of(spark, SCHEMA, ROWS), [KEY, "priority"], also=gap_counts())
-    sizes = settle(digests, [KEY], also=outer_join_size()).select(KEY, "merged_rows", "null_cells")
+    sizes = settle(digests, [KEY], also=outer_join_size(len(SOURCES))).select(KEY, "merged_rows", "null_cells")
     joins = {name: outer_join(name) for name in NAMES}
     gaps = {name: sum(shown(*cell) is None for cell in product(join, ATTRIBUTES)) for name, join in joins.items()}
     assert_same_rows(sizes, [(name, len(join), gaps[name]) for name, join in joins.items()])
@@ -102,6 +102,11 @@ def test_conflicts_between_sources(rows):
     assert_same_rows(MergeConflicts(rows, SOURCES).between_sources(), expected)
 
 
+def test_the_counts_are_the_sums_of_the_log(spark):
+    conflicts = MergeConflicts(frame_of(spark, SCHEMA, ROWS), SOURCES)
+    assert_same_rows(conflicts.counts(), conflicts.log().groupBy(KEY, "field").agg(F.sum("conflicts")))
+
+
 def test_conflicting_pairs(rows):
     expected = [(*meeting, count) for meeting, count in conflicting_meetings().items()]
     assert_same_rows(conflicting_pairs(rows, [KEY]), expected)

@@ -39,9 +39,11 @@ def test_only_the_needed_columns_are_read(spark, sample_folder, plan_of):
     assert schemas == ["row_id:bigint,year_reported:string", "row_id:bigint,report_year:string"]
 
 
-def test_the_merge_aggregates_before_each_shuffle_and_joins_no_sources(spark, sample_folder, plan_of):
+def test_the_merge_aggregates_rows_before_it_shuffles_or_joins_them(spark, sample_folder, plan_of):
     plan = plan_of(inputs.harmonization(spark, sample_folder).dataset())
-    assert plan.count("Arguments: hashpartitioning") == len(re.findall(r"Functions.*partial_min_by", plan)) == 2
+    steps = re.findall(r"^\(\d+\) (\w*Aggregate|Exchange|\w*Join)", plan, re.MULTILINE)
+    assert steps[:4] == ["HashAggregate", "Exchange", "HashAggregate", "BroadcastHashJoin"]
+    assert steps.count("Exchange") == 2
     assert not re.search("SortMergeJoin|Window|footnote", plan)
 
 
