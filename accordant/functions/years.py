@@ -1,4 +1,4 @@
-"""Finding the year in a date or in free text, and the UTC day of an instant."""
+"""Finding the year in a date or in free text, and the UTC day and quarter of an instant."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +38,16 @@ def extract_year(text: Column, last_short_year: int = DEFAULTS.last_short_year)
 
 def _year_of_date(text: Column, layout: str, iso_order: str) -> Column:
     """The year of a text in ``layout``, if it is a real date. Month and day may both be absent."""
-    iso_date = F.rtrim(F.regexp_replace(text, layout, iso_order), F.lit("-"))
+    iso_date = F.btrim(F.regexp_replace(text, layout, iso_order), F.lit("-"))
     return F.year(iso_date.try_cast("date"))
 
 
 def utc_date(instant: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_quarter(instant: Column) -> Column:
+    """The UTC calendar quarter of a timestamp, such as ``2025Q3``."""
+    day = utc_date(instant)
+    return F.concat(F.lpad(F.year(day).cast("string"), 4, "0"), F.lit("Q"), F.quarter(day))

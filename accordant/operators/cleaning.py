@@ -1,4 +1,4 @@
-"""Turning staged rows into canonical values. Every step is per row, so it serves batches and streams alike."""
+"""Turning staged rows into canonical values. The rules are per row, so they serve batches and streams alike."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS, Config
+from accordant.dataflow.storage import spool
 from accordant.functions.columns import names_where, sql_list
 from accordant.functions.numbers import first_number, full_number, within
 from accordant.functions.years import extract_year
@@ -56,6 +57,11 @@ def clean(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS) ->
     return resolve_labels(read_figures(staged, config), lookup)
 
 
+def clean_for_reuse(staged: DataFrame, lookup: AliasLookup) -> DataFrame:
+    """:func:`clean` for several readers. Staging and the join are stored; reading figures off that is cheap."""
+    return read_figures(spool(resolve_labels(staged, lookup)))
+
+
 def cell_columns(field: str) -> list[str]:
     """The columns of a cleaned row that tell where a figure came from and what became of its cell."""
     return [f"{field}_{part}" for part in ("column", "text", "number", "outcome")]

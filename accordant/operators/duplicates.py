@@ -63,7 +63,7 @@ def resolve_duplicates(
         picks = [f"min_by({quoted(value)}, _order)" for value in values]
     else:
         rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in key_columns))
-        picks = [f"min_by({quoted(value)}, if({quoted(value)} IS NULL, NULL, _order))" for value in values]
+        picks = _first_non_null([quoted(value) for value in values])
     disagreements = {value: F.expr(f"min({quoted(value)}) != max({quoted(value)})") for value in values}
     return (
         rows.withColumn("_order", order)
@@ -74,3 +74,19 @@ def resolve_duplicates(
             names_where(disagreements).alias("conflict_fields"),
         )
     )
+
+
+def _first_non_null(values: Sequence[str]) -> list[str]:
+    """SQL that picks each column's first value by ``_order``.
+
+    Rows without any gap share one aggregate. Otherwise a key would carry a copy of its order for every column,
+    and be shuffled at many times the size of its row.
+    """
+    is_complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
+    complete = f"min(if({is_complete}, struct(_order, {', '.join(values)}), NULL))"
+    picks = []
+    for value in values:
+        gapped = f"min(if({value} IS NULL OR {is_complete}, NULL, struct(_order, {value})))"
+        earlier = f"if({gapped}._order < {complete}._order, {gapped}.{value}, {complete}.{value})"
+        picks.append(f"coalesce({earlier}, {gapped}.{value})")
+    return picks

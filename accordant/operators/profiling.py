@@ -209,13 +209,13 @@ def _cell_counts() -> dict[str, Column]:
 
 
 def with_issues(profiles: DataFrame) -> DataFrame:
-    """Add ``issues``: a sentence for each kind of defect that a source profile shows."""
+    """Add ``issues``: a message for each kind of defect that a source profile shows."""
     defects = {
-        "duplicate_rows": "rows share their label with another row",
-        "unresolved_labels": "labels match no known entity",
-        "conversion_failures": "text cells are not numbers",
-        "missing_cells": "cells are missing",
+        "duplicate_rows": "Rows that share their label with another",
+        "unresolved_labels": "Labels that match no known entity",
+        "conversion_failures": "Text cells that are not numbers",
+        "missing_cells": "Missing cells",
     }
     issues = ["if(NOT has_label, 'No header names a country column', NULL)"]
-    issues += [f"if({count} > 0, concat({count}, ' {defect}'), NULL)" for count, defect in defects.items()]
+    issues += [f"if({count} > 0, concat('{defect}: ', {count}), NULL)" for count, defect in defects.items()]
     return profiles.selectExpr("*", f"array_compact(array({', '.join(issues)})) AS issues")

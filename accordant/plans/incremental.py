@@ -1,18 +1,17 @@
 """Keeping a harmonized dataset current as batches of rows arrive, with the result of a full rebuild."""
 
-from datetime import UTC, date, datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL
 from accordant.dataflow.storage import checkpoint
-from accordant.functions.years import utc_date
+from accordant.functions.columns import text_array
 from accordant.operators.merge import combine, digest, hide_placeholder_name, named, settle
 from accordant.schema import KEY
 from accordant.sources.stored_table import StoredTable
 
 _DIGEST_KEYS = [KEY, "source", "priority"]
+_LAST_RECEIVED = "max(last_received_at) AS last_received_at"
 
 
 class IncrementalDataset:
@@ -25,34 +24,27 @@ class IncrementalDataset:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _DIGEST_KEYS)
 
-    def merge(self, batch: str, rows: DataFrame) -> None:
-        """Upsert cleaned rows, unless a batch of that name has been merged. ``received_at`` is optional."""
-        if batch in self.table.batches():
-            return
-        received_at = "received_at" if "received_at" in rows.columns else "timestamp(NULL)"
-        digests = digest(named(rows), _DIGEST_KEYS, also=[F.expr(f"max({received_at}) AS last_received_at")])
-        if self.table.exists():
-            digests = checkpoint(digests)
-            both = digests.unionByName(self.table.read(only=digests))
-            digests = combine(both, _DIGEST_KEYS, also=[F.expr("max(last_received_at) AS last_received_at")])
-        self.table.add(digests, batch)
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert cleaned rows, which have a ``received_at`` and the name of their ``batch``.
+
+        Batches that the table has recorded are skipped. The others are digested in one pass, and then
+        upserted and recorded one by one in the order of their names. Without any rows the dataset is empty.
+        """
+        pending = named(rows).where(~F.array_contains(text_array(self.table.batches()), F.col("batch")))
+        also = [F.expr("max(received_at) AS last_received_at")]
+        digests = checkpoint(digest(pending, ["batch", *_DIGEST_KEYS], also=also))
+        for (batch,) in sorted(digests.select("batch").distinct().collect()):
+            self._upsert(batch, digests.where(F.col("batch") == batch).drop("batch"))
+        if not self.table.exists():
+            self.table.replace(digests.drop("batch"))
 
     def read(self, feed: str, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
         """The dataset, with each country's ``feed_rows`` from the source ``feed`` and its ``last_received_at``."""
         feed_rows = F.sum(F.when(F.col("source") == feed, F.col("row_count")).otherwise(0)).alias("feed_rows")
-        also = [feed_rows, F.expr("max(last_received_at) AS last_received_at")]
-        return hide_placeholder_name(settle(self.table.read(), [KEY], policy=policy, also=also))
-
+        return hide_placeholder_name(settle(self.table.read(), [KEY], policy, [feed_rows, F.expr(_LAST_RECEIVED)]))
 
-def quarters(rows: DataFrame, time: str) -> dict[str, Column]:
-    """The UTC quarters in which the column ``time`` falls, oldest first, each with a filter that the scan can use."""
-    starts = rows.select(F.trunc(utc_date(F.col(time)), "quarter").alias("start")).distinct()
-    spans = sorted(starts.select("start", F.add_months("start", 3)).collect())
-    return {
-        f"{start.year}Q{(start.month + 2) // 3}": (F.col(time) >= _midnight(start)) & (F.col(time) < _midnight(end))
-        for start, end in spans
-    }
-
-
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+    def _upsert(self, batch: str, digests: DataFrame) -> None:
+        if self.table.exists():
+            both = digests.unionByName(self.table.read(only=digests))
+            digests = combine(both, _DIGEST_KEYS, also=[F.expr(_LAST_RECEIVED)])
+        self.table.add(digests, batch)

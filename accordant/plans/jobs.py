@@ -13,7 +13,7 @@ from accordant.config import CONFLICT_POLICIES, DEFAULTS, MEAN_IMPUTATIONS
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
 from accordant.dataflow.numbering import number_rows
-from accordant.dataflow.storage import checkpoint, spool
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import sql_list
 from accordant.functions.products import exact_product, exact_sum
 from accordant.operators import lineage
@@ -131,8 +131,10 @@ def weigh_files(job_files: DataFrame, file_profiles: DataFrame) -> DataFrame:
 
 
 def count_job_events(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
-    """Per loadable job and ``kind`` of lineage event: how many there are in its files, and in how many files."""
-    file_rows = spool(file_rows)
+    """Per loadable job and ``kind`` of lineage event: how many there are, and in how many of its files.
+
+    ``file_rows`` are read several times, so they should be stored.
+    """
     distinct_rows = checkpoint(drop_exact_duplicates(file_rows, FILE).select(*FILE, "row_id"))
     events = lineage.cleaning_events(file_rows, distinct_rows, ["source_id"])
     counts = checkpoint(events.groupBy("source_id", "kind").count())

@@ -17,11 +17,11 @@ from accordant.config import require_one_of
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension
 from accordant.dataflow.limits import shuffle_partitions
-from accordant.dataflow.storage import checkpoint, new_id, spool
+from accordant.dataflow.storage import checkpoint, new_id
 from accordant.errors import NothingStored
 from accordant.operators import lineage
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import clean
+from accordant.operators.cleaning import clean_for_reuse
 from accordant.operators.conflicts import overruled_values
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import fill
@@ -119,8 +119,7 @@ class _Attempt:
         self._lookup, staged = concurrently(
             self._spark, lambda: AliasLookup.of(entities), lambda: stage_uploads(ParsedUploads(jobs.uploads))
         )
-        self._file_rows = spool(clean(staged, self._lookup))
-        self._staged = self._file_rows.selectExpr(*staged.columns)
+        self._file_rows = clean_for_reuse(staged, self._lookup)
         harmonization = JobHarmonization(jobs, self._file_rows, counts_duplicates=True)
         merged = checkpoint(harmonization.merged())
         summaries = checkpoint(harmonization.summaries(hide_placeholder_name(merged)))
@@ -161,7 +160,7 @@ class _Attempt:
         ordered.write.partitionBy("shard").csv(f"{folder}/rows", **CSV_OPTIONS)
 
     def _write_quality(self, folder: str) -> DataFrame:
-        before = weigh_files(self._files, profile_sources(self._staged, self._lookup, ["source_id"]))
+        before = weigh_files(self._files, profile_sources(self._file_rows, self._lookup, ["source_id"]))
         owners = self._requests.select("job_id", "owner_id", "workspace_id")
         quality = checkpoint(side_by_side([owners, before, self._summaries], ["job_id"]))
         write_json_records(quality, f"{folder}/quality")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accordant.config import DEFAULTS, Config
 from accordant.operators.aliases import AliasLookup, lookup_table
-from accordant.operators.cleaning import clean
+from accordant.operators.cleaning import clean, clean_for_reuse
 from accordant.operators.mapping import stage_sources
 from accordant.operators.profiling import profile_sources
 from accordant.operators.upload_mapping import stage_uploads
@@ -48,6 +48,13 @@ def cleaned_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return clean(*_staged_uploads_and_lookup(spark, folder))
 
 
+def reusable_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`cleaned_uploads` and :func:`upload_profiles` from a single, stored parse of the files."""
+    staged, lookup = _staged_uploads_and_lookup(spark, folder)
+    rows = clean_for_reuse(staged, lookup)
+    return rows, profile_sources(rows, lookup, FILE)
+
+
 def upload_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile_sources(*_staged_uploads_and_lookup(spark, folder), FILE)
 

@@ -68,8 +68,9 @@ def weighted_job_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_quality_chart(spark: SparkSession, folder: str) -> DataFrame:
     """The data of each job's quality chart: the points that each defect costs before and after harmonizing."""
-    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder), counts_duplicates=True)
-    before = weigh_files(run.files, inputs.upload_profiles(spark, folder))
+    file_rows, file_profiles = inputs.reusable_uploads(spark, folder)
+    run = JobHarmonization(inputs.jobs(spark, folder), file_rows, counts_duplicates=True)
+    before = weigh_files(run.files, file_profiles)
     return compare_deductions(side_by_side([before, run.summaries(run.datasets())], ["job_id"]), "job_id")
 
 
@@ -81,7 +82,8 @@ def validate_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells and rows of each job's files cleaning renames, changes, rejects or drops."""
-    return count_job_events(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
+    file_rows, _ = inputs.reusable_uploads(spark, folder)
+    return count_job_events(inputs.jobs(spark, folder), file_rows)
 
 
 def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:

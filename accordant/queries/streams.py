@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed with a stored table in the order in which its rows arrived."""
+"""The streaming jobs, each fed with a stored table in the order in which its rows arrived.
+
+Run again with the same ``output``, a job goes on from where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,42 +12,45 @@ from accordant.streaming import bulletins, service
 from accordant.streaming.job import replay
 
 
-def _replay_bulletins(spark: SparkSession, folder: str, kind: type[bulletins.BulletinJob]) -> DataFrame:
-    job = kind(inputs.entities(spark, folder), new_folder(spark, "stream"))
+def _replay_bulletins(
+    spark: SparkSession, folder: str, output: str | None, kind: type[bulletins.BulletinJob]
+) -> DataFrame:
+    job = kind(inputs.entities(spark, folder), output or new_folder(spark, "stream"))
     return replay(read_spread(spark, folder, BULLETINS), "received_at", job)
 
 
-def stream_clean_bulletins(spark: SparkSession, folder: str) -> DataFrame:
+def stream_clean_bulletins(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Bulletins cleaned as they arrive, with their rejected cells logged beside them."""
-    return _replay_bulletins(spark, folder, bulletins.CleanBulletins)
+    return _replay_bulletins(spark, folder, output, bulletins.CleanBulletins)
 
 
-def stream_harmonize_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_harmonize_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One harmonized row per country, kept current and corrected when earlier rows arrive late."""
-    return _replay_bulletins(spark, folder, bulletins.HarmonizedCountries)
+    return _replay_bulletins(spark, folder, output, bulletins.HarmonizedCountries)
 
 
-def stream_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_drop_duplicates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each distinct cleaned bulletin once; resent and respelled copies are dropped."""
-    return _replay_bulletins(spark, folder, bulletins.DistinctBulletins)
+    return _replay_bulletins(spark, folder, output, bulletins.DistinctBulletins)
 
 
-def stream_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Volume, lateness and defects per provider and day, with an alert at the limits of the gate."""
-    return _replay_bulletins(spark, folder, bulletins.DailyQuality)
+    return _replay_bulletins(spark, folder, output, bulletins.DailyQuality)
 
 
-def stream_conflict_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_conflict_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A conflict record for each country, year and metric on which bulletins disagree."""
-    return _replay_bulletins(spark, folder, bulletins.ConflictAlerts)
+    return _replay_bulletins(spark, folder, output, bulletins.ConflictAlerts)
 
 
-def stream_upload_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upload_intake(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running totals per owner of the files that are registered or rejected as they are uploaded."""
-    return replay(inputs.uploads(spark, folder), "created_at", service.UploadIntake(spark, new_folder(spark, "stream")))
+    job = service.UploadIntake(spark, output or new_folder(spark, "stream"))
+    return replay(inputs.uploads(spark, folder), "created_at", job)
 
 
-def stream_job_states(spark: SparkSession, folder: str) -> DataFrame:
+def stream_job_states(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A live count of each owner's queued, running, succeeded and failed jobs."""
-    job = service.JobStates(read_table(spark, folder, "job_requests"), new_folder(spark, "stream"))
+    job = service.JobStates(read_table(spark, folder, "job_requests"), output or new_folder(spark, "stream"))
     return replay(read_table(spark, folder, "job_updates"), "changed_at", job)

@@ -49,8 +49,8 @@ class StoredTable:
         if not self.keys or len(folders) == 1:
             return rows.drop(_VERSION)
         columns = [name for name in rows.columns if name != _VERSION]
-        newest = [F.expr(f"max_by({name}, {_VERSION}) AS {name}") for name in columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*newest).selectExpr(*columns)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), _VERSION).alias("_newest"))
+        return newest.select("_newest.*")
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append ``rows``, or upsert them if the table has keys; they must then be unique in those."""

@@ -98,11 +98,11 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, deliveries: int =
     """Feed a stored table to a job as it once arrived, for a backfill, and return the job's result.
 
     The span of the timestamp ``arrival`` is cut into equal periods. Each period's rows are delivered as files,
-    and the job is started anew from its checkpoint for each delivery, as a scheduler would.
+    and the job is started anew from its checkpoint for each delivery, as a scheduler would. A replay that is
+    repeated after a stop delivers only the periods that are not in the inbox yet.
     """
     spark = table.sparkSession
-    name = new_id()
-    waiting = f"{job.folder}/waiting-{name}"
+    waiting = f"{job.folder}/waiting-{new_id()}"
     moment = F.unix_seconds(arrival)
     first, last = table.agg(F.min(moment), F.max(moment)).first()
     if first is None:
@@ -113,7 +113,10 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, deliveries: int =
 
     files.make_folder(spark, job.inbox)
     for number in range(deliveries):
-        if files.exists(spark, delivery := f"{waiting}/period={number}"):
-            files.publish(spark, delivery, f"{job.inbox}/{name}-{number}")
-            job.start().awaitTermination()
+        delivery, delivered = f"{waiting}/period={number}", f"{job.inbox}/replay-{number}"
+        if not files.exists(spark, delivery):
+            continue
+        if not files.exists(spark, delivered):
+            files.publish(spark, delivery, delivered)
+        job.start().awaitTermination()
     return job.read()

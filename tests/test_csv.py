@@ -91,6 +91,12 @@ def test_a_file_with_quoted_line_breaks_can_be_read_in_splits(splitting_spark, t
     assert in_order(source) == records
 
 
+def test_any_text_can_be_a_column_name(either_spark, tmp_path):
+    source = load_csv(either_spark, csv_file(tmp_path, b'path,line,a`b.c,_metadata,it\'s\n"x\ny",2,3,4,5\n'))
+    assert source.data_columns == ["path", "line", "a`b.c", "_metadata.1", "it's"]
+    assert in_order(source) == [("x\ny", 2, 3, 4, 5)]
+
+
 def test_a_folder_is_read_in_the_order_of_its_names(spark, tmp_path):
     csv_file(tmp_path, b"n\n3\n4\n5\n6\n", "b.csv")
     csv_file(tmp_path, b"n\n1\n2\n", "a 1.csv")
@@ -110,10 +116,12 @@ def test_unreadable_files_are_refused(spark, tmp_path, content, complaint):
         load_csv(spark, path)
 
 
-def test_an_exported_source_comes_back_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("file_count", [1, 4])
+def test_an_exported_source_comes_back_unchanged(spark, tmp_path, file_count):
     texts = [" NA", "x ", "-5", 'a "b", c\\', '\\"', "one\r\ntwo", "\r", "#1", ";" * 9000, "\t", "\0", None]
     rows = [(100 - place, text, "-7", 1e-7 * place) for place, text in enumerate(texts)]
-    source = Source("notes", frame_of(spark, "row_id bigint, note string, digits string, share double", rows))
+    table = frame_of(spark, "row_id bigint, note string, digits string, share double", rows)
+    source = Source("notes", table.coalesce(file_count))
     export_csv(source, str(tmp_path / "notes"))
     loaded = load_csv(spark, str(tmp_path / "notes"))
     assert loaded.order_column == "row_id"

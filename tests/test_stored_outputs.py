@@ -11,11 +11,11 @@ from accordant.errors import DuplicateKey, NothingStored
 from accordant.plans.datasets import publish_newest
 from accordant.plans.incremental import IncrementalDataset
 from accordant.plans.service import JobService
-from accordant.queries import cleaning, datasets, inputs, jobs, merging, runs, uploads, workspaces
+from accordant.queries import cleaning, datasets, inputs, jobs, merging, runs, streams, uploads, workspaces
 from accordant.schema import KEY
 from accordant.sources.sinks import CANONICAL_DDL, replace_unique, write_json_records
 from accordant.sources.stored_table import StoredTable
-from accordant.sources.tables import ECONOMY, HEALTH, read_table
+from accordant.sources.tables import read_table
 from tests.support import assert_same_rows, frame_of, rows_of, stated_result
 
 
@@ -96,12 +96,22 @@ def test_a_restart_finishes_stopped_jobs_and_a_second_writes_nothing(spark, odd_
     assert all_files(tmp_path) == written
 
 
-def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_folder, tmp_path):
+def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_folder, tmp_path, monkeypatch):
+    add = StoredTable.add
+
+    def add_until_summer(table, rows, batch):
+        if batch == "2025Q3":
+            raise InterruptedError
+        add(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "add", add_until_summer)
+        runs.incremental_refresh(spark, odd_folder, str(tmp_path))
+
     stored = IncrementalDataset(spark, str(tmp_path))
-    stored.merge("base", inputs.harmonization(spark, odd_folder, ECONOMY, HEALTH).rows)
     _, expected = stated_result("incremental_refresh", odd_folder)
     assert_same_rows(runs.incremental_refresh(spark, odd_folder, str(tmp_path)), expected)
-    assert stored.table.batches() == ["base", "2025Q1", "2025Q2", "2025Q3", "2025Q4"]
+    assert stored.table.batches() == [runs.FIRST_BATCH, "2025Q1", "2025Q2", "2025Q3", "2025Q4"]
     written = all_files(tmp_path)
     assert_same_rows(runs.incremental_refresh(spark, odd_folder, str(tmp_path)), expected)
     assert all_files(tmp_path) == written
@@ -112,6 +122,7 @@ def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_fold
     [
         (uploads.register_uploads, []),
         (jobs.apply_job_updates, []),
+        (streams.stream_daily_quality, []),
         (datasets.publish_workspace_tables, []),
         (workspaces.link_workspace_uploads, ["inserted"]),
         (workspaces.upsert_source_toggles, ["outcome"]),
