@@ -4,7 +4,7 @@ from accordant.config import Config
 from accordant.operators.validation import validate
 from accordant.plans.audit import Audit
 from accordant.plans.batch import BatchRun
-from accordant.plans.harmonization import Harmonization
+from accordant.plans.harmonization import Harmonization, harmonize_table
 from accordant.session import build_session
 from accordant.sources.csv_files import load_csv
 from accordant.sources.entities import iso_countries, load_entities
@@ -19,6 +19,7 @@ __all__ = [
     "Harmonization",
     "Source",
     "build_session",
+    "harmonize_table",
     "iso_countries",
     "load_csv",
     "load_entities",

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ from accordant.streaming import bulletins
 
 log = logging.getLogger(__name__)
 
+_SHARED_OPTIONS = {
+    "--config": "JSON file with settings to override",
+    "--entities": "entity list in JSON or Parquet; by default the ISO 3166 countries",
+}
 _BULLETIN_STREAMS = {
     "clean": bulletins.CleanBulletins,
     "distinct": bulletins.DistinctBulletins,
@@ -99,6 +104,13 @@ def _job(spark: SparkSession, config: Config, options: argparse.Namespace) -> in
     return batch.EXIT_PASSED
 
 
+def _describe_jobs() -> str:
+    lines = []
+    for module, jobs in groupby(JOBS.values(), inspect.getmodule):
+        lines += ["", module.__doc__.splitlines()[0], *[f"  {job.__name__:28} {job.__doc__}" for job in jobs]]
+    return "\n".join(lines)
+
+
 def _stream(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     """Process the bulletins that have arrived in a folder since the last start."""
     job = _BULLETIN_STREAMS[options.name](_entities(spark, options), options.out, options.inbox, config)
@@ -118,39 +130,36 @@ def _parser() -> argparse.ArgumentParser:
     parser.set_defaults(config=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    configured = argparse.ArgumentParser(add_help=False)
-    configured.add_argument("--config", help="JSON file with settings to override")
-    resolving = argparse.ArgumentParser(add_help=False, parents=[configured])
-    resolving.add_argument("--entities", help="entity list in JSON or Parquet; by default the ISO 3166 countries")
-
-    def add_command(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+    def add_command(name: str, command, *shared_options: str, **layout) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, **layout)
         added.set_defaults(command=command)
+        for option in shared_options:
+            added.add_argument(option, help=_SHARED_OPTIONS[option])
         return added
 
-    harmonize = add_command("harmonize", _harmonize, resolving)
+    harmonize = add_command("harmonize", _harmonize, "--config", "--entities")
     harmonize.add_argument("inputs", nargs="+", help="CSV files or folders, highest priority first")
     harmonize.add_argument("--out", required=True, help="folder in which each run gets a folder of its own")
     harmonize.add_argument("--names", nargs="+", default=(), help="one name per input, for lineage and reports")
     harmonize.add_argument("--chart", action="store_true", help="also write the data of the summary chart")
 
-    audit = add_command("audit", _audit, configured)
+    audit = add_command("audit", _audit, "--config")
     audited = audit.add_mutually_exclusive_group(required=True)
     audited.add_argument("--csv", help="a CSV file or folder")
     audited.add_argument("--out", help="the latest run in this output folder")
     audited.add_argument("--data", help="the latest saved dataset in this data folder")
     audit.add_argument("--dataset", type=int, help="with --data: this dataset instead of the latest")
 
-    profile = add_command("profile", _profile, resolving)
+    profile = add_command("profile", _profile, "--config", "--entities")
     profile.add_argument("input", help="a CSV file or folder")
     profile.add_argument("--rows", type=int, help="describe only the first rows")
 
-    job = add_command("job", _job)
-    job.add_argument("name", choices=sorted(JOBS), metavar="name", help="one of: %(choices)s")
+    job = add_command("job", _job, epilog=_describe_jobs(), formatter_class=argparse.RawDescriptionHelpFormatter)
+    job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.add_argument("--data", required=True, help="folder with the Parquet tables")
     job.add_argument("--out", help="folder for the result and for whatever else the job writes")
 
-    stream = add_command("stream", _stream, resolving)
+    stream = add_command("stream", _stream, "--config", "--entities")
     stream.add_argument("name", choices=_BULLETIN_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files of bulletins arrive")
     stream.add_argument("--out", required=True, help="folder for the checkpoint and the tables")

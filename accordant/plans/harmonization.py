@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS, Config
 from accordant.dataflow.frames import for_each
+from accordant.dataflow.storage import checkpoint
 from accordant.errors import ConfigError
 from accordant.functions.roles import find_role
 from accordant.operators.aliases import AliasLookup
@@ -18,7 +19,7 @@ from accordant.operators.mapping import stage_sources
 from accordant.operators.merge import digest_sources, hide_placeholder_name, settle
 from accordant.operators.profiling import profile_sources
 from accordant.operators.scoring import score_harmonized, score_raw
-from accordant.operators.validation import PASS, validate
+from accordant.operators.validation import PASS, judge, measure, validate
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY
 from accordant.session import concurrently
 from accordant.sources.source import Source
@@ -105,3 +106,16 @@ class Harmonization:
 
     def _has_label(self, source: Source) -> bool:
         return find_role(source.data_columns, KEY, self.config.strict_roles) is not None
+
+
+def harmonize_table(
+    table: DataFrame, entities: DataFrame, order_column: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Any one table as a harmonized dataset, with a ``run_status`` that follows the validation gate.
+
+    Without an ``order_column``, rows count as earlier or later in the order that they have now.
+    """
+    source = Source("table", table, order_column) if order_column else Source.in_current_order("table", table)
+    dataset = checkpoint(Harmonization([source], entities, config).dataset())
+    verdict = judge(measure(dataset, config=config), config).select("validation_status").first()
+    return dataset.withColumn("run_status", F.lit(run_status(verdict.validation_status)))

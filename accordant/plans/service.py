@@ -192,9 +192,10 @@ def _outcomes(options: DataFrame, sources: DataFrame, summaries: DataFrame) -> D
     def error(code: str, detail: str) -> Column:
         return F.expr(f"struct('{code}' AS code, concat_ws(': ', '{ERRORS[code]}', {detail}) AS message)")
 
+    which_sources = "concat(missing_sources, ' in all, the first being ', first_missing_source)"
     first_error = (
         F.when(F.expr("missing_sources IS NULL"), error("NO_SOURCES", "NULL"))
-        .when(F.expr("missing_sources > 0"), error("SOURCE_NOT_FOUND", "string(first_missing_source)"))
+        .when(F.expr("missing_sources > 0"), error("SOURCE_NOT_FOUND", which_sources))
         .when(~has_known_policy(), error("UNKNOWN_POLICY", "conflict_policy"))
         .when(F.expr("array_size(failed_checks) > 0"), error("VALIDATION_FAILED", "array_join(failed_checks, ', ')"))
     )

@@ -16,7 +16,13 @@ SPLIT_EVERYTHING = {
     limits.FEW_PROVIDERS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+# What a session that was made elsewhere might have in place of the recommended settings.
+FOREIGN_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    ),
 }
 
 
@@ -39,7 +45,7 @@ def spark(tmp_path_factory):
 def splitting_spark(spark):
     """A session in which nothing counts as small, and whose time zone is far from UTC."""
     session = spark.newSession()
-    for setting, value in SPLIT_EVERYTHING.items():
+    for setting, value in (SPLIT_EVERYTHING | FOREIGN_SETTINGS).items():
         session.conf.set(setting, value)
     return session
 

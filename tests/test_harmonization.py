@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from accordant import Audit, Config, Harmonization, Source, iso_countries, load_entities, validate
+from accordant import Audit, Config, Harmonization, Source, harmonize_table, iso_countries, load_entities, validate
 from accordant.cli import main
 from accordant.config import DEFAULTS
 from accordant.dataflow.storage import checkpoint
@@ -147,6 +147,13 @@ def test_the_earlier_source_wins_a_conflict(spark, countries):
     assert_same_rows(logged, [("second", "gdp", 3.7, "merge_source_priority")])
 
 
+def test_the_status_of_a_single_table_follows_the_gate(spark, countries):
+    rows = [("USA", "23.3", 331, "2023", "77.2 years"), ("Germany", "4.2", 83, "Jan 2023", "81.0")]
+    table = frame_of(spark, "Country string, gdp string, Population bigint, Year string, Life_Expectancy string", rows)
+    assert_same_rows(harmonize_table(table, countries), [(*row, "completed") for row in HARMONIZED[1::2]])
+    assert harmonize_table(table.drop("gdp"), countries).first().run_status == "failed"
+
+
 def test_imputation_fills_only_the_columns_that_a_source_has(spark, countries):
     rows = [("Brasil", "missing", 1.0), ("IN", "2020", None), ("Utopia", None, 3.0)]
     settings = {"year_imputation": "default", "default_year": 2023, "missing_imputation": "mean"}
