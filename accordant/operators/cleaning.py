@@ -20,7 +20,7 @@ CONVERSION_ERROR = "CONVERSION_ERROR"
 RANGE_VIOLATION = "RANGE_VIOLATION"
 REJECTED = (CONVERSION_ERROR, RANGE_VIOLATION)
 
-_REJECTION_COUNTS = {CONVERSION_ERROR: "conversion_errors", RANGE_VIOLATION: "range_violations"}
+_REJECTIONS = {"conversion_errors": CONVERSION_ERROR, "range_violations": RANGE_VIOLATION}
 
 
 def read_figures(staged: DataFrame, config: Config = DEFAULTS) -> DataFrame:
@@ -72,14 +72,19 @@ def cells_with(*outcomes: str) -> Column:
     return F.expr(" + ".join(f"CAST({metric}_outcome IN ({sql_list(outcomes)}) AS INT)" for metric in METRICS))
 
 
+def rejections() -> dict[str, Column]:
+    """A cleaned row's ``conversion_errors`` and ``range_violations``."""
+    return {name: cells_with(outcome) for name, outcome in _REJECTIONS.items()}
+
+
 def rejection_counts() -> list[Column]:
-    """Aggregates over cleaned rows: ``conversion_errors`` and ``range_violations``."""
-    return [F.sum(cells_with(outcome)).alias(name) for outcome, name in _REJECTION_COUNTS.items()]
+    """Aggregates that count the :func:`rejections` of cleaned rows."""
+    return [F.sum(count).alias(name) for name, count in rejections().items()]
 
 
 def rejection_totals() -> list[Column]:
-    """Aggregates that add up :func:`rejection_counts`."""
-    return [F.expr(f"sum({name}) AS {name}") for name in _REJECTION_COUNTS.values()]
+    """Aggregates that add up such counts."""
+    return [F.expr(f"sum({name}) AS {name}") for name in _REJECTIONS]
 
 
 def figure_cells(rows: DataFrame, fields: Sequence[str], *kept: str) -> DataFrame:

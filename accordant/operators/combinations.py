@@ -18,6 +18,19 @@ from accordant.schema import ATTRIBUTES, FIGURES
 
 _BLOCK = 4096
 
+# The value of each digit's place. Only sources with a choice have a digit, and they are sorted to the front.
+_STRIDES = """
+    aggregate(
+        filter(sources, source -> source.choices > 1),
+        array(1L),
+        (so_far, next) -> array_append(so_far, array_max(so_far) * next.choices))"""
+# The rows that are used, in priority order, with a -1 for each source before, between and after theirs.
+_ROW_IDS = """
+    concat(
+        flatten(transform(used, (next, n) ->
+            array_append(array_repeat(-1L, next.priority - coalesce(get(used, n - 1).priority + 1, 0)), next.row_id))),
+        array_repeat(-1L, source_count - 1 - element_at(used, -1).priority))"""
+
 
 def joined_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, every combination of one row from each source that has the key.
@@ -31,24 +44,21 @@ def joined_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     members = Dimension(numbered.select(*member, "choices", "source_count", "row_id", *ATTRIBUTES), member)
     chosen = members.join(_picks(members.rows.where("choice = 1"), keys), "left", apart_by=["combination"])
     combined = chosen.groupBy(*keys, "source_count", "combination").agg(
-        F.expr("map_from_entries(collect_list(struct(priority, row_id))) AS used"),
+        F.expr("sort_array(collect_list(struct(priority, row_id))) AS used"),
         *[F.expr(f"min_by({name}, if({name} IS NULL, NULL, priority)) AS {name}") for name in ATTRIBUTES],
         F.expr(" OR ".join(f"NOT min({name}) <=> max({name})" for name in FIGURES)).alias("has_conflict"),
     )
-    row_ids = "transform(sequence(0, source_count - 1), priority -> coalesce(used[priority], -1)) AS row_ids"
-    return combined.selectExpr(*keys, row_ids, *ATTRIBUTES, "has_conflict")
+    return combined.selectExpr(*keys, f"{_ROW_IDS} AS row_ids", *ATTRIBUTES, "has_conflict")
 
 
 def _picks(sources: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``combination`` of a key and each of its sources, the ``choice`` among that source's ``choices``."""
-    strides = "aggregate(sources, array(1L), (so_far, next) -> array_append(so_far, array_max(so_far) * next.choices))"
-    radices = sources.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(priority, choices))) AS sources"))
-    radices = radices.selectExpr("*", f"{strides} AS strides").selectExpr("*", "array_max(strides) - 1 AS last")
+    listed = sources.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(choices, priority)), false) AS sources"))
+    radices = listed.selectExpr("*", f"{_STRIDES} AS strides").selectExpr("*", "array_max(strides) - 1 AS last")
     blocks = spread(radices.selectExpr("*", f"explode(sequence(0L, last, {_BLOCK})) AS block"), *keys, "block")
+    choice = "combination DIV coalesce(get(strides, place), 1) % source.choices + 1 AS choice"
     return (
         blocks.selectExpr("*", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS combination")
         .selectExpr(*keys, "combination", "strides", "posexplode(sources) AS (place, source)")
-        .selectExpr(
-            *keys, "combination", "source.priority", "combination DIV strides[place] % source.choices + 1 AS choice"
-        )
+        .selectExpr(*keys, "combination", "source.priority", choice)
     )

@@ -61,17 +61,17 @@ def combine(digests: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()
 
 
 def digest_sources(
-    unresolved: DataFrame, lookup: AliasLookup, per: Sequence[str] = (), counts: Sequence[Column] = ()
+    unresolved: DataFrame, lookup: AliasLookup, per: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
-    """The digests of one run's sources by name, ``per`` and ``priority``, with further named ``counts``.
+    """The digests of one run's sources by name, ``per`` and ``priority``.
 
     The rows are reduced by label key before any label is resolved. That way no row is ever joined or shuffled,
     however long the entity list is, and only numbers are aggregated, which Spark does without sorting.
+    The aggregates in ``also`` are applied twice, so they must read like ``sum(x) AS x``.
     """
     labelled = with_label_key(unresolved.where(f"{KEY}_column IS NOT NULL"), f"{KEY}_text")
     figures = [column for column in _beside(per) if column not in CODES]
-    by_label = digest(labelled, ["label_key", *per, "priority"], figures, counts)
-    count_names = by_label.columns[len(by_label.columns) - len(counts) :]
+    by_label = digest(labelled, ["label_key", *per, "priority"], figures, also)
 
     codes = []
     for code in CODES:
@@ -79,8 +79,7 @@ def digest_sources(
         codes += [f"{code} AS {code}_first", f"{code} AS {code}_earliest", f"{filled_row} AS {code}_earliest_id"]
     resolved = lookup.resolve(by_label, costly=True).selectExpr("*", *codes)
     # A name now has one row per source and alias at most, and this one shuffle also serves to settle them.
-    by_name = resolved.repartition(KEY, *per)
-    return combine(by_name, [KEY, *per, "priority"], [F.expr(f"sum({name}) AS {name}") for name in count_names])
+    return combine(resolved.repartition(KEY, *per), [KEY, *per, "priority"], also)
 
 
 def settled(column: str, policy: str | Column = KEEP_FIRST_NON_NULL, priority: str = "priority") -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL, KEEP_FIRST_ROW
-from accordant.operators.merge import digest, settled
+from accordant.operators.aliases import AliasLookup
+from accordant.operators.merge import digest_sources, settled
 from accordant.schema import FIGURES, KEY
 
 
-def trace_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
+def trace_values(unresolved: DataFrame, lookup: AliasLookup, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
     """Per name and filled figure of the merged dataset, the source row and raw cell that supplied it.
 
     Each value is merged together with its origin, so the trace follows the very rule that picks the value.
@@ -25,7 +26,7 @@ def trace_values(rows: DataFrame, policy: str = KEEP_FIRST_NON_NULL) -> DataFram
         )
         for field in FIGURES
     ]
-    digests = digest(rows.withColumns(traced), [KEY, "priority"], FIGURES)
+    digests = digest_sources(unresolved.withColumns(traced), lookup)
     cells = digests.groupBy(KEY).agg(F.array(*picks).alias("picks")).selectExpr(KEY, "inline_outer(picks)")
     return cells.where("cell IS NOT NULL").selectExpr(
         KEY, "field", "cell.value", "cell.source", "cell.row_id", "from_first_row", "cell.raw AS raw_text"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import DEFAULTS, Config
@@ -12,7 +12,7 @@ from accordant.dataflow.storage import checkpoint
 from accordant.errors import ConfigError
 from accordant.functions.roles import find_role
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import read_figures, rejection_counts, rejection_totals, resolve_labels
+from accordant.operators.cleaning import read_figures, rejection_counts, rejection_totals, rejections, resolve_labels
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.imputation import impute
 from accordant.operators.mapping import stage_sources
@@ -69,14 +69,14 @@ class Harmonization:
         """The cleaned rows without each source's exact duplicates, with the rejected cells of all their copies."""
         return drop_exact_duplicates(self.rows, ["source", "priority"], also=rejection_counts())
 
-    def digests(self, per: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
+    def digests(self, per: Sequence[str] = ()) -> DataFrame:
         """What the merge needs to know of each source. Exact duplicates cannot change it, so they are left in."""
-        return digest_sources(self.figures, self.lookup, per, counts)
+        return digest_sources(self.figures.withColumns(rejections()), self.lookup, per, rejection_totals())
 
     def merged(self, per: Sequence[str] = ()) -> DataFrame:
         """One row per name and value of ``per``, with the ``row_count`` and the rejected cells behind it."""
         totals = [F.expr("sum(row_count) AS row_count"), *rejection_totals()]
-        return settle(self.digests(per, rejection_counts()), [KEY, *per], self.config.conflict_policy, totals)
+        return settle(self.digests(per), [KEY, *per], self.config.conflict_policy, totals)
 
     def dataset(self) -> DataFrame:
         """The harmonized dataset, in the canonical columns."""

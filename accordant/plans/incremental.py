@@ -1,12 +1,13 @@
 """Keeping a harmonized dataset current as batches of rows arrive, with the result of a full rebuild."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL
 from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import text_array
-from accordant.operators.merge import combine, digest, hide_placeholder_name, named, settle
+from accordant.operators.merge import combine, digest_sources, hide_placeholder_name, settle
+from accordant.plans.harmonization import Harmonization
 from accordant.schema import KEY
 from accordant.sources.stored_table import StoredTable
 
@@ -24,15 +25,15 @@ class IncrementalDataset:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _DIGEST_KEYS)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert cleaned rows, which have a ``received_at`` and the name of their ``batch``.
+    def merge(self, run: Harmonization, batch_name: Column) -> None:
+        """Upsert the rows of a run, one of whose sources carries ``received_at``, in batches by ``batch_name``.
 
         Batches that the table has recorded are skipped. The others are digested in one pass, and then
         upserted and recorded one by one in the order of their names. Without any rows the dataset is empty.
         """
-        pending = named(rows).where(~F.array_contains(text_array(self.table.batches()), F.col("batch")))
-        also = [F.expr("max(received_at) AS last_received_at")]
-        digests = checkpoint(digest(pending, ["batch", *_DIGEST_KEYS], also=also))
+        rows = run.figures.withColumns({"batch": batch_name, "last_received_at": F.col("received_at")})
+        pending = rows.where(~F.array_contains(text_array(self.table.batches()), F.col("batch")))
+        digests = checkpoint(digest_sources(pending, run.lookup, ["batch", "source"], [F.expr(_LAST_RECEIVED)]))
         for (batch,) in sorted(digests.select("batch").distinct().collect()):
             self._upsert(batch, digests.where(F.col("batch") == batch).drop("batch"))
         if not self.table.exists():

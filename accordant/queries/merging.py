@@ -77,7 +77,8 @@ def collapse_conflicts(spark: SparkSession, folder: str, output: str | None = No
 
 def value_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of the harmonized dataset, traced to the source row and raw cell that supplied it."""
-    return provenance.trace_values(inputs.harmonization(spark, folder).rows).withColumnRenamed("source", "source_table")
+    run = inputs.harmonization(spark, folder)
+    return provenance.trace_values(run.figures, run.lookup).withColumnRenamed("source", "source_table")
 
 
 def compare_source_priorities(spark: SparkSession, folder: str) -> DataFrame:
