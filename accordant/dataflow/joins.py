@@ -42,7 +42,7 @@ class Dimension:
         costly: bool = False,
         typical: DataFrame | None = None,
     ) -> DataFrame:
-        """Give each of the ``rows`` the columns of its one partner, in an ``inner`` or a ``left`` join.
+        """Give each of the ``rows`` the columns of its partner, or of its very few, in an ``inner`` or a ``left`` join.
 
         Args:
             apart_by: columns in which the rows of one key differ; by default all are used.
@@ -101,8 +101,11 @@ def _row_hash(rows: DataFrame, columns: Sequence[str] = ()) -> Column:
 
 
 def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the keys' hash, which has a fixed size and lets null be a hot key like any other."""
-    return rows.withColumn("_key", F.xxhash64(*keys))
+    """Add the keys' hash, which has a fixed size and lets null be a hot key like any other.
+
+    Keys are hashed as text, since the same number would hash differently as ``int`` and as ``bigint``.
+    """
+    return rows.withColumn("_key", F.xxhash64(*[F.expr(f"string({quoted(key)})") for key in keys]))
 
 
 def _count_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accordant.config import KEEP_FIRST_NON_NULL
+from accordant.config import KEEP_FIRST_NON_NULL, MEAN_IMPUTATIONS
 from accordant.dataflow.storage import checkpoint
+from accordant.errors import ConfigError
 from accordant.functions.columns import text_array
 from accordant.operators.merge import combine, digest_sources, hide_placeholder_name, settle
 from accordant.plans.harmonization import Harmonization
@@ -19,7 +20,7 @@ class IncrementalDataset:
     """A stored table with one digest per source and country, from which the dataset is read.
 
     A digest remembers which row each value came from. A late row therefore takes its proper place, and
-    no earlier batch is ever read again.
+    the rows of earlier batches are never needed again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,6 +32,8 @@ class IncrementalDataset:
         Batches that the table has recorded are skipped. The others are digested in one pass, and then
         upserted and recorded one by one in the order of their names. Without any rows the dataset is empty.
         """
+        if run.config.missing_imputation in MEAN_IMPUTATIONS:
+            raise ConfigError("A mean changes with every batch, so it cannot be filled in incrementally")
         rows = run.figures.withColumns({"batch": batch_name, "last_received_at": F.col("received_at")})
         pending = rows.where(~F.array_contains(text_array(self.table.batches()), F.col("batch")))
         digests = checkpoint(digest_sources(pending, run.lookup, ["batch", "source"], [F.expr(_LAST_RECEIVED)]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.dataflow.numbering import number_rows
+from accordant.dataflow.storage import checkpoint
 from accordant.sources.stored_table import StoredTable
 
 QUEUED = "queued"
@@ -47,20 +48,26 @@ class JobLedger:
         self.jobs = StoredTable(spark, f"{folder}/jobs", ["job_id"])
 
     def record(self, requests: DataFrame, updates: DataFrame) -> None:
-        """Merge updates into the log and the job table. They may be late, or have been recorded before."""
-        if self.log.exists():
-            identity = ["job_id", "update_id"]
-            updates = updates.distinct().join(self.log.read().select(identity).distinct(), identity, "left_anti")
-        self.log.add(updates.selectExpr(*_UPDATE))
-        self.jobs.add(current_states(requests, self.log.read()))
+        """Merge updates into the log and the job table. They may be late; those already known cause no write."""
+        _add_unless_present(self.log, updates.selectExpr(*_UPDATE))
+        _add_unless_present(self.jobs, current_states(requests, self.log.read()))
 
     def record_now(self, requests: DataFrame, changes: DataFrame) -> None:
-        """Record a ``new_status`` and ``error_message`` per ``job_id``, after all that is logged so far."""
+        """Record a ``new_status`` and ``error_message`` for each requested job, after all that is logged so far."""
         micros = time.time_ns() // 1000
         if self.log.exists():
             micros = self.log.read().selectExpr(f"greatest({micros}, unix_micros(max(changed_at)) + 1)").first()[0]
         updates = changes.selectExpr("*", f"{micros} AS update_id", f"timestamp_micros({micros}) AS changed_at")
-        self.record(requests, updates)
+        self.log.add(updates.selectExpr(*_UPDATE))
+        self.jobs.add(current_states(requests, self.log.read()))
+
+
+def _add_unless_present(table: StoredTable, rows: DataFrame) -> None:
+    if table.exists():
+        rows = checkpoint(rows.distinct().exceptAll(table.read()))
+        if rows.isEmpty():
+            return
+    table.add(rows)
 
 
 def job_history(requests: DataFrame, stored_rows: DataFrame) -> DataFrame:

@@ -27,8 +27,10 @@ def largest_share(frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_balanced_join_equals_a_plain_join(either_spark, how):
-    rows, partners = skewed(either_spark, 6), either_spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_balanced_join_equals_a_plain_join(either_spark, how, key_type):
+    rows = skewed(either_spark, 6)
+    partners = either_spark.range(0, 900, 2).selectExpr(f"{key_type}(id) AS key", "-id AS value")
     assert_same_rows(balanced_join(rows, partners, ["key"], how), rows.join(partners, "key", how))
 
 

@@ -7,9 +7,11 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from accordant.errors import DuplicateKey, NothingStored
+from accordant.config import Config
+from accordant.errors import ConfigError, DuplicateKey, NothingStored
 from accordant.plans.datasets import publish_newest
 from accordant.plans.incremental import IncrementalDataset
+from accordant.plans.job_states import JobLedger
 from accordant.plans.service import JobService
 from accordant.queries import cleaning, datasets, inputs, jobs, merging, runs, streams, uploads, workspaces
 from accordant.schema import KEY
@@ -38,6 +40,15 @@ def test_a_stored_table_upserts_and_skips_known_batches(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_a_table_with_keys_compacts_itself(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    for batch in range(34):
+        table.add(spark.range(batch, batch + 2, numPartitions=1).withColumn("batch", F.lit(batch)), str(batch))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert_same_rows(table.read(), [(key, min(key, 33)) for key in range(35)])
+    assert len(table.batches()) == 34
+
+
 def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(2))
@@ -96,6 +107,23 @@ def test_a_restart_finishes_stopped_jobs_and_a_second_writes_nothing(spark, odd_
     assert all_files(tmp_path) == written
 
 
+def test_the_ledger_takes_late_updates_and_ignores_known_ones(spark, odd_folder, tmp_path):
+    ledger = JobLedger(spark, str(tmp_path))
+    requests, updates = (read_table(spark, odd_folder, name) for name in ("job_requests", "job_updates"))
+    ledger.record(requests, updates.where("update_id > 25"))
+    ledger.record(requests, updates)
+    assert_same_rows(ledger.jobs.read(), stated_result("apply_job_updates", odd_folder)[1])
+    written = all_files(tmp_path)
+    ledger.record(requests, updates)
+    assert all_files(tmp_path) == written
+
+
+def test_means_are_not_filled_in_incrementally(spark, odd_folder, tmp_path):
+    run = inputs.harmonization(spark, odd_folder, config=Config(missing_imputation="mean"))
+    with pytest.raises(ConfigError):
+        IncrementalDataset(spark, str(tmp_path)).merge(run, F.lit("only"))
+
+
 def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_folder, tmp_path, monkeypatch):
     add = StoredTable.add
 
