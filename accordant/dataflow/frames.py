@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from accordant.dataflow.limits import shuffle_partitions
-from accordant.functions.columns import sql_text
+from accordant.functions.columns import quoted, sql_text
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +26,11 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*values)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the keys as text, since the same number would hash differently as ``int`` and as ``bigint``."""
+    return F.xxhash64(*[F.expr(f"string({quoted(key)})") for key in keys])
+
+
 def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Deal rows out to all tasks before each becomes many. Adaptive planning would see only how few they are now."""
     # Going by the columns' hash keeps Spark from passing off an earlier, coalesced shuffle as this one.

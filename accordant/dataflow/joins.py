@@ -6,12 +6,14 @@ share calls for, and their partners are copied to those tasks.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from accordant.dataflow.frames import spread
+from accordant.dataflow.bloom import BloomFilter
+from accordant.dataflow.frames import key_hash, spread
 from accordant.dataflow.limits import BROADCAST_BYTES, shuffle_partitions
 from accordant.dataflow.storage import checkpoint, store_measured
 from accordant.functions.columns import quoted
@@ -60,6 +62,21 @@ class Dimension:
         loads = _count_keys(sample, self.keys, "_load").withColumn("_deal_left", F.lit(True))
         return _salted_join(rows, self.rows, self.keys, how, _hot_keys(loads), apart_by)
 
+    def join_wide(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of wide ``rows``, such as files, by their id.
+
+        Rows that a Bloom filter rules out stay where they are, so the bytes shuffled follow the rows with a partner.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), self.keys, how)
+        possible, ruled_out = self._bloom_filter.split(rows)
+        joined = possible.join(self.rows.hint("merge"), self.keys, how)
+        return joined.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.rows, self.keys, self.row_count)
+
 
 def balanced_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A many-to-one join with ``partners`` that are needed only here."""
@@ -101,11 +118,8 @@ def _row_hash(rows: DataFrame, columns: Sequence[str] = ()) -> Column:
 
 
 def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the keys' hash, which has a fixed size and lets null be a hot key like any other.
-
-    Keys are hashed as text, since the same number would hash differently as ``int`` and as ``bigint``.
-    """
-    return rows.withColumn("_key", F.xxhash64(*[F.expr(f"string({quoted(key)})") for key in keys]))
+    """Add the keys' hash, which has a fixed size and lets null be a hot key like any other."""
+    return rows.withColumn("_key", key_hash(keys))
 
 
 def _count_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

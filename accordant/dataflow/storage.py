@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from accordant.errors import ConfigError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,3 +61,14 @@ def store_measured(
     """The stored frame, and the values of named aggregates that are taken in the same pass."""
     observation = Observation()
     return store(frame.observe(observation, *measures)), observation.get
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, so that a chain of stored steps holds one at a time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
