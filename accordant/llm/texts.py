@@ -25,7 +25,8 @@ class Texts:
     """Texts without nulls. A *word* is a run of anything but ASCII white space, and a *line* ends at a line feed."""
 
     def __init__(self, strings: pa.Array):
-        self.strings = strings.cast(pa.large_string())
+        # Some Arrow functions misread a slice that has been cast, so the strings get buffers of their own.
+        self.strings = pa.concat_arrays([strings]).cast(pa.large_string())
 
     def __len__(self) -> int:
         return len(self.strings)

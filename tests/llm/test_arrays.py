@@ -1,12 +1,14 @@
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accordant.llm import elias_fano
 from accordant.llm.arrays import distinct_rows, pack, pack_sorted, portions, rows_before, unpack, unpack_sorted
 from accordant.llm.ngram_trie import LEVELS, Trie, quantise, write_trie
+from accordant.llm.texts import Texts
 
 NUMBERS = st.one_of(st.integers(0, 3), st.integers(0, 2**36))
 TABLES = st.lists(st.tuples(NUMBERS, NUMBERS, NUMBERS), max_size=60)
@@ -72,3 +74,8 @@ def test_a_trie_finds_its_ngrams_and_no_others(tmp_path):
     found = Trie(f"file:{tmp_path}/a b.trie").look_up(probes)
     stored = dict(zip(rows_of(ngrams) + rows_of(contexts), LEVELS[quantise([*probabilities, *backoffs])], strict=True))
     assert rows_of(found) == [(stored.get(row, 0), stored.get(row[:2], 1)) for row in rows_of(probes)]
+
+
+def test_a_later_slice_of_a_batch_has_its_own_words():
+    texts = Texts(pa.array(["A B", "Cd E", "F", "G h"])[1:3]).lower_ascii()
+    assert (texts.words.to_pylist(), texts.n_words.tolist()) == (["cd", "e", "f"], [2, 1])
