@@ -20,7 +20,6 @@ from accordant.dataflow.storage import spool, store_measured
 from accordant.llm.arrays import to_numpy
 from accordant.llm.documents import NamedColumns, map_batches, per_document
 from accordant.llm.labels import one_label_each
-from accordant.llm.texts import Texts
 
 FOURIER_FEATURES = 256
 # The kernel's length scale, in standard deviations of the statistics.

@@ -15,6 +15,11 @@ _WINDOW_STEP = LONGEST_WORD // 2
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, LONGEST_WORD)
 # About so many innocent stems may be taken for cues.
 _FALSE_CUES = 1.0
+# The share of a cue's uses that may be in clean texts.
+_INNOCENT_USES = 0.1
+_CUE_SEARCHES = 2
+# The share of toxic texts is taken to lie within these bounds, or any word of the last few would look telling.
+_USUAL_SHARES = (0.02, 0.9)
 
 
 @dataclass(frozen=True)
@@ -82,8 +87,8 @@ class LabelledSentences:
         is_first[np.unique(reduce_lists(np.add, marks[spelt.tokens], sizes) ^ labels[owners], True)[1]] = True
         new_words = np.bincount(owners, sizes * is_first, len(texts))
         is_first &= (2 * new_words > np.bincount(owners, sizes, len(texts)))[owners]
-        evidence = spelt.tokens[np.repeat(is_first, sizes)]
-        suspicion = _suspicion(spelt.distinct, evidence, np.repeat(owners, sizes * is_first), labels)
+        evidence, counts = _word_counts(np.repeat(owners, sizes * is_first), spelt.tokens[np.repeat(is_first, sizes)])
+        suspicion = _suspicion(spelt.distinct, *evidence, counts, labels)
 
         worst = reduce_lists(np.maximum, suspicion[spelt.tokens], sizes, -np.inf)
         has_cue = worst >= min(worst[labels[owners]].max(initial=-np.inf), 0)
@@ -108,17 +113,33 @@ def _windows(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return windows.dictionary_encode(), counts
 
 
-def _suspicion(spellings: pa.Array, tokens: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each spelling, how much its most telling stem leans to toxic texts. Above 0 that is more than chance."""
-    (owners, tokens), _ = distinct_rows([owners, tokens])
-    usual = min((labels[owners].sum() + 1) / (len(owners) + 2), 0.9)
-    telling = 1 - (1 - usual) / 20
-    leanings, stem_count = np.full(len(spellings), -np.inf), 1
-    for length in _STEM_LENGTHS:
-        stems = to_numpy(pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode().indices)
-        (texts, held), _ = distinct_rows([owners, stems[tokens]])
-        clean, toxic = (np.bincount(held[labels[texts] == label], minlength=len(stems)) for label in (False, True))
-        # The log of how much likelier these counts are if the stem makes a text toxic than if it says nothing.
-        leaning = toxic * np.log(telling / usual) + clean * np.log((1 - telling) / (1 - usual))
-        leanings, stem_count = np.maximum(leanings, leaning[stems]), stem_count + np.count_nonzero(toxic > 1)
-    return leanings - np.log(stem_count / _FALSE_CUES)
+def _word_counts(owners: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None = None) -> tuple[list, np.ndarray]:
+    pairs, places = distinct_rows([owners, tokens])
+    return pairs, np.bincount(places, counts)
+
+
+def _suspicion(
+    spellings: pa.Array, owners: np.ndarray, tokens: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """For each spelling, how much its most telling stem leans to toxic texts. Above 0 that is more than chance.
+
+    The toxic texts that have a cue are then left out, and the search is repeated, so that rarer insults stand out.
+    """
+    beginnings = (pc.utf8_slice_codeunits(spellings, 0, length) for length in _STEM_LENGTHS)
+    stems = [to_numpy(beginning.dictionary_encode().indices) for beginning in beginnings]
+    suspicion, stem_count = np.full(len(spellings), -np.inf), 1
+    for _ in range(_CUE_SEARCHES):
+        usual = np.clip(labels[owners].sum() / max(len(owners), 1), *_USUAL_SHARES)
+        telling = 1 - (1 - usual) * _INNOCENT_USES
+        leanings = np.full(len(spellings), -np.inf)
+        for stem in stems:
+            (texts, held), uses = _word_counts(owners, stem[tokens], counts)
+            # A text's further uses of a stem count for less, since any topic comes up more than once.
+            clean, toxic = (np.bincount(held, (labels[texts] == kind) * (2 - 1 / uses), len(stem)) for kind in (0, 1))
+            # The log of how much likelier these counts are if the stem makes a text toxic than if it says nothing.
+            leaning = toxic * np.log(telling / usual) + clean * np.log(_INNOCENT_USES)
+            leanings, stem_count = np.maximum(leanings, leaning[stem]), stem_count + np.count_nonzero(toxic > 1)
+        suspicion = np.maximum(suspicion, leanings - np.log(stem_count / _FALSE_CUES))
+        is_explained = labels & (np.bincount(owners, suspicion[tokens] > 0, len(labels)) > 0)
+        owners, tokens, counts = [column[~is_explained[owners]] for column in (owners, tokens, counts)]
+    return suspicion

@@ -1,13 +1,13 @@
 """Toxicity by a support vector machine with a subsequence string kernel.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so an insult is not diluted by
-length. Training on labelled sentences is therefore multiple-instance learning (Andrews, Tsochantaridis and Hofmann,
-2002): every word of a clean sentence must lie on the clean side of the margin, and one word of a toxic sentence,
-its *witness*, on the other. The machine is linear over Nyström landmarks, which are drawn from the witnesses and
-from the clean words that look most like them. Scoring shuffles nothing.
+A text is as toxic as its worst words, so an insult is not diluted by length. Training on labelled sentences is
+therefore multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every word of a clean sentence must
+lie on the clean side of the margin, and one word of a toxic sentence, its *witness*, on the other. The machine is
+linear over Nyström landmarks, which are drawn from the witnesses and from the clean words that look most like them.
+Scoring shuffles nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +36,22 @@ _MOST_WITNESSES = 1000
 _DISGUISES = 3
 # A word at the edge of the margin scores 0.95 or 0.05.
 _STEEPNESS = 3.0
+_SECOND_SAYS = (0.0, 0.15, 0.3, 0.45)
 _NEWTON_STEPS = 30
 _SLICE_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The margin of a word is ``decision(word) + bias``. Without a decision function it is the bias alone."""
+    """The margin of a word is ``decision(word) + bias``. Without a decision function it is the bias alone.
+
+    The margin of a text is that of its worst word, in which the second worst has the share ``second_say``. That is
+    above 0 only if the labels show that a single doubtful word does not make a text toxic.
+    """
 
     decision: KernelSum | None
     bias: float
+    second_say: float = 0.0
 
     @classmethod
     def fit(
@@ -63,8 +69,14 @@ class ToxicityModel:
         Without a toxic example nothing is toxic.
         """
         sample = _bounded_sample(documents, one_label_each(labels), sample_rows, sample_bytes)
-        sentences = LabelledSentences.of(Texts(sample["text"].combine_chunks()), to_numpy(sample["label"]) == 1)
-        return train(sentences, landmarks, penalty)
+        texts, is_toxic = Texts(sample["text"].combine_chunks()), to_numpy(sample["label"]) == 1
+        return train(LabelledSentences.of(texts, is_toxic), landmarks, penalty).pooled_for(texts, is_toxic)
+
+    def pooled_for(self, texts: Texts, is_toxic: np.ndarray) -> "ToxicityModel":
+        """With the least ``second_say`` that misjudges the fewest of the labelled texts."""
+        _, first, second = self._worst_words(texts)
+        errors = [np.count_nonzero(((1 - say) * first + say * second >= 0) != is_toxic) for say in _SECOND_SAYS]
+        return replace(self, second_say=_SECOND_SAYS[np.argmin(errors)])
 
     def margins(self, words: pa.Array) -> np.ndarray:
         return self.bias + (self.decision(words) if self.decision else np.zeros(len(words)))
@@ -79,13 +91,21 @@ class ToxicityModel:
         return per_document(documents, lambda texts: shared.value.judge(texts), schema, _SLICE_BYTES)
 
     def judge(self, texts: Texts) -> NamedColumns:
+        words, first, second = self._worst_words(texts)
+        margins = (1 - self.second_say) * first + self.second_say * second
+        return {"score": np.nan_to_num(1 / (1 + np.exp(-_STEEPNESS * margins))), "worst_word": words}
+
+    def _worst_words(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each text's worst word, its margin and the next highest, or its own again. Without words they are NaN."""
         spelt = Spellings.of(texts)
         # Rounding hides the last bits of sums, which vary with the other words in a batch.
-        margins, sizes = self.margins(spelt.distinct).round(8), spelt.count_in(texts.n_words)
-        worst, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        worst[sizes > 0] = _best_of_each(spelt.tokens, sizes, margins)
-        scores[sizes > 0] = 1 / (1 + np.exp(-_STEEPNESS * margins[worst[sizes > 0]]))
-        return {"score": scores, "worst_word": spelt.distinct.take(pa.array(worst, mask=sizes == 0))}
+        margins, sizes = self.margins(spelt.distinct).round(8)[spelt.tokens], spelt.count_in(texts.n_words)
+        places = _best_of_each(margins, sizes)
+        worst, first = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
+        worst[sizes > 0], first[sizes > 0] = spelt.tokens[places], margins[places]
+        margins[places] = -np.inf
+        second = np.where(sizes > 1, reduce_lists(np.maximum, margins, sizes, np.nan), first)
+        return spelt.distinct.take(pa.array(worst, mask=sizes == 0)), first, second
 
 
 def train(sentences: LabelledSentences, landmarks: int = LANDMARKS, penalty: float = PENALTY) -> ToxicityModel:
@@ -100,7 +120,7 @@ def train(sentences: LabelledSentences, landmarks: int = LANDMARKS, penalty: flo
     clean, ranking = np.flatnonzero(clean_counts), sentences.suspicion
     hard = _highest(clean, clean_counts, _HARD_WORDS_PER_ROUND)
     for _ in range(_ROUNDS):
-        votes = np.bincount(_best_of_each(toxic_tokens, toxic_sizes, ranking), minlength=len(words))
+        votes = np.bincount(toxic_tokens[_best_of_each(ranking[toxic_tokens], toxic_sizes)], minlength=len(words))
         witnesses = _highest(np.flatnonzero(votes), votes, _MOST_WITNESSES)
         marks = np.append(witnesses[: landmarks // 2], _highest(hard, ranking, landmarks))
         basis = Nystroem(words.take(marks[:landmarks]))
@@ -152,11 +172,11 @@ def _bounded_sample(documents: DataFrame, labels: DataFrame, rows: int, byte_cou
     return texts.join(F.broadcast(wanted), "lot").toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
 
 
-def _best_of_each(tokens: np.ndarray, sizes: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """The first token of highest rank in each list that has any."""
-    ranks, owners = ranking[tokens], owners_of(sizes)
+def _best_of_each(ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The place of the first highest rank in each list that has any."""
+    owners = owners_of(sizes)
     tops = np.flatnonzero(ranks == reduce_lists(np.maximum, ranks, sizes, -np.inf)[owners])
-    return tokens[tops[is_run_start([owners[tops]])]]
+    return tops[is_run_start([owners[tops]])]
 
 
 def _highest(candidates: np.ndarray, ranking: np.ndarray, count: int) -> np.ndarray:

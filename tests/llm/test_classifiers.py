@@ -131,7 +131,7 @@ def test_jobs_predict_held_out_labels_without_reading_them(spark, medium_folder,
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold) for doc_id, row in scores.items())
     truth = [row for row in stored_rows(medium_folder, "labels", "doc_id", label) if scores[row[0]].held_out]
     recalls = [np.mean([scores[own].predicted == kind for own, value in truth if value == kind]) for kind in (0, 1)]
-    assert np.mean(recalls) > 0.75
+    assert np.mean(recalls) > 0.85
 
     labels = stored_rows(medium_folder, "labels", "doc_id", "quality", "toxic")
     flipped = [(doc_id, *[value ^ scores[doc_id].held_out for value in values]) for doc_id, *values in labels]
