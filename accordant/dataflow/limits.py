@@ -19,15 +19,17 @@ class Limit(NamedTuple):
 
 # The measured size of a join's side that may be broadcast.
 BROADCAST_BYTES = Limit("spark.accordant.broadcastBytes", 32 * MEBIBYTE)
+# The labels whose entries are broadcast if the whole lookup cannot be.
+FREQUENT_LABELS = Limit("spark.accordant.frequentLabels", 100_000)
 # The rows of one group that a single task may sort or hold.
 GROUP_ROWS = Limit("spark.accordant.groupRows", 100_000)
 # An upload that is parsed entirely by the task that scans it, and the records per block of a larger one.
 WHOLE_UPLOAD_BYTES = Limit("spark.accordant.wholeUploadBytes", MEBIBYTE)
 BLOCK_RECORDS = Limit("spark.accordant.blockRecords", 4096)
-# A CSV file with quoted line breaks that is read by a single task.
-WHOLE_FILE_BYTES = Limit("spark.accordant.wholeFileBytes", 256 * MEBIBYTE)
 # The providers whose weights may be collected while they are refined.
 FEW_PROVIDERS = Limit("spark.accordant.fewProviders", 1000)
+# The files that a stream takes in one batch. A larger backlog is worked off in several.
+BATCH_BYTES = Limit("spark.accordant.batchBytes", 64 * 1024 * MEBIBYTE)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,10 +1,12 @@
-"""The CSV dialect of uploaded files, as expressions over a file's bytes and text.
+"""The CSV dialect of files and uploads, as expressions over a file's bytes and text.
 
 ``from_csv`` needs one schema and one delimiter for all rows. Uploads each bring their own, so they
 are cut up with patterns that take the delimiter from a column. All quantifiers are possessive, which
 keeps matching linear in the length of the text.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +85,14 @@ def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _LEADING_QUOTE, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, _LEADING_QUOTE, "")
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+
+
+def record_pattern(delimiter: str) -> re.Pattern:
+    """What :func:`split_records` matches, for a look at the beginning of a file."""
+    return re.compile(_RECORD.replace("D", delimiter))
+
+
+def fields_of(record: str, delimiter: str) -> list[str]:
+    """What :func:`split_fields` gives, for a look at the beginning of a file."""
+    raw_fields = re.findall(_DELIMITED_FIELD.replace("D", delimiter), delimiter + record)
+    return [re.sub(_LEADING_QUOTE, lambda quote: quote[1].replace('""', '"'), field) for field in raw_fields]

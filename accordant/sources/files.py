@@ -1,8 +1,12 @@
 """Small files and folder listings on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from accordant.dataflow.storage import new_id
+from accordant.errors import UnreadableInput
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with the scheme of the file system that Spark takes it to be on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -23,6 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths of the files that Spark finds at ``path``, empty ones included."""
+    try:
+        return [unquote(found) for found in sorted(spark.read.text(path).inputFiles())]
+    except AnalysisException as error:
+        raise UnreadableInput(f"{path} was not found") from error
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -9,10 +9,10 @@ from tests import odd_tables
 # Limits so low that a few rows take the plans that are meant for huge tables.
 SPLIT_EVERYTHING = {
     limits.BROADCAST_BYTES.setting: "0",
+    limits.FREQUENT_LABELS.setting: "12",
     limits.GROUP_ROWS.setting: "1",
     limits.WHOLE_UPLOAD_BYTES.setting: "120",
     limits.BLOCK_RECORDS.setting: "3",
-    limits.WHOLE_FILE_BYTES.setting: "0",
     limits.FEW_PROVIDERS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -56,13 +56,18 @@ def either_spark(request):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables")
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_folder(data_folder):
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

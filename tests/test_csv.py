@@ -2,6 +2,8 @@
 
 import csv
 import io
+import json
+from collections import defaultdict
 from datetime import UTC, datetime
 from random import Random
 
@@ -9,7 +11,9 @@ import pytest
 
 from accordant.errors import UnreadableInput
 from accordant.functions.missing import MISSING_MARKERS
+from accordant.queries import runs
 from accordant.sources.csv_files import export_csv, load_csv
+from accordant.sources.csv_records import read_records
 from accordant.sources.source import Source
 from accordant.sources.tables import SCHEMAS
 from accordant.sources.uploads import ParsedUploads
@@ -25,12 +29,29 @@ def in_order(source):
     return [tuple(row) for row in source.rows.orderBy(source.order_column).drop(source.order_column).collect()]
 
 
-def cells_by_python(text):
-    """The cells of a text by the csv module. An open quote swallows the last line that is added here."""
-    delimiter = max(",;\t", key=text.count)
+def in_splits_of(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.maxPartitionNum", 16)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def garbled_texts():
+    random = Random(0)
+    pieces = ["a", "é", "NA", " ", ",", ",", ";", "\t", '"', '""', "\n", "\n", "\r\n", "\r", "\\", "\u2028"]
+    return ["".join(random.choices(pieces, k=random.choice([3, 20, 150]))) for _ in range(600)]
+
+
+def records_by_python(text, delimiter):
+    """The records of a text by the csv module, or None if an open quote swallows the last line that is added here."""
     reader = csv.reader(io.StringIO(text + "\nEND", newline=""), delimiter=delimiter, skipinitialspace=True)
     *records, end = filter(None, reader)
-    if end != ["END"] or not records:
+    return records if end == ["END"] else None
+
+
+def cells_by_python(text):
+    if not (records := records_by_python(text, max(",;\t", key=text.count))):
         return []
     header, *body = records
     kept = [record + [""] * (len(header) - len(record)) for record in body if len(record) <= len(header)]
@@ -41,10 +62,58 @@ def cells_by_python(text):
     ]
 
 
+@pytest.mark.parametrize(("split_bytes", "line_break"), [(23, "\n"), (40, "\r"), (10**8, "\n")])
+def test_files_are_parsed_like_the_csv_module_does_at_any_split_size(spark, tmp_path, split_bytes, line_break):
+    expected = {}
+    for number, text in enumerate(garbled_texts()):
+        closed = text if records_by_python(text, ",") is not None else text + '"'
+        encoding = ["utf-8", "utf-8-sig"][number % 2] if "\u2028" in text else "latin-1"
+        csv_file(tmp_path, closed.encode(encoding), f"{number}.csv")
+        if records := records_by_python(closed, ","):
+            expected[f"{number}.csv"] = records
+    records, encoding = read_records(in_splits_of(spark, split_bytes), str(tmp_path), ",", line_break)
+    found = defaultdict(list)
+    for record in sorted(records.collect(), key=lambda record: record.start):
+        found[record.path.rpartition("/")[2]].append(record.fields)
+    assert (found, encoding) == (expected, "mixed")
+
+
+@pytest.mark.parametrize("split_bytes", [37, 10**8])
+@pytest.mark.parametrize("quote", ['"', ""])
+def test_rows_have_the_same_cells_and_dense_ids_at_any_split_size(spark, tmp_path, split_bytes, quote):
+    closed = [text for text in garbled_texts() if records_by_python(text, ",")]
+    text = "\n" * 50 + "\n".join(["one,two,three", *closed, "one,two,three"]).replace('"', quote)
+    source = load_csv(in_splits_of(spark, split_bytes), csv_file(tmp_path, text.encode()))
+    columns = list(enumerate(source.data_columns))
+    cells = [(row[0], index, name, row[name]) for row in source.rows.collect() for index, name in columns]
+    assert_same_rows(cells, cells_by_python(text))
+
+
+def test_each_file_of_a_folder_has_its_own_encoding(either_spark, tmp_path):
+    csv_file(tmp_path, "Entité\nTürkiye\n".encode(), "a.csv")
+    csv_file(tmp_path, "Entité\nCôte\n".encode("latin-1"), "b.csv")
+    source = load_csv(either_spark, str(tmp_path))
+    assert (source.data_columns, in_order(source)) == (["Entité"], [("Türkiye",), ("Côte",)])
+
+
+def test_a_header_may_be_of_any_length(spark, tmp_path):
+    source = load_csv(spark, csv_file(tmp_path, b"x" * 300_000 + b";y\r1;2\r"))
+    assert (source.data_columns, in_order(source)) == (["x" * 300_000, "y"], [(1, 2)])
+
+
+def test_a_row_limit_leaves_the_rest_unread(spark, tmp_path):
+    path = csv_file(tmp_path, b'n\n1\ntoo,wide\n2\ntext\n"never closed' + b"\n" * 50_000)
+    assert in_order(load_csv(spark, path, row_limit=2)) == [(1,), (2,)]
+
+
+def test_passing_through_files_does_not_change_the_report(spark, odd_folder, tmp_path):
+    runs.harmonize_sources(in_splits_of(spark, 3000), odd_folder, str(tmp_path))
+    report = json.loads(next(tmp_path.glob("*/quality_report.json")).read_text())
+    assert runs.run_summary_report(spark, odd_folder).first().asDict().items() <= report.items()
+
+
 def test_uploads_are_parsed_like_the_csv_module_does(either_spark):
-    random = Random(0)
-    pieces = ["a", "é", "NA", " ", ",", ",", ";", "\t", '"', '""', "\n", "\n", "\r\n", "\r", "\\", " "]
-    texts = ["".join(random.choices(pieces, k=random.choice([3, 20, 150]))) for _ in range(600)]
+    texts = garbled_texts()
     now = datetime.now(UTC)
     uploads = [(number, 1, None, "", now, text.encode()) for number, text in enumerate(texts)]
     expected = [(number, *cell) for number, text in enumerate(texts) for cell in cells_by_python(text)]
@@ -117,7 +186,8 @@ def test_unreadable_files_are_refused(spark, tmp_path, content, complaint):
 
 
 @pytest.mark.parametrize("file_count", [1, 4])
-def test_an_exported_source_comes_back_unchanged(spark, tmp_path, file_count):
+def test_an_exported_source_comes_back_unchanged(either_spark, tmp_path, file_count):
+    spark = either_spark
     texts = [" NA", "x ", "-5", 'a "b", c\\', '\\"', "one\r\ntwo", "\r", "#1", ";" * 9000, "\t", "\0", None]
     rows = [(100 - place, text, "-7", 1e-7 * place) for place, text in enumerate(texts)]
     table = frame_of(spark, "row_id bigint, note string, digits string, share double", rows)
