@@ -1,6 +1,8 @@
 """Entity lists for label resolution: from a JSON or Parquet file, or the countries of ISO 3166."""
 
 import json
+import unicodedata
+from importlib.resources import files as package_files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,31 +12,7 @@ from accordant.sources.tables import SCHEMAS
 
 ENTITY_SCHEMA = SCHEMAS["country_aliases"]
 
-# The languages in which the JVM's name for a country counts as an alias.
-ALIAS_LANGUAGES = ("en", "de", "es", "fr", "it", "nl", "pt")
-
-# Official, former and everyday names that differ from the JVM's, by alpha-2 code.
-OTHER_NAMES = {
-    "AE": ("UAE",),
-    "CD": ("Democratic Republic of the Congo", "DR Congo", "Congo, Dem. Rep."),
-    "CG": ("Republic of the Congo", "Congo, Rep."),
-    "CI": ("Ivory Coast", "Cote d'Ivoire"),
-    "CN": ("People's Republic of China", "PRC"),
-    "CZ": ("Czech Republic",),
-    "DE": ("Federal Republic of Germany",),
-    "GB": ("UK", "Great Britain", "Britain"),
-    "HK": ("Hong Kong",),
-    "IN": ("Republic of India", "Bharat"),
-    "IR": ("Islamic Republic of Iran",),
-    "KP": ("Democratic People's Republic of Korea",),
-    "KR": ("Republic of Korea", "Korea, Rep."),
-    "MM": ("Myanmar", "Burma"),
-    "NL": ("Holland", "The Netherlands"),
-    "RU": ("Russian Federation",),
-    "TR": ("Turkey", "Türkiye"),
-    "US": ("United States of America", "America"),
-    "VN": ("Viet Nam",),
-}
+_COUNTRY_FILE = "countries.txt"
 
 
 def load_entities(spark: SparkSession, path: str) -> DataFrame:
@@ -59,13 +37,11 @@ def load_entities(spark: SparkSession, path: str) -> DataFrame:
 
 
 def iso_countries(spark: SparkSession) -> DataFrame:
-    """All countries of ISO 3166-1, with the names and codes that the JVM has for them."""
-    locale = getattr(spark._jvm, "java.util.Locale")
-    languages = [locale.forLanguageTag(language) for language in ALIAS_LANGUAGES]
+    """All countries of ISO 3166-1, from a fixed list of their names. Each spelling also counts without its accents."""
+    lines = package_files(__package__).joinpath(_COUNTRY_FILE).read_text("utf-8").splitlines()
     entries = []
-    for place, code in enumerate(locale.getISOCountries(), start=1):
-        country = locale.forLanguageTag(f"und-{code}")
-        names = [country.getDisplayCountry(language) for language in languages]
-        aliases = [*names, *OTHER_NAMES.get(code, ())]
-        entries.append((place, names[0].replace("&", "and"), code, country.getISO3Country(), aliases))
+    for place, line in enumerate((line for line in lines if not line.startswith("#")), start=1):
+        alpha2, alpha3, *spellings = line.split("; ")
+        decomposed = [unicodedata.normalize("NFD", spelling) for spelling in spellings if not spelling.isascii()]
+        entries.append((place, spellings[0], alpha2, alpha3, spellings[1:] + decomposed))
     return spark.createDataFrame(entries, ENTITY_SCHEMA)
