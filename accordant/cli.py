@@ -16,6 +16,8 @@ from accordant.operators import profiling
 from accordant.operators.validation import validate
 from accordant.plans import batch, reports
 from accordant.plans.datasets import audit_dataset
+from accordant.plans.extension import extend_and_harmonize
+from accordant.plans.folder_run import harmonize_folder
 from accordant.plans.harmonization import Harmonization
 from accordant.queries import inputs
 from accordant.queries.catalog import JOBS
@@ -66,6 +68,21 @@ def _harmonize(spark: SparkSession, config: Config, options: argparse.Namespace)
     return code
 
 
+def _folder(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    """Merge any number of CSV files in a folder, each with its own encoding, delimiter and header."""
+    _, status = harmonize_folder(_entities(spark, options), options.input, options.out, config)
+    print(f"{files.read_text(spark, f'{options.out}/{reports.CHECK_REPORT}')}\nValidation: {status}")
+    return batch.exit_code(status)
+
+
+def _extend(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    """Add accent-free spellings and safe corrections to the entity list, and merge CSV sources with it."""
+    sources = batch.load_sources(spark, options.inputs)
+    dataset = extend_and_harmonize(sources, options.out, _entities(spark, options), config)
+    dataset.where("gained_rows > 0").show()
+    return batch.EXIT_PASSED
+
+
 def _audit(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     """Run the validation gate on a dataset that already exists."""
     if options.csv:
@@ -143,6 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     harmonize.add_argument("--names", nargs="+", default=(), help="one name per input, for lineage and reports")
     harmonize.add_argument("--chart", action="store_true", help="also write the data of the summary chart")
 
+    folder = add_command("folder", _folder, "--config", "--entities")
+    folder.add_argument("input", help="a folder of CSV files, which take priority in the order of their names")
+    folder.add_argument("--out", required=True, help="new folder for the dataset and the reports")
+
+    extend = add_command("extend", _extend, "--config", "--entities")
+    extend.add_argument("inputs", nargs="+", help="CSV files or folders, highest priority first")
+    extend.add_argument("--out", required=True, help="new folder for the entity list, its additions and the dataset")
+
     audit = add_command("audit", _audit, "--config")
     audited = audit.add_mutually_exclusive_group(required=True)
     audited.add_argument("--csv", help="a CSV file or folder")

@@ -87,6 +87,7 @@ class Config:
         missing_imputation: ``mean`` (or ``column_mean``) fills missing metrics with the mean of their
             source's column, ``constant`` with ``fill_value``.
         last_short_year: two-digit years are read as the hundred years that end with this one.
+        loose_short_dates: also read ``23/01/23`` and ``23-01-23``, as day, month and year.
         strict_roles: a header must equal a known name; containing one is not enough.
     """
 
@@ -96,6 +97,7 @@ class Config:
     missing_imputation: str = "none"
     fill_value: float | None = None
     last_short_year: int = 2076
+    loose_short_dates: bool = False
     strict_roles: bool = False
     ranges: Ranges = Ranges()
     thresholds: Thresholds = Thresholds()
@@ -107,6 +109,8 @@ class Config:
         require_one_of("missing_imputation", self.missing_imputation, METRIC_IMPUTATIONS)
         require_one_of("log_level", self.log_level, LOG_LEVELS)
         _require_number("last_short_year", self.last_short_year, (int,))
+        for switch in ("loose_short_dates", "strict_roles"):
+            _require_number(switch, getattr(self, switch), (bool,))
         if self.default_year is not None:
             _require_number("default_year", self.default_year, (int,))
         if self.missing_imputation == "constant":

@@ -36,20 +36,13 @@ class Dimension:
         self.is_small: bool = size["byte_count"] <= BROADCAST_BYTES.of(frame.sparkSession)
 
     def join(
-        self,
-        rows: DataFrame,
-        how: str = "inner",
-        *,
-        apart_by: Sequence[str] = (),
-        costly: bool = False,
-        typical: DataFrame | None = None,
+        self, rows: DataFrame, how: str = "inner", *, apart_by: Sequence[str] = (), costly: bool = False
     ) -> DataFrame:
         """Give each of the ``rows`` the columns of its partner, or of its very few, in an ``inner`` or a ``left`` join.
 
         Args:
             apart_by: columns in which the rows of one key differ; by default all are used.
             costly: store the rows if they must be searched for hot keys, rather than compute them twice.
-            typical: rows that show which keys are hot, if ``rows`` cannot because they are a stream.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
@@ -58,8 +51,7 @@ class Dimension:
         # A key can only hold up its task if it outweighs that task's share of this side, so a sample finds it.
         tasks = shuffle_partitions(self.rows.sparkSession)
         share = min(1.0, _SAMPLED_ROWS_PER_TASK * tasks / max(self.row_count, 1))
-        sample = (rows if typical is None else typical).sample(share, seed=0)
-        loads = _count_keys(sample, self.keys, "_load").withColumn("_deal_left", F.lit(True))
+        loads = _count_keys(rows.sample(share, seed=0), self.keys, "_load").withColumn("_deal_left", F.lit(True))
         return _salted_join(rows, self.rows, self.keys, how, _hot_keys(loads), apart_by)
 
     def join_wide(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -73,6 +65,10 @@ class Dimension:
         joined = possible.join(self.rows.hint("merge"), self.keys, how)
         return joined.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have a partner, to spare an inner join the shuffle of most others."""
+        return rows if self.is_small else self._bloom_filter.split(rows)[0]
+
     @cached_property
     def _bloom_filter(self) -> BloomFilter:
         return BloomFilter(self.rows, self.keys, self.row_count)

@@ -1,5 +1,8 @@
 """Reducing the spellings of a name to one key."""
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +18,13 @@ def label_key(label: Column) -> Column:
     lowered = F.lower(label)
     tidied = F.trim(F.regexp_replace(F.regexp_replace(lowered, _PUNCTUATION, ""), _WHITE_SPACE, " "))
     return F.when(label.rlike(_PLAIN_WORDS), lowered).otherwise(tidied)
+
+
+def decomposed(text: Column) -> Column:
+    """The text with its accents as characters of their own, which a key leaves out. Spark has no such function."""
+
+    @F.arrow_udf("string")
+    def canonical_decomposition(texts: pa.Array) -> pa.Array:
+        return pa.array([text and unicodedata.normalize("NFD", text) for text in texts.to_pylist()], pa.string())
+
+    return canonical_decomposition(text)

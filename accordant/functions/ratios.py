@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 _COUNT = "decimal(19,0)"
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """A fraction of whole numbers as a decimal, half-even to two places; null if the denominator is 0."""
+def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """A fraction of whole numbers as a decimal, rounded half-even; null if the denominator is 0."""
     quotient = F.try_divide(numerator.cast(_COUNT), denominator.cast(_COUNT))
-    return F.bround(quotient, 2).cast("decimal(12,2)")
+    return F.bround(quotient, places).cast(f"decimal({10 + places},{places})")
 
 
 def percentage(part: Column, whole: Column) -> Column:

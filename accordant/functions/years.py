@@ -12,26 +12,28 @@ _EMBEDDED_YEAR = r"(?<!\d)(?:19|20)\d\d(?!\d)"
 _CALENDAR_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _FULL_DATE = rf"\A(?:{_CALENDAR_YEAR}(?:(-?)(\d\d)\2(\d\d))?|(\d\d)/(\d\d)/{_CALENDAR_YEAR})\z"
 # dd.MM.yy
-_SHORT_DATE = r"\A(\d\d)\.(\d\d)\.(\d\d)\z"
+_SHORT_DATE = r"\A(\d\d)([{separators}])(\d\d)\2(\d\d)\z"
 # A year from 1900 to 2100 that was formatted as a number, once its commas are gone.
 _NUMBER_YEAR = r"\A(?:19\d\d|20\d\d|2100)(?:\.0)?\z"
 
 _SECONDS_PER_DAY = 86_400
 
 
-def extract_year(text: Column, last_short_year: int = DEFAULTS.last_short_year) -> Column:
+def extract_year(text: Column, last_short_year: int = DEFAULTS.last_short_year, loose: bool = False) -> Column:
     """The year that a text such as ``23/01/2023``, ``FY 2021/22`` or ``2,022`` names; null if none.
 
     A year of this or the last century standing on its own is looked for first: one pattern settles
-    nearly every cell, and it never contradicts the stricter readings that follow.
+    nearly every cell, and it never contradicts the stricter readings that follow. A date with a two-digit year
+    must have dots, unless reading is ``loose``: with slashes or dashes, the order of its parts is a guess.
     """
     trimmed = F.trim(text)
     digits = F.replace(trimmed, F.lit(","))
-    short_year = _year_of_date(trimmed, _SHORT_DATE, "20$3-$2-$1")
+    short_date = _SHORT_DATE.format(separators="./-" if loose else ".")
+    short_year = _year_of_date(trimmed, short_date, "20$4-$3-$1")
     return F.coalesce(
         first_match(text, _EMBEDDED_YEAR).cast("int"),
         F.when(trimmed.rlike(_FULL_DATE), _year_of_date(trimmed, _FULL_DATE, "$1$7-$3$6-$4$5"))
-        .when(trimmed.rlike(_SHORT_DATE), last_short_year - F.pmod(last_short_year - short_year, F.lit(100)))
+        .when(trimmed.rlike(short_date), last_short_year - F.pmod(last_short_year - short_year, F.lit(100)))
         .when(digits.rlike(_NUMBER_YEAR), F.substring(digits, 1, 4).cast("int")),
     )
 

@@ -6,8 +6,9 @@ Each alias and its entity's name are an example of how labels vary. Three things
 * *filler words* that come and go without changing the meaning, such as "Territory of" or "Terr.";
 * how likely a match is, given how near the two labels are once letters and fillers are undone.
 
-A label is compared only with the known keys whose *core*, what remains after undoing, is within two
-edits of its own. They are found by an exact join, so no label is compared with all keys.
+The candidates for a label are the names and aliases whose *core*, what remains after undoing, is a few edits from
+its own, those whose initials it is, and those whose words it cuts short. All are found by equi-joins, so no label is
+compared with all keys.
 """
 
 from dataclasses import dataclass, replace
@@ -17,25 +18,47 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accordant.dataflow.frames import stack
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join
 from accordant.dataflow.storage import checkpoint
 from accordant.operators.aliases import name_keys
-from accordant.operators.similarity import near_matches
+from accordant.operators.similarity import LONG_TEXT, near_matches
 from accordant.schema import KEY
 from accordant.session import concurrently
 
-_CORE_DISTANCE = 2
+# Near cores keep some characters in common, so a short one gets fewer edits than this, or none.
+_MOST_EDITS = 2
+_LEAST_SHARED = 4
+# A word that is cut short keeps at least this many letters.
+_STUB_LETTERS = 3
 _FEWEST_EXAMPLES = 3
+_FOLDS = 5
 
 # How unlike a label is to a candidate, and the weights used while there are too few examples to learn from.
-_FEATURES = (
-    "distance",
-    "distance / greatest(length(core), 1)",
-    "levenshtein(spelling, known_spelling) / greatest(length(spelling), length(known_spelling), 1)",
-    "ln(entities)",
-)
+_FEATURES = {
+    "distance": -1.0,
+    "distance / greatest(length(core), 1)": -5.0,
+    "levenshtein(spelling, known_spelling) / greatest(length(spelling), length(known_spelling), 1)": -1.0,
+    "ln(entities)": -2.0,
+    "kind = 'initials'": -1.5,
+    "kind IN ('stubs', 'prefix')": -1.0,
+}
 _PRIOR_INTERCEPT = 3.0
-_PRIOR_WEIGHTS = (-1.0, -5.0, -1.0, -2.0)
+
+
+def _first_letters(words: str, count: int, separator: str) -> str:
+    return f"if(size({words}) > 1, array_join(transform({words}, word -> left(word, {count})), '{separator}'), NULL)"
+
+
+# The forms under which known keys are listed, and those under which a label looks for them.
+_STUBS = _first_letters("words", _STUB_LETTERS, " ")
+_PREFIXES = f"""
+    transform(sequence({_LEAST_SHARED}, greatest(least(length(core), {LONG_TEXT}), {_LEAST_SHARED})),
+        letters -> ('prefix', if(letters < length(core), left(core, letters), NULL)))"""
+_KNOWN_FORMS = f"""
+    concat(array(('core', string(core)), ('stubs', {_STUBS}), ('initials', {_first_letters("words", 1, "")}),
+        ('initials', {_first_letters("split(spelling, ' ')", 1, "")})), {_PREFIXES})"""
+_SHORT_FORMS = f"array(('stubs', {_STUBS}), ('initials', replace(spelling, ' ')), ('prefix', string(core)))"
 
 
 def alias_examples(entities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +77,7 @@ class LabelMatcher:
     letters: dict[str, str]
     fillers: Dimension
     intercept: float = _PRIOR_INTERCEPT
-    weights: tuple[float, ...] = _PRIOR_WEIGHTS
+    weights: tuple[float, ...] = tuple(_FEATURES.values())
 
     @classmethod
     def learn_rewriting(cls, aliases: DataFrame) -> "LabelMatcher":
@@ -72,18 +95,21 @@ class LabelMatcher:
         return replace(self, intercept=fitted.intercept, weights=tuple(map(float, fitted.coefficients)))
 
     def candidates(self, labels: DataFrame, known: DataFrame) -> DataFrame:
-        """For each distinct ``label_key``, the entities of the ``known`` keys with a near core, and ``features``.
+        """For each distinct ``label_key``, the entities of the ``known`` keys that it may mean, and ``features``.
 
-        A core that several entities share stands for the first of them, as a shared alias does.
+        A form that several entities share stands for the first of them, as a shared alias does.
         """
-        probes, targets = concurrently(
+        probes, forms = concurrently(
             labels.sparkSession,
             lambda: checkpoint(self._with_cores(labels.select("label_key").distinct())),
-            lambda: Dimension(self._by_core(known), ["target"]),
+            lambda: Dimension(self._by_form(known), ["kind", "form"]),
         )
         cores = probes.selectExpr("core AS probe").distinct()
-        near = checkpoint(near_matches(cores, targets.rows.select("target"), _CORE_DISTANCE))
-        pairs = expanding_join(probes, targets.join(near).withColumnRenamed("probe", "core"), ["core"])
+        targets = forms.rows.where("kind = 'core'").selectExpr("form AS target")
+        near = near_matches(cores, targets, _MOST_EDITS, _LEAST_SHARED)
+        near = near.selectExpr("probe AS core", "'core' AS kind", "target AS form", "distance")
+        short = probes.selectExpr("*", f"inline({_SHORT_FORMS}) AS (kind, form)", "0 AS distance")
+        pairs = forms.join(expanding_join(probes, near, ["core"]).unionByName(short), costly=True)
         features = f"array({', '.join(f'double({feature})' for feature in _FEATURES)}) AS features"
         return pairs.selectExpr("label_key", "entity_id", KEY, "matched_key", features)
 
@@ -95,19 +121,20 @@ class LabelMatcher:
         return scored.groupBy("label_key").agg(best).select("label_key", "best.*").drop("doubt")
 
     def _with_cores(self, keys: DataFrame) -> DataFrame:
-        """Add each key's ``spelling`` in plain letters, and its ``core``: that without fillers and blanks."""
+        """Add each key's ``spelling`` in plain letters, its ``words`` without fillers, and those joined as ``core``."""
         words = keys.withColumn("spelling", _respelled("label_key", self.letters))
         words = words.selectExpr("*", "posexplode(split(spelling, ' ')) AS (place, word)")
         marked = self.fillers.join(words, "left")
-        telling = "array_join(sort_array(collect_list(if(is_filler, NULL, struct(place, word)))).word, '')"
-        core = F.expr(f"coalesce(nullif({telling}, ''), replace(spelling, ' ')) AS core")
-        return marked.groupBy(*keys.columns, "spelling").agg(core)
+        telling = "sort_array(collect_list(if(is_filler, NULL, struct(place, word)))).word"
+        words = F.expr(f"if(size({telling}) > 0, {telling}, split(spelling, ' ')) AS words")
+        return marked.groupBy(*keys.columns, "spelling").agg(words).withColumn("core", F.array_join("words", ""))
 
-    def _by_core(self, known: DataFrame) -> DataFrame:
+    def _by_form(self, known: DataFrame) -> DataFrame:
         first = f"min(struct(entity_id, {KEY}, label_key AS matched_key, spelling AS known_spelling)) AS first"
-        cores = self._with_cores(known.select("label_key", "entity_id", KEY)).groupBy(F.col("core").alias("target"))
-        described = cores.agg(F.expr(first), F.expr("count(DISTINCT entity_id) AS entities"))
-        return described.select("target", "entities", "first.*")
+        cores = self._with_cores(known.select("label_key", "entity_id", KEY))
+        forms = cores.selectExpr("*", f"inline({_KNOWN_FORMS}) AS (kind, form)").where("form IS NOT NULL")
+        described = forms.groupBy("kind", "form").agg(F.expr(first), F.expr("count(DISTINCT entity_id) AS entities"))
+        return described.select("kind", "form", "entities", "first.*")
 
 
 def _respelled(column: str, letters: dict[str, str]) -> Column:
@@ -145,23 +172,30 @@ def _learn_fillers(aliases: DataFrame, letters: dict[str, str]) -> Dimension:
 
 
 def propose_matches(labels: DataFrame, entities: DataFrame) -> tuple[DataFrame, dict]:
-    """The likeliest entity for each label that has a candidate, and the matcher's record on held-out aliases.
+    """The likeliest entity for each label, and the matcher's record on held-out aliases.
 
-    The aliases of a fifth of the entities are kept from learning. Like the labels, they are matched against
-    the entities' names alone.
+    A label without any candidate gets a null entity and the confidence 0. For the record, the aliases of two fifths
+    of the entities pose as unknown labels: one fifth to fit the weights, and the other to test them. The matcher that
+    the labels meet is then fitted again with all of them, and knows every name and alias.
     """
     names, aliases = alias_examples(entities)
-    held_out = F.expr("pmod(xxhash64(entity_id), 5) = 0")
-    matcher = LabelMatcher.learn_rewriting(aliases.where(~held_out))
+    aliases = aliases.withColumn("fold", F.pmod(F.xxhash64("entity_id"), F.lit(_FOLDS)))
+    taught = aliases.where("fold > 1")
+    posing = aliases.where("fold <= 1").selectExpr("label_key", "entity_id AS meant", "fold")
     labels = checkpoint(labels)
-    candidates = checkpoint(matcher.candidates(labels.select("label_key").union(aliases.select("label_key")), names))
 
-    truth = aliases.select("label_key", F.col("entity_id").alias("meant"), held_out.alias("held_out"))
-    examples = expanding_join(truth.where("NOT held_out"), candidates, ["label_key"])
-    matcher = matcher.calibrated(checkpoint(examples.selectExpr("features", "entity_id = meant AS is_match")))
-    matches = checkpoint(matcher.best(candidates))
+    def search(examples: DataFrame, wanted: DataFrame) -> tuple[LabelMatcher, DataFrame]:
+        matcher = LabelMatcher.learn_rewriting(examples)
+        return matcher, checkpoint(matcher.candidates(wanted, stack([names, examples])))
 
-    record = balanced_join(truth.where("held_out"), matches, ["label_key"], "left").selectExpr(
+    (trial, guesses), (matcher, candidates) = concurrently(
+        labels.sparkSession, lambda: search(taught, posing), lambda: search(aliases, labels)
+    )
+    examples = expanding_join(posing, guesses, ["label_key"])
+    examples = checkpoint(examples.selectExpr("features", "entity_id = meant AS is_match", "fold"))
+    answers = trial.calibrated(examples.where("fold = 1")).best(guesses)
+    record = balanced_join(posing.where("fold = 0"), answers, ["label_key"], "left").selectExpr(
         "count(*) AS held_out_aliases", "count(entity_id) AS matched", "avg(int(entity_id <=> meant)) AS accuracy"
     )
-    return labels.join(matches, "label_key"), record.first().asDict()
+    matches = labels.join(matcher.calibrated(examples).best(candidates), "label_key", "left")
+    return matches.fillna(0, ["confidence"]), record.first().asDict()

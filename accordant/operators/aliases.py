@@ -4,17 +4,19 @@ An entity list has the columns ``entity_id``, ``canonical_name``, ``iso_alpha2``
 ``aliases``. Where several entities offer the same key, the lowest ``entity_id`` wins it.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.joins import Dimension, balanced_join
+from accordant.dataflow.limits import FREQUENT_LABELS
+from accordant.dataflow.storage import checkpoint, store_measured
 from accordant.functions.labels import label_key
 from accordant.schema import CODES, KEY
 
 _NAMES = "concat(array(canonical_name), coalesce(aliases, array()))"
+_LONGEST_FREQUENT_ENTRY = 256
 
 
 def with_label_key(rows: DataFrame, label: str) -> DataFrame:
@@ -58,28 +60,54 @@ def collisions(entities: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AliasLookup:
-    """The lookup table of an entity list, built and measured once for any number of joins."""
+    """The lookup table of an entity list, built and measured once for any number of joins.
+
+    Attributes:
+        frequent: the entries of the labels that are expected to be frequent; see :meth:`expecting`.
+    """
 
     known: Dimension
-    typical: DataFrame | None = None
+    frequent: DataFrame | None = None
 
     @classmethod
     def of(cls, entities: DataFrame) -> "AliasLookup":
         return cls(Dimension(lookup_table(entities), ["label_key"]))
 
-    def expecting(self, rows: DataFrame, label: str) -> "AliasLookup":
-        """The lookup for a stream, whose frequent labels cannot be counted ahead and are taken from ``rows``."""
-        return replace(self, typical=with_label_key(rows, label))
+    def expecting(self, rows: DataFrame) -> "AliasLookup":
+        """The lookup for rows whose ``label_key`` values are about as frequent as in these, such as a stream's.
 
-    def resolve(self, rows: DataFrame, *, apart_by: Sequence[str] = (), costly: bool = False) -> DataFrame:
+        No more labels than the limit can each have its inverse as their share, which bounds the broadcast.
+        """
+        counts = rows.where("label_key IS NOT NULL").groupBy("label_key").count()
+        counts, total = store_measured(counts, F.expr("coalesce(sum(count), 0) AS labels"))
+        frequent = counts.where(F.col("count") * FREQUENT_LABELS.of(rows.sparkSession) >= total["labels"])
+        entries = frequent.selectExpr("label_key", "true AS _is_frequent").join(self.known.rows, "label_key", "left")
+        is_short = F.octet_length(F.concat_ws("", "label_key", KEY, *CODES)) <= _LONGEST_FREQUENT_ENTRY
+        return replace(self, frequent=checkpoint(entries.where(is_short)))
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
         """Add ``country_name``, the codes and ``resolved`` to rows with a ``label_key``.
 
-        An unknown label is named by its upper-cased key, so that its spellings still meet. A null
-        label gets the empty name. The options are those of :meth:`Dimension.join`.
+        An unknown label is named by its upper-cased key, so that its spellings still meet. A null label gets the empty
+        name. If the lookup is too large to broadcast, its entries for the frequent labels still are, and only the rows
+        with a rare label are shuffled. The rows are then read more than once, so they should be cheap or stored.
         """
-        matched = self.known.join(rows, "left", apart_by=apart_by, costly=costly, typical=self.typical)
-        return matched.selectExpr(
-            f"* EXCEPT (entity_id, {KEY})",
-            f"coalesce({KEY}, upper(label_key), '') AS {KEY}",
-            "entity_id IS NOT NULL AS resolved",
-        )
+        if self.known.is_small:
+            return _named(self.known.join(rows, "left"))
+        frequent = (self.expecting(rows) if self.frequent is None else self).frequent
+        matched = rows.join(F.broadcast(frequent), "label_key", "left")
+        is_rare = F.expr("label_key IS NOT NULL AND _is_frequent IS NULL")
+        rare = matched.where(is_rare).select(rows.columns).join(self.known.rows.hint("merge"), "label_key", "left")
+        return _named(matched.where(~is_rare).drop("_is_frequent").unionByName(rare))
+
+    def resolve_tallies(self, tallies: DataFrame) -> DataFrame:
+        """:meth:`resolve` for aggregates by label, which are computed only once."""
+        return _named(self.known.join(tallies, "left", costly=True))
+
+
+def _named(matched: DataFrame) -> DataFrame:
+    return matched.selectExpr(
+        f"* EXCEPT (entity_id, {KEY})",
+        f"coalesce({KEY}, upper(label_key), '') AS {KEY}",
+        "entity_id IS NOT NULL AS resolved",
+    )

@@ -30,7 +30,7 @@ def read_figures(staged: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     }
     readings[f"_{YEAR}"] = F.coalesce(
         F.expr("if(try_cast(year_number AS INT) = year_number, try_cast(year_number AS INT), NULL)"),
-        extract_year(F.col("year_text"), config.last_short_year),
+        extract_year(F.col("year_text"), config.last_short_year, config.loose_short_dates),
     )
     figures = {}
     for field in (*METRICS, YEAR):
@@ -47,8 +47,7 @@ def read_figures(staged: DataFrame, config: Config = DEFAULTS) -> DataFrame:
 
 def resolve_labels(staged: DataFrame, lookup: AliasLookup) -> DataFrame:
     """Add the name and codes. A missing label gives the empty name; a source without a label column gives null."""
-    identity = [column for column in ("source_id", "row_id") if column in staged.columns]
-    resolved = lookup.resolve(with_label_key(staged, f"{KEY}_text"), apart_by=identity)
+    resolved = lookup.resolve(with_label_key(staged, f"{KEY}_text"))
     return resolved.withColumn(KEY, F.expr(f"if({KEY}_column IS NULL, NULL, {KEY})"))
 
 
@@ -57,9 +56,13 @@ def clean(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS) ->
     return resolve_labels(read_figures(staged, config), lookup)
 
 
-def clean_for_reuse(staged: DataFrame, lookup: AliasLookup) -> DataFrame:
-    """:func:`clean` for several readers. Staging and the join are stored; reading figures off that is cheap."""
-    return read_figures(spool(resolve_labels(staged, lookup)))
+def clean_parsed(staged: DataFrame, lookup: AliasLookup, config: Config = DEFAULTS, reused: bool = False) -> DataFrame:
+    """:func:`clean` for rows that are costly to stage, which is done only once.
+
+    If they are ``reused``, staging and the join are stored; reading figures off that is cheap.
+    """
+    resolved = resolve_labels(staged if lookup.known.is_small else spool(staged), lookup)
+    return read_figures(spool(resolved) if reused else resolved, config)
 
 
 def cell_columns(field: str) -> list[str]:

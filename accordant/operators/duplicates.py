@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import CONFLICT_POLICIES, KEEP_FIRST_NON_NULL, KEEP_FIRST_ROW, require_one_of
+from accordant.dataflow.joins import Dimension
 from accordant.functions.columns import names_where, quoted, sql_text
-from accordant.schema import CANONICAL_COLUMNS
+from accordant.schema import CANONICAL_COLUMNS, KEY, METRICS
 
 
 def drop_exact_duplicates(cleaned: DataFrame, within: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
@@ -19,9 +20,28 @@ def drop_exact_duplicates(cleaned: DataFrame, within: Sequence[str], also: Seque
 
     ``row_id`` is the lowest of the set and ``copies`` its size.
     """
+    return equal_sets(cleaned, within, also).drop("extras")
+
+
+def equal_sets(cleaned: DataFrame, within: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+    """:func:`drop_exact_duplicates` with the ``extras`` of the sets of several rows, by which those are found again."""
     sets = cleaned.groupBy(*within, *CANONICAL_COLUMNS, "extras")
     kept = sets.agg(F.expr("min(row_id) AS row_id"), F.expr("count(*) AS copies"), *also)
-    return kept.selectExpr(*within, "row_id", f"* EXCEPT ({', '.join(within)}, row_id, extras)")
+    others = f"* EXCEPT ({', '.join(within)}, row_id, extras)"
+    return kept.selectExpr(*within, "row_id", others, "if(copies > 1, extras, NULL) AS extras")
+
+
+def dropped_rows(cleaned: DataFrame, sets: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ``row_id`` and name of each row that is not the first of its :func:`equal_sets`.
+
+    Only the sets of several rows are joined back, so the bulk of the rows is neither sorted nor shuffled again.
+    """
+    # Adding zero makes the two zeros of floating point one, as grouping does.
+    values = [f"{column} + 0 AS {column}" if column in METRICS else column for column in CANONICAL_COLUMNS]
+    content = f"struct({', '.join([*within, *values])}, extras) AS content"
+    repeated = Dimension(sets.where("copies > 1").selectExpr(content, "row_id AS first_row_id"), ["content"])
+    members = repeated.join(repeated.sift(cleaned.selectExpr(content, "row_id")), apart_by=["row_id"])
+    return members.where("row_id != first_row_id").select(*[f"content.{name}" for name in (*within, KEY)], "row_id")
 
 
 def count_duplicates(rows: DataFrame, keys: Mapping[str, Sequence[str]], groups: Sequence[str] = ()) -> DataFrame:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from accordant.config import Config
 from accordant.dataflow.frames import stack
+from accordant.dataflow.storage import checkpoint
 from accordant.functions.columns import sql_list
 from accordant.functions.numbers import is_tidy_number
 from accordant.operators.cleaning import CONVERSION_ERROR, OK, RANGE_VIOLATION
-from accordant.schema import FIGURES, KEY, YEAR
+from accordant.operators.duplicates import dropped_rows, equal_sets
+from accordant.schema import CANONICAL_COLUMNS, FIGURES, KEY, YEAR
 
 SCHEMA_MAPPING = "SCHEMA_MAPPING"
 COUNTRY_NORMALIZATION = "COUNTRY_NORMALIZATION"
@@ -36,6 +38,7 @@ REASONS = {
 
 WHOLE_ROW = "*"
 
+_FIELDS = (KEY, *FIGURES)
 # Until an event is written out, its kind is a number, which keeps the generated code short.
 _CODES = {kind: code for code, kind in enumerate(REASONS)}
 _KIND = f"get(array({sql_list(REASONS)}), code) AS kind"
@@ -53,42 +56,43 @@ def _cell(field: str) -> str:
     )
 
 
-def _event_codes() -> Column:
+def _event_codes(cell: Column) -> Column:
     """A cell's events of renaming, of reading and of filling it, each null if there was none."""
-    is_read_text = F.expr(f"outcome = '{OK}' AND original_text IS NOT NULL")
-    is_year = F.expr(f"field = '{YEAR}'")
+    text, outcome = cell["original_text"], cell["outcome"]
+    is_read_text, is_year = (outcome == OK) & text.isNotNull(), cell["field"] == YEAR
     # Text without a year is left for the quarantine to report; only a fractional year is an error.
-    is_unusable = F.expr(f"outcome = '{CONVERSION_ERROR}'") & (~is_year | F.isnull("original_text"))
+    is_unusable = (outcome == CONVERSION_ERROR) & (~is_year | text.isNull())
     reading = (
-        F.when(F.expr("resolved AND original_text != name"), _CODES[COUNTRY_NORMALIZATION])
+        F.when(cell["resolved"] & (text != cell["name"]), _CODES[COUNTRY_NORMALIZATION])
         .when(is_read_text & is_year, _CODES[DATE_NORMALIZATION])
-        .when(is_read_text & ~is_tidy_number(F.col("original_text")), _CODES[NUMERIC_CLEANING])
+        .when(is_read_text & ~is_tidy_number(text), _CODES[NUMERIC_CLEANING])
         .when(is_unusable, _CODES[CONVERSION_ERROR])
-        .when(F.expr(f"outcome = '{RANGE_VIOLATION}'"), _CODES[RANGE_VIOLATION])
+        .when(outcome == RANGE_VIOLATION, _CODES[RANGE_VIOLATION])
     )
-    renaming = F.when(F.expr("source_column != field"), _CODES[SCHEMA_MAPPING])
-    filling = F.when(F.expr(f"number IS NOT NULL AND outcome != '{OK}'"), _CODES[MISSING_VALUE])
+    renaming = F.when(cell["source_column"] != cell["field"], _CODES[SCHEMA_MAPPING])
+    filling = F.when(cell["number"].isNotNull() & (outcome != OK), _CODES[MISSING_VALUE])
     return F.array(renaming, reading, filling)
 
 
-def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] = (KEY, *FIGURES)) -> DataFrame:
-    """The events of the given fields' cells. ``origin`` are the columns that tell a row's source.
+def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] = _FIELDS) -> DataFrame:
+    """The events of the given fields' cells. ``origin`` are the columns of a row that each of its events gets.
 
-    An event has ``row_id``, ``field``, ``kind``, the raw cell in ``original_text`` or ``original_number``,
-    the result in ``new_name`` or ``new_number``, and a ``reason``.
+    An event has ``row_id``, ``field``, ``kind``, the raw ``source_column``, its cell in ``original_text`` or
+    ``original_number``, the result in ``new_name`` or ``new_number``, and a ``reason``.
     """
-    cells = rows.selectExpr(*origin, "row_id", f"inline(array({', '.join(map(_cell, fields))}))")
-    events = cells.withColumn("code", F.explode(_event_codes())).where("code IS NOT NULL")
+    cells = rows.selectExpr(*origin, "row_id", f"explode(array({', '.join(map(_cell, fields))})) AS cell")
+    events = cells.withColumn("code", F.explode(_event_codes(F.col("cell")))).where("code IS NOT NULL")
     gives_number = tuple(_CODES[kind] for kind in (NUMERIC_CLEANING, DATE_NORMALIZATION, MISSING_VALUE))
     return events.selectExpr(
         *origin,
         "row_id",
-        "field",
+        "cell.field",
         _KIND,
-        "original_text",
-        "original_number",
-        f"if(code = {_CODES[COUNTRY_NORMALIZATION]}, name, NULL) AS new_name",
-        f"if(code IN {gives_number}, number, NULL) AS new_number",
+        "cell.source_column",
+        "cell.original_text",
+        "cell.original_number",
+        f"if(code = {_CODES[COUNTRY_NORMALIZATION]}, cell.name, NULL) AS new_name",
+        f"if(code IN {gives_number}, cell.number, NULL) AS new_number",
         _REASON,
     )
 
@@ -98,27 +102,47 @@ def filled_cell_events(rows: DataFrame, origin: Sequence[str], config: Config) -
     return cell_events(rows, origin, config.imputed_fields or FIGURES).where(f"kind = '{MISSING_VALUE}'")
 
 
-def cleaning_events(rows: DataFrame, distinct_rows: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The events of all cells, and one for each row that is not among ``distinct_rows``."""
-    identity = [*origin, "row_id"]
-    # The kept rows are nearly all rows, however few the optimizer expects.
-    dropped = rows.selectExpr(*identity).join(distinct_rows.selectExpr(*identity).hint("merge"), identity, "left_anti")
-    duplicates = dropped.selectExpr("*", f"'{WHOLE_ROW}' AS field", f"{_CODES[DUPLICATE_RESOLUTION]} AS code")
-    return stack([cell_events(rows, origin), duplicates.selectExpr(*identity, "field", _KIND, _REASON)])
+def cleaning_events(rows: DataFrame, origin: Sequence[str], sets: DataFrame | None = None) -> DataFrame:
+    """The events of all cells and of all exact duplicates, each with its row's name.
+
+    ``rows`` are read several times, so they should be stored. Pass their :func:`equal_sets` if those are at hand.
+    """
+    return stack([cell_events(rows, [*origin, KEY]), duplicate_events(rows, origin, sets)])
+
+
+def duplicate_events(rows: DataFrame, origin: Sequence[str], sets: DataFrame | None = None) -> DataFrame:
+    """One event for each row that repeats an earlier row of the same origin."""
+    dropped = dropped_rows(rows, equal_sets(rows, origin) if sets is None else sets, origin)
+    described = {"field": WHOLE_ROW, "kind": DUPLICATE_RESOLUTION, "reason": REASONS[DUPLICATE_RESOLUTION]}
+    return dropped.withColumns({name: F.lit(text) for name, text in described.items()})
 
 
 def conflict_events(settled: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """One event per settled conflict, from its ``country_name``, ``field``, ``kept_value`` and ``policy``."""
-    return settled.where("kept_value IS NOT NULL").selectExpr(
+    """One event per settled conflict, from its ``country_name``, ``field``, ``selected_value`` and ``policy``."""
+    return settled.where("selected_value IS NOT NULL").selectExpr(
         *origin,
+        KEY,
         "field",
         f"'{DUPLICATE_RESOLUTION}' AS kind",
-        "kept_value AS new_number",
-        f"concat('The rows of ', {KEY}, ' disagree; settled by ', policy) AS reason",
+        "selected_value AS new_number",
+        "concat('The rows of the country disagree; settled by ', policy) AS reason",
     )
 
 
-def count_events(events: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The log in brief: ``event_count`` and ``first_row_id`` per source, field and kind."""
-    kinds = events.groupBy(*origin, "field", "kind")
-    return kinds.agg(F.expr("count(*) AS event_count"), F.expr("min(row_id) AS first_row_id"))
+def count_events(rows: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The log in brief, without listing its events: ``event_count`` and ``first_row_id`` per origin, field and kind.
+
+    Each count also has the ``row_count`` of its origin. The rows are cleaned once, and are counted by the pattern of
+    their events, of which there are few.
+    """
+    codes = F.concat(*[_event_codes(F.expr(_cell(field))) for field in _FIELDS]).alias("codes")
+    rows = checkpoint(rows.select(*origin, "row_id", *CANONICAL_COLUMNS, "extras", codes))
+    counts = [F.expr("count(*) AS event_count"), F.expr("min(row_id) AS first_row_id")]
+    patterns = checkpoint(rows.groupBy(*origin, "codes").agg(*counts))
+    events = patterns.selectExpr("*", "posexplode(codes) AS (place, code)").where("code IS NOT NULL")
+    field = f"get(array({sql_list(_FIELDS)}), int(place * {len(_FIELDS)} DIV array_size(codes))) AS field"
+    kinds = events.selectExpr("*", field, _KIND).groupBy(*origin, "field", "kind")
+    cells = kinds.agg(F.expr("sum(event_count) AS event_count"), F.expr("min(first_row_id) AS first_row_id"))
+    duplicates = duplicate_events(rows, origin).groupBy(*origin, "field", "kind").agg(*counts)
+    sizes = patterns.groupBy(*origin).agg(F.expr("sum(event_count) AS row_count"))
+    return stack([cells, duplicates]).join(sizes, list(origin))

@@ -77,7 +77,7 @@ def digest_sources(
     for code in CODES:
         filled_row = f"if({code} IS NULL, NULL, first_row_id)"
         codes += [f"{code} AS {code}_first", f"{code} AS {code}_earliest", f"{filled_row} AS {code}_earliest_id"]
-    resolved = lookup.resolve(by_label, costly=True).selectExpr("*", *codes)
+    resolved = lookup.resolve_tallies(by_label).selectExpr("*", *codes)
     # A name now has one row per source and alias at most, and this one shuffle also serves to settle them.
     return combine(resolved.repartition(KEY, *per), [KEY, *per, "priority"], also)
 

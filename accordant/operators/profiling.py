@@ -183,7 +183,7 @@ def profile_sources(staged: DataFrame, lookup: AliasLookup, source: Sequence[str
         F.expr("sum(text_cells) AS text_cells"),
     )
     return (
-        lookup.resolve(with_label_key(labels, "raw_label"), costly=True)
+        lookup.resolve_tallies(with_label_key(labels, "raw_label"))
         .groupBy(*source, "column_count", "has_label")
         .agg(
             F.expr("sum(row_count) AS row_count"),

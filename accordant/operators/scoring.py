@@ -14,21 +14,24 @@ WEIGHTS = {"missing": 25, "duplicate": 10, "unresolved": 20, "conversion": 15, "
 POINTS = tuple(f"{defect}_points" for defect in WEIGHTS)
 # Ranges are applied only by cleaning, so a raw source cannot lose points for them.
 RAW_POINTS = tuple(name for name in POINTS if name != "range_points")
+RATIO_PLACES = 4
 
 _SOURCES_PER_BLOCK = 4096
 
 
 def score(counts: DataFrame, **shares: tuple[str, str]) -> DataFrame:
-    """Add ``<defect>_points`` and ``score`` to rows that have a ``row_count``.
+    """Add ``<defect>_points``, the ``ratios`` behind them and ``score`` to rows that have a ``row_count``.
 
     Each keyword names a defect and gives its share as SQL for a part and a whole. Shares are capped at 1,
     and defects that are left out cost nothing. Without rows, the score is 0 and the points are null.
     """
     points = {name: F.expr("if(row_count > 0, 0, NULL)") for name in POINTS}
+    ratios = []
     for defect, (part, whole) in shares.items():
         lost = F.expr(f"if(row_count > 0, {WEIGHTS[defect]} * least({part}, {whole}), NULL)")
         points[f"{defect}_points"] = rounded_ratio(lost, F.expr(whole))
-    return counts.withColumns(points).selectExpr(
+        ratios.append(rounded_ratio(F.expr(part), F.expr(whole), RATIO_PLACES).cast("double").alias(f"{defect}_ratio"))
+    return counts.withColumns(points | {"ratios": F.struct(*ratios)}).selectExpr(
         f"* EXCEPT ({', '.join(POINTS)})",
         *[f"CAST({name} AS DOUBLE) AS {name}" for name in POINTS],
         f"CAST(coalesce(100 - ({' + '.join(POINTS)}), 0) AS DOUBLE) AS score",

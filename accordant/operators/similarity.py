@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accordant.dataflow.bloom import BloomFilter
 from accordant.dataflow.components import link_by_token
 from accordant.dataflow.frames import compute_once, spread
-from accordant.dataflow.joins import balanced_join, expanding_join, with_totals
+from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
 from accordant.dataflow.storage import checkpoint
 
 # Deletion variants grow with a power of the length, so longer texts are matched by pieces instead.
@@ -13,16 +14,21 @@ LONG_TEXT = 64
 _PIECES = 24
 
 
-def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
+def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int, least_shared: int) -> DataFrame:
     """Every ``probe`` and ``target`` within ``max_distance`` edits of each other, with their ``distance``.
 
-    Both inputs are stored frames of distinct texts, with the single column ``probe`` and ``target``.
+    Both inputs are stored frames of distinct texts, with the single column ``probe`` and ``target``. Unequal texts
+    must keep ``least_shared`` characters in common, so short ones get fewer edits: with all, they would all match.
     """
-    short_probes = _deletion_variants(probes.where(f"length(probe) <= {LONG_TEXT}"), "probe", max_distance)
-    short_targets = targets.where(f"length(target) <= {LONG_TEXT + max_distance}")
-    # Spark cannot see how much the variants outgrow their texts, and must not broadcast them.
-    variants = _deletion_variants(short_targets, "target", max_distance).hint("merge")
-    candidates = short_probes.join(variants, "variant").select("probe", "target")
+
+    def variants(texts: DataFrame, text: str, longest: int) -> DataFrame:
+        return _deletion_variants(texts.where(f"length({text}) <= {longest}"), text, max_distance, least_shared)
+
+    # Most variants of the targets are no probe's, and are dropped where they are made.
+    wanted = Dimension(variants(probes, "probe", LONG_TEXT), ["variant"])
+    sieve = BloomFilter(wanted.rows, wanted.keys, wanted.row_count)
+    offered, _ = sieve.split(variants(targets, "target", LONG_TEXT + max_distance))
+    candidates = expanding_join(wanted.rows, offered, ["variant"]).select("probe", "target")
 
     long_probes = probes.where(f"length(probe) > {LONG_TEXT}")
     if not long_probes.isEmpty():
@@ -32,16 +38,14 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
     return compute_once(candidates.distinct(), distance=distance).where("distance >= 0")
 
 
-def _deletion_variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
-    """Hashes of each text with up to ``deletions`` characters taken out. Near texts share one.
-
-    All texts with the same variant are near each other, so no variant is hot however many texts there are.
-    """
+def _deletion_variants(texts: DataFrame, text: str, deletions: int, shortest: int) -> DataFrame:
+    """Hashes of each text with up to ``deletions`` characters taken out, down to ``shortest``. Near texts share one."""
     variants = spread(texts, text).selectExpr(text, f"{text} AS variant", "1 AS start")
     for _ in range(deletions):
         # The place after the end deletes nothing. Within a run of equal characters one place is enough.
         variants = (
             variants.selectExpr("*", "explode(sequence(start, length(variant) + 1)) AS place")
+            .where(f"place > length(variant) OR length(variant) > {shortest}")
             .where("place = start OR substr(variant, place, 1) != substr(variant, place - 1, 1)")
             .selectExpr(text, "overlay(variant, '', place, 1) AS variant", "place AS start")
         )
@@ -86,7 +90,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         return edges
     probes = long_texts.selectExpr("text AS probe", "node AS a")
     targets = long_texts.selectExpr("text AS target", "node AS b")
-    pairs = checkpoint(near_matches(probes.drop("a"), targets.drop("b"), 1))
+    pairs = checkpoint(near_matches(probes.drop("a"), targets.drop("b"), 1, LONG_TEXT))
     return edges.union(balanced_join(balanced_join(pairs, probes, ["probe"]), targets, ["target"]).select("a", "b"))
 
 

@@ -54,7 +54,10 @@ def upload_schemas(uploads: ParsedUploads) -> DataFrame:
 
 
 def stage_uploads(uploads: ParsedUploads) -> DataFrame:
-    """The staged rows of all readable uploads, with the ``FILE`` columns; ``row_id`` counts a file's records."""
+    """The staged rows of all readable uploads, with the ``FILE`` columns; ``row_id`` counts a file's records.
+
+    ``numerals`` has, in the order of ``ROLES``, the cells of numeric columns as they were written.
+    """
     layout = ("header", "numeric", "mapped", "unmapped", "roles[0].column_index AS label")
     records = kept_records(_mapped_blocks(uploads), *FILE, *layout)
     fields = F.col("fields")
@@ -62,14 +65,14 @@ def stage_uploads(uploads: ParsedUploads) -> DataFrame:
     def typed_cell(index: Column, place: Column) -> Column:
         cell, is_number = cell_at(fields, index), F.get("numeric", index) & (place != ROLES.index(KEY))
         text, number = F.when(~is_number, cell), F.when(is_number, cell.try_cast("double"))
-        return F.struct(text.alias("text"), number.alias("number"))
+        return F.struct(text.alias("text"), number.alias("number"), F.when(is_number, cell).alias("numeral"))
 
     picked = {
         "cells": F.transform("mapped", typed_cell),
         "extras": F.transform("unmapped", lambda index: _comparable(cell_at(fields, index), F.get("numeric", index))),
         "raw_label": cell_at(fields, F.col("label")),
     }
-    staged = []
+    staged = ["cells.numeral AS numerals"]
     for place, field in enumerate(ROLES):
         staged += [
             f"get(header, mapped[{place}]) AS {field}_column",

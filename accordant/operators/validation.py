@@ -24,6 +24,19 @@ FAIL = "FAIL"
 
 # SQL over the measures: the null cells beside the name.
 MISSING_ATTRIBUTES = " + ".join(f"{column}_nulls" for column in ATTRIBUTES)
+# SQL over a verdict: its checks, each with a message that says what was found.
+EXPLAINED_CHECKS = """
+    transform(checks, check -> struct(check.check_code, check.rule, check.limit, check.passed, check.actual, CASE
+        WHEN check.actual IS NULL THEN concat(check.rule, ': ', if(check.passed, 'yes', 'no'))
+        WHEN check.check_code = 'NON_EMPTY' THEN concat('Rows in the dataset: ', bigint(check.actual))
+        WHEN check.check_code = 'NO_DUPLICATES'
+            THEN concat('Rows that repeat a country: ', bigint(check.actual), '; the limit is ', check.limit)
+        WHEN startswith(check.check_code, 'RANGE_')
+            THEN concat('Values of ', lower(substr(check.check_code, 7)), ' outside ', check.limit, ': ',
+                bigint(check.actual))
+        ELSE concat('Rows without ', if(check.check_code = 'COUNTRY_KEY', 'a country',
+            lower(substr(check.check_code, 9))), ': ', check.actual, '%; the limit is ', check.limit)
+    END AS message))"""
 
 
 def _measure(rows: DataFrame, groups: Sequence[str], config: Config, also: Sequence[Column] = ()) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.components import link_by_token, with_components
-from accordant.dataflow.frames import compute_once
+from accordant.dataflow.frames import compute_once, stack
 from accordant.dataflow.joins import balanced_join, with_totals
 from accordant.dataflow.numbering import running_total
 from accordant.dataflow.storage import checkpoint
-from accordant.functions.labels import label_key
+from accordant.functions.labels import decomposed, label_key
 from accordant.functions.ratios import exceeds_percent
 from accordant.operators.aliases import name_keys
 from accordant.operators.mapping import stage_sources
@@ -22,6 +22,10 @@ from accordant.sources.source import Source
 SHORTEST_COMPARED_KEY = 5
 SUGGESTION_DISTANCE = 2
 
+# Why an alias was added. Where both apply, the first in the alphabet counts.
+ACCENT_FREE = "accent_free"
+ONE_EDIT = "one_edit"
+
 
 def unresolved_labels(sources: Sequence[Source], lookup_table: DataFrame) -> DataFrame:
     """Per key that no entity offers: its ``row_count``, ``spellings``, ``source_count`` and ``top_spelling``.
@@ -68,7 +72,8 @@ def suggest_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
     """
     known = lookup_table.selectExpr("label_key AS target", "entity_id", KEY)
     probes = _comparable(labels).selectExpr("label_key AS probe")
-    matches = checkpoint(near_matches(probes, known.select("target"), SUGGESTION_DISTANCE))
+    least_shared = SHORTEST_COMPARED_KEY - SUGGESTION_DISTANCE
+    matches = checkpoint(near_matches(probes, known.select("target"), SUGGESTION_DISTANCE, least_shared))
     nearest = balanced_join(matches, known, ["target"]).groupBy("probe")
     nearest = nearest.agg(
         F.expr(f"min(struct(distance, entity_id, target, {KEY})) AS best"),
@@ -84,6 +89,28 @@ def suggest_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
     )
 
 
+def further_aliases(labels: DataFrame, lookup_table: DataFrame) -> DataFrame:
+    """The keys that are safe to add to the stored lookup, each with its ``entity_id``, name and ``reason``.
+
+    These are the forms of its keys without accents, and then the unresolved ``labels`` that are one edit from the
+    keys of exactly one entity. Both are judged against the lookup as it is, so a resolved label keeps its entity.
+    """
+    accented = lookup_table.where("octet_length(label_key) > length(label_key)")
+    plain = checkpoint(accented.withColumn("label_key", label_key(decomposed(F.col("label_key")))))
+    plain = plain.join(lookup_table.select("label_key"), "label_key", "left_anti")
+    near = suggest_aliases(labels, lookup_table).where("distance = 1 AND NOT ambiguous")
+    offers = stack([plain.withColumn("reason", F.lit(ACCENT_FREE)), near.withColumn("reason", F.lit(ONE_EDIT))])
+    winners = offers.groupBy("label_key").agg(F.expr(f"min(struct(reason, entity_id, {KEY})) AS winner"))
+    return winners.select("label_key", "winner.*")
+
+
+def with_aliases(entities: DataFrame, added: DataFrame) -> DataFrame:
+    """The entity list with each ``label_key`` of ``added`` among the aliases of its entity."""
+    gained = added.groupBy("entity_id").agg(F.expr("sort_array(collect_list(label_key)) AS gained"))
+    extended = entities.join(gained, "entity_id", "left")
+    return extended.withColumn("aliases", F.expr("coalesce(concat(aliases, gained), aliases, gained)")).drop("gained")
+
+
 def cluster_labels(labels: DataFrame) -> DataFrame:
     """Group unresolved labels that are linked by single edits, each group under its most frequent key."""
     keys = _comparable(labels)

@@ -91,18 +91,18 @@ class Harmonization:
         """The checks of the validation gate on the dataset."""
         return validate(self.dataset(), config=self.config)
 
-    def source_profiles(self) -> DataFrame:
-        """One row of counts per raw source, empty ones included."""
+    def source_profiles(self, stored_rows: DataFrame | None = None) -> DataFrame:
+        """One row of counts per raw source, empty ones included. Stored :attr:`rows` spare reading the sources."""
         expected = [
             (source.name, priority, len(source.data_columns), self._has_label(source))
             for priority, source in enumerate(self.sources)
         ]
-        profiles = profile_sources(self.staged, self.lookup, ["source"])
+        profiles = profile_sources(self.staged if stored_rows is None else stored_rows, self.lookup, ["source"])
         return for_each(profiles, ["source", "priority", "column_count", "has_label"], expected)
 
-    def source_scores(self) -> DataFrame:
+    def source_scores(self, stored_rows: DataFrame | None = None) -> DataFrame:
         """:meth:`source_profiles` with each source's score and deductions."""
-        return score_raw(self.source_profiles())
+        return score_raw(self.source_profiles(stored_rows))
 
     def _has_label(self, source: Source) -> bool:
         return find_role(source.data_columns, KEY, self.config.strict_roles) is not None

@@ -1,17 +1,25 @@
 """Keeping a harmonized dataset current as batches of rows arrive, with the result of a full rebuild."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accordant.config import KEEP_FIRST_NON_NULL, MEAN_IMPUTATIONS
 from accordant.dataflow.storage import checkpoint
 from accordant.errors import ConfigError
-from accordant.functions.columns import text_array
+from accordant.functions.years import utc_quarter
 from accordant.operators.merge import combine, digest_sources, hide_placeholder_name, settle
 from accordant.plans.harmonization import Harmonization
 from accordant.schema import KEY
 from accordant.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
+# The batch of the sources that are no feed.
+FIRST_BATCH = "base"
+
+_ROWS = "coalesce(sum(row_count), 0)"
 _DIGEST_KEYS = [KEY, "source", "priority"]
 _LAST_RECEIVED = "max(last_received_at) AS last_received_at"
 
@@ -26,29 +34,49 @@ class IncrementalDataset:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _DIGEST_KEYS)
 
-    def merge(self, run: Harmonization, batch_name: Column) -> None:
-        """Upsert the rows of a run, one of whose sources carries ``received_at``, in batches by ``batch_name``.
+    def merge(self, run: Harmonization) -> None:
+        """Upsert what is new among the rows of a run, one of whose sources is a feed that carries ``received_at``.
 
-        Batches that the table has recorded are skipped. The others are digested in one pass, and then
-        upserted and recorded one by one in the order of their names. Without any rows the dataset is empty.
+        The first batch holds the other sources. After it, only the feed's rows since the last one merged are scanned.
+        They are digested in one pass, and then upserted and recorded by calendar quarter, oldest first. If the row
+        counts show that anything else was added or removed, the table is rebuilt, so that no row is ever lost.
         """
         if run.config.missing_imputation in MEAN_IMPUTATIONS:
             raise ConfigError("A mean changes with every batch, so it cannot be filled in incrementally")
-        rows = run.figures.withColumns({"batch": batch_name, "last_received_at": F.col("received_at")})
-        pending = rows.where(~F.array_contains(text_array(self.table.batches()), F.col("batch")))
-        digests = checkpoint(digest_sources(pending, run.lookup, ["batch", "source"], [F.expr(_LAST_RECEIVED)]))
-        for (batch,) in sorted(digests.select("batch").distinct().collect()):
+        digests = self._new_digests(run) if self.table.exists() else None
+        if digests is None:
+            digests = _digest_batches(run, F.lit(True))
+            self.table.replace(digests.where("batch IS NULL").drop("batch"), self._label(FIRST_BATCH))
+        for (batch,) in sorted(digests.select("batch").dropna().distinct().collect()):
             self._upsert(batch, digests.where(F.col("batch") == batch).drop("batch"))
-        if not self.table.exists():
-            self.table.replace(digests.drop("batch"))
 
     def read(self, feed: str, policy: str = KEEP_FIRST_NON_NULL) -> DataFrame:
         """The dataset, with each country's ``feed_rows`` from the source ``feed`` and its ``last_received_at``."""
         feed_rows = F.sum(F.when(F.col("source") == feed, F.col("row_count")).otherwise(0)).alias("feed_rows")
         return hide_placeholder_name(settle(self.table.read(), [KEY], policy, [feed_rows, F.expr(_LAST_RECEIVED)]))
 
+    def _new_digests(self, run: Harmonization) -> DataFrame | None:
+        """The digests of the rows since the last one merged, unless the stored rows and these are not all there are."""
+        merged_rows, mark = self.table.read().selectExpr(_ROWS, "unix_micros(max(last_received_at))").first()
+        is_new = F.isnotnull("received_at") if mark is None else F.expr(f"received_at > timestamp_micros({mark})")
+        digests = _digest_batches(run, is_new)
+        if merged_rows + digests.selectExpr(_ROWS).first()[0] == run.staged.count():
+            return digests
+        log.warning("Rows have changed behind what %s has merged, so it is rebuilt", self.table.path)
+        return None
+
     def _upsert(self, batch: str, digests: DataFrame) -> None:
-        if self.table.exists():
-            both = digests.unionByName(self.table.read(only=digests))
-            digests = combine(both, _DIGEST_KEYS, also=[F.expr(_LAST_RECEIVED)])
-        self.table.add(digests, batch)
+        both = digests.unionByName(self.table.read(only=digests))
+        self.table.add(combine(both, _DIGEST_KEYS, also=[F.expr(_LAST_RECEIVED)]), self._label(batch))
+
+    def _label(self, batch: str) -> str:
+        """The name under which a batch is recorded. Later parts of one are numbered."""
+        earlier = sum(label.partition("+")[0] == batch for label in self.table.batches())
+        return f"{batch}+{earlier}" if earlier else batch
+
+
+def _digest_batches(run: Harmonization, is_wanted: Column) -> DataFrame:
+    """The stored digests of the wanted rows by ``batch``, which is null for those that are not of the feed."""
+    arrival = F.col("received_at")
+    rows = run.figures.where(is_wanted).withColumns({"batch": utc_quarter(arrival), "last_received_at": arrival})
+    return checkpoint(digest_sources(rows, run.lookup, ["batch", "source"], [F.expr(_LAST_RECEIVED)]))

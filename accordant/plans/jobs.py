@@ -13,12 +13,11 @@ from accordant.config import CONFLICT_POLICIES, DEFAULTS, MEAN_IMPUTATIONS
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
 from accordant.dataflow.numbering import number_rows
-from accordant.dataflow.storage import checkpoint
+from accordant.dataflow.storage import checkpoint, spool
 from accordant.functions.columns import sql_list
 from accordant.functions.products import exact_product, exact_sum
 from accordant.operators import lineage
 from accordant.operators.cleaning import rejection_counts, rejection_totals
-from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.merge import ORIGINS, digest, hide_placeholder_name, named, settle
 from accordant.operators.scoring import POINTS, score_harmonized, score_raw, scores_named, weigh_scores
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
@@ -41,10 +40,11 @@ class Jobs:
     uploads: DataFrame
 
     def only(self, job_ids: DataFrame) -> "Jobs":
-        """These jobs alone; uploads that none of them asks for are not even parsed."""
+        """These jobs alone; uploads that none of them asks for are neither shuffled nor parsed."""
         chosen = Dimension(job_ids, ["job_id"])
         job_sources = chosen.join(self.job_sources)
-        uploads = balanced_join(self.uploads, job_sources.select("source_id").distinct(), ["source_id"])
+        wanted = Dimension(job_sources.select("source_id").distinct(), ["source_id"])
+        uploads = spool(wanted.join_wide(self.uploads, "left_semi"))
         return replace(self, requests=chosen.join(self.requests), job_sources=job_sources, uploads=uploads)
 
     def options(self) -> DataFrame:
@@ -135,10 +135,9 @@ def count_job_events(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
 
     ``file_rows`` are read several times, so they should be stored.
     """
-    distinct_rows = checkpoint(drop_exact_duplicates(file_rows, FILE).select(*FILE, "row_id"))
-    events = lineage.cleaning_events(file_rows, distinct_rows, ["source_id"])
-    counts = checkpoint(events.groupBy("source_id", "kind").count())
-    kinds = rows_by_job(counts, jobs.files(distinct_rows.select(*FILE).distinct())).groupBy("job_id", "kind")
+    events = lineage.count_events(file_rows, ["source_id"]).groupBy("source_id", "kind")
+    counts = checkpoint(events.agg(F.expr("sum(event_count) AS count")))
+    kinds = rows_by_job(counts, jobs.files(file_rows.select(*FILE).distinct())).groupBy("job_id", "kind")
     return kinds.agg(F.expr("sum(count) AS event_count"), F.expr("count(*) AS file_count"))
 
 
@@ -193,7 +192,10 @@ class JobHarmonization:
         return self._judged(self.files.select("job_id").distinct(), datasets)
 
     def summaries(self, datasets: DataFrame) -> DataFrame:
-        """:meth:`verdicts` with the rows in and out, duplicates removed, rejected cells, gaps and the score."""
+        """:meth:`verdicts` with the rows in and out, duplicates removed, rejected cells, gaps and the score.
+
+        A job whose joined rows number more than 38 digits has no ``duplicates_removed``, and ``count_overflowed``.
+        """
         inputs = self.files.groupBy("job_id").agg(
             F.expr("sum(input_rows) AS input_rows"),
             F.expr("sum(exact_duplicates) AS exact_duplicates"),
@@ -208,6 +210,7 @@ class JobHarmonization:
             "input_rows",
             "row_count AS output_rows",
             "try_add(if(row_count = 0, 0, merged_rows), exact_duplicates - row_count) AS duplicates_removed",
+            "row_count > 0 AND merged_rows IS NULL AS count_overflowed",
             "conversion_errors",
             "range_violations",
             "missing_cells AS missing_after",

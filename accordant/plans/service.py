@@ -4,7 +4,7 @@
 
     <folder>/updates/, <folder>/jobs/     the job ledger
     <folder>/datasets/                    one row per succeeded job, pointing to its outputs
-    <folder>/outputs/<attempt>/           rows (CSV), quality (JSON), lineage and conflicts (Parquet)
+    <folder>/outputs/<attempt>/           rows (CSV), quality (JSON), lineage and conflicts (Parquet), in shards by job
 
 Outputs are written first, then registered, and only then does a job count as finished. An attempt that
 stops halfway leaves a folder that nothing points to, and its jobs are simply run again.
@@ -16,23 +16,20 @@ from pyspark.sql import functions as F
 from accordant.config import require_one_of
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension
-from accordant.dataflow.limits import shuffle_partitions
 from accordant.dataflow.storage import checkpoint, new_id
 from accordant.errors import NothingStored
-from accordant.operators import lineage
 from accordant.operators.aliases import AliasLookup
-from accordant.operators.cleaning import clean_for_reuse
-from accordant.operators.conflicts import overruled_values
-from accordant.operators.duplicates import drop_exact_duplicates
-from accordant.operators.imputation import fill
+from accordant.operators.cleaning import clean_parsed
 from accordant.operators.merge import hide_placeholder_name
 from accordant.operators.profiling import profile_sources
 from accordant.operators.upload_mapping import stage_uploads
+from accordant.operators.validation import EXPLAINED_CHECKS
+from accordant.plans.job_logs import JobLogs
 from accordant.plans.job_states import FAILED, QUEUED, RUNNING, SUCCEEDED, JobLedger
-from accordant.plans.jobs import FILLS, JobHarmonization, Jobs, has_known_policy, rows_by_job, weigh_files
+from accordant.plans.jobs import JobHarmonization, Jobs, has_known_policy, weigh_files
 from accordant.schema import CANONICAL_COLUMNS, KEY
 from accordant.session import concurrently
-from accordant.sources.sinks import CANONICAL_DDL, CSV_OPTIONS, write_json_records
+from accordant.sources.shards import read_by_key, write_by_key
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.uploads import ParsedUploads
 
@@ -86,19 +83,13 @@ class JobService:
         return finished.union(unfinished.join(outcomes, "job_id").select(finished.columns))
 
     def read_rows(self, job_id: int) -> DataFrame:
-        """The dataset of a succeeded job. Only the files of the job's shard are read."""
-        entry = self._registered(job_id)
-        reader = self.spark.read.schema(f"job_id bigint, {CANONICAL_DDL}, shard int")
-        # No cell equals this null value, so an empty quoted name stays apart from an absent one.
-        rows = reader.csv(f"{entry.outputs}/rows", nullValue="\0", multiLine=True, **CSV_OPTIONS)
-        shard = _shard(F.lit(job_id).cast("bigint"), entry.shards)
-        return rows.where((F.col("shard") == shard) & (F.col("job_id") == job_id)).select(*CANONICAL_COLUMNS)
+        """The dataset of a succeeded job."""
+        return read_by_key(self.spark, f"{self._registered(job_id).outputs}/rows", job_id).select(*CANONICAL_COLUMNS)
 
     def read_report(self, job_id: int, name: str) -> DataFrame:
         """The ``quality`` report, ``lineage`` or ``conflicts`` of a succeeded job."""
         require_one_of("report", name, ("quality", "lineage", "conflicts"))
-        reader = self.spark.read.format("json" if name == "quality" else "parquet")
-        return reader.load(f"{self._registered(job_id).outputs}/{name}").where(F.col("job_id") == job_id)
+        return read_by_key(self.spark, f"{self._registered(job_id).outputs}/{name}", job_id)
 
     def _registered(self, job_id: int) -> Row:
         entry = self.datasets.read().where(F.col("job_id") == job_id).first()
@@ -107,10 +98,6 @@ class JobService:
         return entry
 
 
-def _shard(job_id: Column, shards: int) -> Column:
-    return F.pmod(F.hash(job_id), F.lit(shards))
-
-
 class _Attempt:
     """One go at a set of jobs: their ``outcomes``, and what there is to write for those that succeed."""
 
@@ -119,7 +106,7 @@ class _Attempt:
         self._lookup, staged = concurrently(
             self._spark, lambda: AliasLookup.of(entities), lambda: stage_uploads(ParsedUploads(jobs.uploads))
         )
-        self._file_rows = clean_for_reuse(staged, self._lookup)
+        self._file_rows = clean_parsed(staged, self._lookup, reused=True)
         harmonization = JobHarmonization(jobs, self._file_rows, counts_duplicates=True)
         merged = checkpoint(harmonization.merged())
         summaries = checkpoint(harmonization.summaries(hide_placeholder_name(merged)))
@@ -133,12 +120,11 @@ class _Attempt:
 
     def write(self, folder: str) -> DataFrame:
         """Write the outputs of the succeeded jobs and return their entries for the registry."""
-        shards = shuffle_partitions(self._spark)
         quality, *_ = concurrently(
             self._spark,
             lambda: self._write_quality(folder),
             lambda: self._write_logs(folder),
-            lambda: self._write_rows(folder, shards),
+            lambda: self._write_rows(folder),
         )
         return quality.select(
             "job_id",
@@ -149,37 +135,27 @@ class _Attempt:
             "quality_after",
             "validation_status",
             F.lit(folder).alias("outputs"),
-            F.lit(shards).alias("shards"),
             F.current_timestamp().alias("saved_at"),
         )
 
-    def _write_rows(self, folder: str, shards: int) -> None:
-        shard = _shard(F.col("job_id"), shards).alias("shard")
-        rows = hide_placeholder_name(self._merged).select(shard, "job_id", *CANONICAL_COLUMNS)
-        ordered = rows.orderBy("shard", "job_id", F.asc_nulls_last(KEY))
-        ordered.write.partitionBy("shard").csv(f"{folder}/rows", **CSV_OPTIONS)
+    def _write_rows(self, folder: str) -> None:
+        rows = hide_placeholder_name(self._merged).select("job_id", *CANONICAL_COLUMNS)
+        write_by_key(rows, f"{folder}/rows", "job_id", "csv", F.asc_nulls_last(KEY))
 
     def _write_quality(self, folder: str) -> DataFrame:
         before = weigh_files(self._files, profile_sources(self._file_rows, self._lookup, ["source_id"]))
         owners = self._requests.select("job_id", "owner_id", "workspace_id")
         quality = checkpoint(side_by_side([owners, before, self._summaries], ["job_id"]))
-        write_json_records(quality, f"{folder}/quality")
+        write_by_key(quality.withColumn("checks", F.expr(EXPLAINED_CHECKS)), f"{folder}/quality", "job_id", "json")
         return quality
 
     def _write_logs(self, folder: str) -> None:
-        origin = ["job_id", "source_id"]
-        job_rows = rows_by_job(self._file_rows, self._files, *FILLS.values())
-        job_rows = fill(job_rows, {field: F.col(name) for field, name in FILLS.items()})
-        distinct_rows = checkpoint(drop_exact_duplicates(job_rows, origin))
-
-        def write_conflicts() -> None:
-            conflicts = overruled_values(distinct_rows, self._merged, ["job_id", KEY], ["source_id", "row_id"])
-            conflicts.write.parquet(f"{folder}/conflicts")
-
-        def write_lineage() -> None:
-            lineage.cleaning_events(job_rows, distinct_rows, origin).write.parquet(f"{folder}/lineage")
-
-        concurrently(self._spark, write_conflicts, write_lineage)
+        logs = JobLogs(self._files, self._file_rows)
+        concurrently(
+            self._spark,
+            lambda: write_by_key(logs.conflicts, f"{folder}/conflicts", "job_id"),
+            lambda: write_by_key(logs.lineage(), f"{folder}/lineage", "job_id"),
+        )
 
 
 def _outcomes(options: DataFrame, sources: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A link is unique in ``workspace_id`` and ``source_id``, and has ``is_included``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accordant.dataflow.joins import balanced_join, expanding_join
+from accordant.dataflow.joins import Dimension, balanced_join, expanding_join
 from accordant.dataflow.numbering import number_rows
 from accordant.dataflow.storage import checkpoint
 from accordant.operators.merge import ORIGINS, digest, hide_placeholder_name, named, settle
@@ -97,5 +97,5 @@ def plan_deletions(uploads: DataFrame, job_sources: DataFrame, links: DataFrame)
 
 def without_deleted(table: DataFrame, deletions: DataFrame) -> DataFrame:
     """The uploads or links that :func:`plan_deletions` leaves."""
-    deleted = deletions.where("outcome = 'deleted'").select("source_id", "outcome")
-    return balanced_join(table, deleted, ["source_id"], "left").where("outcome IS NULL").select(table.columns)
+    deleted = Dimension(deletions.where("outcome = 'deleted'").select("source_id"), ["source_id"])
+    return deleted.join_wide(table, "left_anti").select(table.columns)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accordant.config import Config
-from accordant.dataflow.storage import new_folder, write_table
+from accordant.dataflow.storage import new_folder, spool, write_table
 from accordant.operators import lineage
 from accordant.operators.cleaning import REJECTED, cells_with, figure_cells, lossy_readings, read_figures, row_problems
 from accordant.operators.imputation import impute
+from accordant.plans.harmonization import Harmonization
 from accordant.queries import inputs
 from accordant.queries.inputs import SOURCE_TABLE
-from accordant.schema import CANONICAL_COLUMNS, CODES, KEY, METRICS, ROLES, YEAR
-from accordant.sources.tables import BULLETINS, HEALTH
+from accordant.schema import CANONICAL_COLUMNS, CODES, KEY, METRICS, YEAR
+from accordant.sources.source import RAW_CELLS
+from accordant.sources.tables import BULLETINS, HEALTH, read_sources
 
 DEFAULT_YEAR = 2023
 
@@ -79,8 +81,8 @@ def impute_default_year(
 def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The rows that need a second look, with every reason. They go to ``quarantine``, the rest to ``accepted``."""
     output = output or new_folder(spark, "quarantine")
-    raw_cells = [f"{field}_{form}" for field in ROLES for form in ("text", "number")]
-    checked = inputs.harmonization(spark, folder).rows.withColumns(
+    sources = [source.with_raw_cells() for source in read_sources(spark, folder)]
+    checked = Harmonization(sources, inputs.entities(spark, folder)).rows.withColumns(
         {"reasons": row_problems(), "rejected_cells": cells_with(*REJECTED)}
     )
     sorted_rows = checked.selectExpr(
@@ -89,7 +91,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
         *CANONICAL_COLUMNS,
         "reasons",
         "rejected_cells",
-        f"if(array_size(reasons) = 0, NULL, struct({', '.join(raw_cells)}, extras)) AS raw_cells",
+        f"if(array_size(reasons) = 0, NULL, {RAW_CELLS}) AS raw_cells",
         "if(array_size(reasons) = 0, 'accepted', 'quarantine') AS destination",
     )
     # One write fills both tables, so that no row can end up in both or in neither.
@@ -100,16 +102,13 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
 def transformation_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One event per renamed, changed, rejected or dropped value, written as a table by source and kind."""
     output = output or new_folder(spark, "lineage")
-    run = inputs.harmonization(spark, folder)
-    events = lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"])
+    events = lineage.cleaning_events(spool(inputs.harmonization(spark, folder).rows), ["source"])
     events = events.withColumnRenamed("source", "source_table")
-    return write_table(events, output, "source_table", "kind").selectExpr(*events.columns)
+    return write_table(events, output, "source_table", "kind").selectExpr(*events.columns).drop(KEY, "source_column")
 
 
 def lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The lineage in brief: events per source, field and kind, also as a share of the source's rows."""
-    run = inputs.harmonization(spark, folder)
-    counts = lineage.count_events(lineage.cleaning_events(run.rows, run.distinct_rows(), ["source"]), ["source"])
-    return counts.join(run.staged.groupBy("source").count(), "source").selectExpr(
-        SOURCE_TABLE, "field", "kind", "event_count", "first_row_id", "event_count / count AS row_share"
+    return lineage.count_events(inputs.harmonization(spark, folder).rows, ["source"]).selectExpr(
+        SOURCE_TABLE, "field", "kind", "event_count", "first_row_id", "event_count / row_count AS row_share"
     )

@@ -50,7 +50,7 @@ def diff_batch_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def publish_workspace_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish each workspace's newest dataset with unique names; the others are listed in ``refused``."""
     output = output or new_folder(spark, "publishing")
-    published = StoredTable(spark, f"{output}/published")
+    published = datasets.PublishedTables(spark, f"{output}/published")
     requests = read_table(spark, folder, "job_requests")
     refused = datasets.publish_newest(inputs.stored_rows(spark, folder), requests, published)
     StoredTable(spark, f"{output}/refused").replace(refused)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accordant.config import DEFAULTS, Config
 from accordant.operators.aliases import AliasLookup, lookup_table
-from accordant.operators.cleaning import clean, clean_for_reuse
+from accordant.operators.cleaning import clean_parsed
 from accordant.operators.mapping import stage_sources
 from accordant.operators.profiling import profile_sources
 from accordant.operators.upload_mapping import stage_uploads
@@ -43,15 +43,15 @@ def parsed_uploads(spark: SparkSession, folder: str) -> ParsedUploads:
     return ParsedUploads(uploads(spark, folder))
 
 
-def cleaned_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_uploads(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
     """Every kept record of every readable upload with its canonical values, duplicates included."""
-    return clean(*_staged_uploads_and_lookup(spark, folder))
+    return clean_parsed(*_staged_uploads_and_lookup(spark, folder), reused=reused)
 
 
-def reusable_uploads(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def reusable_uploads(spark: SparkSession, folder: str, config: Config = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """:func:`cleaned_uploads` and :func:`upload_profiles` from a single, stored parse of the files."""
     staged, lookup = _staged_uploads_and_lookup(spark, folder)
-    rows = clean_for_reuse(staged, lookup)
+    rows = clean_parsed(staged, lookup, config, reused=True)
     return rows, profile_sources(rows, lookup, FILE)
 
 

@@ -1,5 +1,7 @@
 """The jobs that users request: their sources, datasets, conflicts, scores and states."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accordant.dataflow.frames import side_by_side, stack
@@ -11,6 +13,7 @@ from accordant.operators.merge import named
 from accordant.operators.scoring import RAW_POINTS, compare_deductions, score_raw, weigh_scores
 from accordant.operators.validation import list_checks
 from accordant.plans import job_states
+from accordant.plans.job_logs import JobLogs
 from accordant.plans.jobs import (
     JobHarmonization,
     count_job_events,
@@ -22,9 +25,12 @@ from accordant.plans.jobs import (
 from accordant.plans.service import JobService
 from accordant.queries import inputs
 from accordant.schema import CANONICAL_COLUMNS, KEY
+from accordant.sources.shards import write_by_key
 from accordant.sources.tables import read_table
 from accordant.sources.uploads import FILE
 
+log = logging.getLogger(__name__)
+
 
 def _readable_files(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return inputs.parsed_uploads(spark, folder).files().where("readable").selectExpr(*FILE, *columns)
@@ -56,7 +62,11 @@ def harmonize_job_sources(spark: SparkSession, folder: str) -> DataFrame:
 def job_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """For each job's owner: rows in and out, duplicates, rejected cells, remaining gaps and the score."""
     run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder), counts_duplicates=True)
-    return run.summaries(run.datasets()).drop("deductions_after", "validation_status", "failed_checks", "checks")
+    details = ("deductions_after", "validation_status", "failed_checks", "checks")
+    summaries = checkpoint(run.summaries(run.datasets()).drop(*details))
+    if overflowed := summaries.where("count_overflowed").count():
+        log.warning("%d jobs have no duplicates_removed, since their joined rows number over 38 digits", overflowed)
+    return summaries.drop("count_overflowed")
 
 
 def weighted_job_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +92,7 @@ def validate_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells and rows of each job's files cleaning renames, changes, rejects or drops."""
-    file_rows, _ = inputs.reusable_uploads(spark, folder)
-    return count_job_events(inputs.jobs(spark, folder), file_rows)
+    return count_job_events(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder, reused=True))
 
 
 def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,6 +109,21 @@ def job_conflict_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _job_logs(spark: SparkSession, folder: str) -> JobLogs:
+    file_rows = inputs.cleaned_uploads(spark, folder, reused=True)
+    return JobLogs(JobHarmonization(inputs.jobs(spark, folder), file_rows).files, file_rows)
+
+
+def job_collapse_conflicts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The rival values that outlast each job's merge, and the one that the job's conflict policy selects."""
+    return write_by_key(_job_logs(spark, folder).conflicts, output or new_folder(spark, "job_conflicts"), "job_id")
+
+
+def job_transformation_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One event per value that a job renamed, changed, rejected, filled or dropped under its own policies."""
+    return write_by_key(_job_logs(spark, folder).lineage(), output or new_folder(spark, "job_lineage"), "job_id")
+
+
 def run_service_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run every requested job, and store and register the datasets that pass the gate."""
     service = JobService(spark, output or new_folder(spark, "service"))

@@ -51,7 +51,7 @@ def duplicate_conflicts(spark: SparkSession, folder: str, output: str | None = N
     output = output or new_folder(spark, "duplicate_conflicts")
     rivals = rival_values(inputs.harmonization(spark, folder).distinct_rows(), ["source", KEY])
     log = _logged(rivals.withColumnRenamed("source", "source_table"), KEEP_FIRST_NON_NULL, output)
-    settled = log.where("selected").withColumnRenamed("value", "kept_value")
+    settled = log.where("selected").withColumnRenamed("value", "selected_value")
     lineage.conflict_events(settled, ["source_table", "first_row_id AS row_id"]).write.parquet(f"{output}/lineage")
     return log.drop("policy")
 
@@ -75,6 +75,13 @@ def collapse_conflicts(spark: SparkSession, folder: str, output: str | None = No
     return _logged(conflicts, KEEP_FIRST_NON_NULL, output or new_folder(spark, "collapse_conflicts")).drop("policy")
 
 
+def rejected_value_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every value that the merge overruled, with its source, the value kept instead and the policy that decided."""
+    rejected = MergeConflicts(inputs.harmonization(spark, folder).distinct_rows(), SOURCE_TABLES).rejected()
+    output = output or new_folder(spark, "rejected_values")
+    return write_table(rejected.withColumnRenamed("source", "source_table"), f"{output}/conflicts")
+
+
 def value_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of the harmonized dataset, traced to the source row and raw cell that supplied it."""
     run = inputs.harmonization(spark, folder)

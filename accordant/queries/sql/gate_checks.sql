@@ -1,10 +1,13 @@
--- The 19 checks of each dataset, also of a run or a job without any rows.
+-- The 19 checks of each dataset, also of a run, a job or an upload without any rows.
 WITH wanted AS (
     SELECT *,
         unnest(['COUNTRY_NAME', 'ISO_ALPHA2', 'ISO_ALPHA3', 'GDP', 'POPULATION', 'YEAR', 'LIFE_EXPECTANCY']) AS code,
         unnest([NULL, NULL, NULL, 0, 0, 1900, 0]) AS low,
         unnest([NULL, NULL, NULL, NULL, NULL, 2100, 120]) AS high
-    FROM (SELECT kind, id FROM gated_cells UNION SELECT 'run', '' UNION SELECT 'job', job_id FROM runnable_job_files)
+    FROM (
+        SELECT kind, id FROM gated_cells UNION SELECT 'run', ''
+        UNION SELECT 'job', job_id FROM runnable_job_files UNION SELECT 'upload', source_id FROM cleaned_upload_rows
+    )
 ), measures AS (
     SELECT kind, id, code, low, count(gated_cells.code) AS size,
         size - count(text) - count(number) AS gaps,

@@ -3,6 +3,7 @@ WITH datasets AS (
     SELECT 'run' AS kind, '' AS id, * FROM harmonize_sources
     UNION ALL BY NAME SELECT 'stored' AS kind, dataset_id::VARCHAR AS id, *, data_year AS year FROM stored_rows
     UNION ALL BY NAME SELECT 'job' AS kind, job_id::VARCHAR AS id, * FROM harmonize_job_sources
+    UNION ALL BY NAME SELECT 'upload' AS kind, source_id::VARCHAR AS id, * FROM upload_datasets
     UNION ALL BY NAME SELECT 'provider' AS kind, provider AS id, * FROM provider_datasets
 )
 SELECT kind, id,

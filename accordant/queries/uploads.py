@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accordant.config import DEFAULTS, Config
 from accordant.dataflow.numbering import number_rows
 from accordant.dataflow.storage import checkpoint, new_folder
 from accordant.operators import profiling, upload_mapping, validation
 from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.scoring import RAW_POINTS, score_raw
+from accordant.plans.file_reports import quality_reports
 from accordant.plans.intake import SourceRegistry
 from accordant.queries import inputs
+from accordant.sources.shards import write_by_key
 from accordant.sources.tables import read_table
-from accordant.sources.uploads import FILE, preview, sniff, unreadable_files
+from accordant.sources.uploads import FILE, ParsedUploads, preview, sniff, unreadable_files
 
 _COLUMN = ["source_id", "column_index", "column_name"]
 
@@ -30,7 +33,7 @@ def sniff_file_formats(spark: SparkSession, folder: str) -> DataFrame:
 def load_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All uploads as one table of cells. Unreadable files give none, and are listed in ``unreadable``."""
     output = output or new_folder(spark, "load_uploads")
-    uploads = inputs.parsed_uploads(spark, folder)
+    uploads = ParsedUploads(inputs.uploads(spark, folder), stored=True)
     unreadable_files(uploads.files()).write.parquet(f"{output}/unreadable")
     return uploads.cells()
 
@@ -110,3 +113,19 @@ def audit_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = validation.judge(validation.measure_uploads(inputs.parsed_uploads(spark, folder)))
     checks = validation.list_checks(verdicts, "source_id")
     return checks.selectExpr("source_id", "check_code", "passed", "validation_status")
+
+
+def upload_quality_reports(
+    spark: SparkSession, folder: str, output: str | None = None, config: Config = DEFAULTS
+) -> DataFrame:
+    """Every upload harmonized on its own: its gaps, scores and failed checks, with the full report written as JSON."""
+    reports = checkpoint(quality_reports(*inputs.reusable_uploads(spark, folder, config), config))
+    write_by_key(reports, output or new_folder(spark, "upload_reports"), "source_id", "json")
+    return reports.selectExpr(
+        *("source_id", "input_rows", "output_rows", "missing_before", "missing_after"),
+        *("conversion_errors", "range_violations"),
+        *("ratios_before.missing_ratio", "ratios_before.duplicate_ratio AS duplicates_ratio", "resolved_ratio"),
+        *("quality_before", "quality_after", "failed_checks"),
+        "sort_array(filter(checks, check -> NOT check.passed)).message AS messages",
+        "run_status",
+    )

@@ -1,15 +1,17 @@
 """A raw table that takes part in a run."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from accordant.dataflow.storage import spool
+from accordant.functions.columns import quoted
 
 POSITION = "_position"
+RAW_CELLS = "_raw_cells"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class Source:
         """A source from rows without an order column. Their order is stored, so that a retry cannot change it."""
         return cls(name, spool(rows.withColumn(POSITION, F.monotonically_increasing_id())), POSITION)
 
+    def with_raw_cells(self) -> "Source":
+        """The source carrying ``RAW_CELLS``: its data cells exactly as they are, missing markers included."""
+        cells = F.struct(*map(quoted, self.data_columns))
+        return replace(self, rows=self.rows.withColumn(RAW_CELLS, cells), carried=(*self.carried, RAW_CELLS))
+
     @property
     def data_fields(self) -> list[StructField]:
         return [column for column in self.rows.schema if column.name not in (self.order_column, *self.carried)]

@@ -65,9 +65,9 @@ class StoredTable:
         """Rewrite the table as a single folder. A table with keys does so by itself from time to time."""
         self.replace(self.read())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(self._manifest(), [], rows, None)
+        self._commit(self._manifest(), [], rows, batch)
 
     def _commit(self, previous: dict, kept_folders: list[str], rows: DataFrame, batch: str | None) -> None:
         version = previous["version"] + 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accordant.dataflow.frames import compute_once, spread
 from accordant.dataflow.joins import balanced_join
 from accordant.dataflow.limits import BLOCK_RECORDS, WHOLE_UPLOAD_BYTES
-from accordant.dataflow.storage import checkpoint
+from accordant.dataflow.storage import checkpoint, store_measured
 from accordant.functions import csv_text
 from accordant.functions.missing import null_if_marker
 
@@ -43,16 +43,25 @@ class ParsedUploads:
 
     A file that ends inside a quote has no header and no records. A file is *readable* if it keeps a record.
 
+    With ``stored``, the bytes are read and parsed in one pass, for any number of readers. Otherwise a first pass
+    takes the large files only, and the small ones are parsed by whatever reads them, so that they are never written.
+
     Attributes:
         small_files: the files that are one block each.
         large_blocks: the stored blocks of the other files; ``None`` if there are no such files.
     """
 
-    def __init__(self, uploads: DataFrame):
-        is_large = f"length(file_bytes) > {WHOLE_UPLOAD_BYTES.of(uploads.sparkSession)}"
-        large_uploads = uploads.where(is_large)
-        self.small_files = _as_single_blocks(_cut(uploads.where(f"NOT {is_large}")))
-        self.large_blocks = None if large_uploads.isEmpty() else _in_blocks(_cut(large_uploads))
+    def __init__(self, uploads: DataFrame, stored: bool = False):
+        uploads = uploads.withColumn("is_large", F.length("file_bytes") > WHOLE_UPLOAD_BYTES.of(uploads.sparkSession))
+        large = F.expr("count_if(is_large) AS large")
+        if stored:
+            parsed, found = store_measured(_with_records(_raw_blocks(_cut(uploads)), F.col("is_large")), large)
+            small_files, raw_blocks = parsed.where("NOT is_large"), parsed.where("is_large")
+        else:
+            raw_blocks, found = store_measured(_raw_blocks(_cut(uploads.where("is_large"))), large)
+            small_files = _with_records(_cut(uploads.where("NOT is_large")).withColumn("block", F.lit(0)))
+        self.small_files = _as_single_blocks(small_files)
+        self.large_blocks = _in_blocks(raw_blocks) if found["large"] else None
 
     def blocks(self) -> DataFrame:
         return self.small_files if self.large_blocks is None else self.small_files.unionByName(self.large_blocks)
@@ -132,16 +141,28 @@ def _cut(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _with_records(blocks: DataFrame) -> DataFrame:
+def _raw_blocks(files: DataFrame) -> DataFrame:
+    """The ``lines`` of each file in numbered blocks. A small file is a single block."""
+    size = BLOCK_RECORDS.of(files.sparkSession)
+    slices = f"transform(sequence(1, greatest(array_size(lines), 1), {size}), start -> slice(lines, start, {size}))"
+    return files.selectExpr("* EXCEPT (lines)", f"posexplode(if(is_large, {slices}, array(lines))) AS (block, lines)")
+
+
+def _with_records(blocks: DataFrame, waits: Column | bool = False) -> DataFrame:
+    """Turn the ``lines`` into ``records``, except in a block that ``waits`` to be dealt out first."""
     records = F.transform("lines", lambda line: csv_text.split_fields(line, F.col("delimiter")))
+    waits = F.lit(waits)
+    return blocks.withColumns({"records": F.when(~waits, records), "lines": F.when(waits, F.col("lines"))})
+
+
+def _with_kept(blocks: DataFrame) -> DataFrame:
     kept = F.expr("filter(records, record -> array_size(record) <= array_size(header))")
-    return compute_once(blocks.withColumn("records", records).drop("lines"), kept=kept)
+    return compute_once(blocks.drop("lines", "is_large"), kept=kept)
 
 
 def _as_single_blocks(files: DataFrame) -> DataFrame:
-    return _with_records(files).selectExpr(
+    return _with_kept(files).selectExpr(
         "*",
-        "0 AS block",
         "0L AS records_before",
         "0L AS kept_before",
         "bigint(array_size(kept)) AS row_count",
@@ -150,11 +171,8 @@ def _as_single_blocks(files: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(files: DataFrame) -> DataFrame:
-    size = BLOCK_RECORDS.of(files.sparkSession)
-    slices = f"transform(sequence(1, greatest(array_size(lines), 1), {size}), start -> slice(lines, start, {size}))"
-    raw_blocks = files.selectExpr("* EXCEPT (lines)", f"posexplode({slices}) AS (block, lines)")
-    blocks = checkpoint(_with_records(spread(raw_blocks, "source_id", "block")))
+def _in_blocks(raw_blocks: DataFrame) -> DataFrame:
+    blocks = checkpoint(_with_kept(_with_records(spread(raw_blocks, "source_id", "block"))))
 
     # These windows see one short row per block, and a file has at most the 2 GB that one value can hold.
     so_far = Window.partitionBy("source_id").orderBy("block")

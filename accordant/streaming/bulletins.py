@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from accordant.config import DEFAULTS, Config
+from accordant.config import DEFAULTS, KEEP_FIRST_ROW, MEAN_IMPUTATIONS, Config
 from accordant.dataflow.frames import compute_once
+from accordant.errors import ConfigError
 from accordant.functions.columns import sql_list
 from accordant.functions.ratios import exceeds_percent
 from accordant.functions.years import utc_date
 from accordant.operators import lineage
-from accordant.operators.aliases import AliasLookup
+from accordant.operators.aliases import AliasLookup, with_label_key
 from accordant.operators.cleaning import MISSING, REJECTED, cell_columns, cells_with, clean, rejection_counts
+from accordant.operators.imputation import impute
 from accordant.operators.mapping import map_columns, stage_sources
 from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, KEY, METRICS, YEAR
 from accordant.sources.stored_table import StoredTable
@@ -27,16 +29,21 @@ class BulletinJob(StreamingJob):
     feed_table = BULLETINS
 
     def __init__(self, entities: DataFrame, folder: str, inbox: str | None = None, config: Config = DEFAULTS):
+        if config.missing_imputation in MEAN_IMPUTATIONS:
+            raise ConfigError("A mean changes with every batch, so a stream cannot fill it in")
         super().__init__(entities.sparkSession, folder, inbox)
         self.lookup = AliasLookup.of(entities)
         self.config = config
 
     def cleaned(self, feed: DataFrame) -> DataFrame:
-        source = as_source(BULLETINS, feed)
-        lookup = self.lookup
+        source, lookup, strict = as_source(BULLETINS, feed), self.lookup, self.config.strict_roles
         if not lookup.known.is_small:
-            lookup = lookup.expecting(self.arrived(), map_columns(source)[KEY])
-        return clean(stage_sources([source]), lookup, self.config)
+            lookup = lookup.expecting(with_label_key(self.arrived(), map_columns(source, strict)[KEY]))
+        return impute(clean(stage_sources([source], strict), lookup, self.config), self.config)
+
+    def precedence(self, column: str) -> str:
+        """SQL for the order in which bulletins supply a column under the conflict policy; null if one does not."""
+        return "row_id" if self.config.conflict_policy == KEEP_FIRST_ROW else f"if({column} IS NULL, NULL, row_id)"
 
 
 class CleanBulletins(BulletinJob):
@@ -72,17 +79,19 @@ class DistinctBulletins(BulletinJob, UpsertingJob):
     """Passes each distinct cleaned bulletin on once, however far apart its copies arrive.
 
     A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them where
-    they lie, and a row is new if the first batch that had it is also the last.
+    they lie, and a row is new if the first batch that had it is also the last. That only spares writing it again:
+    its values are the table's key, so it stays one row even if two batches share a time.
     """
 
+    keys = (*CANONICAL_COLUMNS, "footnote")
+
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        values = [*CANONICAL_COLUMNS, "footnote"]
         # In a stream, the current time is that of the batch, and stays the same when the batch is repeated.
-        rows = self.cleaned(feed).selectExpr("*", "extras[0] AS footnote", "current_timestamp() AS batch_time")
-        sets = rows.groupBy(*values).agg(
+        rows = self.cleaned(feed).withColumns({"footnote": F.col("extras")[0], "batch_time": F.current_timestamp()})
+        sets = rows.groupBy(*self.keys).agg(
             F.expr("min(row_id) AS row_id"), F.expr("min(batch_time) = max(batch_time) AS is_new")
         )
-        return sets.where("is_new").selectExpr("row_id", *values)
+        return sets.where("is_new").selectExpr("row_id", *self.keys)
 
 
 class HarmonizedCountries(BulletinJob, UpsertingJob):
@@ -91,7 +100,7 @@ class HarmonizedCountries(BulletinJob, UpsertingJob):
     keys = (KEY,)
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        earliest = [F.expr(f"min_by({name}, if({name} IS NULL, NULL, row_id)) AS {name}") for name in ATTRIBUTES]
+        earliest = [F.expr(f"min_by({name}, {self.precedence(name)}) AS {name}") for name in ATTRIBUTES]
         countries = self.cleaned(feed).groupBy(KEY)
         return countries.agg(*earliest, F.expr("count(*) AS row_count"), F.expr("min(row_id) AS first_row_id"))
 
@@ -129,8 +138,8 @@ class ConflictAlerts(BulletinJob, UpsertingJob):
         figures = ", ".join(
             f"struct('{metric}' AS field, count({metric}) AS report_count, "
             f"min({metric}) AS min_value, max({metric}) AS max_value, "
-            f"min_by({metric}, if({metric} IS NULL, NULL, row_id)) AS selected_value, "
-            f"min_by(provider, if({metric} IS NULL, NULL, row_id)) AS selected_provider)"
+            f"min_by({metric}, {self.precedence(metric)}) AS selected_value, "
+            f"min_by(provider, {self.precedence(metric)}) AS selected_provider)"
             for metric in METRICS
         )
         subjects = rows.where("has_subject").groupBy(KEY, YEAR).agg(F.expr(f"array({figures}) AS figures"))

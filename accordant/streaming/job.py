@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from accordant.dataflow.storage import new_id
+from accordant.dataflow.limits import BATCH_BYTES
+from accordant.dataflow.storage import new_id, spool
 from accordant.sources import files
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.tables import SCHEMAS
@@ -44,7 +45,8 @@ class StreamingJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at the interval ``every``, or else until all that has arrived is done."""
-        feed = self.spark.readStream.schema(SCHEMAS[self.feed_table]).parquet(self.inbox, recursiveFileLookup=True)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
+        feed = reader.schema(SCHEMAS[self.feed_table]).parquet(self.inbox, recursiveFileLookup=True)
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -99,9 +101,16 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, deliveries: int =
 
     The span of the timestamp ``arrival`` is cut into equal periods. Each period's rows are delivered as files,
     and the job is started anew from its checkpoint for each delivery, as a scheduler would. A replay that is
-    repeated after a stop delivers only the periods that are not in the inbox yet.
+    repeated, after a stop or on a table that has grown, delivers only the rows that are not in the inbox yet.
     """
     spark = table.sparkSession
+    files.make_folder(spark, job.inbox)
+    if files.list_names(spark, job.inbox):
+        job.start().awaitTermination()
+        table = _undelivered(table, job.arrived(), arrival)
+        if table.isEmpty():
+            return job.read()
+
     waiting = f"{job.folder}/waiting-{new_id()}"
     moment = F.unix_seconds(arrival)
     first, last = table.agg(F.min(moment), F.max(moment)).first()
@@ -111,12 +120,15 @@ def replay(table: DataFrame, arrival: str, job: StreamingJob, deliveries: int =
         period = F.floor((moment - first) * deliveries / (last - first + 1))
         table.withColumn("period", period).write.partitionBy("period").parquet(waiting)
 
-    files.make_folder(spark, job.inbox)
     for number in range(deliveries):
-        delivery, delivered = f"{waiting}/period={number}", f"{job.inbox}/replay-{number}"
-        if not files.exists(spark, delivery):
-            continue
-        if not files.exists(spark, delivered):
-            files.publish(spark, delivery, delivered)
-        job.start().awaitTermination()
+        if files.exists(spark, delivery := f"{waiting}/period={number}"):
+            files.publish(spark, delivery, f"{job.inbox}/replay-{new_id()}")
+            job.start().awaitTermination()
     return job.read()
+
+
+def _undelivered(table: DataFrame, delivered: DataFrame, arrival: str) -> DataFrame:
+    """The rows since the last one delivered. Whole rows are compared only if the counts show that others are new."""
+    count, mark = delivered.agg(F.count("*"), F.max(F.unix_micros(arrival))).first()
+    later = table if mark is None else table.where(F.col(arrival) > F.timestamp_micros(F.lit(mark)))
+    return later if count + later.count() == table.count() else spool(table.exceptAll(delivered))

@@ -42,6 +42,18 @@ def test_a_hot_key_is_spread_over_the_tasks(splitting_spark, hot_key):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_of_wide_rows_equals_a_plain_join(either_spark, how):
+    rows = skewed(either_spark, "NULL")
+    partners = either_spark.range(0, 900, 2).selectExpr("int(id) AS key", "-id AS value")
+    assert_same_rows(Dimension(partners, ["key"]).join_wide(rows, how), rows.join(partners, "key", how))
+
+
+def test_few_rows_without_a_partner_get_as_far_as_the_shuffle(splitting_spark):
+    partners = Dimension(splitting_spark.range(0, 100_000, 100), ["id"])
+    assert 1000 <= partners.sift(splitting_spark.range(100_000)).count() < 2000
+
+
 def test_a_side_is_broadcast_by_its_bytes_and_not_its_rows(spark):
     assert Dimension(spark.range(1000).selectExpr("id", "'x' AS text"), ["id"]).is_small
     assert not Dimension(spark.range(70).selectExpr("id", "array(repeat('x', 1000000)) AS texts"), ["id"]).is_small

@@ -6,11 +6,13 @@ from statistics import fmean
 
 import pytest
 
+from accordant.functions.labels import label_key
 from accordant.queries import models, providers, quality
 from accordant.queries.catalog import JOBS
 from accordant.schema import KEY, ROLES
+from accordant.sources.tables import read_table
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, rows_of, stated_result
+from tests.support import apply_to, assert_same_rows, rows_of, stated_result
 from tests.test_jobs_match_sql import NOT_STATED
 
 
@@ -91,12 +93,29 @@ def test_learned_column_roles_agree_with_held_out_headers(spark, medium_folder,
     assert evaluation(tmp_path)["accuracy"] == pytest.approx(accuracy)
 
 
-def test_learned_label_matching_finds_held_out_aliases(spark, medium_folder, tmp_path):
-    matches = models.learned_label_matching(spark, medium_folder, str(tmp_path)).toPandas()
-    assert matches.label_key.is_unique and matches.confidence.between(0, 1).all()
+def test_learned_label_matching_finds_the_entities_of_aliases_that_it_never_saw(spark, medium_folder, tmp_path):
+    entities = rows_of(read_table(spark, medium_folder, "country_aliases"))
+    hidden = {alias.lower(): entity[0] for entity in entities[::4] for alias in entity[-1] or []}
+    entities[::4] = [(*entity[:-1], None) for entity in entities[::4]]
+    rows = [(number, label, None, None, None) for number, label in enumerate(hidden)]
+    data = write_tables(tmp_path, {"country_aliases": entities, "economy_rows": rows})
+    matches = models.learned_label_matching(spark, data, str(tmp_path)).toPandas()
+    meant = dict(zip(apply_to(spark, label_key, hidden), hidden.values()))
+    assert matches.label_key.is_unique and matches.confidence.between(0, 1).all() and len(matches) > 100
+    assert (matches.entity_id == matches.label_key.map(meant)).mean() >= 0.8
     assert evaluation(tmp_path)["accuracy"] >= 0.8
 
 
+def test_misspelt_aliases_initials_and_shortened_words_are_matched(either_spark, tmp_path):
+    names = {"GERMANY": ["Deutschland"], "UNITED KINGDOM": ["Great Britain"], "PAPUA NEW GUINEA": [], "ZIMBABWE": []}
+    entities = [(number, name, None, None, aliases) for number, (name, aliases) in enumerate(names.items())]
+    used = {"Deutschlnd": 0, "Great Britan": 1, "P.N.G.": 2, "Pap. New Guin.": 2, "Zimb.": 3, "Atlantis": None}
+    rows = [(number, label, None, None, None) for number, label in enumerate(used)]
+    data = write_tables(tmp_path, {"country_aliases": entities, "economy_rows": rows})
+    matches = models.learned_label_matching(either_spark, data).select("label_key", "entity_id")
+    assert_same_rows(matches, [(label.lower().replace(".", ""), entity) for label, entity in used.items()])
+
+
 def test_rewording_and_transliteration_carry_over_to_other_entities(spark, tmp_path):
     # Made-up places. Only the last two have no aliases to learn from.
     places = [first + second for first in ("bala", "doro", "kimi", "nutu") for second in ("bad", "lok", "rim", "tun")]
@@ -109,7 +128,7 @@ def test_rewording_and_transliteration_carry_over_to_other_entities(spark, tmp_p
     rows = [(number, label, None, None, None) for number, label in enumerate(used)]
     data = write_tables(tmp_path, {"country_aliases": entities, "economy_rows": rows})
     matches = models.learned_label_matching(spark, data).select("label_key", KEY)
-    assert_same_rows(matches, [("province of nuturim", "NUTURIM"), ("нутутун", "NUTUTUN")])
+    assert_same_rows(matches, [("province of nuturim", "NUTURIM"), ("нутутун", "NUTUTUN"), ("somewhere else", None)])
 
 
 def test_models_cope_with_odd_rows(spark, odd_folder):

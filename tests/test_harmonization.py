@@ -77,7 +77,8 @@ def test_the_reports_account_for_the_run(run_folder):
     counters = {"input_rows": 10, "output_rows": 4, "duplicates_removed": 3, "missing_before": 5, "missing_after": 3}
     verdict = {"conflicts": 0, "quality_before": 80.5, "quality_after": 97.32, "checks_passed": 19}
     assert (counters | verdict).items() <= report.items()
-    assert report["deductions_after"]["missing_points"] == 2.68
+    assert report["deductions_after"]["missing_points"] == 2.68 and report["ratios_after"]["missing_ratio"] == 0.1071
+    assert "Rows without gdp: 25.0%; the limit is 30%" in [check["message"] for check in report["checks"]]
 
     summary = json.loads((run_folder / "run_summary.json").read_text())
     assert (summary["run_id"], summary["status"]) == (run_folder.name, "completed")
@@ -143,8 +144,16 @@ def test_the_earlier_source_wins_a_conflict(spark, countries):
     second = Source("second", frame_of(spark, "row_id int, Nation string, gdp string", [(0, "U.S.", "3.9 tn")]))
     audit = Audit.of(Harmonization([first, second], countries))
     assert_same_rows(audit.dataset().select(KEY, "gdp"), [("UNITED STATES", 3.7)])
-    logged = audit.conflicts.select("joining_source", "field", "kept_value", "policy")
-    assert_same_rows(logged, [("second", "gdp", 3.7, "merge_source_priority")])
+    logged = ("UNITED STATES", "gdp", "second", 3.9, 0, 1, 3.7, "first", "merge_source_priority")
+    assert_same_rows(audit.conflicts, [logged])
+    renamed = audit.lineage().where("field = 'gdp' AND kind = 'SCHEMA_MAPPING'")
+    assert_same_rows(renamed.select("source", "source_column", KEY), [("first", "GDP_2023", "UNITED STATES")])
+
+
+def test_a_single_source_reports_the_gaps_of_its_raw_cells(spark, countries):
+    rows = [("USA", "n/a", None), ("USA", "n/a", None), ("India", "3.7", "ok")]
+    summary = Audit.of(single_source(spark, countries, "Country string, gdp string, note string", rows)).summary()
+    assert_same_rows(summary.select("missing_before", "missing_after"), [(4, 7)])
 
 
 def test_the_status_of_a_single_table_follows_the_gate(spark, countries):

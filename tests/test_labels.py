@@ -2,14 +2,16 @@
 
 from collections import Counter
 from functools import cache
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from accordant.operators.similarity import LONG_TEXT
+from accordant.operators.similarity import LONG_TEXT, near_matches
 from accordant.queries import labels
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame_of
 
 
 @cache
@@ -76,3 +78,8 @@ def test_clusters_are_the_chains_of_single_edits(spark, folder):
         expected += [(label, UNRESOLVED[label], head, len(cluster), rows) for label in cluster]
     assert max(map(len, clusters)) > 2
     assert_same_rows(labels.cluster_unresolved_labels(spark, folder), expected)
+
+
+def test_short_texts_match_only_themselves(spark):
+    names = frame_of(spark, "probe string", [("".join(pair),) for pair in product(ascii_lowercase, repeat=2)])
+    assert near_matches(names, names.toDF("target"), max_distance=2, least_shared=3).count() == 26 * 26

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accordant.config import CONFLICT_POLICIES, KEEP_FIRST_NON_NULL, KEEP_FIRST_ROW
 from accordant.errors import ConfigError
 from accordant.operators.combinations import joined_rows
-from accordant.operators.conflicts import MergeConflicts, conflicting_pairs
+from accordant.operators.conflicts import MergeConflicts, conflicting_pairs, merged_rivals
 from accordant.operators.duplicates import resolve_duplicates
 from accordant.operators.merge import combine, digest, gap_counts, outer_join_size, settle
 from accordant.operators.scoring import POINTS, weigh_scores
@@ -58,6 +58,11 @@ def collapsed(name, column, policy):
     return values[0] if policy == KEEP_FIRST_ROW else first_filled(values)
 
 
+def rivals(name, field):
+    values = (shown(combination, field) for combination in outer_join(name))
+    return [value for value in dict.fromkeys(values) if value is not None]
+
+
 def conflicting_meetings():
     return Counter(
         (row.source, row.country_name, field, kept, offered)
@@ -102,9 +107,29 @@ def test_conflicts_between_sources(rows):
     assert_same_rows(MergeConflicts(rows, SOURCES).between_sources(), expected)
 
 
-def test_the_counts_are_the_sums_of_the_log(spark):
-    conflicts = MergeConflicts(frame_of(spark, SCHEMA, ROWS), SOURCES)
-    assert_same_rows(conflicts.counts(), conflicts.log().groupBy(KEY, "field").agg(F.sum("conflicts")))
+def test_the_counts_add_up_both_kinds_of_conflict(spark):
+    unsettled = sum(len(rivals(name, field)) > 1 for name, field in product(NAMES, FIGURES))
+    total = MergeConflicts(frame_of(spark, SCHEMA, ROWS), SOURCES).counts().agg(F.sum("conflicts"))
+    assert_same_rows(total, [(conflicting_meetings().total() + unsettled,)])
+
+
+def test_the_plan_of_the_counts_grows_linearly_with_the_sources(spark):
+    def multiplications(source_count):
+        counts = MergeConflicts(frame_of(spark, SCHEMA, ROWS), list(map(str, range(source_count)))).counts()
+        return counts._jdf.queryExecution().optimizedPlan().toJSON().count("expressions.Multiply")
+
+    assert 0 < multiplications(12) < 4 * multiplications(4)
+
+
+@pytest.mark.parametrize("policy", CONFLICT_POLICIES)
+def test_rival_values_are_numbered_as_the_joined_rows_show_them(rows, policy):
+    expected = [
+        (name, field, number, value, collapsed(name, field, policy))
+        for name, field in product(NAMES, FIGURES)
+        for number, value in enumerate(rivals(name, field), start=1)
+        if len(rivals(name, field)) > 1
+    ]
+    assert_same_rows(merged_rivals(rows, [KEY], F.lit(policy)), expected)
 
 
 def test_conflicting_pairs(rows):
@@ -116,8 +141,7 @@ def test_conflicting_pairs(rows):
 def test_conflicts_after_the_merge(spark, policy):
     expected = []
     for name, field in product(NAMES, FIGURES):
-        values = {shown(combination, field) for combination in outer_join(name)} - {None}
-        if len(values) > 1:
+        if len(values := rivals(name, field)) > 1:
             expected.append((name, field, len(values), min(values), max(values), collapsed(name, field, policy)))
     assert_same_rows(MergeConflicts(frame_of(spark, SCHEMA, ROWS), SOURCES, policy).after_merge(), expected)
 

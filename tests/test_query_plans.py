@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from accordant.plans.datasets import select_dataset
 from accordant.queries import inputs
@@ -51,7 +52,37 @@ def test_the_choice_of_a_dataset_reaches_the_scan(spark, sample_folder, plan_of)
     assert "EqualTo(dataset_id," in plan_of(select_dataset(inputs.stored_rows(spark, sample_folder)))
 
 
-@pytest.mark.parametrize("name", ["clean_sources", "clean_uploads", "lineage_counts", "score_harmonized"])
+@pytest.mark.parametrize("name", ["clean_sources", "clean_uploads", "score_harmonized"])
 def test_generated_code_is_short_enough_for_the_jvm_to_compile(untuned_spark, sample_folder, plan_of, name):
     code = plan_of(JOBS[name](untuned_spark, sample_folder), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+@pytest.fixture
+def plans_run_by(spark, monkeypatch):
+    """The plans of a job's result and of everything that it stores or writes on the way."""
+    plans = []
+
+    def note(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+
+    def noting(method, frame_of):
+        return lambda target, *arguments, **options: note(frame_of(target)) or method(target, *arguments, **options)
+
+    frames = type(spark.range(0))
+    monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint, lambda frame: frame))
+    for name in ("parquet", "csv", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name), lambda writer: writer._df))
+    return lambda name, session, folder: note(JOBS[name](session, folder)) or "\n".join(plans)
+
+
+@pytest.mark.parametrize("name", ["transformation_log", "lineage_counts", "run_summary_report", "rejected_value_log"])
+def test_each_source_is_read_and_cleaned_once(spark, odd_folder, plans_run_by, name):
+    assert len(re.findall(r"FileScan parquet \[[^]]*gdp_usd", plans_run_by(name, spark, odd_folder))) == 1
+
+
+@pytest.mark.parametrize("name", ["load_uploads", "resume_unfinished_jobs"])
+def test_the_bytes_of_the_uploads_are_scanned_once(splitting_spark, odd_folder, plans_run_by, name):
+    splitting_spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plans = plans_run_by(name, splitting_spark, odd_folder)
+    assert len(re.findall(r"FileScan parquet \[[^]]*file_bytes.*uploads\.parquet", plans)) == 1

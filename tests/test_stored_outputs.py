@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from accordant.config import Config
 from accordant.errors import ConfigError, DuplicateKey, NothingStored
-from accordant.plans.datasets import publish_newest
-from accordant.plans.incremental import IncrementalDataset
+from accordant.plans import incremental
+from accordant.plans.datasets import PublishedTables, publish_newest
+from accordant.plans.incremental import FIRST_BATCH, IncrementalDataset
 from accordant.plans.job_states import JobLedger
 from accordant.plans.service import JobService
 from accordant.queries import cleaning, datasets, inputs, jobs, merging, runs, streams, uploads, workspaces
 from accordant.schema import KEY
 from accordant.sources.sinks import CANONICAL_DDL, replace_unique, write_json_records
 from accordant.sources.stored_table import StoredTable
-from accordant.sources.tables import read_table
+from accordant.sources.tables import BULLETINS, read_sources, read_table
+from tests.odd_tables import invent, write_tables
 from tests.support import assert_same_rows, frame_of, rows_of, stated_result
 
 
@@ -82,8 +84,10 @@ def test_the_service_stores_what_succeeds_and_nothing_else(spark, odd_folder, tm
     quality = service.read_report(job_id, "quality").first()
     scores = {row[0]: row[1:3] for row in stated_result("job_quality_chart", odd_folder)[1]}
     assert (quality.quality_before, quality.quality_after, len(quality.checks)) == (*scores[job_id], 19)
-    assert not service.read_report(job_id, "lineage").where("kind = 'COUNTRY_NORMALIZATION'").isEmpty()
-    assert not service.read_report(job_id, "conflicts").where("country_name = 'ALDORIA'").isEmpty()
+    for report, statement in {"lineage": "job_events", "conflicts": "job_collapse_conflicts"}.items():
+        logged = [row for row in stated_result(statement, odd_folder)[1] if row[0] == job_id]
+        assert logged
+        assert_same_rows(service.read_report(job_id, report).drop("reason"), logged)
     with pytest.raises(NothingStored):
         service.read_rows(outcomes.where("error_code = 'VALIDATION_FAILED'").first().job_id)
 
@@ -121,7 +125,7 @@ def test_the_ledger_takes_late_updates_and_ignores_known_ones(spark, odd_folder,
 def test_means_are_not_filled_in_incrementally(spark, odd_folder, tmp_path):
     run = inputs.harmonization(spark, odd_folder, config=Config(missing_imputation="mean"))
     with pytest.raises(ConfigError):
-        IncrementalDataset(spark, str(tmp_path)).merge(run, F.lit("only"))
+        IncrementalDataset(spark, str(tmp_path)).merge(run)
 
 
 def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_folder, tmp_path, monkeypatch):
@@ -139,12 +143,32 @@ def test_a_stopped_refresh_goes_on_with_the_first_unmerged_batch(spark, odd_fold
     stored = IncrementalDataset(spark, str(tmp_path))
     _, expected = stated_result("incremental_refresh", odd_folder)
     assert_same_rows(runs.incremental_refresh(spark, odd_folder, str(tmp_path)), expected)
-    assert stored.table.batches() == [runs.FIRST_BATCH, "2025Q1", "2025Q2", "2025Q3", "2025Q4"]
+    assert stored.table.batches() == [FIRST_BATCH, "2025Q1", "2025Q2", "2025Q3", "2025Q4"]
     written = all_files(tmp_path)
     assert_same_rows(runs.incremental_refresh(spark, odd_folder, str(tmp_path)), expected)
     assert all_files(tmp_path) == written
 
 
+@pytest.mark.parametrize("job", [runs.incremental_refresh, streams.stream_harmonize_upsert])
+@pytest.mark.parametrize("lacking", ["the end of a quarter", "rows of all times"])
+def test_a_second_run_on_a_grown_table_equals_a_full_rebuild(spark, odd_folder, tmp_path, job, lacking):
+    tables = invent(seed=1)
+    if lacking == "rows of all times":
+        tables[BULLETINS] = tables[BULLETINS][::2]
+    else:
+        tables[BULLETINS] = [row for row in tables[BULLETINS] if row[-1] < datetime(2025, 4, 2, tzinfo=UTC)]
+    job(spark, write_tables(tmp_path, tables), str(tmp_path / "output"))
+    assert_same_rows(job(spark, odd_folder, str(tmp_path / "output")), stated_result(job.__name__, odd_folder)[1])
+
+
+def test_a_refresh_scans_only_the_rows_after_the_last_one_merged(spark, odd_folder, tmp_path, monkeypatch, capsys):
+    runs.incremental_refresh(spark, odd_folder, str(tmp_path))
+    monkeypatch.setattr(incremental, "checkpoint", lambda frame: frame.explain("formatted") or frame)
+    runs.incremental_refresh(spark, odd_folder, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "GreaterThan(received_at,2025-10" in plan and "economy_rows" not in plan
+
+
 @pytest.mark.parametrize(
     ("job", "reports_change"),
     [
@@ -165,7 +189,7 @@ def test_a_second_run_changes_nothing(spark, odd_folder, tmp_path, job, reports_
 
 
 def test_a_refused_dataset_leaves_the_published_rows_in_place(spark, tmp_path):
-    published = StoredTable(spark, str(tmp_path))
+    published = PublishedTables(spark, str(tmp_path))
     requests = frame_of(spark, "job_id bigint, workspace_id bigint", [(1, 10), (2, 20)])
     schema = f"row_id bigint, dataset_id bigint, job_id bigint, saved_at timestamp, {CANONICAL_DDL}"
 
@@ -177,6 +201,11 @@ def test_a_refused_dataset_leaves_the_published_rows_in_place(spark, tmp_path):
     refused = publish((3, 1, "TWICE"), (3, 1, "TWICE"), (4, 2, "NEW"))
     assert_same_rows(refused, [(10, 3, "TWICE")])
     assert_same_rows(published.read().select("workspace_id", KEY), [(10, "OLD"), (20, "NEW")])
+    written = all_files(tmp_path)
+    publish((1, 1, "OLD"))
+    assert all_files(tmp_path) == written
+    publish((1, 1, "EDITED"))
+    assert_same_rows(published.read().select("workspace_id", KEY), [(10, "EDITED"), (20, "NEW")])
 
 
 def test_deleting_uploads_writes_copies_without_them(spark, odd_folder, tmp_path):
@@ -195,6 +224,12 @@ def test_every_row_is_either_accepted_or_quarantined(spark, odd_folder, tmp_path
     assert_same_rows(written.select("source_table", "row_id"), [row[:2] for row in all_rows])
     kinds = written.selectExpr("destination", "raw_cells IS NOT NULL").distinct()
     assert_same_rows(kinds, [("accepted", False), ("quarantine", True)])
+    for source in read_sources(spark, odd_folder):
+        kept = written.where(f"destination = 'quarantine' AND source_table = '{source.name}'")
+        cells = kept.select("row_id", "raw_cells.*").select("row_id", *source.data_columns)
+        assert_same_rows(cells, source.rows.join(kept, "row_id", "left_semi").select(cells.columns))
+    assert not written.where("raw_cells.countryname = 'NA'").isEmpty()
+    assert not written.where("isnan(raw_cells.gdp_2023)").isEmpty()
 
 
 def test_each_conflict_within_a_source_is_logged_once(spark, odd_folder, tmp_path):

@@ -2,13 +2,19 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from accordant.cli import main
+from accordant.config import Config
+from accordant.dataflow.limits import BATCH_BYTES
+from accordant.errors import ConfigError
 from accordant.operators.cleaning import REJECTED
 from accordant.queries import inputs
+from accordant.schema import CANONICAL_COLUMNS
 from accordant.sources.stored_table import StoredTable
 from accordant.sources.tables import BULLETINS, read_table
 from accordant.streaming import bulletins, service
+from accordant.streaming.job import replay
 from tests.support import assert_same_rows, stated_result
 
 BULLETIN_JOBS = {
@@ -72,3 +78,27 @@ def test_the_stream_command_logs_rejected_cells(spark, odd_folder, tmp_path):
     rejected = [cell[1:4] for cell in cells if cell[0] == BULLETINS and cell[3] in REJECTED]
     events = StoredTable(spark, str(tmp_path / "out/lineage")).read()
     assert_same_rows(events.select("row_id", "field", "kind"), rejected)
+
+
+def test_a_stream_honours_its_settings_or_refuses_them(spark, odd_folder, tmp_path):
+    entities = inputs.entities(spark, odd_folder)
+    with pytest.raises(ConfigError):
+        bulletins.HarmonizedCountries(entities, str(tmp_path), config=Config(missing_imputation="mean"))
+    config = Config(conflict_policy="keep_first_row", year_imputation="default", default_year=1999)
+    job = bulletins.HarmonizedCountries(entities, str(tmp_path), config=config)
+    streamed = replay(read_table(spark, odd_folder, BULLETINS), "received_at", job, deliveries=1)
+    in_one_go = inputs.harmonization(spark, odd_folder, BULLETINS, config=config).merged()
+    assert_same_rows(streamed.select(*CANONICAL_COLUMNS), in_one_go.select(*CANONICAL_COLUMNS))
+
+
+def test_a_backlog_takes_several_batches_and_no_row_repeats_if_the_clock_stands_still(
+    spark, odd_folder, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES.setting, 1)
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(0))
+    job = bulletins.DistinctBulletins(inputs.entities(session, odd_folder), str(tmp_path))
+    read_table(session, odd_folder, BULLETINS).repartition(3).write.parquet(job.inbox)
+    job.start().awaitTermination()
+    assert len(job.table.batches()) == 3
+    assert_as_stated(job, "distinct_bulletins", odd_folder)
