@@ -34,7 +34,7 @@ ERROR_RATE = 0.1
 # A shorter item, such as "yes", turns up by chance and proves no leak.
 SHORTEST_ITEM = 20
 # The items that are broadcast at once. A larger benchmark is searched for block by block.
-BLOCK_BYTES = Limit("spark.accordant.llm.benchmarkBlockBytes", 8 * MEBIBYTE)
+BLOCK_BYTES = Limit("spark.accordant.llm.benchmarkBlockBytes", 2 * MEBIBYTE)
 
 _BLANK = ord(" ")
 _WORD_BITS = 64

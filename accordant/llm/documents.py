@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from accordant.dataflow.joins import Dimension
-from accordant.dataflow.storage import shared_folder
+from accordant.dataflow.storage import new_folder
 from accordant.functions.columns import quoted
 from accordant.llm.arrays import portions, to_numpy
 from accordant.llm.texts import Texts
@@ -27,6 +28,7 @@ SLICE_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 _LIBRARY = "accordant"
 _LIBRARY_ARCHIVE = "accordant-tasks.zip"
+_SHIPPING = Lock()
 
 NamedColumns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -114,10 +116,11 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], NamedCo
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in Python tasks, whether or not it is installed on the executors."""
-    archive = f"{shared_folder(spark)}/{_LIBRARY_ARCHIVE}"
-    if not files.exists(spark, archive):
-        files.write_bytes(spark, archive, _zipped_library())
-        spark.sparkContext.addPyFile(archive)
+    with _SHIPPING:
+        if not any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            archive = f"{new_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
+            files.write_bytes(spark, archive, _zipped_library())
+            spark.sparkContext.addPyFile(archive)
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:

@@ -201,7 +201,7 @@ def _by_shard(sorted_keys: Columns, bounds: np.ndarray) -> Iterator[tuple[int, s
 
 
 def _balanced_bounds(blocks: DataFrame, token_count: int, order: int) -> np.ndarray:
-    """Quantiles of a sample of keys, of a fixed size per shard. They balance the work and change no result."""
+    """Quantiles of a sample of keys, one per shard. They balance the work and change no result."""
     spark, occurrences = blocks.sparkSession, token_count * (order - 1)
     at_least = min(shuffle_partitions(spark), occurrences // _LEAST_WORTH_A_SHARD)
     shards = max(occurrences // SHARD_NGRAMS.of(spark) + 1, at_least)
@@ -217,10 +217,9 @@ def _balanced_bounds(blocks: DataFrame, token_count: int, order: int) -> np.ndar
 
     inner = np.zeros((0, order), np.int64)
     if shards > 1:
-        sampled = map_batches(blocks, sample, ", ".join(f"{name} long" for name in names)).toArrow()
-        keys = np.column_stack([to_numpy(column) for column in sampled.columns])
-        quantiles = np.arange(1, shards) * len(keys) // shards
-        inner = np.unique(keys[np.lexsort(keys.T[::-1])[quantiles]], axis=0)
+        sampled = spool(map_batches(blocks, sample, ", ".join(f"{name} long" for name in names)))
+        quantiles = running_total(sampled, names, F.lit(1), "rank").where(f"rank % {_SAMPLED_PER_SHARD} = 0")
+        inner = np.unique(np.column_stack(list(map(to_numpy, quantiles.select(names).toArrow().columns))), axis=0)
     return np.vstack([np.full(order, NOTHING), inner, np.full(order, _BEYOND)])
 
 
