@@ -23,6 +23,9 @@ _OPEN_FIELD = rf' *+(?:"{_QUOTED_TEXT}"?+)?+[^D\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_OPEN_FIELD}(?:D{_OPEN_FIELD})*+"
 _DELIMITED_FIELD = rf'D *+((?:"{_QUOTED_TEXT}")?+[^D]*+)'
 _LEADING_QUOTE = rf'\A"({_QUOTED_TEXT})"'
+# A record whose quotes enclose whole fields and hide nothing, so that they can simply be left out.
+_SIMPLE_FIELD = r'(?:"[^"D]*+"|(?! )[^"D]*+)'
+_SIMPLE_RECORD = rf"\A{_SIMPLE_FIELD}(?:D{_SIMPLE_FIELD})*+\z"
 _CLOSED_FIELD = rf' *+(?:"{_QUOTED_TEXT}"|(?!"))[^D\r\n]*+'
 _CLOSED_TEXT = rf"\A{_CLOSED_FIELD}(?:[D\r\n]{_CLOSED_FIELD})*+\z"
 
@@ -74,8 +77,10 @@ def ends_inside_quote(text: Column, delimiter: Column) -> Column:
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The unquoted fields of one record. Blanks that start a field are dropped."""
     raw_fields = F.regexp_extract_all(F.concat(delimiter, record), _pattern(_DELIMITED_FIELD, delimiter), 1)
+    is_simple = F.regexp_like(record, _pattern(_SIMPLE_RECORD, delimiter))
+    unquoted = F.when(is_simple, F.split(F.replace(record, F.lit('"')), delimiter))
     return (
-        F.when(record.contains('"'), F.transform(raw_fields, _unquote))
+        F.when(record.contains('"'), unquoted.otherwise(F.transform(raw_fields, _unquote)))
         .when(record.contains(F.concat(delimiter, F.lit(" "))), raw_fields)
         .otherwise(F.split(F.ltrim(record), delimiter))
     )
