@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     # HotSpot never compiles a longer method, and an interpreted one is several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A log that is written by kind then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # A stream's state grows with its table, so it is kept on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

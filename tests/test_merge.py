@@ -118,7 +118,8 @@ def test_the_plan_of_the_counts_grows_linearly_with_the_sources(spark):
         counts = MergeConflicts(frame_of(spark, SCHEMA, ROWS), list(map(str, range(source_count)))).counts()
         return counts._jdf.queryExecution().optimizedPlan().toJSON().count("expressions.Multiply")
 
-    assert 0 < multiplications(12) < 4 * multiplications(4)
+    few, more, most = map(multiplications, (4, 8, 12))
+    assert 0 < more - few == most - more
 
 
 @pytest.mark.parametrize("policy", CONFLICT_POLICIES)
