@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.config import CONFLICT_POLICIES, DEFAULTS, MEAN_IMPUTATIONS
+from accordant.dataflow.bloom import BloomFilter
 from accordant.dataflow.frames import side_by_side
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join, with_totals
 from accordant.dataflow.numbering import number_rows
@@ -47,6 +48,10 @@ class Jobs:
         uploads = spool(wanted.join_wide(self.uploads, "left_semi"))
         return replace(self, requests=chosen.join(self.requests), job_sources=job_sources, uploads=uploads)
 
+    def likely_uploads(self) -> DataFrame:
+        """The uploads without nearly all of those that no job asks for, which takes no shuffle."""
+        return BloomFilter(self.job_sources, ["source_id"], self.job_sources.count()).split(self.uploads)[0]
+
     def options(self) -> DataFrame:
         """Per job: its ``conflict_policy``, the ``default_year`` to fill in, if any, and whether it ``fills_means``.
 

@@ -43,9 +43,9 @@ def parsed_uploads(spark: SparkSession, folder: str) -> ParsedUploads:
     return ParsedUploads(uploads(spark, folder))
 
 
-def cleaned_uploads(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
-    """Every kept record of every readable upload with its canonical values, duplicates included."""
-    return clean_parsed(*_staged_uploads_and_lookup(spark, folder), reused=reused)
+def cleaned_uploads(spark: SparkSession, folder: str, reused: bool = False, for_jobs: bool = False) -> DataFrame:
+    """Every kept record of every readable upload, or of those that are ``for_jobs``, with its canonical values."""
+    return clean_parsed(*_staged_uploads_and_lookup(spark, folder, for_jobs), reused=reused)
 
 
 def reusable_uploads(spark: SparkSession, folder: str, config: Config = DEFAULTS) -> tuple[DataFrame, DataFrame]:
@@ -55,8 +55,8 @@ def reusable_uploads(spark: SparkSession, folder: str, config: Config = DEFAULTS
     return rows, profile_sources(rows, lookup, FILE)
 
 
-def upload_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_sources(*_staged_uploads_and_lookup(spark, folder), FILE)
+def upload_profiles(spark: SparkSession, folder: str, for_jobs: bool = False) -> DataFrame:
+    return profile_sources(*_staged_uploads_and_lookup(spark, folder, for_jobs), FILE)
 
 
 def jobs(spark: SparkSession, folder: str) -> Jobs:
@@ -69,7 +69,9 @@ def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_rows").withColumnRenamed("data_year", "year")
 
 
-def _staged_uploads_and_lookup(spark: SparkSession, folder: str) -> list:
-    return concurrently(
-        spark, lambda: stage_uploads(parsed_uploads(spark, folder)), lambda: AliasLookup.of(entities(spark, folder))
-    )
+def _staged_uploads_and_lookup(spark: SparkSession, folder: str, for_jobs: bool = False) -> list:
+    def staged() -> DataFrame:
+        wanted = jobs(spark, folder).likely_uploads() if for_jobs else uploads(spark, folder)
+        return stage_uploads(ParsedUploads(wanted))
+
+    return concurrently(spark, staged, lambda: AliasLookup.of(entities(spark, folder)))

@@ -36,8 +36,12 @@ def _readable_files(spark: SparkSession, folder: str, *columns: str) -> DataFram
     return inputs.parsed_uploads(spark, folder).files().where("readable").selectExpr(*FILE, *columns)
 
 
+def _file_rows(spark: SparkSession, folder: str, reused: bool = False) -> DataFrame:
+    return inputs.cleaned_uploads(spark, folder, reused, for_jobs=True)
+
+
 def _distinct_rows_by_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = checkpoint(drop_exact_duplicates(inputs.cleaned_uploads(spark, folder), FILE))
+    rows = checkpoint(drop_exact_duplicates(_file_rows(spark, folder), FILE))
     job_files = inputs.jobs(spark, folder).files(rows.selectExpr(*FILE).distinct())
     return rows_by_job(named(rows), number_priorities(job_files), "source_id AS source", "priority", "source_count")
 
@@ -56,12 +60,12 @@ def job_input_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonize_job_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The harmonized dataset of every job, each under its own conflict and imputation policies."""
-    return JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder)).datasets()
+    return JobHarmonization(inputs.jobs(spark, folder), _file_rows(spark, folder)).datasets()
 
 
 def job_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """For each job's owner: rows in and out, duplicates, rejected cells, remaining gaps and the score."""
-    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder), counts_duplicates=True)
+    run = JobHarmonization(inputs.jobs(spark, folder), _file_rows(spark, folder), counts_duplicates=True)
     details = ("deductions_after", "validation_status", "failed_checks", "checks")
     summaries = checkpoint(run.summaries(run.datasets()).drop(*details))
     if overflowed := summaries.where("count_overflowed").count():
@@ -71,7 +75,7 @@ def job_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_job_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's quality before harmonizing: the scores of its files, weighted by their rows."""
-    job_files = inputs.jobs(spark, folder).files(score_raw(inputs.upload_profiles(spark, folder)))
+    job_files = inputs.jobs(spark, folder).files(score_raw(inputs.upload_profiles(spark, folder, for_jobs=True)))
     scores = weigh_scores(number_priorities(job_files), ["job_id"])
     return scores.selectExpr("job_id", "input_rows", *RAW_POINTS, "score AS quality_before")
 
@@ -86,13 +90,13 @@ def job_quality_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_job_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The 19 checks on the dataset of every job, so that an owner sees by how much a limit was missed."""
-    run = JobHarmonization(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder))
+    run = JobHarmonization(inputs.jobs(spark, folder), _file_rows(spark, folder))
     return list_checks(run.verdicts(run.datasets()), "job_id").drop("rule", "limit")
 
 
 def job_lineage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells and rows of each job's files cleaning renames, changes, rejects or drops."""
-    return count_job_events(inputs.jobs(spark, folder), inputs.cleaned_uploads(spark, folder, reused=True))
+    return count_job_events(inputs.jobs(spark, folder), _file_rows(spark, folder, reused=True))
 
 
 def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +114,7 @@ def job_conflict_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _job_logs(spark: SparkSession, folder: str) -> JobLogs:
-    file_rows = inputs.cleaned_uploads(spark, folder, reused=True)
+    file_rows = _file_rows(spark, folder, reused=True)
     return JobLogs(JobHarmonization(inputs.jobs(spark, folder), file_rows).files, file_rows)
 
 
