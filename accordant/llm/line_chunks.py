@@ -51,8 +51,8 @@ def remove_repeated_chunks(documents: DataFrame, window_lines: int = WINDOW_LINE
 
 
 def without_repeated_chunks(documents: DataFrame, window_lines: int = WINDOW_LINES, radius: int = RADIUS) -> DataFrame:
-    """The documents with their new ``text`` and, if they have one, ``n_chars``. Those that lose everything go."""
-    shortened = remove_repeated_chunks(documents, window_lines, radius).where("n_chunks_removed = 0 OR text != ''")
+    """The documents with their new ``text`` and, if they have one, ``n_chars``. No document goes."""
+    shortened = remove_repeated_chunks(documents, window_lines, radius)
     columns = {name: F.col(f"original.{quoted(name)}") for name in documents.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)

@@ -75,11 +75,12 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     assert_same_rows(results_of(documents), plain_removal(rows, chunks_by_id(documents)))
 
 
-def test_odd_rows_stay_as_they_are_and_whole_copies_go(either_spark):
+def test_odd_rows_stay_as_they_are_and_whole_copies_become_empty(either_spark):
     text = "\n".join(lines(random.Random(1), 3000))
     staying = [*odd_rows(), (200, text), (200, text), (201, "\n\nalone\n"), (202, "\n\nalone\n")]
     documents = documents_of(either_spark, [(None, text), *numbered([text] * 5, first=300), *staying])
-    assert_same_rows(without_repeated_chunks(documents), [(*row, *CLASHING_COLUMNS) for row in staying])
+    emptied = [(None, ""), *numbered([""] * 5, first=300)]
+    assert_same_rows(without_repeated_chunks(documents), [(*row, *CLASHING_COLUMNS) for row in staying + emptied])
 
 
 def test_the_length_column_follows_the_new_text(spark):
