@@ -22,12 +22,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without chunks of lines that stand earlier in the corpus. One that has nothing else goes."""
+    """The documents without chunks of lines that stand earlier in the corpus."""
     return without_repeated_chunks(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the least id from each group of near duplicates."""
+    """The document of the least id from each group of near duplicates. Emptied copies form one group."""
     return NearDuplicates.find(docs).keep_one(docs)
 
 
