@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from accordant.dataflow.limits import Limit, shuffle_partitions
 from accordant.dataflow.numbering import running_total
-from accordant.dataflow.storage import new_folder, new_id, releasing_shuffles, spool
+from accordant.dataflow.storage import new_folder, new_id, releasing_shuffles, spool, write_table
 from accordant.errors import ConfigError
 from accordant.llm.arrays import (
     Columns,
@@ -105,7 +105,7 @@ class NgramModel:
             "shard long, path string, ngrams long, bytes long, successors array<long>, occurrences array<long>",
         )
         with releasing_shuffles(spark):
-            shards = built.collect()
+            shards = write_table(built, f"{folder}/shards").collect()
 
         successors, occurrences = defaultdict(int), {}
         for shard in shards:
