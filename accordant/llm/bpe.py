@@ -8,7 +8,7 @@ since the ids depend on the very Unicode tables that it was built with. Nothing
 import json
 import re
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -29,13 +29,12 @@ from accordant.llm.texts import Texts, join_lists
 from accordant.sources import files
 
 _LARGEST_TOKENIZER_BYTES = 64 * MEBIBYTE
-# Each Python worker remembers the ids of so many recent words of up to so many characters.
-_REMEMBERED_WORDS = 1 << 18
+# Each Python worker remembers the ids of so many words of up to so many characters.
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
 _DECODED_AT_ONCE = 1 << 20
 _ABSORBED = -1
-
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 
 def encode(documents: DataFrame, tokenizer_path: str, *, decoded: bool = False) -> DataFrame:
@@ -71,32 +70,60 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(rows, spell_out, "doc_id long, decoded string")
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Merge neighbours until none can be merged: the pair of lowest rank first, and the leftmost among equals.
+class Merges:
+    """The pairs of symbols that merge, in the order of their ranks, each with the symbol that it becomes."""
+
+    def __init__(self, ranked: Iterable[tuple[int, int, int]], symbol_count: int):
+        # The last, empty entry is that of an absorbed symbol.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(symbol_count + 1)]
+        self._results = [_ABSORBED]
+        for rank, (left, right, result) in enumerate(ranked, start=1):
+            self._ranks[left][right] = rank
+            self._results.append(result)
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbours until none can be merged: the pair of lowest rank first, and the leftmost among equals.
+
+        An entry of the queue is a rank and a place in one number. None is ever taken out early. One whose symbols have
+        changed since it was queued is stale, and is skipped when it comes up.
+        """
+        ranks, size = self._ranks, len(symbols)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        pairs = enumerate(pairwise(symbols))
+        queue = [rank * size + place for place, (left, right) in pairs if (rank := ranks[left].get(right))]
+        heapify(queue)
+        # One more place serves as the neighbour of both ends, since it is also at -1. It merges with nothing.
+        symbols = [*symbols, _ABSORBED]
+        while queue:
+            rank, left = divmod(heappop(queue), size)
+            right = after[left]
+            if ranks[symbols[left]].get(symbols[right]) != rank:
+                continue
+            merged = symbols[left] = self._results[rank]
+            symbols[right] = _ABSORBED
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if rank := ranks[symbols[previous]].get(merged):
+                heappush(queue, rank * size + previous)
+            if rank := ranks[merged].get(symbols[following]):
+                heappush(queue, rank * size + left)
+        return [symbol for symbol in symbols if symbol != _ABSORBED]
+
 
-    ``merges`` gives a pair's rank and the symbol that it becomes. Entries are never taken out of the queue. One
-    whose symbols have changed since it was queued is stale, and is skipped when it comes up.
-    """
-    end = len(symbols)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    queue = [(merge[0], place, merge) for place, pair in enumerate(pairwise(symbols)) if (merge := merges.get(pair))]
-    heapify(queue)
-    # One more place serves as the neighbour of both ends, since it is also at -1. It merges with nothing.
-    symbols = [*symbols, _ABSORBED]
-    while queue:
-        _, left, merge = heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        merged = symbols[left] = merge[1]
-        symbols[right] = _ABSORBED
-        previous, following = before[left], after[right]
-        after[left], before[following] = following, left
-        if merge := merges.get((symbols[previous], merged)):
-            heappush(queue, (merge[0], previous, merge))
-        if merge := merges.get((merged, symbols[following])):
-            heappush(queue, (merge[0], left, merge))
-    return [symbol for symbol in symbols if symbol != _ABSORBED]
+class _Memory(dict):
+    """The encodings of the texts that were looked up. When full, it forgets the latest: frequent texts come early."""
+
+    def __init__(self, encode_text: Callable[[str], bytes]):
+        self._encode = encode_text
+
+    def __missing__(self, text: str) -> bytes:
+        encoded = self._encode(text)
+        if len(self) >= _REMEMBERED_WORDS:
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        if len(text) <= _LONGEST_REMEMBERED:
+            self[text] = encoded
+        return encoded
 
 
 class Codec:
@@ -107,10 +134,8 @@ class Codec:
         model = _supported_model(settings)
         self._ids, self._word_end = model["vocab"], model["end_of_word_suffix"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        ranked = ((self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs)
+        self._merges = Merges(ranked, max(self._ids.values()) + 1)
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -122,15 +147,11 @@ class Codec:
         self._cut = frame.pre_tokenizer.pre_tokenize_str
         if len(self._cut("a \n b")) != 2:
             raise ConfigError("The tokenizer must cut at white space and drop it")
-        self._recall_chunk = lru_cache(_REMEMBERED_WORDS)(self._encode_chunk)
-        self._recall_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._chunks, self._words = _Memory(self._encode_chunk), _Memory(self._encode_word)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has. Each distinct chunk between white space is encoded once."""
-        encoded = [
-            self._recall_chunk(chunk) if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk)
-            for chunk in to_numpy(texts.words.dictionary)
-        ]
+        encoded = list(map(self._chunks.__getitem__, to_numpy(texts.words.dictionary)))
         ids = np.frombuffer(b"".join(encoded), np.intc)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
         chunks = to_numpy(texts.words.indices)
@@ -147,17 +168,13 @@ class Codec:
         for part in self._specials.split(chunk):
             if part in self._special_ids:
                 ids.append(array("i", [self._special_ids[part]]).tobytes())
-                continue
-            for word, _ in self._cut(self._normalize(part)):
-                ids.append(self._recall_word(word) if len(word) <= _LONGEST_REMEMBERED else self._encode_word(word))
+            else:
+                ids += [self._words[word] for word, _ in self._cut(self._normalize(part))]
         return b"".join(ids)
 
     def _encode_word(self, word: str) -> bytes:
         letters = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-        return array("i", merge_symbols([letter for letter in letters if letter is not None], self._merges)).tobytes()
-
-
-_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
+        return array("i", self._merges.apply([letter for letter in letters if letter is not None])).tobytes()
 
 
 def _supported_model(settings: dict) -> dict:

@@ -51,7 +51,7 @@ def test_the_queue_merges_like_rescanning_after_every_merge():
         while found := [(merges[pair], place) for place, pair in enumerate(pairwise(expected)) if pair in merges]:
             (_, merged), place = min(found)
             expected = [*expected[:place], merged, *expected[place + 2 :]]
-        assert bpe.merge_symbols(symbols, merges) == expected
+        assert bpe.Merges([(*pair, merged) for pair, (_, merged) in merges.items()], 14).apply(symbols) == expected
 
 
 @settings(max_examples=300, deadline=None, database=None)
