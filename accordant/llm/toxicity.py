@@ -30,8 +30,8 @@ SAMPLE_BYTES = 8 * MEBIBYTE
 LANDMARKS = 512
 PENALTY = 2.0
 
-_ROUNDS = 5
-_HARD_WORDS_PER_ROUND = 1000
+_PASSES = 5
+_HARD_WORDS_PER_PASS = 1000
 _MOST_WITNESSES = 1000
 _DISGUISES = 3
 # A word at the edge of the margin scores 0.95 or 0.05.
@@ -118,8 +118,8 @@ def train(sentences: LabelledSentences, landmarks: int = LANDMARKS, penalty: flo
         return model
     clean_counts = np.bincount(sentences.tokens[~in_toxic], minlength=len(words))
     clean, ranking = np.flatnonzero(clean_counts), sentences.suspicion
-    hard = _highest(clean, clean_counts, _HARD_WORDS_PER_ROUND)
-    for _ in range(_ROUNDS):
+    hard = _highest(clean, clean_counts, _HARD_WORDS_PER_PASS)
+    for _ in range(_PASSES):
         votes = np.bincount(toxic_tokens[_best_of_each(ranking[toxic_tokens], toxic_sizes)], minlength=len(words))
         witnesses = _highest(np.flatnonzero(votes), votes, _MOST_WITNESSES)
         marks = np.append(witnesses[: landmarks // 2], _highest(hard, ranking, landmarks))
@@ -133,7 +133,7 @@ def train(sentences: LabelledSentences, landmarks: int = LANDMARKS, penalty: flo
         model = ToxicityModel(basis.linear_function(weights), bias)
 
         ranking = model.margins(words)
-        hard = np.union1d(hard, _highest(clean, ranking, _HARD_WORDS_PER_ROUND))
+        hard = np.union1d(hard, _highest(clean, ranking, _HARD_WORDS_PER_PASS))
     return model
 
 
