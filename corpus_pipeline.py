@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns of those documents. Null and empty texts go in the first stage and repeated rows in the third,
 other columns pass through untouched, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py <data folder> <new folder for the tokens>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accordant.dataflow.storage import new_folder, releasing_shuffles, write_table
@@ -13,6 +17,7 @@ from accordant.llm.line_chunks import without_repeated_chunks
 from accordant.llm.quality_rules import Cascade
 from accordant.llm.queries import tokenize
 from accordant.llm.simhash import NearDuplicates
+from accordant.session import build_session
 from accordant.sources.tables import read_spread, read_table
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = write_table(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
