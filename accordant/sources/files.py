@@ -1,11 +1,13 @@
-"""Small files and folder listings on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small files and folder listings on any file system that Spark can reach. Nothing here overwrites."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from accordant.dataflow.storage import new_id
+from accordant.dataflow.storage import new_folder, new_id
 from accordant.errors import UnreadableInput
 
 
@@ -85,3 +87,14 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder for a step's own intermediate files, which are removed when the step ends."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
