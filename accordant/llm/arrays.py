@@ -56,6 +56,23 @@ def row_keys(table: Columns) -> np.ndarray:
     return keys
 
 
+def sorted_rows(table: Columns) -> list[np.ndarray]:
+    """The rows in order. They are sorted as single integers, which is several times faster than by their places."""
+    keys, key_bits, steps = np.zeros(len(table[0]), np.int64), 0, []
+    for column in table:
+        bits, prefixes = int(column.max(initial=0)).bit_length(), None
+        if key_bits + bits > 63:
+            prefixes, keys = np.unique(keys, return_inverse=True)
+            key_bits = len(prefixes).bit_length()
+        keys, key_bits = keys << bits | column, key_bits + bits
+        steps.append((bits, prefixes))
+    keys, columns = np.sort(keys), []
+    for bits, prefixes in reversed(steps):
+        columns.insert(0, keys & ((1 << bits) - 1))
+        keys = keys >> bits if prefixes is None else prefixes[keys >> bits]
+    return columns
+
+
 def is_run_start(table: Columns) -> np.ndarray:
     """Whether each row differs from the one before it."""
     starts = np.zeros(len(table[0]), bool)
@@ -78,11 +95,14 @@ def distinct_rows(table: Columns) -> tuple[list[np.ndarray], np.ndarray]:
 
 def rows_before(sorted_table: Columns, probes: Columns) -> np.ndarray:
     """For each row of ``probes``, how many rows of the table are less."""
-
-    def as_bytes(table: Columns) -> np.ndarray:
-        return np.ascontiguousarray(np.stack(table, axis=1), ">i8").view(f"S{8 * len(table)}").ravel()
-
-    return np.searchsorted(as_bytes(sorted_table), as_bytes(probes))
+    size, before = len(sorted_table[0]), np.zeros(len(probes[0]), np.int64)
+    for step in reversed(range(size.bit_length())):
+        rows = np.minimum(before + (1 << step), size) - 1
+        is_less = np.zeros(len(before), bool)
+        for column, probe in zip(reversed(sorted_table), reversed(probes), strict=True):
+            is_less = np.where(column[rows] == probe, is_less, column[rows] < probe)
+        before = np.where(is_less, rows + 1, before)
+    return before
 
 
 def pack(table: Columns) -> bytes:

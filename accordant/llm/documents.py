@@ -105,7 +105,13 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
     layout = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch_of(made, layout) for made in function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch_of(made, layout) for made in function(batches))
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], NamedColumns], schema: str) -> DataFrame:

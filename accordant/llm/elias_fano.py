@@ -10,6 +10,8 @@ from accordant.llm.arrays import offsets_of
 
 _ONE = np.uint64(1)
 _HEADER_WORDS = 2
+# Where so many bits are wanted from each word, listing all bits is faster than searching for each.
+_RANKS_WORTH_A_WORD = 2
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 # For each byte, the positions of its set bits.
 _SET_BITS = np.argsort(1 - _BITS_OF_BYTES, axis=1, kind="stable")
@@ -54,25 +56,32 @@ class EliasFano:
         places = self._select(buckets, ones=False) - buckets
         ends = self._select(buckets + 1, ones=False) - buckets - 1
 
-        searching = np.flatnonzero(places < ends)
-        sizes = (ends - places)[searching]
-        while len(searching):
-            halves = sizes >> 1
-            is_less = self._low_parts(places[searching] + halves) < lows[searching]
-            places[searching] += is_less * (halves + 1)
-            sizes = np.where(is_less, sizes - halves - 1, halves)
-            searching, sizes = searching[sizes > 0], sizes[sizes > 0]
+        # The fullest buckets come first, so those that need another step of the binary search are always the first.
+        steps = np.frexp(ends - places)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        found, lasts, sought = places[order], ends[order] - 1, lows[order]
+        for step in reversed(range(steps.max(initial=0))):
+            count = np.count_nonzero(steps > step)
+            probes = np.minimum(found[:count] + ((1 << step) - 1), lasts[:count])
+            found[:count] += (self._low_parts(probes) < sought[:count]) * (probes + 1 - found[:count])
+        places[order] = found
         is_equal = (places < ends) & (self._low_parts(places) == lows)
         return np.where(wanted == targets, places, self._count), is_equal & (wanted == targets)
 
     def _low_parts(self, places: np.ndarray) -> np.ndarray:
         word, shift = _locate(places, self._width)
-        bits = self._lows[word] >> shift | self._lows[word + 1] << _ONE << (63 - shift)
+        bits = self._lows.take(word) >> shift | self._lows[1:].take(word) << _ONE << (63 - shift)
         return bits.view(np.int64) & ((1 << self._width) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The position in the high bits of the one, or the zero, that has ``ranks`` of its kind before it."""
         before = self._ones_before if ones else self._zeros_before
+        first, last = np.searchsorted(before, [ranks.min(initial=before[-1]), ranks.max(initial=0)], "right") - 1
+        if _RANKS_WORTH_A_WORD * (last - first) < len(ranks):
+            bits = self._highs[first : last + 1] if ones else ~self._highs[first : last + 1]
+            positions = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool))
+            return 64 * first + positions[ranks - before[first]]
+
         word = np.searchsorted(before, ranks, "right") - 1
         bits = self._highs[word] if ones else ~self._highs[word]
         left, skipped = (ranks - before[word]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
@@ -81,7 +90,7 @@ class EliasFano:
             is_above = left >= below
             step = is_above * np.uint8(width)
             left, skipped, bits = left - is_above * below, skipped + step, bits >> step
-        return 64 * word + skipped + _SET_BITS[bits.astype(np.uint8), left]
+        return 64 * word + skipped + _SET_BITS.take((bits.view(np.int64) & 255) << 3 | left)
 
 
 def _low_words(count: int, width: int) -> int:

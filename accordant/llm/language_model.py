@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from accordant.llm.arrays import (
     owners_of,
     pack_sorted,
     portions,
-    row_keys,
     rows_before,
+    sorted_rows,
     stack_tables,
     to_numpy,
     unpack,
@@ -42,19 +43,20 @@ from accordant.llm.arrays import (
 )
 from accordant.llm.documents import NamedColumns, map_batches, map_groups
 from accordant.llm.ngram_trie import LEVELS, Trie, quantise, write_trie
-from accordant.llm.vocabulary import BEGINNING, NOTHING, Unigrams, Vocabulary
+from accordant.llm.vocabulary import BEGINNING, NOTHING, UNKNOWN, Unigrams, Vocabulary
 from accordant.sources import files
 
 ORDER = 3
 DISCOUNT = 0.8
 # The occurrences of n-grams in a shard's range. A task needs about 150 bytes for each.
-SHARD_NGRAMS = Limit("spark.accordant.llm.shardNgrams", 1_500_000)
+SHARD_NGRAMS = Limit("spark.accordant.llm.shardNgrams", 1_000_000)
 
 _SAMPLED_PER_SHARD = 100
 _LEAST_WORTH_A_SHARD = 100_000
-_SCORED_AT_ONCE = 1 << 20
+_SCORED_AT_ONCE = 600_000
 # Costs, that is negative log10 probabilities, are summed as whole multiples of this, so in any order alike.
 _COST_UNIT = 2.0**-16
+_TOKEN_COLUMNS = ("block", "for_training", "n_tokens", "ids", "tokens")
 _BEYOND = np.iinfo(np.int64).max
 
 
@@ -94,7 +96,7 @@ class NgramModel:
         spark = blocks.sparkSession
         folder = folder or new_folder(spark, "ngrams")
         files.make_folder(spark, folder)
-        blocks = blocks.select("block", "for_training", "n_tokens", "tokens")
+        blocks = blocks.select(*_TOKEN_COLUMNS)
         bounds = _balanced_bounds(blocks, unigrams.token_count, order)
         shared = spark.sparkContext.broadcast(bounds)
         parcels = map_batches(blocks, lambda rows: _count_parcels(rows, shared.value), "shard long, parcel binary")
@@ -131,7 +133,7 @@ class NgramModel:
         spark = blocks.sparkSession
         shared = spark.sparkContext.broadcast(self)
         questions = map_batches(
-            blocks.select("block", "for_training", "n_tokens", "tokens"),
+            blocks.select(*_TOKEN_COLUMNS),
             lambda batches: _question_parcels(batches, shared.value.bounds),
             "shard long, block long, ngrams long, parcel binary",
         )
@@ -173,18 +175,31 @@ def _open_trie(path: str) -> Trie:
     return Trie(path)
 
 
-def _block_keys(batches: Iterator[pa.RecordBatch], order: int, training: bool) -> Iterator[tuple[int, Columns]]:
-    """For each block, the key of every token, with the place of its document as a last column."""
+class _Block(NamedTuple):
+    """The key of every token of a block, as small places among its sorted ``ids``, and the place of its document."""
+
+    number: int
+    ids: np.ndarray
+    keys: Columns
+    documents: np.ndarray
+
+    def named(self, keys: Columns) -> list[np.ndarray]:
+        return [self.ids[column] for column in keys]
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], order: int, training: bool) -> Iterator[_Block]:
     for batch in batches:
         for row in range(len(batch)):
-            (tokens,) = unpack(batch["tokens"][row].as_py())
+            (ids,), (tokens,) = unpack_sorted(batch["ids"][row].as_py()), unpack(batch["tokens"][row].as_py())
+            # The ids that come before any token's are their own places.
+            ids, columns = np.append([NOTHING, BEGINNING], ids), [tokens.astype(np.int32) + UNKNOWN]
             sizes = to_numpy(batch["n_tokens"][row].values)
-            columns = [tokens]
             for _ in range(order - 1):
                 columns.append(np.roll(columns[-1], 1))
                 columns[-1][offsets_of(sizes)[:-1]] = BEGINNING
             chosen = np.repeat(to_numpy(batch["for_training"][row].values), sizes) if training else slice(None)
-            yield batch["block"][row].as_py(), [column[chosen] for column in (*columns[1:], tokens, owners_of(sizes))]
+            keys = [column[chosen] for column in (*columns[1:], columns[0])]
+            yield _Block(batch["block"][row].as_py(), ids, keys, owners_of(sizes)[chosen])
 
 
 def _shortened(keys: Columns, length: int) -> Columns:
@@ -210,16 +225,18 @@ def _balanced_bounds(blocks: DataFrame, token_count: int, order: int) -> np.ndar
     names = [f"id{place}" for place in range(order)]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[NamedColumns]:
-        for block, (*keys, owners) in _block_keys(batches, order, training=True):
-            random = np.random.default_rng(block)
+        for block in _read_blocks(batches, order, training=True):
+            random, size = np.random.default_rng(block.number), len(block.documents)
             for length in range(1, order):
-                chosen = np.flatnonzero(random.random(len(owners)) < share)
-                yield dict(zip(names, _shortened([column[chosen] for column in keys], length), strict=True))
+                chosen = random.choice(size, random.binomial(size, share), replace=False)
+                keys = block.named(_shortened([column[chosen] for column in block.keys], length))
+                yield dict(zip(names, keys, strict=True))
 
     inner = np.zeros((0, order), np.int64)
     if shards > 1:
-        sampled = spool(map_batches(blocks, sample, ", ".join(f"{name} long" for name in names)))
-        quantiles = running_total(sampled, names, F.lit(1), "rank").where(f"rank % {_SAMPLED_PER_SHARD} = 0")
+        sampled = map_batches(blocks, sample, ", ".join(f"{name} long" for name in names))
+        ranked = running_total(spool(sampled.groupBy(names).count()), names, F.col("count"), "rank")
+        quantiles = ranked.where(f"rank % {_SAMPLED_PER_SHARD} < count")
         inner = np.unique(np.column_stack(list(map(to_numpy, quantiles.select(names).toArrow().columns))), axis=0)
     return np.vstack([np.full(order, NOTHING), inner, np.full(order, _BEYOND)])
 
@@ -234,16 +251,16 @@ def _count_parcels(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Ite
     context_starts, context_ends = bounds.copy(), bounds.copy()
     context_starts[:, -1], context_ends[:, -1] = NOTHING, _BEYOND
     probes = np.vstack([context_starts, bounds, context_ends]).T
-    for _, (*full_keys, _) in _block_keys(batches, order, training=True):
+    for block in _read_blocks(batches, order, training=True):
         for length in range(1, order):
-            keys, places = distinct_rows(_shortened(full_keys, length))
-            counts = np.bincount(places)
+            occurrences = sorted_rows(_shortened(block.keys, length))
+            so_far = np.append(np.flatnonzero(is_run_start(occurrences)), len(block.documents))
+            keys, counts = block.named([column[so_far[:-1]] for column in occurrences]), np.diff(so_far)
             firsts, cuts, lasts = rows_before(keys, probes).reshape(3, -1)
             shards = np.flatnonzero(np.diff(cuts))
             tables = ([column[cuts[shard] : cuts[shard + 1]] for column in (*keys, counts)] for shard in shards)
             yield {"shard": shards, "parcel": list(map(pack_sorted, tables))}
 
-            so_far = offsets_of(counts)
             for side, elsewhere in enumerate([so_far[cuts] - so_far[firsts], so_far[lasts] - so_far[cuts]]):
                 cutting = np.flatnonzero(elsewhere)
                 notes = np.column_stack([context_starts[cutting], elsewhere[cutting]])
@@ -279,13 +296,13 @@ def _build_shard(parcels: pa.Table, bounds: np.ndarray, discount: float, folder:
 
 def _question_parcels(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[NamedColumns]:
     """Each block's tokens, as their keys and their documents' places, by shard."""
-    for block, table in _block_keys(batches, bounds.shape[1], training=False):
-        order = np.argsort(row_keys(table))
-        table = [column[order] for column in table]
+    for block in _read_blocks(batches, bounds.shape[1], training=False):
+        *keys, documents = sorted_rows([*block.keys, block.documents])
+        table = [*block.named(keys), documents]
         shards = dict(_by_shard(table[:-1], bounds))
         yield {
             "shard": list(shards),
-            "block": [block] * len(shards),
+            "block": [block.number] * len(shards),
             "ngrams": [rows.stop - rows.start for rows in shards.values()],
             "parcel": [pack_sorted([column[rows] for column in table]) for rows in shards.values()],
         }

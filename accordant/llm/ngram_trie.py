@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyarrow import fs
 
 from accordant.llm import elias_fano
-from accordant.llm.arrays import Columns, is_run_start, offsets_of
+from accordant.llm.arrays import Columns, is_run_start, offsets_of, stack_tables
 from accordant.llm.elias_fano import EliasFano
 
 _ABSENT = -1
+# So many searches stay within the processor's cache.
+_SEARCHED_AT_ONCE = 1 << 14
 _DECADES = 14
 # The probability that each byte stands for. The steps are finest near 1, where most of the mass is.
 LEVELS = 10.0 ** (-_DECADES * np.linspace(0, 1, 256) ** 2)
@@ -65,17 +67,28 @@ class Trie:
 
         Neighbouring rows share the search for their common prefix, so sorted n-grams are found fastest.
         """
-        contexts = nodes = np.zeros(len(ngrams[0]), np.int64)
-        for depth, (pointers, words) in enumerate(self._levels):
-            is_new = is_run_start(ngrams[: depth + 1])
-            children, wanted = nodes[is_new], ngrams[depth][is_new]
-            known = np.flatnonzero(children != _ABSENT)
-            first, last = pointers[children[known]], pointers[children[known] + 1]
-            places, is_equal = words.successor(words[first] + wanted[known] + 1)
-            children[known] = np.where(is_equal & (places <= last), places - 1, _ABSENT)
-            contexts, nodes = nodes, children[np.cumsum(is_new) - 1]
-        probabilities = np.where(nodes == _ABSENT, 0, LEVELS[self._probabilities[nodes]])
-        return probabilities, np.where(contexts == _ABSENT, 1, LEVELS[self._backoffs[contexts]])
+        starts = range(0, len(ngrams[0]), _SEARCHED_AT_ONCE)
+        found = [self._find([column[start : start + _SEARCHED_AT_ONCE] for column in ngrams]) for start in starts]
+        contexts, nodes = stack_tables(found)
+        probabilities = np.where(nodes == _ABSENT, 0, LEVELS.take(self._probabilities[nodes]))
+        return probabilities, np.where(contexts == _ABSENT, 1, LEVELS.take(self._backoffs[contexts]))
+
+    def _find(self, ngrams: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of each n-gram in the last two levels. ``nodes`` has one for each distinct prefix so far."""
+        prefixes, nodes = np.zeros(len(ngrams[0]), np.int64), np.zeros(1, np.int64)
+        for (pointers, words), column in zip(self._levels, ngrams, strict=True):
+            contexts, is_known = nodes[prefixes], nodes != _ABSENT
+            known = nodes[is_known]
+            bases, lasts = words[pointers[known]], pointers[known + 1]
+
+            is_new = is_run_start([prefixes, column])
+            rows = np.flatnonzero(is_new & (contexts != _ABSENT))
+            parents = (np.cumsum(is_known) - 1)[prefixes[rows]]
+            places, is_equal = words.successor(bases[parents] + column[rows] + 1)
+            prefixes = np.cumsum(is_new) - 1
+            nodes = np.full(prefixes[-1] + 1, _ABSENT)
+            nodes[prefixes[rows]] = places * (is_equal & (places <= lasts[parents])) - 1
+        return contexts, nodes[prefixes]
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -4,20 +4,20 @@ The *tokens* of a text are its words with A-Z in lower case, and then one end. E
 however rare. Ids go by falling count, so a small table of steps gives the count of any of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.limits import Limit
 from accordant.dataflow.numbering import running_total
 from accordant.dataflow.storage import releasing_shuffles, spool
-from accordant.llm.arrays import offsets_of, owners_of, pack, reduce_lists, to_numpy
-from accordant.llm.documents import NamedColumns, map_texts, whole_text
+from accordant.llm.arrays import offsets_of, pack, pack_sorted, reduce_lists, to_numpy, unpack, unpack_sorted
+from accordant.llm.documents import NamedColumns, map_batches, map_texts
 from accordant.llm.texts import Texts
 
 # Ids that are no word's: a place in a context that is not looked at, one before a text begins, and an unseen word.
@@ -27,7 +27,8 @@ ADDED_COUNT = 0.1
 FREQUENT_WORDS = Limit("spark.accordant.llm.frequentWords", 1 << 19)
 
 _LONGEST_FREQUENT_BYTES = 48
-_BLOCK_BYTES = 10 << 20
+_BLOCK_BYTES = 8 << 20
+_BLOCK_COLUMNS = "doc_id array<long>, for_training array<boolean>, n_tokens array<long>, ids binary, tokens binary"
 # No word is empty, so the empty string can stand for the end.
 _END = ""
 
@@ -68,56 +69,43 @@ class Vocabulary:
             return {"word": spellings, "count": np.bincount(tokens)}
 
         tallies = map_texts(documents, tally, "word string, count long", slice_bytes=_BLOCK_BYTES)
+        counts = tallies.groupBy("word").agg(F.sum("count").alias("occurrences"))
         with releasing_shuffles(documents.sparkSession):
-            counts = spool(tallies.groupBy("word").agg(F.sum("count").alias("occurrences")))
             ranked = running_total(counts, [F.desc("occurrences"), "word"], F.lit(1), "rank")
-            words = spool(ranked.selectExpr("word", f"rank - 1 + {FIRST_WORD} AS id"))
-        steps = sorted(counts.groupBy("occurrences").count().collect(), reverse=True)
-        return cls(words, Unigrams.of(*np.array(steps, np.int64).reshape(-1, 2).T))
+            words = spool(ranked.selectExpr("word", f"rank - 1 + {FIRST_WORD} AS id", "occurrences"))
+        steps = sorted(words.groupBy("occurrences").count().collect(), reverse=True)
+        return cls(words.drop("occurrences"), Unigrams.of(*np.array(steps, np.int64).reshape(-1, 2).T))
 
     def encode(self, documents: DataFrame, for_training: Column) -> DataFrame:
         """The documents as a stored table of blocks.
 
-        A ``block`` has the packed ids of all its ``tokens``, and lists with an entry per document: ``doc_id``,
-        ``for_training``, ``n_tokens``, ``n_known``, and as ``base_score`` the log10 of the unigram probability.
+        A ``block`` has the sorted ``ids`` of its distinct words and its ``tokens`` as places among them, both packed.
+        It also has lists with an entry per document: ``doc_id``, ``for_training``, ``n_tokens``, ``n_known``, and as
+        ``base_score`` the log10 of the unigram probability. No text is shuffled, but only each block's rare words.
         """
         spark, unigrams = documents.sparkSession, self.unigrams
         is_short = F.octet_length("word") <= _LONGEST_FREQUENT_BYTES
-        is_frequent = (F.col("id") < FIRST_WORD + FREQUENT_WORDS.of(spark)) & is_short | (F.col("word") == _END)
-        frequent_words = self.words.where(is_frequent).toArrow().combine_chunks()
-        frequent = spark.sparkContext.broadcast(frequent_words)
-
-        def block_of(texts: Texts, beside: pa.RecordBatch) -> NamedColumns:
-            spellings, tokens = _tokens(texts)
-            ids = _ids_of(spellings, frequent.value)
-            ids = pc.coalesce(ids, _ids_of(spellings, pa.Table.from_struct_array(beside["rare"].flatten())))
-            ids, sizes = to_numpy(ids.fill_null(UNKNOWN)), texts.n_words + 1
-            lists = {
-                "doc_id": beside["doc_id"],
-                "for_training": beside["for_training"],
-                "n_tokens": sizes,
-                "n_known": reduce_lists(np.add, (ids != UNKNOWN)[tokens], sizes),
-                "base_score": reduce_lists(np.add, np.log10(unigrams.probability(ids))[tokens], sizes, 0.0),
-            }
-            block = {name: pa.ListArray.from_arrays([0, len(texts)], values) for name, values in lists.items()}
-            return block | {"tokens": [pack([ids[tokens]])]}
-
-        rows = documents.select(
+        is_frequent = is_short & (F.col("id") < FIRST_WORD + FREQUENT_WORDS.of(spark))
+        frequent = spark.sparkContext.broadcast(self.words.where(is_frequent).toArrow().sort_by("id"))
+        drafts = map_texts(
+            documents,
+            lambda texts, beside: _draft_block(texts, beside, frequent.value),
+            f"{_BLOCK_COLUMNS}, rare array<string>",
             F.col("doc_id").cast("long"),
             F.coalesce(for_training, F.lit(False)).alias("for_training"),
-            whole_text().alias("text"),
+            slice_bytes=_BLOCK_BYTES,
         )
-        if len(frequent_words) == unigrams.word_count:
-            rows = rows.withColumn("rare", F.lit(None).cast("array<struct<word: string, id: long>>"))
-        else:
-            rows = _with_rare_words(rows, frequent, self.words.where(~is_frequent))
-        schema = (
-            "doc_id array<long>, for_training array<boolean>, n_tokens array<long>, n_known array<long>, "
-            "base_score array<double>, tokens binary"
-        )
-        blocks = map_texts(rows, block_of, schema, "doc_id", "for_training", "rare", slice_bytes=_BLOCK_BYTES)
         with releasing_shuffles(spark):
-            return spool(blocks.withColumn("block", F.monotonically_increasing_id()))
+            drafts = spool(drafts.withColumn("block", F.monotonically_increasing_id()))
+            wanted = drafts.selectExpr("block", "posexplode(rare) AS (place, word)")
+            found = wanted.join(self.words.where(~is_frequent).hint("merge"), "word")
+            lists = found.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+            blocks = map_batches(
+                drafts.drop("rare").join(lists.hint("merge"), "block", "left"),
+                lambda batches: _finish_blocks(batches, unigrams),
+                f"{_BLOCK_COLUMNS}, block long, n_known array<long>, base_score array<double>",
+            )
+            return spool(blocks)
 
 
 def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -127,23 +115,40 @@ def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     return spellings, np.insert(to_numpy(words.indices), offsets_of(texts.n_words)[1:], len(words.dictionary))
 
 
-def _ids_of(spellings: pa.Array, words: pa.Table) -> pa.ChunkedArray:
-    return words["id"].take(pc.index_in(spellings, words["word"]))
-
-
-def _with_rare_words(rows: DataFrame, frequent: Broadcast, rare_words: DataFrame) -> DataFrame:
-    """Add to each document the ids of its ``rare`` words. Documents whose keys collide merely share their lists."""
-
-    def rare_in(texts: Texts, beside: pa.RecordBatch) -> NamedColumns:
-        spellings, tokens = _tokens(texts)
-        is_rare = ~to_numpy(pc.is_in(spellings, frequent.value["word"]))[tokens]
-        pairs = np.unique(owners_of(texts.n_words + 1)[is_rare] * len(spellings) + tokens[is_rare])
-        return {"key": beside["key"].take(pairs // len(spellings)), "word": spellings.take(pairs % len(spellings))}
-
-    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    wanted = map_texts(rows, rare_in, "key long, word string", "key", slice_bytes=_BLOCK_BYTES)
-    found = wanted.join(rare_words.hint("merge"), "word")
-    lists = found.groupBy("key").agg(F.collect_set(F.struct("word", "id")).alias("rare"))
-    # Stored lists leave both sides of the join free, so that Spark can split the task of a much repeated row.
-    with releasing_shuffles(rows.sparkSession):
-        return rows.join(spool(lists).hint("merge"), "key", "left")
+def _draft_block(texts: Texts, beside: pa.RecordBatch, frequent: pa.Table) -> NamedColumns:
+    """A block with the ``ids`` of its frequent words only. The places after those stand for its ``rare`` words."""
+    spellings, tokens = _tokens(texts)
+    matches = pc.index_in(frequent["word"], spellings)
+    known = to_numpy(matches.drop_null())
+    rare = np.flatnonzero(np.bincount(known, minlength=len(spellings)) == 0)
+    places = np.empty(len(spellings), np.int64)
+    places[np.concatenate([known, rare])] = np.arange(len(spellings))
+    return {
+        "doc_id": _as_list(beside["doc_id"]),
+        "for_training": _as_list(beside["for_training"]),
+        "n_tokens": _as_list(texts.n_words + 1),
+        "ids": [pack_sorted([to_numpy(frequent["id"].filter(matches.is_valid()))])],
+        "tokens": [pack([places[tokens]])],
+        "rare": _as_list(spellings.take(rare)),
+    }
+
+
+def _finish_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[NamedColumns]:
+    """Give the rare words of each draft the ids that were ``found`` for them. The others are unknown."""
+    for draft in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        (known,), (tokens,) = unpack_sorted(draft["ids"][0].as_py()), unpack(draft["tokens"][0].as_py())
+        ids = np.append(known, np.full(tokens.max() + 1 - len(known), UNKNOWN))
+        rare_places, rare_ids = map(to_numpy, draft["found"].flatten().flatten())
+        ids[len(known) + rare_places] = rare_ids
+        ids, places = np.unique(ids, return_inverse=True)
+        tokens, sizes = places[tokens], to_numpy(draft["n_tokens"].flatten())
+        yield {name: draft[name] for name in draft.column_names} | {
+            "ids": [pack_sorted([ids])],
+            "tokens": [pack([tokens])],
+            "n_known": _as_list(reduce_lists(np.add, (ids != UNKNOWN)[tokens], sizes)),
+            "base_score": _as_list(reduce_lists(np.add, np.log10(unigrams.probability(ids))[tokens], sizes, 0.0)),
+        }
+
+
+def _as_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)

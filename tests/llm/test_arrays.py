@@ -58,6 +58,12 @@ def test_elias_fano_reads_and_searches_like_a_list(values, others):
     assert is_equal.tolist() == [target in values for target in targets]
 
 
+def test_elias_fano_finds_a_few_values_that_lie_far_apart():
+    values = np.cumsum(np.random.default_rng(0).integers(1, 99, 50_000))
+    coded, places = elias_fano.EliasFano(elias_fano.encode(values)), np.arange(0, len(values), 101)
+    assert (coded[places] == values[places]).all() and (coded.successor(values[places])[0] == places).all()
+
+
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     values = np.cumsum(np.random.default_rng(0).integers(0, 2048, 50_000))
     assert 64 * len(elias_fano.encode(values)) / len(values) < 10 + 2.1
