@@ -116,7 +116,7 @@ def pack(table: Columns) -> bytes:
     return b"".join([*parts, compressor.flush()])
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
+def unpack(packed: bytes) -> np.ndarray:
     row_count, column_count = struct.unpack_from("<QB", packed)
     widths = packed[9 : 9 + column_count]
     content = zstandard.ZstdDecompressor().decompressobj().decompress(packed[9 + column_count :])
@@ -125,27 +125,7 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     places = [(column, byte) for column, width in enumerate(widths) for byte in range(width)]
     for (column, byte), plane in zip(places, planes, strict=True):
         table[column, :, byte] = plane
-    return list(table.view("<i8")[:, :, 0])
-
-
-def pack_sorted(table: Columns) -> bytes:
-    """Like :func:`pack` for sorted rows: while a row agrees with the one before it, only differences are kept."""
-    agrees, coded = np.arange(len(table[0])) > 0, []
-    for column in table:
-        steps = np.diff(column, prepend=0)
-        coded.append(np.where(agrees, steps, column))
-        agrees &= steps == 0
-    return pack(coded)
-
-
-def unpack_sorted(packed: bytes) -> list[np.ndarray]:
-    coded = unpack(packed)
-    agrees, table = np.arange(len(coded[0])) > 0, []
-    for steps in coded:
-        totals = np.cumsum(steps)
-        table.append(totals - np.maximum.accumulate(np.where(agrees, 0, totals - steps)))
-        agrees &= steps == 0
-    return table
+    return table.view("<i8")[:, :, 0]
 
 
 def stack_tables(tables: Sequence[Columns]) -> list[np.ndarray]:

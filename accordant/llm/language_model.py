@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,18 +31,15 @@ from accordant.llm.arrays import (
     is_run_start,
     offsets_of,
     owners_of,
-    pack_sorted,
     portions,
     rows_before,
     sorted_rows,
-    stack_tables,
     to_numpy,
-    unpack,
-    unpack_sorted,
 )
 from accordant.llm.documents import NamedColumns, map_batches, map_groups
 from accordant.llm.ngram_trie import LEVELS, Trie, quantise, write_trie
-from accordant.llm.vocabulary import BEGINNING, NOTHING, UNKNOWN, Unigrams, Vocabulary
+from accordant.llm.parcels import PARCEL_COLUMNS, pack_parcels, unpack_parcels
+from accordant.llm.vocabulary import BEGINNING, NOTHING, UNKNOWN, Unigrams, Vocabulary, unpack_tokens
 from accordant.sources import files
 
 ORDER = 3
@@ -99,9 +95,8 @@ class NgramModel:
         blocks = blocks.select(*_TOKEN_COLUMNS)
         bounds = _balanced_bounds(blocks, unigrams.token_count, order)
         shared = spark.sparkContext.broadcast(bounds)
-        parcels = map_batches(blocks, lambda rows: _count_parcels(rows, shared.value), "shard long, parcel binary")
         built = map_groups(
-            parcels,
+            map_batches(blocks, lambda rows: _count_parcels(rows, shared.value), f"shard long, {PARCEL_COLUMNS}"),
             "shard",
             lambda group: _build_shard(group, shared.value, discount, folder),
             "shard long, path string, ngrams long, bytes long, successors array<long>, occurrences array<long>",
@@ -135,15 +130,15 @@ class NgramModel:
         questions = map_batches(
             blocks.select(*_TOKEN_COLUMNS),
             lambda batches: _question_parcels(batches, shared.value.bounds),
-            "shard long, block long, ngrams long, parcel binary",
+            f"shard long, block long, {PARCEL_COLUMNS}",
         )
         # Parcels are answered independently, so Spark is free to split a shard that gets very many.
         by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_batches(by_shard, lambda batches: _answers(batches, shared.value), "block long, parcel binary")
+        answers = map_batches(by_shard, lambda rows: _answers(rows, shared.value), f"block long, {PARCEL_COLUMNS}")
         with releasing_shuffles(spark):
             costs = spool(map_groups(answers, "block", _add_answers, "block long, cost array<long>"))
         lists = "doc_id, for_training, n_tokens, n_known, base_score, cost"
-        scored = blocks.drop("tokens").join(costs.hint("merge"), "block").selectExpr(f"inline(arrays_zip({lists}))")
+        scored = blocks.join(costs.hint("merge"), "block").selectExpr(f"inline(arrays_zip({lists}))")
         totals = {"train_tokens": F.lit(self.unigrams.token_count).cast("long"), "score": -F.col("cost") * _COST_UNIT}
         return scored.withColumns(totals).drop("cost")
 
@@ -160,7 +155,9 @@ class NgramModel:
 
     def _look_up(self, keys: Columns) -> tuple[np.ndarray, np.ndarray]:
         discounted, backoffs = np.zeros(len(keys[0])), np.ones(len(keys[0]))
-        for shard, rows in _by_shard(keys, self.bounds):
+        shards, sizes = _by_shard(keys, self.bounds)
+        for shard, start, size in zip(shards.tolist(), offsets_of(sizes), sizes, strict=False):
+            rows = slice(start, start + size)
             own = [column[rows] for column in keys]
             if shard in self.paths:
                 discounted[rows], backoffs[rows] = _open_trie(self.paths[shard]).look_up(own)
@@ -190,7 +187,7 @@ class _Block(NamedTuple):
 def _read_blocks(batches: Iterator[pa.RecordBatch], order: int, training: bool) -> Iterator[_Block]:
     for batch in batches:
         for row in range(len(batch)):
-            (ids,), (tokens,) = unpack_sorted(batch["ids"][row].as_py()), unpack(batch["tokens"][row].as_py())
+            ids, tokens = unpack_tokens(batch, row)
             # The ids that come before any token's are their own places.
             ids, columns = np.append([NOTHING, BEGINNING], ids), [tokens.astype(np.int32) + UNKNOWN]
             sizes = to_numpy(batch["n_tokens"][row].values)
@@ -211,9 +208,12 @@ def _has_context(keys: Columns, context: tuple[int, ...]) -> np.ndarray:
     return np.logical_and.reduce([column == word for column, word in zip(keys, context, strict=False)])
 
 
-def _by_shard(sorted_keys: Columns, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
-    cuts = rows_before(sorted_keys, bounds.T)
-    return ((shard, slice(cuts[shard], cuts[shard + 1])) for shard in np.flatnonzero(np.diff(cuts)).tolist())
+def _by_shard(sorted_keys: Columns, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that hold any of the keys, and how many each. Only the bounds between the keys are looked for."""
+    first, last = rows_before(bounds.T, [column[[0, -1]] for column in sorted_keys])
+    cuts = rows_before(sorted_keys, bounds[first : last + 1].T)
+    sizes = np.diff(cuts, prepend=0, append=len(sorted_keys[0]))
+    return first - 1 + np.flatnonzero(sizes), sizes[sizes > 0]
 
 
 def _balanced_bounds(blocks: DataFrame, token_count: int, order: int) -> np.ndarray:
@@ -258,19 +258,18 @@ def _count_parcels(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Ite
             keys, counts = block.named([column[so_far[:-1]] for column in occurrences]), np.diff(so_far)
             firsts, cuts, lasts = rows_before(keys, probes).reshape(3, -1)
             shards = np.flatnonzero(np.diff(cuts))
-            tables = ([column[cuts[shard] : cuts[shard + 1]] for column in (*keys, counts)] for shard in shards)
-            yield {"shard": shards, "parcel": list(map(pack_sorted, tables))}
+            yield {"shard": shards, **pack_parcels([*keys, counts], np.diff(cuts)[shards])}
 
             for side, elsewhere in enumerate([so_far[cuts] - so_far[firsts], so_far[lasts] - so_far[cuts]]):
                 cutting = np.flatnonzero(elsewhere)
                 notes = np.column_stack([context_starts[cutting], elsewhere[cutting]])
-                yield {"shard": cutting - side, "parcel": [pack_sorted(note[:, None]) for note in notes]}
+                yield {"shard": cutting - side, **pack_parcels(notes.T, np.ones(len(notes), np.int64))}
 
 
 def _build_shard(parcels: pa.Table, bounds: np.ndarray, discount: float, folder: str) -> NamedColumns:
     """Merge a shard's counts and write its trie. Each attempt of a task writes a file of its own."""
     shard = parcels["shard"][0].as_py()
-    *keys, counts = stack_tables([unpack_sorted(parcel.as_py()) for parcel in parcels["parcel"]])
+    *keys, counts = unpack_parcels(parcels, bounds.shape[1] + 1)
     keys, places = distinct_rows(keys)
     counts = np.bincount(places, counts)
     contexts = np.cumsum(is_run_start(keys[:-1])) - 1
@@ -298,30 +297,23 @@ def _question_parcels(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) ->
     """Each block's tokens, as their keys and their documents' places, by shard."""
     for block in _read_blocks(batches, bounds.shape[1], training=False):
         *keys, documents = sorted_rows([*block.keys, block.documents])
-        table = [*block.named(keys), documents]
-        shards = dict(_by_shard(table[:-1], bounds))
-        yield {
-            "shard": list(shards),
-            "block": [block.number] * len(shards),
-            "ngrams": [rows.stop - rows.start for rows in shards.values()],
-            "parcel": [pack_sorted([column[rows] for column in table]) for rows in shards.values()],
-        }
+        keys = block.named(keys)
+        shards, sizes = _by_shard(keys, bounds)
+        yield {"shard": shards, "block": np.full(len(shards), block.number), **pack_parcels([*keys, documents], sizes)}
 
 
 def _answers(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[NamedColumns]:
     """For each parcel, the cost of its tokens by document. Many parcels are looked up together."""
     for batch in batches:
-        for part in portions(to_numpy(batch["ngrams"]), _SCORED_AT_ONCE):
-            *keys, documents = stack_tables([unpack_sorted(parcel.as_py()) for parcel in batch["parcel"][part]])
+        for part in portions(to_numpy(batch["size"]), _SCORED_AT_ONCE):
+            *keys, documents = unpack_parcels(batch[part], model.bounds.shape[1] + 1)
             costs = np.rint(-np.log10(np.minimum(model.probabilities(keys), 1)) / _COST_UNIT)
-            (parcels, documents), places = distinct_rows([owners_of(to_numpy(batch["ngrams"][part])), documents])
+            (parcels, documents), places = distinct_rows([owners_of(to_numpy(batch["size"][part])), documents])
             totals = np.bincount(places, costs).astype(np.int64)
-            cuts = pairwise(offsets_of(np.bincount(parcels)))
-            packed = [pack_sorted([documents[start:stop], totals[start:stop]]) for start, stop in cuts]
-            yield {"block": batch["block"][part], "parcel": packed}
+            yield {"block": batch["block"][part], **pack_parcels([documents, totals], np.bincount(parcels))}
 
 
 def _add_answers(answers: pa.Table) -> NamedColumns:
     """A block gets at most one answer for each of its tokens."""
-    documents, costs = stack_tables([unpack_sorted(parcel.as_py()) for parcel in answers["parcel"]])
+    documents, costs = unpack_parcels(answers, 2)
     return {"block": [answers["block"][0].as_py()], "cost": [np.bincount(documents, costs).astype(np.int64)]}

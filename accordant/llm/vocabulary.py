@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from accordant.dataflow.limits import Limit
 from accordant.dataflow.numbering import running_total
 from accordant.dataflow.storage import releasing_shuffles, spool
-from accordant.llm.arrays import offsets_of, pack, pack_sorted, reduce_lists, to_numpy, unpack, unpack_sorted
+from accordant.llm.arrays import offsets_of, pack, reduce_lists, to_numpy, unpack
 from accordant.llm.documents import NamedColumns, map_batches, map_texts
 from accordant.llm.texts import Texts
 
@@ -108,6 +108,15 @@ class Vocabulary:
             return spool(blocks)
 
 
+def unpack_tokens(blocks: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of a block, and its tokens as places among them."""
+    return np.cumsum(unpack(blocks["ids"][row].as_py())), unpack(blocks["tokens"][row].as_py())[0]
+
+
+def _pack_tokens(ids: np.ndarray, tokens: np.ndarray) -> NamedColumns:
+    return {"ids": [pack([np.diff(ids, prepend=0)])], "tokens": [pack([tokens])]}
+
+
 def _tokens(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The distinct spellings, and the tokens of all texts as places among them."""
     words = texts.lower_ascii().words
@@ -127,8 +136,7 @@ def _draft_block(texts: Texts, beside: pa.RecordBatch, frequent: pa.Table) -> Na
         "doc_id": _as_list(beside["doc_id"]),
         "for_training": _as_list(beside["for_training"]),
         "n_tokens": _as_list(texts.n_words + 1),
-        "ids": [pack_sorted([to_numpy(frequent["id"].filter(matches.is_valid()))])],
-        "tokens": [pack([places[tokens]])],
+        **_pack_tokens(to_numpy(frequent["id"].filter(matches.is_valid())), places[tokens]),
         "rare": _as_list(spellings.take(rare)),
     }
 
@@ -136,15 +144,14 @@ def _draft_block(texts: Texts, beside: pa.RecordBatch, frequent: pa.Table) -> Na
 def _finish_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[NamedColumns]:
     """Give the rare words of each draft the ids that were ``found`` for them. The others are unknown."""
     for draft in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        (known,), (tokens,) = unpack_sorted(draft["ids"][0].as_py()), unpack(draft["tokens"][0].as_py())
+        known, tokens = unpack_tokens(draft, 0)
         ids = np.append(known, np.full(tokens.max() + 1 - len(known), UNKNOWN))
         rare_places, rare_ids = map(to_numpy, draft["found"].flatten().flatten())
         ids[len(known) + rare_places] = rare_ids
         ids, places = np.unique(ids, return_inverse=True)
         tokens, sizes = places[tokens], to_numpy(draft["n_tokens"].flatten())
         yield {name: draft[name] for name in draft.column_names} | {
-            "ids": [pack_sorted([ids])],
-            "tokens": [pack([tokens])],
+            **_pack_tokens(ids, tokens),
             "n_known": _as_list(reduce_lists(np.add, (ids != UNKNOWN)[tokens], sizes)),
             "base_score": _as_list(reduce_lists(np.add, np.log10(unigrams.probability(ids))[tokens], sizes, 0.0)),
         }

@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accordant.llm import elias_fano
-from accordant.llm.arrays import distinct_rows, pack, pack_sorted, portions, rows_before, unpack, unpack_sorted
+from accordant.llm.arrays import distinct_rows, pack, portions, rows_before, sorted_rows, unpack
 from accordant.llm.ngram_trie import LEVELS, Trie, quantise, write_trie
+from accordant.llm.parcels import pack_parcels, unpack_parcels
 from accordant.llm.texts import Texts
 
 NUMBERS = st.one_of(st.integers(0, 3), st.integers(0, 2**36))
@@ -27,13 +28,22 @@ def rows_of(columns):
 @given(TABLES)
 def test_packing_is_a_round_trip(rows):
     assert rows_of(unpack(pack(columns_of(rows)))) == rows
-    assert rows_of(unpack_sorted(pack_sorted(columns_of(sorted(rows))))) == sorted(rows)
+
+
+@QUICK
+@given(st.lists(st.tuples(TABLES.filter(len), st.sampled_from([1, 1, 300])), max_size=4))
+def test_parcels_of_any_size_are_a_round_trip(tables):
+    parcels = [sorted(rows * copies) for rows, copies in tables]
+    rows = [row for parcel in parcels for row in parcel]
+    packed = pack_parcels(columns_of(rows), np.array([len(parcel) for parcel in parcels], np.int64))
+    assert rows_of(unpack_parcels(pa.table(packed), 3)) == rows
 
 
 @QUICK
 @given(TABLES, TABLES)
 def test_rows_too_wide_for_one_integer_are_ordered_like_tuples(rows, probes):
     distinct, places = distinct_rows(columns_of(rows))
+    assert rows_of(sorted_rows(columns_of(rows))) == sorted(rows)
     assert rows_of(distinct) == sorted(set(rows))
     assert rows_of([column[places] for column in distinct]) == rows
     assert rows_before(distinct, columns_of(probes)).tolist() == [bisect_left(rows_of(distinct), row) for row in probes]
