@@ -38,6 +38,11 @@ def reduce_lists(operation: np.ufunc, items: np.ndarray, sizes: np.ndarray, empt
     return results
 
 
+def count_in_lists(is_counted: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The true items in each of some consecutive lists. Summing them would first make every item eight bytes wide."""
+    return np.diff(np.searchsorted(np.flatnonzero(is_counted), offsets_of(sizes)))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into stretches whose sizes add up to less than ``limit`` plus that of their last item."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))

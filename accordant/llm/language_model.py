@@ -49,7 +49,7 @@ SHARD_NGRAMS = Limit("spark.accordant.llm.shardNgrams", 1_000_000)
 
 _SAMPLED_PER_SHARD = 100
 _LEAST_WORTH_A_SHARD = 100_000
-_SCORED_AT_ONCE = 600_000
+_SCORED_AT_ONCE = 500_000
 # Costs, that is negative log10 probabilities, are summed as whole multiples of this, so in any order alike.
 _COST_UNIT = 2.0**-16
 _TOKEN_COLUMNS = ("block", "for_training", "n_tokens", "ids", "tokens")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from accordant.llm.arrays import is_run_start, offsets_of, owners_of, reduce_lists, row_keys, to_numpy
+from accordant.llm.arrays import count_in_lists, is_run_start, offsets_of, owners_of, row_keys, to_numpy
 
 _SPACE_BYTES = b" \t\n\v\f\r"
 _SYMBOL_BYTES = b"#*$%&|<>"
@@ -25,8 +25,8 @@ class Texts:
     """Texts without nulls. A *word* is a run of anything but ASCII white space, and a *line* ends at a line feed."""
 
     def __init__(self, strings: pa.Array):
-        # Some Arrow functions misread a slice that has been cast, so the strings get buffers of their own.
-        self.strings = pa.concat_arrays([strings]).cast(pa.large_string())
+        # Some Arrow functions misread a slice that has been cast, so a slice gets buffers of its own.
+        self.strings = (pa.concat_arrays([strings]) if strings.offset else strings).cast(pa.large_string())
 
     def __len__(self) -> int:
         return len(self.strings)
@@ -68,7 +68,7 @@ class Texts:
         is_space = self._is_one_of(_SPACE_BYTES)
         after_space = np.roll(is_space, 1)
         after_space[offsets_of(self.n_bytes)[:-1][self.n_bytes > 0]] = True
-        return reduce_lists(np.add, after_space & ~is_space, self.n_bytes)
+        return count_in_lists(after_space & ~is_space, self.n_bytes)
 
     @Measure
     def word_chars(self) -> np.ndarray:
@@ -107,7 +107,7 @@ class Texts:
         repeated = starts[order[~(is_first & np.roll(is_first, -1))]]
         covered = np.zeros(len(words), bool)
         covered[repeated[:, None] + np.arange(3)] = True
-        return reduce_lists(np.add, covered, self.n_words)
+        return count_in_lists(covered, self.n_words)
 
     @Measure
     def n_lines(self) -> np.ndarray:
@@ -121,10 +121,10 @@ class Texts:
         return self.n_lines - self._count_distinct(owners, lines.dictionary_encode())
 
     def count_bytes(self, wanted: bytes) -> np.ndarray:
-        return reduce_lists(np.add, self._is_one_of(wanted), self.n_bytes)
+        return count_in_lists(self._is_one_of(wanted), self.n_bytes)
 
     def count_words(self, test: Callable[[pa.Array], pa.BooleanArray]) -> np.ndarray:
-        return reduce_lists(np.add, to_numpy(test(self.words.dictionary))[to_numpy(self.words.indices)], self.n_words)
+        return count_in_lists(to_numpy(test(self.words.dictionary))[to_numpy(self.words.indices)], self.n_words)
 
     @cached_property
     def _lines(self) -> tuple[np.ndarray, pa.Array]:

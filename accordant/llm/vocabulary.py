@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from accordant.dataflow.limits import Limit
 from accordant.dataflow.numbering import running_total
-from accordant.dataflow.storage import releasing_shuffles, spool
+from accordant.dataflow.storage import releasing_shuffles, spool, write_table
 from accordant.llm.arrays import offsets_of, pack, reduce_lists, to_numpy, unpack
 from accordant.llm.documents import NamedColumns, map_batches, map_texts
 from accordant.llm.texts import Texts
+from accordant.sources.files import scratch_folder
 
 # Ids that are no word's: a place in a context that is not looked at, one before a text begins, and an unseen word.
 NOTHING, BEGINNING, UNKNOWN, FIRST_WORD = range(4)
@@ -27,7 +28,7 @@ ADDED_COUNT = 0.1
 FREQUENT_WORDS = Limit("spark.accordant.llm.frequentWords", 1 << 19)
 
 _LONGEST_FREQUENT_BYTES = 48
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 6 << 20
 _BLOCK_COLUMNS = "doc_id array<long>, for_training array<boolean>, n_tokens array<long>, ids binary, tokens binary"
 # No word is empty, so the empty string can stand for the end.
 _END = ""
@@ -95,8 +96,8 @@ class Vocabulary:
             F.coalesce(for_training, F.lit(False)).alias("for_training"),
             slice_bytes=_BLOCK_BYTES,
         )
-        with releasing_shuffles(spark):
-            drafts = spool(drafts.withColumn("block", F.monotonically_increasing_id()))
+        with releasing_shuffles(spark), scratch_folder(spark) as scratch:
+            drafts = write_table(drafts.withColumn("block", F.monotonically_increasing_id()), scratch)
             wanted = drafts.selectExpr("block", "posexplode(rare) AS (place, word)")
             found = wanted.join(self.words.where(~is_frequent).hint("merge"), "word")
             lists = found.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("found"))
