@@ -49,6 +49,11 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(sizes)]))
 
 
+def narrowed(column: np.ndarray) -> np.ndarray:
+    """A column of non-negative integers in half the memory, if they fit."""
+    return column.astype(np.int32) if column.max(initial=0) < 2**31 else column
+
+
 def row_keys(table: Columns) -> np.ndarray:
     """One integer per row that compares as the rows do. The columns must not be negative."""
     keys, key_count = np.zeros(len(table[0]), np.int64), 1
@@ -73,7 +78,7 @@ def sorted_rows(table: Columns) -> list[np.ndarray]:
         steps.append((bits, prefixes))
     keys, columns = np.sort(keys), []
     for bits, prefixes in reversed(steps):
-        columns.insert(0, keys & ((1 << bits) - 1))
+        columns.insert(0, narrowed(keys & ((1 << bits) - 1)))
         keys = keys >> bits if prefixes is None else prefixes[keys >> bits]
     return columns
 

@@ -29,6 +29,7 @@ from accordant.llm.arrays import (
     Columns,
     distinct_rows,
     is_run_start,
+    narrowed,
     offsets_of,
     owners_of,
     portions,
@@ -45,11 +46,11 @@ from accordant.sources import files
 ORDER = 3
 DISCOUNT = 0.8
 # The occurrences of n-grams in a shard's range. A task needs about 150 bytes for each.
-SHARD_NGRAMS = Limit("spark.accordant.llm.shardNgrams", 1_000_000)
+SHARD_NGRAMS = Limit("spark.accordant.llm.shardNgrams", 750_000)
 
 _SAMPLED_PER_SHARD = 100
 _LEAST_WORTH_A_SHARD = 100_000
-_SCORED_AT_ONCE = 500_000
+_SCORED_AT_ONCE = 400_000
 # Costs, that is negative log10 probabilities, are summed as whole multiples of this, so in any order alike.
 _COST_UNIT = 2.0**-16
 _TOKEN_COLUMNS = ("block", "for_training", "n_tokens", "ids", "tokens")
@@ -180,28 +181,36 @@ class _Block(NamedTuple):
     keys: Columns
     documents: np.ndarray
 
+    @classmethod
+    def read(cls, batch: pa.RecordBatch, row: int, order: int, training: bool) -> "_Block":
+        ids, tokens = unpack_tokens(batch, row)
+        # The ids that come before any token's are their own places.
+        ids, columns = np.append([NOTHING, BEGINNING], ids), [tokens.astype(np.int32) + UNKNOWN]
+        sizes = to_numpy(batch["n_tokens"][row].values)
+        for _ in range(order - 1):
+            columns.append(np.roll(columns[-1], 1))
+            columns[-1][offsets_of(sizes)[:-1]] = BEGINNING
+        chosen = np.repeat(to_numpy(batch["for_training"][row].values), sizes) if training else slice(None)
+        keys = [column[chosen] for column in (*columns[1:], columns[0])]
+        return cls(batch["block"][row].as_py(), narrowed(ids), keys, narrowed(owners_of(sizes))[chosen])
+
     def named(self, keys: Columns) -> list[np.ndarray]:
         return [self.ids[column] for column in keys]
 
+    def tally(self, length: int) -> tuple[Columns, np.ndarray]:
+        """The distinct keys with contexts of ``length``, and how many tokens come before each and in all."""
+        occurrences = sorted_rows(_shortened(self.keys, length))
+        so_far = narrowed(np.append(np.flatnonzero(is_run_start(occurrences)), len(self.documents)))
+        return self.named([column[so_far[:-1]] for column in occurrences]), so_far
+
 
 def _read_blocks(batches: Iterator[pa.RecordBatch], order: int, training: bool) -> Iterator[_Block]:
-    for batch in batches:
-        for row in range(len(batch)):
-            ids, tokens = unpack_tokens(batch, row)
-            # The ids that come before any token's are their own places.
-            ids, columns = np.append([NOTHING, BEGINNING], ids), [tokens.astype(np.int32) + UNKNOWN]
-            sizes = to_numpy(batch["n_tokens"][row].values)
-            for _ in range(order - 1):
-                columns.append(np.roll(columns[-1], 1))
-                columns[-1][offsets_of(sizes)[:-1]] = BEGINNING
-            chosen = np.repeat(to_numpy(batch["for_training"][row].values), sizes) if training else slice(None)
-            keys = [column[chosen] for column in (*columns[1:], columns[0])]
-            yield _Block(batch["block"][row].as_py(), ids, keys, owners_of(sizes)[chosen])
+    return (_Block.read(batch, row, order, training) for batch in batches for row in range(len(batch)))
 
 
 def _shortened(keys: Columns, length: int) -> Columns:
     """The keys with only the nearest ``length`` words of their contexts."""
-    return [*keys[:length], *[np.full(len(keys[0]), NOTHING)] * (len(keys) - 1 - length), keys[-1]]
+    return [*keys[:length], *[np.full_like(keys[0], NOTHING)] * (len(keys) - 1 - length), keys[-1]]
 
 
 def _has_context(keys: Columns, context: tuple[int, ...]) -> np.ndarray:
@@ -251,19 +260,21 @@ def _count_parcels(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Ite
     context_starts, context_ends = bounds.copy(), bounds.copy()
     context_starts[:, -1], context_ends[:, -1] = NOTHING, _BEYOND
     probes = np.vstack([context_starts, bounds, context_ends]).T
+
+    def parcels_of(block: _Block, length: int) -> Iterator[NamedColumns]:
+        keys, so_far = block.tally(length)
+        firsts, cuts, lasts = rows_before(keys, probes).reshape(3, -1)
+        shards = np.flatnonzero(np.diff(cuts))
+        yield {"shard": shards, **pack_parcels([*keys, np.diff(so_far)], np.diff(cuts)[shards])}
+
+        for side, elsewhere in enumerate([so_far[cuts] - so_far[firsts], so_far[lasts] - so_far[cuts]]):
+            cutting = np.flatnonzero(elsewhere)
+            notes = np.column_stack([context_starts[cutting], elsewhere[cutting]])
+            yield {"shard": cutting - side, **pack_parcels(notes.T, np.ones(len(notes), np.int64))}
+
     for block in _read_blocks(batches, order, training=True):
         for length in range(1, order):
-            occurrences = sorted_rows(_shortened(block.keys, length))
-            so_far = np.append(np.flatnonzero(is_run_start(occurrences)), len(block.documents))
-            keys, counts = block.named([column[so_far[:-1]] for column in occurrences]), np.diff(so_far)
-            firsts, cuts, lasts = rows_before(keys, probes).reshape(3, -1)
-            shards = np.flatnonzero(np.diff(cuts))
-            yield {"shard": shards, **pack_parcels([*keys, counts], np.diff(cuts)[shards])}
-
-            for side, elsewhere in enumerate([so_far[cuts] - so_far[firsts], so_far[lasts] - so_far[cuts]]):
-                cutting = np.flatnonzero(elsewhere)
-                notes = np.column_stack([context_starts[cutting], elsewhere[cutting]])
-                yield {"shard": cutting - side, **pack_parcels(notes.T, np.ones(len(notes), np.int64))}
+            yield from parcels_of(block, length)
 
 
 def _build_shard(parcels: pa.Table, bounds: np.ndarray, discount: float, folder: str) -> NamedColumns:

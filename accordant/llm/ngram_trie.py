@@ -39,7 +39,7 @@ def write_trie(path: str, ngrams: Columns, probabilities: np.ndarray, backoffs:
         words = column[is_node]
         pointers = offsets_of(is_node)[np.append(parents, len(column))]
         gaps = np.diff(words, prepend=0)
-        gaps[pointers[:-1]] = words[pointers[:-1]] + 1
+        gaps[pointers[:-1]] = words[pointers[:-1]] + np.int64(1)
         sections += [elias_fano.encode(pointers), elias_fano.encode(offsets_of(gaps))]
         parents = np.flatnonzero(is_node)
     sections += [quantise(backoffs), quantise(probabilities)]

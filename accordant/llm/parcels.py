@@ -9,7 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from accordant.llm.arrays import Columns, offsets_of, owners_of, pack, ranges_of, reduce_lists, to_numpy, unpack
+from accordant.llm.arrays import (
+    Columns,
+    narrowed,
+    offsets_of,
+    owners_of,
+    pack,
+    ranges_of,
+    reduce_lists,
+    to_numpy,
+    unpack,
+)
 
 PARCEL_COLUMNS = "size long, parcel binary"
 
@@ -23,7 +33,7 @@ def pack_parcels(table: Columns, sizes: np.ndarray) -> dict[str, np.ndarray | pa
     offsets, coded = offsets_of(sizes), []
     agrees = _continues_parcel(offsets)
     for column in table:
-        steps = np.diff(column, prepend=0)
+        steps = column - np.roll(column, 1)
         coded.append(np.where(agrees, steps, column))
         agrees &= steps == 0
 
@@ -50,7 +60,7 @@ def unpack_parcels(parcels: pa.RecordBatch | pa.Table, column_count: int) -> lis
     agrees, table = _continues_parcel(offsets), []
     for steps in coded:
         totals = np.cumsum(steps)
-        table.append(totals - np.maximum.accumulate(np.where(agrees, 0, totals - steps)))
+        table.append(narrowed(totals - np.maximum.accumulate(np.where(agrees, 0, totals - steps))))
         agrees &= steps == 0
     return table
 
