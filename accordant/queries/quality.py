@@ -84,7 +84,7 @@ def score_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
 def score_harmonized(spark: SparkSession, folder: str) -> DataFrame:
     """The score of the harmonized dataset, charged for its gaps and for the cells rejected on the way."""
     score = inputs.harmonization(spark, folder).score()
-    return score.drop("duplicate_points", "unresolved_points", "schema_points")
+    return score.drop("ratios", "duplicate_points", "unresolved_points", "schema_points")
 
 
 def validate_harmonized(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
