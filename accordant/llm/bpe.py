@@ -29,9 +29,11 @@ from accordant.llm.texts import Texts, join_lists
 from accordant.sources import files
 
 _LARGEST_TOKENIZER_BYTES = 64 * MEBIBYTE
-# Each Python worker remembers the ids of so many words of up to so many characters.
-_REMEMBERED_WORDS = 400_000
+# Each Python worker remembers the ids of so many chunks and as many words, of up to so many characters.
+_REMEMBERED = 340_000
 _LONGEST_REMEMBERED = 64
+_MISSES_PER_ENTRY = 10
+_SLICE_BYTES = 1 << 20
 _DECODED_AT_ONCE = 1 << 20
 _ABSORBED = -1
 _NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
@@ -51,7 +53,7 @@ def encode(documents: DataFrame, tokenizer_path: str, *, decoded: bool = False)
         columns = {"token_ids": pa.ListArray.from_arrays(offsets_of(sizes), ids)}
         return columns | {"decoded": codec.decode(ids, sizes)} if decoded else columns
 
-    return per_document(documents, tokenize, "token_ids array<int>" + ", decoded string" * decoded)
+    return per_document(documents, tokenize, "token_ids array<int>" + ", decoded string" * decoded, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -111,17 +113,18 @@ class Merges:
 
 
 class _Memory(dict):
-    """The encodings of the texts that were looked up. When full, it forgets the latest: frequent texts come early."""
+    """The encodings of the first texts that were looked up, among which are the frequent ones."""
 
     def __init__(self, encode_text: Callable[[str], bytes]):
-        self._encode = encode_text
+        self._encode, self._misses = encode_text, 0
 
     def __missing__(self, text: str) -> bytes:
         encoded = self._encode(text)
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 4):
-                self.popitem()
-        if len(text) <= _LONGEST_REMEMBERED:
+        self._misses += 1
+        # A corpus may change its language, so a memory that has missed very often starts afresh.
+        if self._misses % (_MISSES_PER_ENTRY * _REMEMBERED) == 0:
+            self.clear()
+        if len(self) < _REMEMBERED and len(text) <= _LONGEST_REMEMBERED:
             self[text] = encoded
         return encoded
 
