@@ -3,12 +3,15 @@
 A hash rolls over the hashes of consecutive lines, and a chunk ends where it has a local minimum. A cut thus depends
 on a few lines around it and not on their position, so a passage is cut alike wherever it stands. Hashes only choose
 suspects: a chunk goes when its very bytes equal those of an earlier one.
+
+A short passage, and the edges of a long one, share their chunks with other lines. So every window of a few lines that
+is not inside such a removed chunk is looked up too, and a text is also cut where repeated windows start and end.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accordant.dataflow.frames import compute_once
+from accordant.dataflow.frames import compute_once, side_by_side
 from accordant.dataflow.joins import Dimension
 from accordant.dataflow.storage import releasing_shuffles, spool
 from accordant.errors import ConfigError
@@ -20,6 +23,7 @@ RADIUS = 1
 
 _MODULUS = 2**31 - 1
 _BASE = 1_000_003
+_MOST_LINES = 2**31
 # Blank lines stay with the line before them, so they neither count as lines nor decide cuts.
 _LINE_BREAK = r"r'\n(?=[^\S\n]*+\S)'"
 
@@ -27,15 +31,17 @@ _LINE_BREAK = r"r'\n(?=[^\S\n]*+\S)'"
 def remove_repeated_chunks(documents: DataFrame, window_lines: int = WINDOW_LINES, radius: int = RADIUS) -> DataFrame:
     """Per row: the ``original`` as a struct, its new ``text``, ``n_chunks_removed`` and ``n_lines_removed``.
 
-    Of equal chunks the first one stays: that in the document of the least id, and the earliest there. A chunk has
-    more than ``radius`` lines, and ``2 * radius + 1`` on average. A text of a single line is never changed, a null
+    Every passage of more than ``radius`` lines goes if it stands earlier: in a document of a lesser id, or further up
+    in its own. A chunk has ``2 * radius + 1`` lines on average. A text of a single line is never changed, a null
     text stays null, and a copy of an earlier text of several lines becomes empty. Repeated rows are one document.
     """
     if window_lines < 1 or radius < 1:
         raise ConfigError("window_lines and radius must be at least 1")
     with releasing_shuffles(documents.sparkSession):
         chunks = spool(cut_into_chunks(documents, window_lines, radius))
-        edited = attach(documents, _surplus_chunks(documents, _suspects(chunks)))
+        whole = spool(_surplus_chunks(documents, _suspects(chunks)).withColumnRenamed("surplus", "whole"))
+        suspects = _outside(whole, _suspects(spool(cut_into_windows(documents, radius + 1))), radius + 1)
+        edited = attach(documents, _completed(whole, _surplus_chunks(documents, suspects, overlap=radius)))
 
     lines = F.expr(f"if(surplus IS NULL, NULL, split(original.text, {_LINE_BREAK}))")
     # What stays lies between the end of each surplus chunk and the start of the next.
@@ -86,6 +92,24 @@ def cut_into_chunks(documents: DataFrame, window_lines: int = WINDOW_LINES, radi
     return rows.selectExpr("document", f"inline({hashed}) AS (chunk, chunk_hash)")
 
 
+def cut_into_windows(documents: DataFrame, size: int) -> DataFrame:
+    """Like :func:`cut_into_chunks`, but a ``chunk`` of ``size`` lines starts at every line."""
+    rows = compute_once(
+        documents.where(F.col("text").contains("\n")).select(document_key(), "text"),
+        hashes=F.expr(f"transform(split(text, {_LINE_BREAK}), line -> xxhash64({_bare('line')}))"),
+        # Blank lines that open a text have no line to stay with, and start no window.
+        opening=F.expr(r"int(text RLIKE r'\A[^\S\n]*+\n')"),
+    )
+    window = f"struct(struct(start AS start, {size} AS size), xxhash64(slice(hashes, start + 1, {size})))"
+    windows = f"inline(transform(sequence(opening, size(hashes) - {size}), start -> {window})) AS (chunk, chunk_hash)"
+    return rows.where(f"size(hashes) - opening >= {size}").selectExpr("document", windows)
+
+
+def _bare(line: str) -> str:
+    """A line without its ending and the blank lines after it, which differ with what follows a passage."""
+    return f"trim(TRAILING '\\r' FROM substring_index({line}, '\\n', 1))"
+
+
 def _suspects(chunks: DataFrame) -> DataFrame:
     """Per ``document``, the chunks whose hash occurs more than once."""
     repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
@@ -93,16 +117,55 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     return suspects.groupBy("document").agg(F.collect_set("chunk").alias("suspects"))
 
 
-def _surplus_chunks(documents: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Per ``document``, in order, the suspects that are not the first with their bytes.
+def _surplus_chunks(documents: DataFrame, suspects: DataFrame, overlap: int = 0) -> DataFrame:
+    """Per ``document``, in order, the suspects that are not the first with their bytes, nor within ``overlap`` of it.
 
     Each task sends on only its first place for each content, so a chunk that is everywhere is no hot key.
     """
+
+    def content(start: str) -> str:
+        last = _bare(f"get(lines, {start} + chunk.size - 1)")
+        return f"binary(array_join(slice(lines, {start} + 1, chunk.size - 1), '\\n') || '\\n' || {last})"
+
     suspects = spool(suspects)
     rows = compute_once(attach(documents, suspects, "inner"), lines=F.expr(f"split(original.text, {_LINE_BREAK})"))
-    content = "binary(array_join(slice(lines, chunk.start + 1, chunk.size), '\\n'))"
-    contents = rows.selectExpr("document", f"inline(transform(suspects, chunk -> (chunk, {content} AS content)))")
-    firsts = contents.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
-    surplus = "array_sort(array_except(any_value(suspects, true), collect_list(chunk))) AS surplus"
+    is_equal = f"get(lines, near) = lines[chunk.start] AND {content('near')} = {content('chunk.start')}"
+    starts = f"filter(sequence(chunk.start, chunk.start + {overlap}), near -> near = chunk.start OR {is_equal})"
+    places = f"transform({starts}, near -> {_packed('near')}) AS places"
+    compared = f"inline(transform(suspects, chunk -> ({places}, {content('chunk.start')} AS content)))"
+    first = F.min(F.struct("document", "places")).alias("first")
+    firsts = rows.selectExpr("document", compared).groupBy("content").agg(first).select("first.*")
+
+    suspected = f"transform(any_value(suspects, true), chunk -> {_packed('chunk.start')})"
+    later = f"sort_array(array_except({suspected}, flatten(collect_list(places))))"
+    unpacked = f"struct(int(place DIV {_MOST_LINES}) AS start, int(place % {_MOST_LINES}) AS size)"
+    surplus = F.expr(f"transform({later}, place -> {unpacked}) AS surplus")
     both = suspects.unionByName(firsts, allowMissingColumns=True)
-    return both.groupBy("document").agg(F.expr(surplus)).where("size(surplus) > 0")
+    return both.groupBy("document").agg(surplus).where("size(surplus) > 0")
+
+
+def _packed(start: str) -> str:
+    """A chunk as one number. Spark subtracts lists of numbers in linear time, and lists of structs in quadratic."""
+    return f"bigint({start}) * {_MOST_LINES} + chunk.size"
+
+
+def _covered(chunks: str, size: int = 1) -> str:
+    """The starts of all runs of ``size`` lines that lie inside one of the ``chunks``."""
+    starts = f"chunk -> sequence(chunk.start, chunk.start + chunk.size - {size})"
+    return f"coalesce(flatten(transform(filter({chunks}, chunk -> chunk.size >= {size}), {starts})), array())"
+
+
+def _outside(whole: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+    """The suspect ``windows`` but for those inside a chunk that goes ``whole``, which cannot be first of their kind."""
+    starts = f"array_except(suspects.start, {_covered('whole', size)})"
+    suspects = f"transform({starts}, start -> struct(start AS start, {size} AS size)) AS suspects"
+    return windows.join(whole, "document", "left").selectExpr("document", suspects).where("size(suspects) > 0")
+
+
+def _completed(whole: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per ``document``, in order, the ``whole`` chunks and one for each further run of lines in surplus ``windows``."""
+    further = F.expr(f"sort_array(array_except({_covered('surplus')}, {_covered('whole')}))")
+    starts, ends = (f"filter(further, (line, n) -> NOT get(further, n + {by}) <=> line + {by})" for by in (-1, 1))
+    runs = f"zip_with({starts}, {ends}, (start, final) -> struct(start AS start, final - start + 1 AS size))"
+    rows = compute_once(side_by_side([whole, windows], ["document"]), further=further)
+    return rows.selectExpr("document", f"sort_array(concat(coalesce(whole, array()), {runs})) AS surplus")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accordant.llm import line_chunks
-from accordant.llm.line_chunks import cut_into_chunks, remove_repeated_chunks, without_repeated_chunks
+from accordant.llm.line_chunks import cut_into_chunks, cut_into_windows, remove_repeated_chunks, without_repeated_chunks
 from tests.llm.corpus import CLASHING_COLUMNS, documents_of, numbered, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -31,16 +31,22 @@ def shared_passage_rows():
 
 
 def plain_removal(rows, chunks):
-    """Go through the documents in order, and leave out each chunk that has been seen."""
-    seen = set()
+    """Go through the documents in order, and leave out each chunk and each pair of lines that has been seen."""
+    seen, first_places = set(), {}
     for doc_id, text in rows:
-        own, kept, removed = re.split(r"\n(?=[^\S\n]*\S)", text), [], []
+        own, whole, paired = re.split(r"\n(?=[^\S\n]*\S)", text), [], set()
         for start, size in chunks.get(doc_id, []):
             content = "\n".join(own[start : start + size])
-            (removed if content in seen else kept).append((content, size))
+            if content in seen:
+                whole.append(range(start, start + size))
             seen.add(content)
-        shortened = "\n".join(content for content, _ in kept) if removed else text
-        yield doc_id, shortened, len(removed), sum(size for _, size in removed)
+        for start in range(len(own) - 1):
+            pair = "\n".join(own[start : start + 2]).rstrip("\n")
+            if first_places.setdefault(pair, (doc_id, start)) < (doc_id, start - 1):
+                paired |= {start, start + 1}
+        removed, further = paired.union(*whole), paired.difference(*whole)
+        shortened = "\n".join(line for place, line in enumerate(own) if place not in removed)
+        yield doc_id, shortened, len(whole) + sum(place - 1 not in further for place in further), len(removed)
 
 
 def results_of(documents):
@@ -67,11 +73,35 @@ def test_only_the_first_of_equal_chunks_stays(either_spark):
     assert expected[0][1] == rows[0][1] and all(removed_lines >= 15 for *_, removed_lines in expected[1:13])
 
 
+def test_passages_of_a_few_lines_go_whole_and_their_neighbours_stay(either_spark):
+    source, texts, expected = random.Random(2), [], []
+    for size in range(2, 9):
+        passage = lines(source, size)
+        texts.append(lines(source, 2) + passage + lines(source, 2))
+        expected.append(texts[-1])
+        for shared in (passage, passage[:2], passage[-2:]):
+            for counts in ((0, 1), (1, 0), (1, 1), (3, 4)):
+                before, after = (lines(source, count) for count in counts)
+                texts.append(before + shared + after)
+                expected.append(before + after)
+    shortened = without_repeated_chunks(documents_of(either_spark, numbered(map("\n".join, texts))))
+    assert_same_rows(shortened.select("doc_id", "text"), numbered(map("\n".join, expected)))
+
+
+def test_a_passage_is_found_whatever_follows_it_and_does_not_repeat_itself(spark):
+    staying = ["a\nb\n\nc", "\nd\ne", "\nd\nf", "g\ng\ng", "h\r\ni\r\nj"]
+    changing = {"k\na\nb": "k", "a\nb\nl": "l", "h\r\ni": "", "m\nm\nm\nm\nm": "m\nm"}
+    shortened = without_repeated_chunks(documents_of(spark, numbered([*staying, *changing])))
+    assert_same_rows(shortened.select("doc_id", "text"), numbered([*staying, *changing.values()]))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     rows = shared_passage_rows()
     documents = documents_of(spark, rows)
     colliding = cut_into_chunks(documents).withColumn("chunk_hash", F.lit(0))
     monkeypatch.setattr(line_chunks, "cut_into_chunks", lambda *_: colliding)
+    windows = cut_into_windows(documents, 2).withColumn("chunk_hash", F.lit(0))
+    monkeypatch.setattr(line_chunks, "cut_into_windows", lambda *_: windows)
     assert_same_rows(results_of(documents), plain_removal(rows, chunks_by_id(documents)))
 
 
