@@ -26,12 +26,12 @@ from accordant.dataflow.limits import MEBIBYTE, Limit
 from accordant.dataflow.numbering import running_total
 from accordant.dataflow.storage import spool, store_measured
 from accordant.errors import ConfigError
-from accordant.llm.arrays import offsets_of, portions, ranges_of, to_numpy
+from accordant.llm.arrays import is_run_start, offsets_of, portions, ranges_of, to_numpy
 from accordant.llm.documents import NamedColumns, attach, document_key, map_texts, whole_text
 from accordant.llm.texts import Texts, code_points, folded_characters
 
 ERROR_RATE = 0.1
-# A shorter item, such as "yes", turns up by chance and proves no leak.
+# A shorter item, such as "yes", turns up by chance and proves no leak. Its exact hits are reported apart.
 SHORTEST_ITEM = 20
 # The items that are broadcast at once. A larger benchmark is searched for block by block.
 BLOCK_BYTES = Limit("spark.accordant.llm.benchmarkBlockBytes", 2 * MEBIBYTE)
@@ -41,7 +41,7 @@ _WORD_BITS = 64
 _PIECES_PER_STRETCH = 3
 _HITS_AT_ONCE = 1 << 14
 _SYMBOLS = 256
-_LEAK_COLUMNS = "item_id long, distance int, start long, stop long"
+_LEAK_COLUMNS = "item_id long, distance int, start long, stop long, is_short boolean"
 
 
 def find_leaks(
@@ -50,8 +50,9 @@ def find_leaks(
     """A row for each ``document`` and ``item_id`` that occurs in it with at most ``error_rate`` edits per character.
 
     ``distance`` is the fewest edits, and ``start`` and ``stop`` bound the first such passage, in code points from 0.
-    The benchmark has an integer ``item_id`` and a ``text``. Its repeated rows count once, and items that are null or
-    under ``shortest_item`` characters match nothing. No document is shuffled.
+    The benchmark has an integer ``item_id`` and a ``text``. Its repeated rows count once, and items without a letter
+    or digit match nothing. An item under ``shortest_item`` characters ``is_short``, and must occur without edits.
+    No document is shuffled.
     """
     if not 0 <= error_rate < 0.5:
         raise ConfigError("error_rate must be at least 0 and less than 0.5")
@@ -71,21 +72,35 @@ def find_leaks(
         return found
 
     closest = F.min(F.struct("distance", "start", "stop")).alias("closest")
-    leaks = stack(map(search, _blocks(benchmark))).groupBy("document", "item_id").agg(closest)
-    return leaks.select("document", "item_id", "closest.*")
+    leaks = stack(map(search, _blocks(benchmark))).groupBy("document", "item_id", "is_short").agg(closest)
+    return leaks.select("document", "item_id", "closest.*", "is_short")
 
 
 def report_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, whether it is ``contaminated``, by how many items, and its closest leak."""
-    closest = F.min(F.struct("distance", "item_id", "start", "stop")).alias("closest")
-    found = Dimension(leaks.groupBy("document").agg(F.count("*").alias("n_items"), closest), ["document"])
+    """Per document: ``doc_id``, whether it is ``contaminated``, by how many items, and its closest leak.
+
+    Short items contaminate nothing. They are counted in ``n_short_items``, and ``short_item_id`` is the longest.
+    """
+    findings = leaks.groupBy("document").agg(
+        F.expr("count_if(NOT is_short) AS n_items"),
+        F.expr("min(struct(distance, item_id, start, stop)) FILTER (WHERE NOT is_short) AS closest"),
+        F.expr("count_if(is_short) AS n_short_items"),
+        F.expr("min(struct(start - stop, item_id)) FILTER (WHERE is_short) AS longest_short"),
+    )
+    found = Dimension(findings, ["document"])
     return found.join_wide(documents.select(document_key()), "left").selectExpr(
-        "document.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "closest.*"
+        "document.doc_id",
+        "coalesce(n_items, 0) > 0 AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "closest.*",
+        "coalesce(n_short_items, 0) AS n_short_items",
+        "longest_short.item_id AS short_item_id",
     )
 
 
-def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents without a leak."""
+def drop_contaminated(documents: DataFrame, leaks: DataFrame, short_items: bool = False) -> DataFrame:
+    """The documents without a leak. With ``short_items``, those that hold only a short item go too."""
+    leaks = leaks if short_items else leaks.where("NOT is_short")
     return attach(documents, leaks.select("document").distinct(), "left_anti").select("original.*")
 
 
@@ -113,6 +128,7 @@ class Leak(NamedTuple):
     distance: int
     start: int
     stop: int
+    is_short: bool
 
 
 class _Folded:
@@ -151,11 +167,12 @@ class ItemIndex:
         folded = _Folded(items["text"].combine_chunks())
         ids_by_text = defaultdict(list)
         for item_id, (start, stop) in zip(items["item_id"].to_pylist(), pairwise(folded.offsets), strict=True):
-            if len(text := folded.text[start:stop].strip()) >= max(shortest_item, 1):
+            if text := folded.text[start:stop].strip():
                 ids_by_text[text].append(item_id)
         self._items, self._item_ids = list(ids_by_text), list(ids_by_text.values())
         self._lengths = np.array([len(item) for item in self._items], np.int64)
-        self._budgets = (self._lengths * error_rate + 1e-9).astype(np.int64)
+        self._is_short = self._lengths < shortest_item
+        self._budgets = np.where(self._is_short, 0, self._lengths * error_rate + 1e-9).astype(np.int64)
 
         self._stretches: list[str] = []
         uses_by_piece = defaultdict(list)
@@ -181,8 +198,8 @@ class ItemIndex:
             if distance <= budget:
                 earliest = max(folded.offsets[owner], stop - len(pattern) - distance)
                 _, length = closest_end(pattern[::-1], folded.text[earliest:stop][::-1])
-                span = folded.raw_span(owner, stop - length, stop)
-                yield from (Leak(owner, item_id, distance, *span) for item_id in self._item_ids[item])
+                span, is_short = folded.raw_span(owner, stop - length, stop), bool(self._is_short[item])
+                yield from (Leak(owner, item_id, distance, *span, is_short) for item_id in self._item_ids[item])
 
     def _cut(self, item: int) -> Iterator[tuple[str, _Use]]:
         """Cut an item into stretches of a few pieces. Some stretch has fewer errors than pieces, and one piece none."""
@@ -208,7 +225,11 @@ class ItemIndex:
             aligned = ends - use.into_item[likely]
             starts = np.maximum(aligned - self._budgets[items], folded.offsets[owners])
             stops = np.minimum(aligned + self._lengths[items] + self._budgets[items], folded.offsets[owners + 1])
-            for owner, item, start, stop in np.unique(np.stack([owners, items, starts, stops], 1), axis=0).tolist():
+            fits = stops - starts >= self._lengths[items] - self._budgets[items]
+            ranges = np.unique(np.stack([owners, items, starts, stops], 1)[fits], axis=0)
+            # An item without a budget may be everywhere in a text, and its first hit is already the closest.
+            is_needed = is_run_start(ranges.T[:2]) | (self._budgets[ranges[:, 1]] > 0)
+            for owner, item, start, stop in ranges[is_needed].tolist():
                 _add_range(windows[owner, item], start, stop)
         return windows
 

@@ -89,10 +89,24 @@ def test_leaks_are_reported_and_dropped_among_odd_rows(either_spark):
     spans = [(0, 7, 7 + end)] * 2 + [(0, 0, end + 20), (1, len(long_text) + 1, len(long_text) + end)]
     expected = [(doc_id, True, 2, distance, 1, *span) for (doc_id, _), (distance, *span) in zip(leaking, spans)]
     expected += [(doc_id, False, 0, None, None, None, None) for doc_id, _ in odd_rows()]
-    assert_same_rows(report_leaks(documents, leaks), expected)
+    short_hits = [(1, 4) if text == "one" else (0, None) for _, text in leaking + odd_rows()]
+    assert_same_rows(report_leaks(documents, leaks), [row + short for row, short in zip(expected, short_hits)])
     assert_same_rows(drop_contaminated(documents, leaks), [(*row, *CLASHING_COLUMNS) for row in odd_rows()])
 
 
+def test_short_items_are_found_exactly_and_reported_apart(spark):
+    # The questions, and the misspelling of one, are made up for the test.
+    items = [(1, "Who wrote Zarnak?"), (2, "最小的岛国是哪个？"), (3, "wrote"), (4, QUESTION)]
+    texts = ["So: WHO wrote  Zarnak? Who wrote it?", "请问最小的岛国是哪个呢", "Who wrxte Zarnak?", "wro", "te", "wro"]
+    documents = documents_of(spark, numbered([*texts, f"te wrote {QUESTION}"])).coalesce(1)
+    leaks = find_leaks(documents, frame_of(spark, "item_id long, text string", items))
+    report = report_leaks(documents, leaks).select("doc_id", "contaminated", "n_short_items", "short_item_id")
+    clean = [(doc_id, False, 0, None) for doc_id in range(2, 6)]
+    assert_same_rows(report, [(0, False, 2, 1), (1, False, 1, 2), *clean, (6, True, 1, 3)])
+    assert {row.doc_id for row in drop_contaminated(documents, leaks).collect()} == set(range(6))
+    assert {row.doc_id for row in drop_contaminated(documents, leaks, short_items=True).collect()} == set(range(2, 6))
+
+
 def test_the_job_finds_the_documents_that_hold_an_item(spark, medium_folder):
     items = [text for (text,) in stored_rows(medium_folder, "benchmark", "text")]
     texts = dict(stored_rows(medium_folder, "documents", "doc_id", "text"))
