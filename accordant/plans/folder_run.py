@@ -24,7 +24,7 @@ from accordant.schema import CANONICAL_COLUMNS, KEY
 from accordant.session import concurrently
 from accordant.sources.folders import read_folder
 from accordant.sources.sinks import write_sorted_csv
-from accordant.sources.uploads import ParsedUploads, unreadable_files
+from accordant.sources.uploads import unreadable_files
 
 
 def harmonize_folder(entities: DataFrame, folder: str, output: str, config: Config = DEFAULTS) -> tuple[DataFrame, str]:
@@ -36,9 +36,7 @@ def harmonize_folder(entities: DataFrame, folder: str, output: str, config: Conf
     if config.strict_roles:
         raise ConfigError("strict_roles does not apply to a folder of files with differing headers")
     spark = entities.sparkSession
-    uploads, lookup = concurrently(
-        spark, lambda: ParsedUploads(read_folder(spark, folder), stored=True), lambda: AliasLookup.of(entities)
-    )
+    uploads, lookup = concurrently(spark, lambda: read_folder(spark, folder), lambda: AliasLookup.of(entities))
     rows = impute(read_figures(stage_uploads(uploads), config), config, ["source_id"])
     digests = digest_sources(rows.withColumnRenamed("source_id", "priority"), lookup)
     counts = [F.expr("count(*) AS file_count"), F.expr("sum(row_count) AS row_count")]

@@ -1,22 +1,31 @@
 """Folders of CSV files that have nothing in common, as a table of uploads and back."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import PurePosixPath
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accordant.dataflow.frames import stack
-from accordant.dataflow.joins import Dimension
+from accordant.dataflow.frames import spread, stack
+from accordant.dataflow.joins import Dimension, balanced_join
+from accordant.dataflow.limits import BLOCK_RECORDS, WHOLE_UPLOAD_BYTES
 from accordant.dataflow.storage import spool
+from accordant.functions import csv_text
 from accordant.sources import files
+from accordant.sources.csv_records import SPLIT, read_records
+from accordant.sources.uploads import ParsedUploads
 
+_FILE_NAME = "substring_index(path, '/', -1) AS file_name"
+_UPLOAD = ("source_id", "bigint(NULL) AS owner_id", "file_name", "timestamp(NULL) AS created_at")
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as stored uploads. Each is one value, and so at most 2 GB.
+
+def read_folder(spark: SparkSession, folder: str) -> ParsedUploads:
+    """The files of a folder, parsed and stored. A large one is read in splits, and so may be of any size.
 
     ``source_id`` counts them in the order of their names; those named by a number come first, by that number.
     """
@@ -24,12 +33,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     listed = pa.table({"file_name": pa.array(names, pa.string()), "source_id": pa.array(range(len(names)), pa.int64())})
     listing = Dimension(spark.createDataFrame(listed), ["file_name"])
     contents = spark.read.format("binaryFile").load(folder)
-    uploads = spool(listing.join_wide(contents.selectExpr("substring_index(path, '/', -1) AS file_name", "content")))
+    is_large = F.col("length") > WHOLE_UPLOAD_BYTES.of(spark)
+    small = spool(listing.join_wide(contents.where(~is_large).selectExpr(_FILE_NAME, "content")))
+    large = contents.where(is_large).selectExpr(_FILE_NAME, "path AS location", "_metadata.file_path AS path")
+    large = spool(listing.join_wide(large))
     # Spark does not read empty files.
-    empty = listing.rows.join(uploads, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return stack([uploads, empty]).selectExpr(
-        "source_id", "bigint(NULL) AS owner_id", "file_name", "timestamp(NULL) AS created_at", "content AS file_bytes"
-    )
+    empty = listing.rows.join(stack([small, large]), "file_name", "left_anti").withColumn("content", F.lit(b""))
+    uploads = stack([small, empty]).selectExpr(*_UPLOAD, "content AS file_bytes")
+    return ParsedUploads(uploads, stored=True, cut_blocks=_read_in_blocks(large))
 
 
 def export_uploads(uploads: DataFrame, folder: str) -> None:
@@ -56,6 +67,39 @@ def export_uploads(uploads: DataFrame, folder: str) -> None:
     uploads.select("source_id", "file_bytes").mapInArrow(write, "source_id bigint").count()
 
 
+def _read_in_blocks(large: DataFrame) -> DataFrame | None:
+    """The ``records`` of the listed files in numbered blocks, with their ``header``; ``None`` if there are no files."""
+    spark, by_dialect = large.sparkSession, defaultdict(list)
+    for (location,) in large.select("location").collect():
+        # Spark takes a path for a pattern.
+        by_dialect[_dialect(spark, location)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location))
+    if not by_dialect:
+        return None
+    records = stack(
+        read_records(spark, paths, *dialect, in_order=False, skip_unclosed=True)[0]
+        for dialect, paths in by_dialect.items()
+    )
+    part = [*SPLIT, "part"]
+    parts = records.withColumn("part", F.expr(f"line DIV {BLOCK_RECORDS.of(spark)}")).groupBy(*part)
+    parts = parts.agg(F.expr("sort_array(collect_list(struct(line, place, fields))).fields AS records"))
+    parts = spool(parts.selectExpr("*", "records[0] AS opening"))
+
+    # This window sees one short row per block. A file without records gets one empty block.
+    in_file = Window.partitionBy("path").orderBy("start", "part")
+    labels = large.join(parts.drop("records"), "path", "left").withColumns(
+        {"block": F.row_number().over(in_file) - 1, "header": F.first("opening").over(in_file)}
+    )
+    blocks = stack([balanced_join(parts, labels.drop("opening"), part), labels.where("part IS NULL")])
+    below_header = "coalesce(filter(records, (record, n) -> block > 0 OR n > 0), array()) AS records"
+    return spread(blocks.selectExpr(*_UPLOAD, "header", "block", below_header), "source_id", "block")
+
+
+def _dialect(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A file's delimiter, by the same rule as an upload's, and the line break to cut it at."""
+    start = files.read_bytes(spark, path, csv_text.SNIFFED_BYTES).decode(csv_text.LATIN_1)
+    return max(csv_text.DELIMITERS, key=start.count), "\r" if start.count("\r") > 2 * start.count("\n") else "\n"
+
+
 def _numbers_first(name: str) -> tuple:
     stem = PurePosixPath(name).stem
     return (0, int(stem), name) if stem.removeprefix("-").isdecimal() else (1, 0, name)

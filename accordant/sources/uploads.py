@@ -8,7 +8,7 @@ is added up from its blocks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accordant.dataflow.frames import compute_once, spread
+from accordant.dataflow.frames import compute_once, spread, stack
 from accordant.dataflow.joins import balanced_join
 from accordant.dataflow.limits import BLOCK_RECORDS, WHOLE_UPLOAD_BYTES
 from accordant.dataflow.storage import checkpoint, store_measured
@@ -46,12 +46,14 @@ class ParsedUploads:
     With ``stored``, the bytes are read and parsed in one pass, for any number of readers. Otherwise a first pass
     takes the large files only, and the small ones are parsed by whatever reads them, so that they are never written.
 
+    ``cut_blocks`` are further files that are blocks of ``records`` already. Columns that they lack are null.
+
     Attributes:
         small_files: the files that are one block each.
         large_blocks: the stored blocks of the other files; ``None`` if there are no such files.
     """
 
-    def __init__(self, uploads: DataFrame, stored: bool = False):
+    def __init__(self, uploads: DataFrame, stored: bool = False, cut_blocks: DataFrame | None = None):
         uploads = uploads.withColumn("is_large", F.length("file_bytes") > WHOLE_UPLOAD_BYTES.of(uploads.sparkSession))
         large = F.expr("count_if(is_large) AS large")
         if stored:
@@ -61,7 +63,10 @@ class ParsedUploads:
             raw_blocks, found = store_measured(_raw_blocks(_cut(uploads.where("is_large"))), large)
             small_files = _with_records(_cut(uploads.where("NOT is_large")).withColumn("block", F.lit(0)))
         self.small_files = _as_single_blocks(small_files)
-        self.large_blocks = _in_blocks(raw_blocks) if found["large"] else None
+        self.large_blocks = None
+        if found["large"] or cut_blocks is not None:
+            blocks = _with_records(spread(raw_blocks, "source_id", "block"))
+            self.large_blocks = _in_blocks(blocks if cut_blocks is None else stack([blocks, cut_blocks]))
 
     def blocks(self) -> DataFrame:
         return self.small_files if self.large_blocks is None else self.small_files.unionByName(self.large_blocks)
@@ -171,10 +176,10 @@ def _as_single_blocks(files: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(raw_blocks: DataFrame) -> DataFrame:
-    blocks = checkpoint(_with_kept(_with_records(spread(raw_blocks, "source_id", "block"))))
+def _in_blocks(blocks: DataFrame) -> DataFrame:
+    blocks = checkpoint(_with_kept(blocks))
 
-    # These windows see one short row per block, and a file has at most the 2 GB that one value can hold.
+    # These windows see one short row per block.
     so_far = Window.partitionBy("source_id").orderBy("block")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     records, kept = F.col("records"), F.col("kept")
