@@ -1,6 +1,7 @@
 """Sentences as the spellings that a string kernel compares, and their labels when only whole texts have some."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ _FALSE_CUES = 1.0
 # The share of a cue's uses that may be in clean texts.
 _INNOCENT_USES = 0.1
 _CUE_SEARCHES = 2
+_USES_AT_ONCE = 1 << 19
 # The share of toxic texts is taken to lie within these bounds, or any word of the last few would look telling.
 _USUAL_SHARES = (0.02, 0.9)
 
@@ -27,12 +29,14 @@ class Spellings:
     """The words of some texts in lower case, and with letters only, so that "I.d-i*o t" can hide nothing in between.
 
     Single letters in a row also count as the word they spell, and a long word counts as its overlapping windows.
+    Each word also counts joined to the next of its text, for the sake of phrases and of words that a blank splits.
     """
 
     distinct: pa.Array
-    # For each occurrence, in the order of the texts: its place in ``distinct``, and the word at which it begins.
+    # For each occurrence, in the order of the texts: its place in ``distinct``, and its first and its last word.
     tokens: np.ndarray
     words: np.ndarray
+    last_words: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> "Spellings":
@@ -45,12 +49,18 @@ class Spellings:
         sizes = np.diff(runs, append=len(singles))
         starts, sizes = singles[runs][sizes >= _SHORTEST_SPACED_WORD], sizes[sizes >= _SHORTEST_SPACED_WORD]
         spaced = join_lists(letters.take(tokens[ranges_of(starts, sizes)]), sizes, "")
-        tokens = tokens.copy()
-        tokens[starts] = len(letters) + np.arange(len(spaced))
-
-        windows, counts = _windows(pa.concat_arrays([letters, spaced]))
-        places = to_numpy(windows.indices)[ranges_of(offsets_of(counts)[tokens], counts[tokens])]
-        return cls(windows.dictionary, places, owners_of(counts[tokens]))
+        pairs, lefts, rights = _joined_neighbours(letters, tokens, texts.n_words)
+        windows, counts = _windows(pa.concat_arrays([letters, spaced, pairs.dictionary, pa.array([""], letters.type)]))
+
+        # Each word has two slots: for itself, and for the pair that it begins, which may stay empty.
+        slots = np.column_stack([tokens, np.full(len(tokens), len(counts) - 1, np.int32)]).ravel()
+        slots[2 * starts] = len(letters) + np.arange(len(spaced))
+        slots[2 * lefts + 1] = len(letters) + len(spaced) + to_numpy(pairs.indices)
+        last_words = np.arange(len(slots), dtype=np.int32) // 2
+        last_words[2 * starts], last_words[2 * lefts + 1] = starts + sizes - 1, rights
+        lists = pa.ListArray.from_arrays(offsets_of(counts), windows.indices).take(slots)
+        filled = to_numpy(pc.list_parent_indices(lists)).astype(np.int32)
+        return cls(windows.dictionary, to_numpy(lists.flatten()), filled // 2, last_words[filled])
 
     def count_in(self, word_counts: np.ndarray) -> np.ndarray:
         """The occurrences in each of some consecutive runs of words, such as texts or sentences."""
@@ -76,10 +86,11 @@ class LabelledSentences:
         Its other sentences are left out.
         """
         spelt = Spellings.of(texts)
+        pa.default_memory_pool().release_unused()
         ends = to_numpy(pc.match_substring_regex(texts.words.dictionary, r"[.!?…。]\PL*$"))[texts.words.indices]
         cuts = np.union1d(offsets_of(texts.n_words), np.flatnonzero(ends) + 1)
         sizes = spelt.count_in(np.diff(cuts))
-        owners = np.searchsorted(offsets_of(texts.n_words), cuts[:-1], "right") - 1
+        owners = np.searchsorted(offsets_of(texts.n_words), cuts[:-1], "right").astype(np.int32) - 1
 
         # A sentence counts as evidence only the first time, or every rare word of a much copied text would be a cue.
         marks = np.random.default_rng(0).integers(1 << 62, size=len(spelt.distinct))
@@ -98,6 +109,18 @@ class LabelledSentences:
         return cls(spelt.distinct, tokens, sizes[is_used], labels[owners][is_used], suspicion)
 
 
+def _joined_neighbours(
+    letters: pa.Array, tokens: np.ndarray, word_counts: np.ndarray
+) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """Each word with letters joined to the next such word of its text, and the places of the two."""
+    places = np.flatnonzero((to_numpy(pc.binary_length(letters)) > 0)[tokens]).astype(np.int32)
+    is_inside = ~is_run_start([owners_of(word_counts)[places]])[1:]
+    lefts, rights = places[:-1][is_inside], places[1:][is_inside]
+    halves, numbers = distinct_rows([tokens[lefts], tokens[rights]])
+    joined = pc.binary_join_element_wise(*map(letters.take, halves), pa.scalar("", letters.type))
+    return pa.DictionaryArray.from_arrays(numbers.astype(np.int32), joined), lefts, rights
+
+
 def _windows(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The windows of all words, and how many each has. Most words are their only window, and an empty one has none."""
     lengths = to_numpy(pc.utf8_length(words))
@@ -118,6 +141,18 @@ def _word_counts(owners: np.ndarray, tokens: np.ndarray, counts: np.ndarray | No
     return pairs, np.bincount(places, counts)
 
 
+def _stem_uses(
+    stem: np.ndarray, owners: np.ndarray, tokens: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The uses of each stem in clean and in toxic texts, added up over some texts at a time to save memory."""
+    totals = np.zeros((2, len(stem)))
+    for start, stop in pairwise([*np.searchsorted(owners, owners[::_USES_AT_ONCE]), len(owners)]):
+        (texts, held), uses = _word_counts(owners[start:stop], stem[tokens[start:stop]], counts[start:stop])
+        # A text's further uses of a stem count for less, since any topic comes up more than once.
+        np.add.at(totals.ravel(), labels[texts] * len(stem) + held, 2 - 1 / uses)
+    return totals
+
+
 def _suspicion(
     spellings: pa.Array, owners: np.ndarray, tokens: np.ndarray, counts: np.ndarray, labels: np.ndarray
 ) -> np.ndarray:
@@ -127,15 +162,14 @@ def _suspicion(
     """
     beginnings = (pc.utf8_slice_codeunits(spellings, 0, length) for length in _STEM_LENGTHS)
     stems = [to_numpy(beginning.dictionary_encode().indices) for beginning in beginnings]
+    pa.default_memory_pool().release_unused()
     suspicion, stem_count = np.full(len(spellings), -np.inf), 1
     for _ in range(_CUE_SEARCHES):
         usual = np.clip(labels[owners].sum() / max(len(owners), 1), *_USUAL_SHARES)
         telling = 1 - (1 - usual) * _INNOCENT_USES
         leanings = np.full(len(spellings), -np.inf)
         for stem in stems:
-            (texts, held), uses = _word_counts(owners, stem[tokens], counts)
-            # A text's further uses of a stem count for less, since any topic comes up more than once.
-            clean, toxic = (np.bincount(held, (labels[texts] == kind) * (2 - 1 / uses), len(stem)) for kind in (0, 1))
+            clean, toxic = _stem_uses(stem, owners, tokens, counts, labels)
             # The log of how much likelier these counts are if the stem makes a text toxic than if it says nothing.
             leaning = toxic * np.log(telling / usual) + clean * np.log(_INNOCENT_USES)
             leanings, stem_count = np.maximum(leanings, leaning[stem]), stem_count + np.count_nonzero(toxic > 1)

@@ -4,7 +4,7 @@ A text is as toxic as its worst words, so an insult is not diluted by length. Tr
 therefore multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every word of a clean sentence must
 lie on the clean side of the margin, and one word of a toxic sentence, its *witness*, on the other. The machine is
 linear over Nyström landmarks, which are drawn from the witnesses and from the clean words that look most like them.
-Scoring shuffles nothing.
+Two neighbouring words, joined, count as a word too. Scoring shuffles nothing.
 """
 
 from dataclasses import dataclass, replace
@@ -18,7 +18,7 @@ from accordant.dataflow.frames import stack
 from accordant.dataflow.limits import MEBIBYTE
 from accordant.dataflow.storage import spool
 from accordant.llm.arrays import is_run_start, owners_of, reduce_lists, to_numpy
-from accordant.llm.documents import NamedColumns, per_document, whole_text
+from accordant.llm.documents import NamedColumns, per_document, text_slices, whole_text
 from accordant.llm.labels import one_label_each
 from accordant.llm.sentences import LabelledSentences, Spellings
 from accordant.llm.string_kernel import LONGEST_WORD, KernelSum, Nystroem
@@ -74,7 +74,9 @@ class ToxicityModel:
 
     def pooled_for(self, texts: Texts, is_toxic: np.ndarray) -> "ToxicityModel":
         """With the least ``second_say`` that misjudges the fewest of the labelled texts."""
-        _, first, second = self._worst_words(texts)
+        first, second = np.zeros((2, len(texts)))
+        for part in text_slices(texts.strings):
+            _, first[part], second[part] = self._worst_words(Texts(texts.strings[part]))
         errors = [np.count_nonzero(((1 - say) * first + say * second >= 0) != is_toxic) for say in _SECOND_SAYS]
         return replace(self, second_say=_SECOND_SAYS[np.argmin(errors)])
 
@@ -96,15 +98,18 @@ class ToxicityModel:
         return {"score": np.nan_to_num(1 / (1 + np.exp(-_STEEPNESS * margins))), "worst_word": words}
 
     def _worst_words(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Each text's worst word, its margin and the next highest, or its own again. Without words they are NaN."""
+        """Each text's worst word, its margin and the highest elsewhere, or its own again. NaN without words."""
         spelt = Spellings.of(texts)
         # Rounding hides the last bits of sums, which vary with the other words in a batch.
         margins, sizes = self.margins(spelt.distinct).round(8)[spelt.tokens], spelt.count_in(texts.n_words)
         places = _best_of_each(margins, sizes)
         worst, first = np.zeros(len(texts), np.int64), np.full(len(texts), np.nan)
         worst[sizes > 0], first[sizes > 0] = spelt.tokens[places], margins[places]
-        margins[places] = -np.inf
-        second = np.where(sizes > 1, reduce_lists(np.maximum, margins, sizes, np.nan), first)
+        # A pair that holds the worst word would only count that word twice.
+        begins, ends = (np.repeat(edge[places], sizes[sizes > 0]) for edge in (spelt.words, spelt.last_words))
+        margins[(spelt.words <= ends) & (spelt.last_words >= begins)] = -np.inf
+        second = reduce_lists(np.maximum, margins, sizes, np.nan)
+        second = np.where(np.isfinite(second), second, first)
         return spelt.distinct.take(pa.array(worst, mask=sizes == 0)), first, second
 
 

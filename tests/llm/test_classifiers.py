@@ -76,6 +76,24 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, insult_model):
     assert [row.worst_word for row in scores[:3]] == ["idiot", "idiot", "stupid"]
 
 
+def test_insults_that_a_blank_splits_are_caught_within_one_text(spark, insult_model):
+    # The split insults are made up for the test.
+    source, splits = random.Random(3), ["id iot", "stu pid", "wort - hless", "path\netic"]
+    texts = [f"{prose(source, 30)} {split} {prose(source, 5)}" for split in splits] + ["ke id", "iot ke"]
+    scores = sorted(insult_model.score(documents_of(spark, numbered(texts)).coalesce(1)).collect())
+    assert [(row.worst_word, row.score >= 0.5) for row in scores[:4]] == [(insult, True) for insult in INSULTS]
+    assert all(row.worst_word != "idiot" for row in scores[4:])
+
+
+def test_an_insulting_phrase_of_harmless_words_is_learnt(spark):
+    # The sentences are made up for the test.
+    source, phrases = random.Random(4), ["get lost", "get", "lost", "get home", "lost keys"]
+    rows = numbered(f"{prose(source, 4)} {phrases[place % 5]} {prose(source, 3)}" for place in range(1050))
+    labels = labels_of(spark, [(place, int(place % 5 == 0)) for place in range(1000)])
+    scores = ToxicityModel.fit(documents_of(spark, rows), labels).score(documents_of(spark, rows[1000:])).collect()
+    assert sorted(row.doc_id for row in scores if row.score >= 0.5) == list(range(1000, 1050, 5))
+
+
 def test_odd_texts_are_not_toxic(either_spark, insult_model):
     scores = insult_model.score(documents_of(either_spark, odd_rows())).collect()
     assert Counter(row.doc_id for row in scores) == Counter(doc_id for doc_id, _ in odd_rows())
