@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from accordant.dataflow.components import with_components
 from accordant.dataflow.joins import Dimension, balanced_join, expanding_join
+from accordant.dataflow.limits import BROADCAST_BYTES, TASK_ROWS
 from accordant.dataflow.numbering import number_rows, running_total
 from accordant.dataflow.storage import CHECKPOINT_SETTING, checkpoint, new_folder, shared_folder
 from accordant.errors import ConfigError
@@ -103,3 +104,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_shuffled_join_gets_more_tasks_for_more_rows(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.setting, "0")
+    session.conf.set(TASK_ROWS.setting, "200")
+    partners = session.range(900).selectExpr("id AS key", "-id AS value")
+    joined = checkpoint(balanced_join(skewed(session, 6), partners, ["key"], "left"))
+    assert joined.count() == 3000
+    assert largest_share(joined) < 0.1

@@ -86,3 +86,9 @@ def test_the_bytes_of_the_uploads_are_scanned_once(splitting_spark, odd_folder,
     splitting_spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plans = plans_run_by(name, splitting_spark, odd_folder)
     assert len(re.findall(r"FileScan parquet \[[^]]*file_bytes.*uploads\.parquet", plans)) == 1
+
+
+def test_a_large_entity_list_is_joined_in_one_pass_without_a_sort(splitting_spark, odd_folder, plan_of):
+    plan = plan_of(inputs.harmonization(splitting_spark, odd_folder).rows)
+    assert len(re.findall("ReadSchema: .*gdp_usd", plan)) == 1
+    assert "SortMergeJoin" not in plan
