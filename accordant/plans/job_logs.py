@@ -12,6 +12,7 @@ from accordant.operators.imputation import fill
 from accordant.operators.merge import named
 from accordant.plans.jobs import FILLS, number_priorities, rows_by_job
 from accordant.schema import KEY, ROLES, YEAR
+from accordant.sources.shards import write_by_key
 
 _ORIGIN = ["job_id", "source_id"]
 
@@ -49,3 +50,8 @@ class JobLogs:
         ]
         details = ("field", "kind", "source_column", "original_text", "new_number", "reason")
         return stack(events).selectExpr(*_ORIGIN, "row_id AS row_index", KEY, *details)
+
+    def write_conflicts(self, path: str) -> DataFrame:
+        """Write the conflicts as a table by job, and return it. The lineage then reads them from there."""
+        self.conflicts = write_by_key(self.conflicts, path, "job_id")
+        return self.conflicts

@@ -19,10 +19,11 @@ from accordant.functions.columns import sql_list
 from accordant.functions.products import exact_product, exact_sum
 from accordant.operators import lineage
 from accordant.operators.cleaning import rejection_counts, rejection_totals
+from accordant.operators.duplicates import drop_exact_duplicates
 from accordant.operators.merge import ORIGINS, digest, hide_placeholder_name, named, settle
 from accordant.operators.scoring import POINTS, score_harmonized, score_raw, scores_named, weigh_scores
 from accordant.operators.validation import MISSING_ATTRIBUTES, judge, measure
-from accordant.schema import ATTRIBUTES, CANONICAL_COLUMNS, FIGURES, KEY, METRICS, YEAR
+from accordant.schema import CANONICAL_COLUMNS, FIGURES, KEY, METRICS, YEAR
 from accordant.session import concurrently
 from accordant.sources.uploads import FILE
 
@@ -146,6 +147,23 @@ def count_job_events(jobs: Jobs, file_rows: DataFrame) -> DataFrame:
     return kinds.agg(F.expr("sum(count) AS event_count"), F.expr("count(*) AS file_count"))
 
 
+def _digest_files(file_rows: DataFrame, counts_duplicates: bool) -> DataFrame:
+    """The digest of each file and name, with what means and summaries need, and optionally its ``distinct_rows``."""
+    sums = {f"{metric}_{total}": f"{total}({metric})" for metric in METRICS for total in ("sum", "count")}
+    facts = ["bool_or(year_column IS NOT NULL) AS has_year", *[f"{total} AS {name}" for name, total in sums.items()]]
+    if not counts_duplicates:
+        return digest(file_rows, [*FILE, KEY], also=[*map(F.expr, facts), *rejection_counts()])
+
+    # A distinct count within the digest would sort and shuffle a whole digest per row, so equal rows are folded first.
+    # Grouping drops the sign of a zero, which is why a set also keeps its first row's own metrics.
+    facts += [f"min_by({metric}, row_id) AS own_{metric}" for metric in METRICS]
+    sets = drop_exact_duplicates(file_rows, FILE, also=[*map(F.expr, facts), *rejection_counts()])
+    sets = sets.withColumns({metric: F.col(f"own_{metric}") for metric in METRICS})
+    totals = ["bool_or(has_year) AS has_year", *[f"sum({name}) AS {name}" for name in (*sums, "copies")]]
+    digests = digest(sets, [*FILE, KEY], also=[*map(F.expr, totals), *rejection_totals()])
+    return digests.selectExpr("* EXCEPT (row_count, copies)", "row_count AS distinct_rows", "copies AS row_count")
+
+
 class JobHarmonization:
     """The datasets of all *runnable* jobs, those that are loadable and have a known policy.
 
@@ -159,13 +177,7 @@ class JobHarmonization:
     """
 
     def __init__(self, jobs: Jobs, file_rows: DataFrame, counts_duplicates: bool = False):
-        facts = ["bool_or(year_column IS NOT NULL) AS has_year"]
-        for metric in METRICS:
-            facts += [f"sum({metric}) AS {metric}_sum", f"count({metric}) AS {metric}_count"]
-        if counts_duplicates:
-            facts.append(f"count(DISTINCT struct({', '.join(ATTRIBUTES)}, extras)) AS distinct_rows")
-        digests = digest(file_rows, [*FILE, KEY], also=[*map(F.expr, facts), *rejection_counts()])
-        self._digests = checkpoint(digests.drop(*ORIGINS))
+        self._digests = checkpoint(_digest_files(file_rows, counts_duplicates).drop(*ORIGINS))
 
         totals = ["bool_or(has_year) AS has_year", "sum(row_count) AS input_rows"]
         totals += [f"try_divide(sum({metric}_sum), sum({metric}_count)) AS {metric}_mean" for metric in METRICS]

@@ -151,11 +151,8 @@ class _Attempt:
 
     def _write_logs(self, folder: str) -> None:
         logs = JobLogs(self._files, self._file_rows)
-        concurrently(
-            self._spark,
-            lambda: write_by_key(logs.conflicts, f"{folder}/conflicts", "job_id"),
-            lambda: write_by_key(logs.lineage(), f"{folder}/lineage", "job_id"),
-        )
+        logs.write_conflicts(f"{folder}/conflicts")
+        write_by_key(logs.lineage(), f"{folder}/lineage", "job_id")
 
 
 def _outcomes(options: DataFrame, sources: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -92,3 +92,7 @@ def test_a_large_entity_list_is_joined_in_one_pass_without_a_sort(splitting_spar
     plan = plan_of(inputs.harmonization(splitting_spark, odd_folder).rows)
     assert len(re.findall("ReadSchema: .*gdp_usd", plan)) == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_the_duplicates_of_a_job_are_counted_without_sorting_by_whole_rows(spark, odd_folder, plans_run_by):
+    assert not re.search(r"SortAggregate\(key=\[[^]]*struct\(", plans_run_by("job_summaries", spark, odd_folder))
