@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from accordant.config import Config
-from accordant.dataflow.storage import checkpoint, new_folder, write_table
+from accordant.dataflow.storage import new_folder, write_table
 from accordant.operators import lineage
 from accordant.operators.cleaning import REJECTED, cells_with, figure_cells, lossy_readings, read_figures, row_problems
 from accordant.operators.imputation import impute
@@ -102,7 +102,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = N
 def transformation_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One event per renamed, changed, rejected or dropped value, written as a table by source and kind."""
     output = output or new_folder(spark, "lineage")
-    events = lineage.cleaning_events(checkpoint(inputs.harmonization(spark, folder).rows), ["source"])
+    events = lineage.cleaning_events(inputs.harmonization(spark, folder).stored_rows(), ["source"])
     events = events.withColumnRenamed("source", "source_table")
     return write_table(events, output, "source_table", "kind").selectExpr(*events.columns).drop(KEY, "source_column")
 

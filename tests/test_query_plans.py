@@ -96,3 +96,7 @@ def test_a_large_entity_list_is_joined_in_one_pass_without_a_sort(splitting_spar
 
 def test_the_duplicates_of_a_job_are_counted_without_sorting_by_whole_rows(spark, odd_folder, plans_run_by):
     assert not re.search(r"SortAggregate\(key=\[[^]]*struct\(", plans_run_by("job_summaries", spark, odd_folder))
+
+
+def test_duplicates_are_not_joined_on_their_whole_content(splitting_spark, odd_folder, plans_run_by):
+    assert not re.search(r"Join \[[^]]*content", plans_run_by("transformation_log", splitting_spark, odd_folder))
