@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accordant.dataflow.frames import stack
+from accordant.dataflow.storage import spool
 from accordant.functions.columns import sql_list
 from accordant.operators import lineage
 from accordant.operators.cleaning import CONVERSION_ERROR
@@ -11,8 +12,8 @@ from accordant.operators.conflicts import merged_rivals
 from accordant.operators.imputation import fill
 from accordant.operators.merge import named
 from accordant.plans.jobs import FILLS, number_priorities, rows_by_job
-from accordant.schema import KEY, ROLES, YEAR
-from accordant.sources.shards import write_by_key
+from accordant.schema import CANONICAL_COLUMNS, KEY, ROLES, YEAR
+from accordant.sources.shards import in_shards, write_by_key, write_in_place
 
 _ORIGIN = ["job_id", "source_id"]
 
@@ -32,7 +33,8 @@ class JobLogs:
         options = ("conflict_policy AS policy", "priority", *FILLS.values())
         rows = rows_by_job(file_rows, number_priorities(job_files), *options)
         self._rows = fill(rows, {field: F.col(name) for field, name in FILLS.items()})
-        rivals = merged_rivals(named(self._rows), ["job_id", "policy", KEY], F.col("policy"))
+        self._values = spool(self._rows.select(*_ORIGIN, "policy", "priority", "row_id", *CANONICAL_COLUMNS, "extras"))
+        rivals = merged_rivals(named(self._values), ["job_id", "policy", KEY], F.col("policy"))
         self.conflicts = rivals.select("job_id", KEY, "field", "value_number", "value", "policy", "selected_value")
 
     def lineage(self) -> DataFrame:
@@ -40,13 +42,13 @@ class JobLogs:
 
         A year that cannot be read is a gap like any other here, and no error.
         """
-        cells = lineage.cell_events(self._rows, [*_ORIGIN, KEY, "numerals"])
+        cells = lineage.cell_events(in_shards(self._rows, "job_id"), [*_ORIGIN, KEY, "numerals"])
         numeral = f"get(numerals, int(array_position(array({sql_list(ROLES)}), field)) - 1)"
         as_loaded = F.expr(f"if(kind = '{lineage.MISSING_VALUE}', NULL, coalesce(original_text, {numeral}))")
         events = [
             cells.where(f"field != '{YEAR}' OR kind != '{CONVERSION_ERROR}'").withColumn("original_text", as_loaded),
-            lineage.duplicate_events(self._rows, _ORIGIN),
-            lineage.conflict_events(self.conflicts.where("value_number = 1"), ["job_id"]),
+            in_shards(lineage.duplicate_events(self._values, _ORIGIN), "job_id"),
+            lineage.conflict_events(in_shards(self.conflicts.where("value_number = 1"), "job_id"), ["job_id"]),
         ]
         details = ("field", "kind", "source_column", "original_text", "new_number", "reason")
         return stack(events).selectExpr(*_ORIGIN, "row_id AS row_index", KEY, *details)
@@ -55,3 +57,7 @@ class JobLogs:
         """Write the conflicts as a table by job, and return it. The lineage then reads them from there."""
         self.conflicts = write_by_key(self.conflicts, path, "job_id")
         return self.conflicts
+
+    def write_lineage(self, path: str) -> DataFrame:
+        """Write the lineage as a table by job, and return it. Rows go to their shard before they become events."""
+        return write_in_place(self.lineage(), path, "job_id")

@@ -152,7 +152,7 @@ class _Attempt:
     def _write_logs(self, folder: str) -> None:
         logs = JobLogs(self._files, self._file_rows)
         logs.write_conflicts(f"{folder}/conflicts")
-        write_by_key(logs.lineage(), f"{folder}/lineage", "job_id")
+        logs.write_lineage(f"{folder}/lineage")
 
 
 def _outcomes(options: DataFrame, sources: DataFrame, summaries: DataFrame) -> DataFrame:

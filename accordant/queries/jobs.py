@@ -125,7 +125,7 @@ def job_collapse_conflicts(spark: SparkSession, folder: str, output: str | None
 
 def job_transformation_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One event per value that a job renamed, changed, rejected, filled or dropped under its own policies."""
-    return write_by_key(_job_logs(spark, folder).lineage(), output or new_folder(spark, "job_lineage"), "job_id")
+    return _job_logs(spark, folder).write_lineage(output or new_folder(spark, "job_lineage"))
 
 
 def run_service_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

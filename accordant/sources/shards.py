@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accordant.dataflow.limits import shuffle_partitions
+from accordant.dataflow.settings import unsorted_writes
 from accordant.sources import files
 from accordant.sources.sinks import CSV_OPTIONS, strict_json
 
@@ -22,16 +23,22 @@ def write_by_key(rows: DataFrame, path: str, key: str, form: str = "parquet", *o
 
     A key with very many rows is written by several tasks. With an ``order``, each key's rows are sorted across files.
     """
-    spark = rows.sparkSession
-    layout = {"key": key, "format": form, "shards": shuffle_partitions(spark), "schema": rows.schema.jsonValue()}
-    sharded = (strict_json(rows) if form == "json" else rows).withColumn(_SHARD, _shard_of(F.col(key), layout))
-    if order:
-        sharded = sharded.orderBy(_SHARD, key, *order)
-    else:
-        sharded = sharded.hint("rebalance", _SHARD).sortWithinPartitions(_SHARD, key)
-    sharded.write.options(**_WRITE_OPTIONS[form]).save(path, form, partitionBy=_SHARD)
-    files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
-    return _read(spark, path, layout).drop(_SHARD)
+    layout = _layout(rows, key, form)
+    rows = strict_json(rows) if form == "json" else rows
+    sharded = _with_shard(rows, layout).orderBy(_SHARD, key, *order) if order else _gathered(rows, layout)
+    return _write(sharded, path, layout)
+
+
+def in_shards(rows: DataFrame, key: str) -> DataFrame:
+    """The rows on the tasks and in the order in which they would be written, for :func:`write_in_place`."""
+    return _gathered(rows, _layout(rows, key)).drop(_SHARD)
+
+
+def write_in_place(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """:func:`write_by_key` without a shuffle or a sort, for many rows that were made of fewer :func:`in_shards`."""
+    layout = _layout(rows, key)
+    with unsorted_writes(rows.sparkSession):
+        return _write(_with_shard(rows, layout), path, layout)
 
 
 def read_by_key(spark: SparkSession, path: str, key: int) -> DataFrame:
@@ -41,6 +48,26 @@ def read_by_key(spark: SparkSession, path: str, key: int) -> DataFrame:
     return _read(spark, path, layout).where(is_wanted).drop(_SHARD)
 
 
+def _layout(rows: DataFrame, key: str, form: str = "parquet") -> dict:
+    shards = shuffle_partitions(rows.sparkSession)
+    return {"key": key, "format": form, "shards": shards, "schema": rows.schema.jsonValue()}
+
+
+def _with_shard(rows: DataFrame, layout: dict) -> DataFrame:
+    return rows.withColumn(_SHARD, _shard_of(F.col(layout["key"]), layout))
+
+
+def _gathered(rows: DataFrame, layout: dict) -> DataFrame:
+    return _with_shard(rows, layout).hint("rebalance", _SHARD).sortWithinPartitions(_SHARD, layout["key"])
+
+
+def _write(sharded: DataFrame, path: str, layout: dict) -> DataFrame:
+    spark, form = sharded.sparkSession, layout["format"]
+    sharded.write.options(**_WRITE_OPTIONS[form]).save(path, form, partitionBy=_SHARD)
+    files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
+    return _read(spark, path, layout).drop(_SHARD)
+
+
 def _shard_of(key: Column, layout: dict) -> Column:
     return F.pmod(F.hash(key.cast("bigint")), F.lit(layout["shards"]))
 

@@ -100,3 +100,7 @@ def test_the_duplicates_of_a_job_are_counted_without_sorting_by_whole_rows(spark
 
 def test_duplicates_are_not_joined_on_their_whole_content(splitting_spark, odd_folder, plans_run_by):
     assert not re.search(r"Join \[[^]]*content", plans_run_by("transformation_log", splitting_spark, odd_folder))
+
+
+def test_the_events_of_jobs_are_written_where_they_arise(spark, odd_folder, plans_run_by):
+    assert not re.search(r"(?m)^Sort \[shard", plans_run_by("job_transformation_log", spark, odd_folder))
