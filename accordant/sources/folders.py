@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from accordant.dataflow.frames import spread, stack
 from accordant.dataflow.joins import Dimension, balanced_join
 from accordant.dataflow.limits import BLOCK_RECORDS, WHOLE_UPLOAD_BYTES
+from accordant.dataflow.settings import holding
 from accordant.dataflow.storage import spool
 from accordant.functions import csv_text
 from accordant.sources import files
@@ -22,6 +23,8 @@ from accordant.sources.uploads import ParsedUploads
 
 _FILE_NAME = "substring_index(path, '/', -1) AS file_name"
 _UPLOAD = ("source_id", "bigint(NULL) AS owner_id", "file_name", "timestamp(NULL) AS created_at")
+# By default Spark counts 4 MB for opening a file, and so starts a task for every 32 files, however tiny.
+_OPEN_COST_BYTES = 64 * 1024
 
 
 def read_folder(spark: SparkSession, folder: str) -> ParsedUploads:
@@ -34,9 +37,10 @@ def read_folder(spark: SparkSession, folder: str) -> ParsedUploads:
     listing = Dimension(spark.createDataFrame(listed), ["file_name"])
     contents = spark.read.format("binaryFile").load(folder)
     is_large = F.col("length") > WHOLE_UPLOAD_BYTES.of(spark)
-    small = spool(listing.join_wide(contents.where(~is_large).selectExpr(_FILE_NAME, "content")))
+    small = contents.where(~is_large).selectExpr(_FILE_NAME, "content")
     large = contents.where(is_large).selectExpr(_FILE_NAME, "path AS location", "_metadata.file_path AS path")
-    large = spool(listing.join_wide(large))
+    with holding(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES):
+        small, large = spool(listing.join_wide(small)), spool(listing.join_wide(large))
     # Spark does not read empty files.
     empty = listing.rows.join(stack([small, large]), "file_name", "left_anti").withColumn("content", F.lit(b""))
     uploads = stack([small, empty]).selectExpr(*_UPLOAD, "content AS file_bytes")

@@ -31,3 +31,14 @@ def test_files_too_large_for_one_value_are_read_in_splits_like_uploads(spark, tm
     facts = ("source_id", "file_name", "string(header)", "row_count", "malformed_rows", "string(first_rows)")
     assert_same_rows(parsed.files().selectExpr(*facts), whole.files().selectExpr(*facts))
     assert_same_rows(parsed.cells(), whole.cells())
+
+
+def test_many_tiny_files_share_few_tasks(spark, tmp_path):
+    for number in range(640):
+        (tmp_path / f"{number}.csv").write_bytes(FILES["0.csv"])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert read_folder(spark, str(tmp_path)).files().where("readable").count() == 640
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 16
