@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from accordant.dataflow.frames import side_by_side, stack
-from accordant.dataflow.storage import checkpoint, new_folder
+from accordant.dataflow.storage import checkpoint, new_folder, spool
 from accordant.operators.combinations import joined_rows
 from accordant.operators.conflicts import conflicting_pairs
 from accordant.operators.duplicates import drop_exact_duplicates
@@ -24,7 +24,7 @@ from accordant.plans.jobs import (
 )
 from accordant.plans.service import JobService
 from accordant.queries import inputs
-from accordant.schema import CANONICAL_COLUMNS, KEY
+from accordant.schema import CANONICAL_COLUMNS, FIGURES, KEY
 from accordant.sources.shards import write_by_key
 from accordant.sources.tables import read_table
 from accordant.sources.uploads import FILE
@@ -108,7 +108,8 @@ def outer_merge_job_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_conflict_log(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of values on which the files of each job disagree, and which of the two won."""
-    return conflicting_pairs(_distinct_rows_by_job(spark, folder), ["job_id", KEY]).selectExpr(
+    rows = spool(_distinct_rows_by_job(spark, folder).select("job_id", KEY, "source", "priority", *FIGURES))
+    return conflicting_pairs(rows, ["job_id", KEY]).selectExpr(
         "job_id", "joining_source AS source_id", KEY, "field", "kept_value", "rejected_value", "conflicts"
     )
 
