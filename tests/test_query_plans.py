@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from accordant.plans.audit import Audit
 from accordant.plans.datasets import select_dataset
 from accordant.queries import inputs
 from accordant.queries.catalog import JOBS
@@ -104,3 +105,9 @@ def test_duplicates_are_not_joined_on_their_whole_content(splitting_spark, odd_f
 
 def test_the_events_of_jobs_are_written_where_they_arise(spark, odd_folder, plans_run_by):
     assert not re.search(r"(?m)^Sort \[shard", plans_run_by("job_transformation_log", spark, odd_folder))
+
+
+def test_a_report_reads_only_the_stored_columns_that_it_needs(spark, odd_folder, plan_of):
+    audit = Audit.of(inputs.harmonization(spark, odd_folder))
+    for stored in (audit.rows, audit.distinct_rows):
+        assert re.findall("ReadSchema: struct<(.*)>", plan_of(stored.select("gdp"))) == ["gdp:double"]
