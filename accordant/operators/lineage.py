@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from accordant.config import Config
 from accordant.dataflow.frames import stack
-from accordant.dataflow.storage import checkpoint
+from accordant.dataflow.storage import checkpoint, spool
 from accordant.functions.columns import sql_list
 from accordant.functions.numbers import is_tidy_number
 from accordant.operators.cleaning import CONVERSION_ERROR, OK, RANGE_VIOLATION
@@ -56,7 +56,7 @@ def _cell(field: str) -> str:
     )
 
 
-def _event_codes(cell: Column) -> Column:
+def _event_codes(cell: Column) -> list[Column]:
     """A cell's events of renaming, of reading and of filling it, each null if there was none."""
     text, outcome = cell["original_text"], cell["outcome"]
     is_read_text, is_year = (outcome == OK) & text.isNotNull(), cell["field"] == YEAR
@@ -71,7 +71,7 @@ def _event_codes(cell: Column) -> Column:
     )
     renaming = F.when(cell["source_column"] != cell["field"], _CODES[SCHEMA_MAPPING])
     filling = F.when(cell["number"].isNotNull() & (outcome != OK), _CODES[MISSING_VALUE])
-    return F.array(renaming, reading, filling)
+    return [renaming, reading, filling]
 
 
 def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] = _FIELDS) -> DataFrame:
@@ -81,7 +81,7 @@ def cell_events(rows: DataFrame, origin: Sequence[str], fields: Sequence[str] =
     ``original_number``, the result in ``new_name`` or ``new_number``, and a ``reason``.
     """
     cells = rows.selectExpr(*origin, "row_id", f"explode(array({', '.join(map(_cell, fields))})) AS cell")
-    events = cells.withColumn("code", F.explode(_event_codes(F.col("cell")))).where("code IS NOT NULL")
+    events = cells.withColumn("code", F.explode(F.array(_event_codes(F.col("cell"))))).where("code IS NOT NULL")
     gives_number = tuple(_CODES[kind] for kind in (NUMERIC_CLEANING, DATE_NORMALIZATION, MISSING_VALUE))
     return events.selectExpr(
         *origin,
@@ -135,12 +135,19 @@ def count_events(rows: DataFrame, origin: Sequence[str]) -> DataFrame:
     Each count also has the ``row_count`` of its origin. The rows are cleaned once, and are counted by the pattern of
     their events, of which there are few.
     """
-    codes = F.concat(*[_event_codes(F.expr(_cell(field))) for field in _FIELDS]).alias("codes")
-    rows = checkpoint(rows.select(*origin, "row_id", *CANONICAL_COLUMNS, "extras", codes))
+    # A pattern has one bit for each field and kind.
+    bits = [
+        F.coalesce(F.call_function("shiftleft", F.lit(1 << place * len(_CODES)).cast("bigint"), code), F.lit(0))
+        for place, field in enumerate(_FIELDS)
+        for code in _event_codes(F.expr(_cell(field)))
+    ]
+    pattern = sum(bits).alias("pattern")
+    rows = spool(rows.select(*origin, "row_id", *CANONICAL_COLUMNS, "extras", pattern))
     counts = [F.expr("count(*) AS event_count"), F.expr("min(row_id) AS first_row_id")]
-    patterns = checkpoint(rows.groupBy(*origin, "codes").agg(*counts))
-    events = patterns.selectExpr("*", "posexplode(codes) AS (place, code)").where("code IS NOT NULL")
-    field = f"get(array({sql_list(_FIELDS)}), int(place * {len(_FIELDS)} DIV array_size(codes))) AS field"
+    patterns = checkpoint(rows.groupBy(*origin, "pattern").agg(*counts))
+    events = patterns.selectExpr("*", f"explode(sequence(0, {len(_FIELDS) * len(_CODES) - 1})) AS bit")
+    events = events.where("getbit(pattern, bit) = 1").selectExpr("*", f"bit % {len(_CODES)} AS code")
+    field = f"get(array({sql_list(_FIELDS)}), int(bit DIV {len(_CODES)})) AS field"
     kinds = events.selectExpr("*", field, _KIND).groupBy(*origin, "field", "kind")
     cells = kinds.agg(F.expr("sum(event_count) AS event_count"), F.expr("min(first_row_id) AS first_row_id"))
     duplicates = duplicate_events(rows, origin).groupBy(*origin, "field", "kind").agg(*counts)

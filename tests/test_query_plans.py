@@ -111,3 +111,7 @@ def test_a_report_reads_only_the_stored_columns_that_it_needs(spark, odd_folder,
     audit = Audit.of(inputs.harmonization(spark, odd_folder))
     for stored in (audit.rows, audit.distinct_rows):
         assert re.findall("ReadSchema: struct<(.*)>", plan_of(stored.select("gdp"))) == ["gdp:double"]
+
+
+def test_events_are_counted_from_one_number_per_row(spark, odd_folder, plans_run_by):
+    assert "struct<source:string,row_id:bigint,pattern:bigint>" in plans_run_by("lineage_counts", spark, odd_folder)
